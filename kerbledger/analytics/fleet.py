@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.functions.text import any_of
-from kerbledger.functions.times import (
-    MINUTES_PER_DAY,
-    MINUTES_PER_HOUR,
-    is_meter_time,
-    minutes_between,
-)
+from kerbledger.functions.times import MINUTES_PER_DAY, MINUTES_PER_HOUR, minutes_between
 from kerbledger.operators.large_groups import exact_quantiles, with_previous
 from kerbledger.operators.payments import (
     by_card,
@@ -24,6 +19,7 @@ from kerbledger.operators.payments import (
     dated_rows,
     payments,
     sum_revenue,
+    where_known,
 )
 from kerbledger.schemas import PAYMENT_METHODS, TERMINAL
 
@@ -40,12 +36,9 @@ def upload_lag(silver: DataFrame) -> DataFrame:
     quantiles = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
     extremes = {"negative_lags": lag < 0, "over_one_day": lag > MINUTES_PER_DAY}
     counted = {"transactions": F.lit(True), **extremes}
-    lags = (
-        dated_payments(silver.where(is_meter_time(F.col("server_time"))))
-        .withColumn("lag", minutes_between(F.col("paid_at"), F.col("received_at")))
-        .withColumns({name: applies.cast("int") for name, applies in counted.items()})
-    )
-    days = exact_quantiles(lags, keys, "lag", quantiles, totals=list(counted))
+    lags = where_known(payments(silver), "lag", minutes_between(F.col("paid_at"), F.col("received_at")))
+    marked = lags.withColumns({name: applies.cast("int") for name, applies in counted.items()})
+    days = exact_quantiles(marked, keys, "lag", quantiles, totals=list(counted))
     return days.select(*keys, "transactions", *quantiles, *extremes)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.functions.times import is_meter_time
 from kerbledger.operators.components import connected_components
 from kerbledger.operators.payments import payments
 from kerbledger.sources.scratch import cut_lineage
@@ -18,7 +17,7 @@ def _links(rows: DataFrame) -> DataFrame:
     """
     time_text, gap = F.col("terminal_date"), F.lit(" ")
     ticket = F.concat(F.lit("t"), "terminal_code", gap, "printed_id", gap, time_text)
-    traces = F.array(F.concat(F.lit("b"), "banking_id"), F.when(is_meter_time(time_text), ticket))
+    traces = F.array(F.concat(F.lit("b"), "banking_id"), F.when(F.isnotnull("paid_at"), ticket))
     traced = rows.select(*RECORD, F.explode(traces).alias("trace")).where(F.isnotnull("trace"))
     shared = cut_lineage(
         traced.groupBy("park_code", "trace")

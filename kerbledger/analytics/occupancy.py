@@ -10,7 +10,7 @@ from kerbledger.functions.times import (
     minute_number,
     minute_timestamp,
 )
-from kerbledger.operators.payments import dated_payments
+from kerbledger.operators.payments import payments, where_known
 
 # Tickets that last longer, or do not end after they start, come from faulty terminals.
 LONGEST_TICKET_MINUTES = 7 * MINUTES_PER_DAY
@@ -18,13 +18,14 @@ LONGEST_TICKET_MINUTES = 7 * MINUTES_PER_DAY
 
 def _tickets(silver: DataFrame) -> DataFrame:
     """Sound tickets with their `start` and `end` as minute numbers."""
-    tickets = dated_payments(silver).select(
+    start, end = F.col("start"), F.col("end")
+    tickets = payments(silver).select(
         "park_code",
         "zone_desc",
         minute_number(F.col("paid_at")).alias("start"),
         minute_number(F.col("ends_at")).alias("end"),
     )
-    return tickets.where((F.col("end") - F.col("start")).between(1, LONGEST_TICKET_MINUTES))
+    return where_known(tickets, "end", F.when((end - start).between(1, LONGEST_TICKET_MINUTES), end))
 
 
 def hourly_occupancy(silver: DataFrame) -> DataFrame:

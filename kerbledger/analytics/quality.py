@@ -8,28 +8,23 @@ from kerbledger.functions.numbers import or_zero, quotient
 from kerbledger.functions.parking import normalize_payment, stable_park_code, town_name
 from kerbledger.functions.sketches import distinct_sketch
 from kerbledger.functions.text import blank_to_null
-from kerbledger.functions.times import is_meter_time
+from kerbledger.functions.times import parse_meter_time
 from kerbledger.operators.payments import count_transactions, payments
 from kerbledger.operators.standardize import MEASURE_READERS, cast_measures
 from kerbledger.schemas import PAYMENT_IDS, PAYMENT_METHODS
 
-_TIME_COLUMNS = ("end_date", "server_date", "meter_date")
+_READERS = MEASURE_READERS | dict.fromkeys(("end_date", "server_date", "meter_date"), parse_meter_time)
 _TOP_AMOUNT_BIN = 20
 
 
 def null_test_failures(silver: DataFrame) -> DataFrame:
     """One row per staged payment and tested column that is null, with the row's own time text."""
-    time_text = blank_to_null(F.col("terminal_date"))
-    undated = time_text.isNull() | ~is_meter_time(time_text)
-    failed = F.array(F.when(undated, "terminal_timestamp"), F.when(F.isnull("cents"), "amount"))
+    tested = {"terminal_timestamp": "paid_at", "amount": "cents"}
+    failed = F.array(*(F.when(F.isnull(reading), name) for name, reading in tested.items()))
+    texts = (blank_to_null(F.col(name)).alias(name) for name in ("server_time", "terminal_date"))
     return (
         payments(silver)
-        .select(
-            F.explode(failed).alias("column_name"),
-            *PAYMENT_IDS,
-            blank_to_null(F.col("server_time")).alias("server_time"),
-            time_text.alias("terminal_date"),
-        )
+        .select(F.explode(failed).alias("column_name"), *PAYMENT_IDS, *texts)
         .where(F.col("column_name").isNotNull())
     )
 
@@ -114,10 +109,8 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
 
     def profile(name):
         value = blank_to_null(F.col(name).cast("string"))
-        if name in MEASURE_READERS:
-            unreadable = value.isNotNull() & MEASURE_READERS[name](value).isNull()
-        else:
-            unreadable = ~is_meter_time(value) if name in _TIME_COLUMNS else F.lit(False)
+        read = _READERS.get(name)
+        unreadable = value.isNotNull() & read(value).isNull() if read else F.lit(False)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),

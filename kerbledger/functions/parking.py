@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from kerbledger.functions.numbers import or_zero, quotient
 from kerbledger.functions.text import blank_to_null
-from kerbledger.schemas import PAYMENT_METHODS
+from kerbledger.schemas import CARD, COINS
 
 PARK_BUCKETS = 16
 
+# All text whose upper case is COINS or CARD, the dotless i and the long s included. Matching it
+# spares every executor the seconds that `upper` takes to load its Unicode tables.
+_ANY_CASING = {COINS: r"(?i)\Aco[i\u0131]n[s\u017f]\z", CARD: r"(?i)\Acard\z"}
+
 
 def normalize_payment(method: Column) -> Column:
     """Any casing of a known method in Silver's spelling; other text stays as it is, untrimmed."""
-    upper = F.upper(method)
-    return F.coalesce(*(F.when(upper == known.upper(), known) for known in PAYMENT_METHODS), method)
+    known = F.when(method == COINS.upper(), COINS).when(method == CARD.upper(), CARD)
+    for spelling, pattern in _ANY_CASING.items():
+        known = known.when(method.rlike(pattern), spelling)
+    return known.otherwise(method)
 
 
 def whole_minutes(seconds: Column) -> Column:

@@ -15,52 +15,33 @@ from kerbledger.functions.numbers import quotient
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 24 * MINUTES_PER_HOUR
 
-# dd/MM/yyyy HH:mm on real dates only, so that a filter can test a time without parsing it.
-_DAY_OF_ANY_YEAR = (
-    r"(?:(?:0[1-9]|1[0-9]|2[0-8])/(?:0[1-9]|1[0-2])"
-    r"|(?:29|30)/(?:0[13-9]|1[0-2])"
-    r"|31/(?:0[13578]|1[02]))/[0-9]{4}"
-)
-_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
-_LEAP_DAY = rf"29/02/(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
-_METER_TIME = rf"\A(?:{_DAY_OF_ANY_YEAR}|{_LEAP_DAY})(?<!0000) (?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
-
-
-def is_meter_time(text: Column) -> Column:
-    """Whether the text is exactly `dd/MM/yyyy HH:mm` on a real date; null for null."""
-    return text.rlike(_METER_TIME)
 
+def parse_meter_time(text: Column, strict: bool = False) -> Column:
+    """Text that is exactly `dd/MM/yyyy HH:mm` on a real date, as a timestamp.
 
-def _year_first(text: Column, with_time: bool) -> Column:
-    """The ISO spelling of a meter time. Slicing bytes skips the scan for character bounds."""
+    Anything else is null, or fails the job if `strict`. The bytes are put in ISO order and cast,
+    which costs a third of a pattern match: once the separators and the seconds are in place, the
+    cast accepts nothing but digits between them.
+    """
     raw, dash = text.cast("binary"), F.lit(b"-")
-    parts = [F.substring(raw, 7, 4), dash, F.substring(raw, 4, 2), dash, F.substring(raw, 1, 2)]
-    if with_time:
-        parts.append(F.substring(raw, 11, 6))
-    return F.concat(*parts).cast("string")
-
 
-def checked_meter_time(text: Column) -> Column:
-    """The timestamp of text that already passed `is_meter_time`."""
-    return _year_first(text, with_time=True).try_cast("timestamp_ntz")
+    def at(place, length=1):
+        return F.substring(raw, place, length)
 
-
-def checked_meter_date(text: Column) -> Column:
-    """The date of text that already passed `is_meter_time`."""
-    return _year_first(text, with_time=False).try_cast("date")
-
-
-def parse_meter_time(text: Column, strict: bool = False) -> Column:
-    """Meter text as a timestamp. Unreadable text is null, or fails the job if `strict`."""
-    parsed = F.when(is_meter_time(text), checked_meter_time(text))
+    day, month, year, clock = at(1, 2), at(4, 2), at(7, 4), at(11, 6)
+    separators = F.concat(at(3), at(6), at(11), at(14))
+    well_formed = (F.length(raw) == 16) & (separators == b"// :") & (year != b"0000")
+    iso = F.concat(year, dash, month, dash, day, clock, F.lit(b":00")).cast("string")
+    parsed = F.when(well_formed, iso.try_cast("timestamp_ntz"))
     if strict:
-        return parsed.when(text != "", F.raise_error(F.concat(F.lit("Unreadable time: "), text)))
+        complaint = F.raise_error(F.concat(F.lit("Unreadable time: "), text))
+        return F.coalesce(parsed, F.when(text != "", complaint))
     return parsed
 
 
 def transaction_date(text: Column) -> Column:
     """The calendar date of meter text, null if the text is unreadable."""
-    return F.when(is_meter_time(text), checked_meter_date(text))
+    return parse_meter_time(text).cast("date")
 
 
 def in_utc(moment: datetime) -> datetime:

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.functions.parking import normalize_payment
 from kerbledger.functions.text import any_of, names_that_apply
-from kerbledger.functions.times import (
-    MINUTES_PER_DAY,
-    is_meter_time,
-    minutes_between,
-    parse_meter_time,
-)
+from kerbledger.functions.times import MINUTES_PER_DAY, minutes_between, parse_meter_time
 from kerbledger.operators.standardize import MEASURE_READERS, cast_measures, standardize
 from kerbledger.schemas import BRONZE, PAYMENT_METHODS
 
@@ -35,7 +30,7 @@ def missing_id() -> Column:
 
 def bad_time() -> Column:
     """The time of payment is missing or unreadable."""
-    return F.col("meter_date").isNull() | ~is_meter_time(F.col("meter_date"))
+    return parse_meter_time(F.col("meter_date")).isNull()
 
 
 def bad_amount() -> Column:

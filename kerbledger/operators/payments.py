@@ -14,10 +14,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.functions import times
 from kerbledger.functions.money import euros, to_cents
 from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.functions.text import blank_to_null
+from kerbledger.functions.times import parse_meter_time, week_start
 from kerbledger.operators.staging import with_identifiers
 from kerbledger.schemas import CARD, COINS
 
@@ -33,30 +33,40 @@ _LABELS = (
 
 
 @cache
-def _readings(known_dated: bool) -> dict[str, Column]:
-    paid = F.col("terminal_date")
-    paid_at = times.checked_meter_time(paid) if known_dated else times.parse_meter_time(paid)
-    day = times.checked_meter_date(paid) if known_dated else times.transaction_date(paid)
+def _time_in(name: str) -> Column:
+    return parse_meter_time(F.col(name))
+
+
+@cache
+def _readings() -> dict[str, Column]:
+    day = F.col("paid_at").cast("date")
     return {
         **{name: blank_to_null(F.col(name)) for name in _LABELS},
-        "paid_at": paid_at,
-        "received_at": times.parse_meter_time(F.col("server_time")),
-        "ends_at": times.parse_meter_time(F.col("end_date")),
+        "received_at": _time_in("server_time"),
+        "ends_at": _time_in("end_date"),
         "transaction_date": day,
-        "week_start": times.week_start(day),
+        "week_start": week_start(day),
         "cents": to_cents(F.col("amount")),
     }
 
 
+def where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly value as column `name` and keep the rows where it is not null.
+
+    Spark copies a projected expression into any filter on it and so computes it twice. It does not
+    look through `explode`.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def all_rows(silver: DataFrame) -> DataFrame:
     """Every row."""
-    return silver.withColumns(_readings(known_dated=False))
+    return silver.withColumn("paid_at", _time_in("terminal_date")).withColumns(_readings())
 
 
 def dated_rows(silver: DataFrame) -> DataFrame:
     """The rows with a readable terminal time, with or without ids."""
-    dated = silver.where(times.is_meter_time(F.col("terminal_date")))
-    return dated.withColumns(_readings(known_dated=True))
+    return where_known(silver, "paid_at", _time_in("terminal_date")).withColumns(_readings())
 
 
 def payments(silver: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def read_silver_week(spark: SparkSession, folder: str, first_day: date) -> DataF
 def _town_folder(town: Column) -> Column:
     """A folder name that any file system takes and that keeps look-alike names apart."""
     readable = F.substring(F.regexp_replace(town, "[^A-Za-z0-9]+", "_"), 1, 60)
-    return F.concat(readable, F.lit("-"), F.lower(F.hex(F.xxhash64(town))))
+    return F.concat(readable, F.lit("-"), F.hex(F.xxhash64(town)))
 
 
 def write_town_exports(labelled: DataFrame, folder: str) -> None:
