@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.functions.money import euros
 from kerbledger.functions.numbers import or_zero, quotient, sum_or_zero
-from kerbledger.functions.sketches import distinct_sketch
+from kerbledger.functions.sketches import distinct_estimate, distinct_sketch
 from kerbledger.functions.text import first_that_applies
 from kerbledger.functions.times import MINUTES_PER_HOUR, day_type
 from kerbledger.operators.payments import (
@@ -100,7 +100,10 @@ def ticket_quantiles(silver: DataFrame) -> DataFrame:
     Each estimate is a value that occurs, within 0.05% of the rank asked for.
     """
     fractions = [percentile / 100 for percentile in PERCENTILES]
-    values = {"amount": euros("cents"), "paid_minutes": F.col("paid_duration_in_mins").cast("double")}
+    values = {
+        "amount": euros("cents"),
+        "paid_minutes": F.col("paid_duration_in_mins").cast("double"),
+    }
     summaries = (
         F.struct(
             F.lit(name).alias("measure"),
@@ -135,15 +138,15 @@ def daily_sketches(silver: DataFrame) -> DataFrame:
 
 
 def rolling_distincts(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct payments and terminals over the `days` up to each park day, from `daily_sketches`."""
+    """From `daily_sketches`: distinct payments and terminals over the `days` up to each day."""
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("park_code", F.date_add("transaction_date", "age").alias("transaction_date"))
         .agg(
             F.min("age").alias("youngest"),
             F.sum("transactions").alias("transactions"),
-            F.hll_sketch_estimate(F.hll_union_agg("payments")).alias("payments_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("terminals")).alias("terminals_estimate"),
+            distinct_estimate(F.hll_union_agg("payments")).alias("payments_estimate"),
+            distinct_estimate(F.hll_union_agg("terminals")).alias("terminals_estimate"),
         )
         .where(F.col("youngest") == 0)
         .drop("youngest")

@@ -117,7 +117,8 @@ def double_charge_suspects(silver: DataFrame, within_minutes: int = 2) -> DataFr
     stretch_minutes = max(MINUTES_PER_HOUR, within_minutes)
     cards = silver.where((F.col("payment_mean") == CARD) & F.isnotnull("printed_id"))
     minute = F.col("minute")
-    own, reached = quotient(minute, stretch_minutes), quotient(minute + within_minutes, stretch_minutes)
+    own = quotient(minute, stretch_minutes)
+    reached = quotient(minute + within_minutes, stretch_minutes)
     in_time = Window.partitionBy(*TERMINAL, "cents", "stretch").orderBy(minute, "printed_id")
     return (
         dated_payments(cards)

@@ -36,7 +36,8 @@ def upload_lag(silver: DataFrame) -> DataFrame:
     quantiles = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
     extremes = {"negative_lags": lag < 0, "over_one_day": lag > MINUTES_PER_DAY}
     counted = {"transactions": F.lit(True), **extremes}
-    lags = where_known(payments(silver), "lag", minutes_between(F.col("paid_at"), F.col("received_at")))
+    on_the_way = minutes_between(F.col("paid_at"), F.col("received_at"))
+    lags = where_known(payments(silver), "lag", on_the_way)
     marked = lags.withColumns({name: applies.cast("int") for name, applies in counted.items()})
     days = exact_quantiles(marked, keys, "lag", quantiles, totals=list(counted))
     return days.select(*keys, "transactions", *quantiles, *extremes)
@@ -94,7 +95,11 @@ def terminal_coverage(silver: DataFrame, known_terminals: DataFrame) -> DataFram
     Payments and listings are added up together, so a double listing cannot double a figure.
     """
     paid = payments(silver).select(*TERMINAL, "cents", "paid_at", F.lit(False).alias("listing"))
-    listed = known_terminals.select("park_id", "terminal_id", F.lit(True)).toDF(*TERMINAL, "listing")
+    listed = known_terminals.select(
+        F.col("park_id").alias("park_code"),
+        F.col("terminal_id").alias("terminal_code"),
+        F.lit(True).alias("listing"),
+    )
     listings, transactions = F.count_if("listing"), F.count_if(~F.col("listing"))
     status = F.when(listings == 0, "unlisted").when(transactions == 0, "idle").otherwise("active")
     return (
@@ -143,8 +148,9 @@ def terminal_silences(silver: DataFrame, hours: int = 72) -> DataFrame:
         return minutes_between(F.col("silent_from"), F.col(end)) > hours * MINUTES_PER_HOUR
 
     progress = _park_progress(rows)
-    at_start = progress.select("park_code", F.col("paid_at").alias("silent_from"), "through", "park_last")
-    at_end = progress.select("park_code", F.col("paid_at").alias("silent_until"), "before")
+    minute = F.col("paid_at")
+    at_start = progress.select("park_code", minute.alias("silent_from"), "through", "park_last")
+    at_end = progress.select("park_code", minute.alias("silent_until"), "before")
     return (
         spells.where(F.isnull("resumed") | long_until("resumed"))
         .join(at_start, ["park_code", "silent_from"])
@@ -173,7 +179,8 @@ def card_reader_outages(silver: DataFrame, min_coin_payments: int = 10) -> DataF
             F.sum("cents").alias("cents"),
         )
     )
-    earlier = Window.partitionBy(*TERMINAL).orderBy("paid_at").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*TERMINAL).orderBy("paid_at")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     coins_only = ~F.col("took_card")
     card_at, coin_at = F.when(~coins_only, F.col("paid_at")), F.when(coins_only, F.col("paid_at"))
     # A card minute falls in with the run that it ends, which gives that run its `next_card_at`.

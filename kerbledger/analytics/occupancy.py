@@ -25,7 +25,8 @@ def _tickets(silver: DataFrame) -> DataFrame:
         minute_number(F.col("paid_at")).alias("start"),
         minute_number(F.col("ends_at")).alias("end"),
     )
-    return where_known(tickets, "end", F.when((end - start).between(1, LONGEST_TICKET_MINUTES), end))
+    sound = (end - start).between(1, LONGEST_TICKET_MINUTES)
+    return where_known(tickets, "end", F.when(sound, end))
 
 
 def hourly_occupancy(silver: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ def peak_occupancy(silver: DataFrame) -> DataFrame:
     start, end, day = F.col("start"), F.col("end"), F.col("day")
     midnight = day * MINUTES_PER_DAY
     days = F.sequence(quotient(start, MINUTES_PER_DAY), quotient(end - 1, MINUTES_PER_DAY))
-    comes = F.struct(F.greatest(start, midnight).alias("minute"), F.lit(1).alias("change"))
-    goes = F.struct(F.least(end, midnight + MINUTES_PER_DAY).alias("minute"), F.lit(-1).alias("change"))
+    valid_from, valid_until = F.greatest(start, midnight), F.least(end, midnight + MINUTES_PER_DAY)
+    comes = F.struct(valid_from.alias("minute"), F.lit(1).alias("change"))
+    goes = F.struct(valid_until.alias("minute"), F.lit(-1).alias("change"))
     so_far = Window.partitionBy("park_code", day).orderBy("minute")
-    peak = F.max(F.struct("valid", (-F.col("minute")).alias("earliness")))
+    peak_at = minute_timestamp(-F.col("peak.earliness"))
     return (
         _tickets(silver)
         .withColumn("day", F.explode(days))
@@ -88,6 +90,11 @@ def peak_occupancy(silver: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("valid", F.sum("change").over(so_far))
         .groupBy("park_code", day)
-        .agg(peak["valid"].alias("peak_tickets"), minute_timestamp(-peak["earliness"]).alias("peak_at"))
-        .select("park_code", F.to_date("peak_at").alias("occupancy_date"), "peak_tickets", "peak_at")
+        .agg(F.max(F.struct("valid", (-F.col("minute")).alias("earliness"))).alias("peak"))
+        .select(
+            "park_code",
+            F.to_date(peak_at).alias("occupancy_date"),
+            F.col("peak.valid").alias("peak_tickets"),
+            peak_at.alias("peak_at"),
+        )
     )

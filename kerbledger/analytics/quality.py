@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from kerbledger.functions.money import euros
 from kerbledger.functions.numbers import or_zero, quotient
 from kerbledger.functions.parking import normalize_payment, stable_park_code, town_name
-from kerbledger.functions.sketches import distinct_sketch
-from kerbledger.functions.text import blank_to_null
+from kerbledger.functions.sketches import distinct_estimate, distinct_sketch
+from kerbledger.functions.text import blank_to_null, first_that_applies, names_that_apply
 from kerbledger.functions.times import parse_meter_time
-from kerbledger.operators.payments import count_transactions, payments
+from kerbledger.operators.marts import TERMINAL_ATTRIBUTES
+from kerbledger.operators.payments import all_rows, count_transactions, payments, sum_revenue
 from kerbledger.operators.standardize import MEASURE_READERS, cast_measures
 from kerbledger.schemas import PAYMENT_IDS, PAYMENT_METHODS
+from kerbledger.sources.scratch import cut_lineage
 
-_READERS = MEASURE_READERS | dict.fromkeys(("end_date", "server_date", "meter_date"), parse_meter_time)
+_TIME_COLUMNS = ("end_date", "server_date", "meter_date")
+_READERS = MEASURE_READERS | dict.fromkeys(_TIME_COLUMNS, parse_meter_time)
 _TOP_AMOUNT_BIN = 20
 
 
@@ -65,6 +68,56 @@ def duplicate_system_ids(silver: DataFrame) -> DataFrame:
     )
 
 
+def dimension_conflicts(dim_parks: DataFrame, dim_terminals: DataFrame) -> DataFrame:
+    """The dimension keys that stand on several rows, and the columns that cause it.
+
+    A column is `conflicting` if the rows give different values, and `incomplete` if only some of
+    them give one.
+    """
+
+    def conflicts(model, rows, key, attributes):
+        conflicting = {name: F.min(name) < F.max(name) for name in attributes}
+        incomplete = {name: F.count(name).between(1, F.count("*") - 1) for name in attributes}
+        return rows.groupBy(F.lit(model).alias("model"), rows[key].cast("string").alias("key")).agg(
+            F.count("*").alias("row_count"),
+            names_that_apply(conflicting).alias("conflicting"),
+            names_that_apply(incomplete).alias("incomplete"),
+        )
+
+    parks = conflicts("dim_parks", dim_parks, "park_id", ["park_name"])
+    terminals = conflicts("dim_terminals", dim_terminals, "terminal_pk", TERMINAL_ATTRIBUTES)
+    return parks.unionByName(terminals).where(F.col("row_count") > 1)
+
+
+def park_name_variants(silver: DataFrame) -> DataFrame:
+    """Each name of a park other than its commonest, with how it differs and the takings under it.
+
+    Weekly reports group by exact name, so these takings land on lines of their own.
+    """
+    name, usual = F.col("park"), F.col("usual_name")
+    names = cut_lineage(
+        all_rows(silver)
+        .where(F.isnotnull("park_code"))
+        .groupBy("park_code", "park")
+        .agg(count_transactions(), sum_revenue())
+    )
+    commonest_first = F.when(name.isNotNull(), F.struct(-F.col("transactions"), name))
+    parks = names.groupBy("park_code").agg(F.min_by(name, commonest_first).alias("usual_name"))
+    difference = first_that_applies(
+        {
+            "missing": name.isNull(),
+            "spacing": F.trim(name) == F.trim(usual),
+            "case": F.lower(F.trim(name)) == F.lower(F.trim(usual)),
+            "spelling": F.lit(True),
+        }
+    )
+    return (
+        names.join(parks, "park_code")
+        .where(~name.eqNullSafe(usual))
+        .select("park_code", name, usual, difference.alias("difference"), "transactions", "revenue")
+    )
+
+
 def unaccepted_payment_methods(silver: DataFrame) -> DataFrame:
     """Each method other than Coins and Card, with the takings that their counts miss."""
     return (
@@ -107,8 +160,10 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
     One pass with a fixed-size sketch per column; no row is shuffled.
     """
 
-    def profile(name):
-        value = blank_to_null(F.col(name).cast("string"))
+    def profile(name, is_text):
+        value = blank_to_null(F.col(name)) if is_text else F.col(name)
+        # Sketching the bytes spares decoding every value.
+        sketch = distinct_sketch(value.cast("binary") if is_text else value)
         read = _READERS.get(name)
         unreadable = value.isNotNull() & read(value).isNull() if read else F.lit(False)
         return F.struct(
@@ -116,11 +171,11 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("missing"),
             F.count_if(unreadable).alias("unreadable"),
-            F.max(F.length(value)).alias("max_length"),
-            or_zero(F.hll_sketch_estimate(distinct_sketch(value))).alias("distinct_estimate"),
+            F.max(F.length(value.cast("string"))).alias("max_length"),
+            or_zero(distinct_estimate(sketch)).alias("distinct_estimate"),
         )
 
-    profiles = F.array(*map(profile, bronze.columns))
+    profiles = F.array(*(profile(name, kind == "string") for name, kind in bronze.dtypes))
     return bronze.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 

@@ -94,14 +94,15 @@ def daily_revenue_anomalies(silver: DataFrame, deviations: int = 5) -> DataFrame
 
 
 def week_over_week(silver: DataFrame) -> DataFrame:
-    """Parks ranked by weekly revenue, with how revenue and card share moved from the week before."""
+    """Parks ranked by weekly revenue, beside their revenue and card share of the week before."""
     card_share = F.try_divide(F.count_if(by_card()), F.count_if(by_card() | by_coins()))
     weeks = (
         dated_payments(silver)
         .groupBy("park_code", "week_start")
         .agg(sum_cents(), card_share.alias("card_share"))
     )
-    week_before = Window.partitionBy("park_code").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    in_time = Window.partitionBy("park_code").orderBy(F.unix_date("week_start"))
+    week_before = in_time.rangeBetween(-7, -7)
     richest_first = Window.partitionBy("week_start").orderBy(F.desc("cents"))
     previous = F.max("cents").over(week_before)
     return weeks.select(
@@ -147,7 +148,7 @@ def top_terminals(silver: DataFrame, places: int = 5) -> DataFrame:
     each task's terminals down to the leaders before the shuffle.
     """
     park_week = ["park_code", "week_start"]
-    terminals = (
+    terminals = cut_lineage(
         dated_payments(silver)
         .groupBy(*park_week, "terminal_code")
         .agg(sum_cents(), count_transactions())

@@ -10,3 +10,12 @@ _PRECISION = 14
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values. Repeats do not change it."""
     return F.hll_sketch_agg(value, _PRECISION)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """Roughly how many distinct values a sketch has seen, whatever order they came in.
+
+    A sketch keeps a running estimate that depends on that order. Merging it with itself discards
+    the running estimate for one read from the registers alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -32,9 +32,10 @@ def forecast_park_revenue(silver: DataFrame, cutoff: date) -> DataFrame:
     recent = age.between(1, HISTORY_WEEKS)
     weight = F.when(recent, F.rint(1024 * F.pow(0.5, age / HALF_LIFE_WEEKS)))
     takings = F.greatest(cents, F.lit(0))
+    same_weekday_ahead = F.date_add(F.lit(cutoff), F.pmod(ahead, F.lit(7)))
     weekdays = (
         fill_idle_days(park_days(silver).where(day <= last_day), None, F.lit(last_day))
-        .groupBy("park_code", F.date_add(F.lit(cutoff), F.pmod(ahead, F.lit(7))).alias("forecast_date"))
+        .groupBy("park_code", same_weekday_ahead.alias("forecast_date"))
         .agg(
             F.count_if(age > 0).alias("earlier_days"),
             sum_or_zero("transactions", recent).alias("payments"),

@@ -42,7 +42,10 @@ def terminal_full_period_demand(silver: DataFrame, passes: int = 10) -> DataFram
         .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), count_transactions())
     )
     spans = terminals.groupBy(*_SPAN).agg(F.sum("transactions").alias("transactions"))
-    days = park_days(silver).select(F.col("park_code").alias("park"), day.alias("day"), "transactions")
-    fitted = spans.groupBy("park_code").cogroup(days.groupBy("park")).applyInPandas(fit_park, _FITTED)
+    days = park_days(silver).select(
+        F.col("park_code").alias("park"), day.alias("day"), "transactions"
+    )
+    parks = spans.groupBy("park_code").cogroup(days.groupBy("park"))
+    fitted = parks.applyInPandas(fit_park, _FITTED)
     expected = (F.col("transactions") * F.col("scale")).alias("expected_transactions")
     return terminals.join(fitted, _SPAN).select(*TERMINAL, "service_days", "transactions", expected)

@@ -20,7 +20,26 @@ from kerbledger.sources.scratch import cut_lineage
 PRIOR_PAYMENTS = 3
 _MILLIONTHS = 1_000_000
 _LEAST_PROBABILITY = 0.001
-_EVIDENCE = ("cards", "coins", "expected_cards", "expected_coins")
+
+
+def _fleet_card_share(counts: DataFrame) -> Column:
+    """The fleet's card share in a row's `band`, in millionths; a half for a band never seen."""
+    share = (F.sum("cards") + 1) / (F.sum("cards") + F.sum("coins") + 2)
+    bands = counts.groupBy("band").agg((share * _MILLIONTHS).cast("bigint").alias("share"))
+    shares = bands.agg(F.map_from_entries(F.collect_list(F.struct("band", "share")))).scalar()
+    return F.coalesce(F.try_element_at(shares, F.col("band")), F.lit(_MILLIONTHS // 2))
+
+
+def _habits(counts: DataFrame) -> DataFrame:
+    """Observed and expected payments of both methods per terminal, and per park as subtotals."""
+    both, share = F.col("cards") + F.col("coins"), F.col("share")
+    habit = F.struct(
+        F.sum("cards").alias("cards"),
+        F.sum("coins").alias("coins"),
+        F.sum(both * share).alias("expected_cards"),
+        F.sum(both * (_MILLIONTHS - share)).alias("expected_coins"),
+    )
+    return counts.rollup(*map(F.col, TERMINAL)).agg(habit.alias("habit"))
 
 
 def _excess(level: str, method: str, prior: Column) -> Column:
@@ -30,41 +49,35 @@ def _excess(level: str, method: str, prior: Column) -> Column:
     return (observed + PRIOR_PAYMENTS * prior) / (expected + PRIOR_PAYMENTS)
 
 
+def _card_probability() -> Column:
+    def weight(method, fleet_share):
+        return fleet_share * _excess("at_terminal", method, _excess("in_park", method, F.lit(1.0)))
+
+    card, coins = weight("cards", F.col("share")), weight("coins", _MILLIONTHS - F.col("share"))
+    return _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * card / (card + coins)
+
+
 def predict_payment_method(silver: DataFrame, cutoff: date) -> DataFrame:
     """`card_probability` for rows without a method and, as proof, labelled rows from the cutoff on.
 
     Only Card and Coins rows before the cutoff are learnt from. The bank reference is never read.
     """
     rows = dated_payments(silver).withColumn("band", size_band(F.col("cents")))
-    labelled, learnt = F.col("payment_mean").isin(*PAYMENT_METHODS), F.col("transaction_date") < cutoff
+    labelled = F.col("payment_mean").isin(*PAYMENT_METHODS)
+    before_cutoff = F.col("transaction_date") < cutoff
     counts = cut_lineage(
-        rows.where(labelled & learnt)
+        rows.where(labelled & before_cutoff)
         .groupBy(*TERMINAL, "band")
         .agg(F.count_if(by_card()).alias("cards"), F.count_if(by_coins()).alias("coins"))
     )
-    both = F.col("cards") + F.col("coins")
-    share = (F.sum("cards") + 1) / (F.sum(both) + 2)
-    bands = counts.groupBy("band").agg((share * _MILLIONTHS).cast("bigint").alias("share"))
-    shares = bands.agg(F.map_from_entries(F.collect_list(F.struct("band", "share")))).scalar()
-    card_share = F.coalesce(F.try_element_at(shares, F.col("band")), F.lit(_MILLIONTHS // 2))
-
-    expected = counts.withColumn("share", card_share).withColumns(
-        {"expected_cards": both * F.col("share"), "expected_coins": both * (_MILLIONTHS - F.col("share"))}
-    )
-    evidence = F.struct(*(F.sum(name).alias(name) for name in _EVIDENCE))
-    habits = cut_lineage(expected.rollup(*map(F.col, TERMINAL)).agg(evidence.alias("habit")))
-    parks = habits.where(F.isnull("terminal_code")).select("park_code", F.col("habit").alias("in_park"))
-    terminals = habits.withColumnRenamed("habit", "at_terminal")
-
-    def weight(method, fleet_share):
-        return fleet_share * _excess("at_terminal", method, _excess("in_park", method, F.lit(1.0)))
-
-    card, coins = weight("cards", F.col("share")), weight("coins", _MILLIONTHS - F.col("share"))
-    probability = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * card / (card + coins)
+    card_share = _fleet_card_share(counts)
+    habits = cut_lineage(_habits(counts.withColumn("share", card_share)))
+    parks = habits.where(F.isnull("terminal_code")).drop("terminal_code")
     return (
-        rows.where(F.isnull("payment_mean") | (labelled & ~learnt))
-        .join(terminals, list(TERMINAL), "left")
-        .join(parks, "park_code", "left")
+        rows.where(F.isnull("payment_mean") | (labelled & ~before_cutoff))
+        .join(habits.withColumnRenamed("habit", "at_terminal"), list(TERMINAL), "left")
+        .join(parks.withColumnRenamed("habit", "in_park"), "park_code", "left")
         .withColumn("share", card_share)
-        .select(*PAYMENT_IDS, "paid_at", "payment_mean", probability.alias("card_probability"))
+        .withColumn("card_probability", _card_probability())
+        .select(*PAYMENT_IDS, "paid_at", "payment_mean", "card_probability")
     )

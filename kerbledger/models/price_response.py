@@ -62,7 +62,7 @@ def _log_ratio(outcome: str, period: Column) -> tuple[Column, Column]:
     own = F.when(period, F.col(outcome).cast("double"))
     pooled = F.when(period, F.col(f"control_{outcome}").cast("double"))
     ratio = F.try_divide(F.sum(own), F.sum(pooled))
-    residuals = F.sum(own * own) - 2 * ratio * F.sum(own * pooled) + ratio**2 * F.sum(pooled * pooled)
+    residuals = F.sum(own**2) - 2 * ratio * F.sum(own * pooled) + ratio**2 * F.sum(pooled**2)
     correction = F.try_divide(F.count(own), F.count(own) - 1)
     return F.log(ratio), F.try_divide(F.abs(residuals) * correction, F.sum(own) ** 2)
 

@@ -55,7 +55,8 @@ def _starting_centres(sample: np.ndarray, kinds: int, seed: int) -> np.ndarray:
             centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
         for _ in range(10):
             nearest = squared_distances(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == kind].mean(axis=0) for kind in np.unique(nearest)])
+            members = (sample[nearest == kind] for kind in np.unique(nearest))
+            centres = np.array([profiles.mean(axis=0) for profiles in members])
         return centres
 
     return min((run() for _ in range(STARTS)), key=lambda c: squared_distances(c).min(axis=1).sum())
@@ -86,13 +87,17 @@ def _lloyd_pass(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, f
         .withColumn("moved", F.col("nearest") != F.col("cluster_id"))
         .select("nearest", "moved", F.posexplode("profile").alias("hour", "share"))
         .groupBy("nearest", "hour")
-        .agg(F.sum(units), F.count("*"), F.count_if("moved"))
+        .agg(
+            F.sum(units).alias("units"),
+            F.count("*").alias("terminals"),
+            F.count_if("moved").alias("moved"),
+        )
         .collect()
     )
     means = centres.copy()
-    for kind, hour, total, terminals, _ in sums:
-        means[kind, hour] = int(total) / (terminals * _SHARE_UNITS)
-    return means, sum(row[4] for row in sums) / sum(row[3] for row in sums)
+    for row in sums:
+        means[row.nearest, row.hour] = int(row.units) / (row.terminals * _SHARE_UNITS)
+    return means, sum(row.moved for row in sums) / sum(row.terminals for row in sums)
 
 
 def cluster_terminals(

@@ -88,9 +88,8 @@ def detect_tariff_changes(silver: DataFrame, shortest_run: int = 7) -> DataFrame
     """The day on which each park and zone most likely changed its median hourly price."""
     zone = ("park_code", "zone_desc")
     rows = dated_payments(silver).where(is_priced() & F.isnotnull("zone_desc"))
-    day_prices = exact_quantiles(
-        rows.withColumn("hourly", hourly_cents()), (*zone, "transaction_date"), "hourly", {"price": 50}
-    )
+    prices = rows.withColumn("hourly", hourly_cents())
+    day_prices = exact_quantiles(prices, (*zone, "transaction_date"), "hourly", {"price": 50})
     return best_splits(day_prices, zone, "price", shortest_run).select(
         *zone,
         F.col("days").alias("priced_days"),

@@ -5,6 +5,9 @@ terminal's commonest (a histogram-based outlier score, Goldstein and Dengel, 201
 itself is left out of its bin, and the fleet's histogram fills in for terminals with few payments.
 The hourly price is a feature too, since a tenfold amount on a short stay can look like an ordinary
 amount on a long one.
+
+Scores are counted in whole points. Only a few thousand totals can occur, so payments get their
+place from a histogram of totals and are never sorted.
 """
 
 from functools import reduce
@@ -14,78 +17,106 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbledger.functions.money import euros
-from kerbledger.functions.numbers import or_zero, size_band
+from kerbledger.functions.numbers import or_zero, quotient, size_band
+from kerbledger.functions.text import first_that_applies
 from kerbledger.models.tariffs import hourly_cents
 from kerbledger.operators.large_groups import with_overall_place
-from kerbledger.operators.payments import payments
-from kerbledger.schemas import PAYMENT_IDS, PAYMENT_METHODS, TERMINAL
+from kerbledger.operators.payments import by_card, by_coins, payments
+from kerbledger.schemas import PAYMENT_IDS, TERMINAL
 from kerbledger.sources.scratch import cut_lineage
 
 FEATURES = ("amount", "length", "price", "hour", "method")
 # How many payments the fleet's histogram is worth at each terminal.
 PRIOR_PAYMENTS = 10
+
 _BINS_PER_FEATURE = 256
+_POINTS_PER_SCORE = 100
 
 
 def _with_bins(rows: DataFrame) -> DataFrame:
-    """Add `bins`: one per feature, numbered so that no two features share a number."""
+    """Add `<feature>_bin` for each feature, numbered so that no two features share a number."""
     minutes = F.col("paid_duration_in_mins")
     bins = {
         "amount": size_band(F.col("cents")),
         "length": size_band(minutes),
-        "price": size_band(F.when(minutes > 0, hourly_cents())),
+        "price": size_band(F.col("hourly")),
         "hour": or_zero(F.hour("paid_at") + 1),
-        "method": or_zero(F.array_position(F.lit(list(PAYMENT_METHODS)), F.col("payment_mean"))),
+        "method": F.when(by_card(), 1).when(by_coins(), 2).otherwise(0),
     }
-    numbered = (bins[name].cast("int") + i * _BINS_PER_FEATURE for i, name in enumerate(FEATURES))
-    return rows.withColumn("bins", F.array(*numbered))
+    numbered = {
+        f"{name}_bin": bins[name] + index * _BINS_PER_FEATURE for index, name in enumerate(FEATURES)
+    }
+    return rows.withColumn("hourly", F.when(minutes > 0, hourly_cents())).withColumns(numbered)
+
 
+def _by_bin(value: str) -> Column:
+    """Aggregate: a map from each of the few hundred bins to its value."""
+    return F.map_from_entries(F.collect_list(F.struct("bin", value))).alias(value)
 
-def _as_map(key: str, value: Column | str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
+def _fleet_shares(counts: DataFrame) -> Column:
+    """A map from each bin to its share of all payments."""
+    bins = counts.groupBy("bin").agg(F.sum("rows").alias("rows"))
+    fleet = bins.agg(_by_bin("rows"), (F.sum("rows") / len(FEATURES)).alias("payments"))
+    shares = F.transform_values("rows", lambda _, rows: rows / F.col("payments"))
+    return fleet.select(shares).scalar()
 
-def _terminal_profiles(rows: DataFrame) -> DataFrame:
-    """Per terminal: the smoothed count of each bin that occurs, and each feature's largest."""
+
+def _terminal_points(rows: DataFrame) -> DataFrame:
+    """Per terminal: a map from each bin that occurs there to the `points` of a payment in it."""
     counts = (
-        rows.select(*TERMINAL, F.explode("bins").alias("bin"))
+        rows.select(*TERMINAL, F.explode(F.array(*(f"{n}_bin" for n in FEATURES))).alias("bin"))
         .groupBy(*TERMINAL, "bin")
         .agg(F.count("*").alias("rows"))
     )
-    fleet = counts.groupBy("bin").agg(F.sum("rows").alias("rows"))
-    all_payments = F.sum("rows") / len(FEATURES)
-    shares = fleet.agg(_as_map("bin", "rows").alias("rows"), all_payments.alias("payments")).select(
-        F.transform_values("rows", lambda _, count: count / F.col("payments"))
-    )
-    others = F.col("rows") - 1 + PRIOR_PAYMENTS * shares.scalar()[F.col("bin")]
-    feature = F.floor(F.col("bin") / _BINS_PER_FEATURE)
-    peaks = (F.max(F.when(feature == i, F.col("others"))) for i in range(len(FEATURES)))
+    others = F.col("rows") - 1 + PRIOR_PAYMENTS * _fleet_shares(counts)[F.col("bin")]
+
+    def feature_of(bin_number):
+        return quotient(bin_number, _BINS_PER_FEATURE).cast("int")
+
+    def commonest(feature):
+        return F.max(F.when(feature_of(F.col("bin")) == feature, F.col("others")))
+
+    def points(bin_number, count):
+        rarity = F.log(F.get("commonest", feature_of(bin_number)) / count)
+        return F.rint(rarity * _POINTS_PER_SCORE).cast("int")
+
     return (
         counts.withColumn("others", others)
         .groupBy(*TERMINAL)
-        .agg(_as_map("bin", "others").alias("others"), F.array(*peaks).alias("peaks"))
+        .agg(_by_bin("others"), F.array(*map(commonest, range(len(FEATURES)))).alias("commonest"))
+        .select(*TERMINAL, F.transform_values("others", points).alias("points"))
     )
 
 
+def _places(scored: DataFrame) -> DataFrame:
+    """Per `total` of points: 1 plus the number of payments with more."""
+    histogram = scored.groupBy("total").agg(F.count("*").alias("payments"))
+    ranked = with_overall_place(histogram, [F.desc("total")], weight="payments")
+    return ranked.select("total", (F.col("running_total") - F.col("payments") + 1).alias("place"))
+
+
 def score_unusual_transactions(silver: DataFrame) -> DataFrame:
-    """Every payment with its score per feature, their sum, the largest's name and its `place`."""
+    """Every payment with its score per feature, their sum, the largest's name and its `place`.
+
+    Payments with the same score share a place.
+    """
     rows = _with_bins(payments(silver))
-    profiles = cut_lineage(_terminal_profiles(rows))
-    scores = {
-        f"{name}_score": F.log(F.col("peaks")[i] / F.col("others")[F.col("bins")[i]])
-        for i, name in enumerate(FEATURES)
-    }
-    scored = rows.join(profiles, list(TERMINAL)).select(
+    points = {name: F.col(f"{name}_points") for name in FEATURES}
+    scored = (
+        rows.join(cut_lineage(_terminal_points(rows)), list(TERMINAL))
+        .withColumns({f"{n}_points": F.col("points")[F.col(f"{n}_bin")] for n in FEATURES})
+        .withColumn("total", reduce(add, points.values()))
+    )
+    most = F.greatest(*points.values())
+    return scored.join(_places(scored), "total", "left").select(
         *PAYMENT_IDS,
         "paid_at",
         euros("cents").alias("amount"),
         F.col("paid_duration_in_mins").alias("paid_minutes"),
         "payment_mean",
-        *(score.alias(name) for name, score in scores.items()),
-    )
-    reasons = (F.when(F.col(f"{name}_score") == F.greatest(*scores), name) for name in FEATURES)
-    explained = scored.withColumns(
-        {"score": reduce(add, map(F.col, scores)), "main_reason": F.coalesce(*reasons)}
+        *((points[name] / _POINTS_PER_SCORE).alias(f"{name}_score") for name in FEATURES),
+        (F.col("total") / _POINTS_PER_SCORE).alias("score"),
+        first_that_applies({name: points[name] == most for name in FEATURES}).alias("main_reason"),
+        "place",
     )
-    tie_breakers = (*PAYMENT_IDS, "paid_at", "amount", "paid_minutes", "payment_mean")
-    return with_overall_place(explained, [F.desc("score"), *tie_breakers])

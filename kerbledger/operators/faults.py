@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbledger.functions.parking import normalize_payment
 from kerbledger.functions.text import any_of, names_that_apply
 from kerbledger.functions.times import MINUTES_PER_DAY, minutes_between, parse_meter_time
+from kerbledger.operators.payments import where_known
 from kerbledger.operators.standardize import MEASURE_READERS, cast_measures, standardize
 from kerbledger.schemas import BRONZE, PAYMENT_METHODS
 
@@ -74,19 +75,27 @@ VALUE_FAULTS = ("negative_value", "paid_exceeds_total")
 QUARANTINE_FAULTS = ("missing_id", "bad_time", "bad_amount", *VALUE_FAULTS)
 
 
+def _typed_beside_raw(bronze: DataFrame) -> DataFrame:
+    return cast_measures(bronze.withColumn("raw", F.struct(*BRONZE)))
+
+
+def _reasons(faults: Sequence[str]) -> Column:
+    return names_that_apply({name: FAULTS[name]() for name in faults})
+
+
 def with_reasons(bronze: DataFrame, faults: Sequence[str] = QUARANTINE_FAULTS) -> DataFrame:
     """The raw rows plus `reasons`: their faults in order, joined by commas, null if sound."""
-    typed = cast_measures(bronze.withColumn("raw", F.struct(*BRONZE)))
-    reasons = names_that_apply({name: FAULTS[name]() for name in faults})
-    return typed.select("raw.*", reasons.alias("reasons"))
+    return _typed_beside_raw(bronze).select("raw.*", _reasons(faults).alias("reasons"))
 
 
 def split_sound_rows(
     bronze: DataFrame, faults: Sequence[str] = QUARANTINE_FAULTS
 ) -> tuple[DataFrame, DataFrame]:
     """The sound rows as Silver, and all others raw with their reasons."""
-    judged, sound = with_reasons(bronze, faults), F.col("reasons").isNull()
-    return standardize(judged.where(sound)), judged.where(~sound)
+    typed, reasons = _typed_beside_raw(bronze), _reasons(faults)
+    sound = where_known(typed, "sound", F.when(reasons.isNull(), True))
+    faulty = where_known(typed, "reasons", reasons)
+    return standardize(sound), faulty.select("raw.*", "reasons")
 
 
 def fault_counts(bronze: DataFrame) -> DataFrame:

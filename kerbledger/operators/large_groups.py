@@ -65,7 +65,9 @@ def with_overall_place(
     its `grand_total`. Rows are stored in ranges of the order; one count and one sum per range are
     collected to tell each range where it starts.
     """
-    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = cut_lineage(
+        rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
     sizes = ranged.groupBy("range").agg(F.count("*"), sum_or_zero(weight or F.lit(0))).collect()
     by_range = {number: (count, total) for number, count, total in sizes}
     counts, totals = zip(*(by_range.get(n, (0, 0)) for n in range(max(by_range, default=0) + 1)))

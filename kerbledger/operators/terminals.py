@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbledger.functions.text import blank_to_null
+from kerbledger.functions.text import blank_to_null, names_that_apply
 from kerbledger.operators.data_tests import orphan_rows
 from kerbledger.operators.marts import TERMINAL_ATTRIBUTES, with_event_time, with_terminal_key
 from kerbledger.operators.payments import count_transactions, dated_payments
 from kerbledger.operators.staging import stage_transactions
-from kerbledger.schemas import TERMINAL
+from kerbledger.schemas import PAYMENT_IDS, TERMINAL
+from kerbledger.sources.scratch import cut_lineage
 
 LIST_KEY = ("park_id", "terminal_id")
 
@@ -30,7 +31,7 @@ def current_terminals(known_terminals: DataFrame, silver: DataFrame) -> DataFram
 
     A terminal takes all four attributes from its latest payment, or else from its listing; among
     ties the greatest attributes win. The action is `inserted`, `retained` (listed but not seen),
-    `unchanged` or `updated`. `listings` counts its listed rows and `listed_at` dates the chosen one.
+    `unchanged` or `updated`. `listings` counts its listed rows; `listed_at` dates the chosen one.
     """
     attributes = F.struct(*TERMINAL_ATTRIBUTES).alias("attributes")
     seen = (
@@ -46,11 +47,11 @@ def current_terminals(known_terminals: DataFrame, silver: DataFrame) -> DataFram
             F.count("*").alias("listings"),
         )
     )
-    same = (F.col("listings") == 1) & F.col("seen.attributes").eqNullSafe(F.col("listed.attributes"))
+    same = F.col("seen.attributes").eqNullSafe(F.col("listed.attributes"))
     action = (
         F.when(F.col("listed").isNull(), "inserted")
         .when(F.col("seen").isNull(), "retained")
-        .when(same, "unchanged")
+        .when(same & (F.col("listings") == 1), "unchanged")
         .otherwise("updated")
     )
     return (
@@ -98,3 +99,41 @@ def terminal_history(silver: DataFrame) -> DataFrame:
         F.lead("paid_at").over(in_time).alias("valid_to"),
         (until_next - F.col("before")).alias("transactions"),
     )
+
+
+def with_site_version(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `site`: the `terminal_history` version valid at each row's `paid_at`, or null.
+
+    A range join would pair every payment with every version of its terminal. Instead versions are
+    carried forward over the distinct minutes, and rows find their minute by an equi-join.
+    """
+    minute = [*TERMINAL, "paid_at"]
+    starts = history.select(
+        *TERMINAL, F.col("valid_from").alias("paid_at"), F.struct("version", *_SITE).alias("start")
+    )
+    sites = cut_lineage(
+        rows.select(*minute)
+        .distinct()
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn("site", F.max("start").over(Window.partitionBy(*TERMINAL).orderBy("paid_at")))
+        .where(F.isnull("start"))
+        .drop("start")
+    )
+    return rows.join(sites, minute, "left").select(*rows.columns, "site")
+
+
+def fill_missing_sites(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """The dated payments that lack an address, zone or circuit, completed from `terminal_history`.
+
+    `missing` names what a payment lacked and `version` where it was taken from; that is null for a
+    payment from before its terminal's first version.
+    """
+    missing = names_that_apply({name: F.isnull(name) for name in _SITE})
+    incomplete = dated_payments(silver).withColumn("missing", missing).where(F.isnotnull("missing"))
+    return with_site_version(incomplete, history).select(
+        *PAYMENT_IDS,
+        "paid_at",
+        "missing",
+        "site.version",
+        *(F.coalesce(name, f"site.{name}").alias(name) for name in _SITE),
+    )

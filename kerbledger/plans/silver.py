@@ -24,7 +24,9 @@ from kerbledger.sources.silver import (
 SILVER_TABLE = "processed"
 
 
-def bronze_to_silver(spark: SparkSession, source: str, target: str, file_format: str = "csv") -> int:
+def bronze_to_silver(
+    spark: SparkSession, source: str, target: str, file_format: str = "csv"
+) -> int:
     """Check the CSV exports in `source`, replace Silver in `target` and return the rows written.
 
     The checks finish before anything is written, so a `GateFailure` leaves Silver as it was.
@@ -44,7 +46,9 @@ def catalog_silver(spark: SparkSession, folder: str, database: str) -> str:
     return table
 
 
-def register_silver(spark: SparkSession, folder: str, database: str, file_format: str = "csv") -> str:
+def register_silver(
+    spark: SparkSession, folder: str, database: str, file_format: str = "csv"
+) -> str:
     """Register a folder known to be Silver under its declared types; returns the table name.
 
     Unlike `catalog_silver` this reads no data and cannot mistake an all-digit text column for

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from kerbledger.operators import data_tests, marts
 from kerbledger.operators.staging import stage_transactions
 from kerbledger.plans.together import run_together
 from kerbledger.sources import catalog
-from kerbledger.sources.files import draft_folder
-from kerbledger.sources.scratch import shared_folder, store
+from kerbledger.sources.scratch import store, temporary_folder
 
 VIEWS = ("stage_transactions", "date_spine")
 TABLES = (
@@ -23,6 +22,20 @@ TABLES = (
     "fact_daily_park",
     "fact_daily_terminal",
 )
+_STAMPED_TABLES = {
+    "dim_parks": marts.dim_parks,
+    "dim_terminals": marts.dim_terminals,
+    "fact_daily_park": marts.fact_daily_park,
+    "fact_daily_terminal": marts.fact_daily_terminal,
+}
+
+
+class DataTestFailure(Exception):
+    """Declared tests found offending rows; `tests` names them."""
+
+    def __init__(self, tests: list[str]):
+        super().__init__(f"Failed tests: {', '.join(tests)}")
+        self.tests = tests
 
 
 @dataclass(frozen=True)
@@ -44,18 +57,10 @@ class StarSchema:
         """Scan a model by name."""
         return catalog.read_table(self.spark, self.name(model))
 
-    def expose(self, model: str, frame: DataFrame) -> DataFrame:
-        """Make the frame the view of a model."""
-        return catalog.materialize_view(frame, self.name(model))
-
-    def replace(self, model: str, frame: DataFrame, target: str) -> DataFrame:
-        """Make the frame the whole table of a model, stored in `<target>/<model>`."""
-        return catalog.materialize_table(frame, self.name(model), f"{target}/{model}")
-
     def expose_views(self, silver_table: str) -> None:
         """Expose staging and the date spine over tables that are already built."""
         self._expose_staging(silver_table)
-        self._expose_spine()
+        self._expose("date_spine", marts.date_spine(self.read("fact_daily_park")))
 
     def build(self, silver_table: str, target: str, loaded_at: datetime | None = None) -> None:
         """Rebuild all models in full. Running it again after a stop gives the same tables.
@@ -65,29 +70,38 @@ class StarSchema:
         loaded_at = loaded_at or datetime.now(timezone.utc)
         catalog.create_database(self.spark, self.database)
         staged = self._expose_staging(silver_table)
-        with draft_folder(self.spark, shared_folder(self.spark)) as draft:
-            totals = store(marts.add_up(staged, marts.SHARED_GRAIN), f"{draft}/totals")
-
-            def replacing(model, frame):
-                return lambda: self.replace(model, frame, target)
+        replace = partial(self._replace, target=target, loaded_at=loaded_at)
+        with temporary_folder(self.spark) as folder:
+            totals = store(marts.add_up(staged, marts.SHARED_GRAIN), f"{folder}/totals")
 
             def park_fact_then_calendar():
-                self.replace("fact_daily_park", marts.fact_daily_park(totals, loaded_at), target)
-                self.replace("dim_dates", marts.dim_dates(self._expose_spine()), target)
-
-            run_together(
-                self.spark,
-                park_fact_then_calendar,
-                replacing("fact_daily_terminal", marts.fact_daily_terminal(totals, loaded_at)),
-                replacing("fact_daily_payment", marts.fact_daily_payment(totals)),
-                replacing("dim_terminals", marts.dim_terminals(totals, loaded_at)),
-                replacing("dim_parks", marts.dim_parks(totals, loaded_at)),
-            )
+                # The park fact spans exactly the dated staged rows, and outlasts the totals.
+                replace("dim_dates", replace("fact_daily_park", totals))
+
+            others = ("fact_daily_terminal", "fact_daily_payment", "dim_terminals", "dim_parks")
+            writes = (partial(replace, model, totals) for model in others)
+            run_together(self.spark, park_fact_then_calendar, *writes)
+
+    def build_table(
+        self, model: str, silver_table: str, target: str, loaded_at: datetime | None = None
+    ) -> DataFrame:
+        """Rebuild one of the six tables in full, leaving the others alone, and return it."""
+        if model not in TABLES:
+            raise ValueError(f"{model!r} is none of {', '.join(TABLES)}.")
+        catalog.create_database(self.spark, self.database)
+        return self._replace(model, self._expose_staging(silver_table), target, loaded_at)
 
     def test(self) -> DataFrame:
         """The failures of every declared test. No model is changed."""
         return data_tests.run_data_tests({model: self.read(model) for model in data_tests.NOT_NULL})
 
+    def require_passing_tests(self) -> None:
+        """Run every declared test, then raise `DataTestFailure` if any failed."""
+        name = F.concat_ws(".", "model", "column_name", "test_name")
+        failed = self.test().where(~F.col("passed")).select(name).collect()
+        if failed:
+            raise DataTestFailure(sorted(test for (test,) in failed))
+
     def summary(self) -> DataFrame:
         """Per model: how it is stored, its rows, and the transactions and revenue it covers."""
         revenue_fact = (F.sum("total_transactions"), F.sum("total_revenue"))
@@ -111,10 +125,21 @@ class StarSchema:
 
         return reduce(DataFrame.unionByName, map(describe, (*VIEWS, *TABLES)))
 
+    def _expose(self, model: str, frame: DataFrame) -> DataFrame:
+        return catalog.materialize_view(frame, self.name(model))
+
     def _expose_staging(self, silver_table: str) -> DataFrame:
         silver = catalog.read_table(self.spark, silver_table)
-        return self.expose("stage_transactions", stage_transactions(silver))
-
-    def _expose_spine(self) -> DataFrame:
-        # The park fact spans exactly the dated staged rows, and is far cheaper to scan.
-        return self.expose("date_spine", marts.date_spine(self.read("fact_daily_park")))
+        return self._expose("stage_transactions", stage_transactions(silver))
+
+    def _replace(
+        self, model: str, staged: DataFrame, target: str, loaded_at: datetime | None
+    ) -> DataFrame:
+        """Derive a table from staged rows or their totals and store it in `<target>/<model>`."""
+        if model == "dim_dates":
+            rows = marts.dim_dates(self._expose("date_spine", marts.date_spine(staged)))
+        elif model == "fact_daily_payment":
+            rows = marts.fact_daily_payment(staged)
+        else:
+            rows = _STAMPED_TABLES[model](staged, loaded_at)
+        return catalog.materialize_table(rows, self.name(model), f"{target}/{model}")

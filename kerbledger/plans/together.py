@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that small ones fill the gaps of large ones."""
+"""Independent Spark actions run side by side, so that small ones fill the gaps of large ones."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

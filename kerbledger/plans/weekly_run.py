@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbledger.operators.gate import GateFailure
 from kerbledger.operators.weekly import Boundary
 from kerbledger.plans import gold, silver
-from kerbledger.plans.star_schema import StarSchema
+from kerbledger.plans.star_schema import DataTestFailure, StarSchema
 from kerbledger.sources.catalog import read_table
 from kerbledger.sources.gold import read_latest_report
 from kerbledger.sources.scratch import store
@@ -35,21 +34,13 @@ RUN_LOG = {
 
 
 class StageFailure(Exception):
-    """The run stopped at `stage`; the original error is the cause."""
+    """The run stopped at `stage`."""
 
-    def __init__(self, stage: str, error: Exception):
+    def __init__(self, stage: str, error: Exception | str):
         super().__init__(f"Stage {stage} failed: {error}")
         self.stage = stage
 
 
-class DataTestFailure(Exception):
-    """Declared tests found offending rows; `tests` names them."""
-
-    def __init__(self, tests: list[str]):
-        super().__init__(f"Failed tests: {', '.join(tests)}")
-        self.tests = tests
-
-
 @dataclass(frozen=True)
 class WeeklyRun:
     """One week's settings, with a method for each stage."""
@@ -93,11 +84,7 @@ class WeeklyRun:
 
     def run_data_tests(self) -> int:
         """Test the marts. Raises `DataTestFailure` unless the number of failed tests is 0."""
-        name = F.concat_ws(".", "model", "column_name", "test_name")
-        failed = StarSchema(self.spark, self.database).test().where(~F.col("passed")).select(name)
-        tests = sorted(test for (test,) in failed.collect())
-        if tests:
-            raise DataTestFailure(tests)
+        StarSchema(self.spark, self.database).require_passing_tests()
         return 0
 
     def read_latest_report(self) -> DataFrame:

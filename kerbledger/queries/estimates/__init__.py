@@ -49,22 +49,16 @@ def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual.score_unusual_transactions(stored_silver(spark, data_dir))
 
 
-def forecast_park_revenue(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
-) -> DataFrame:
+def forecast_park_revenue(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each park's forecast for the week from the cutoff, beside what was then taken."""
     return forecast.forecast_park_revenue(stored_silver(spark, data_dir), cutoff)
 
 
-def impute_missing_amounts(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
-) -> DataFrame:
+def impute_missing_amounts(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Estimated amounts for payments that lack one and for all from the cutoff on."""
     return amounts.impute_missing_amounts(stored_silver(spark, data_dir), cutoff)
 
 
-def predict_payment_method(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
-) -> DataFrame:
-    """The chance of a card for payments that lack a method and for labelled ones from the cutoff."""
+def predict_payment_method(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The chance of a card for payments without a method and for labelled ones from the cutoff."""
     return payment_method.predict_payment_method(stored_silver(spark, data_dir), cutoff)

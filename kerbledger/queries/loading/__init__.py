@@ -8,33 +8,36 @@ from kerbledger.functions.text import blank_to_null
 from kerbledger.operators import faults, gate, uploads
 from kerbledger.operators.standardize import add_placeholders, standardize
 from kerbledger.plans import silver as jobs
-from kerbledger.queries.workspace import exports_as_csv, new_database, silver_as_csv, stored_silver
+from kerbledger.queries.workspace import exports_as_csv, new_database, stored_silver
 from kerbledger.sources.catalog import describe_table
 from kerbledger.sources.scratch import new_folder
-from kerbledger.sources.silver import read_silver, read_town_exports
+from kerbledger.sources.silver import read_silver, read_town_exports, write_silver
 from kerbledger.sources.tables import load_table
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new delivery, checked and stored as Silver."""
-    work = new_folder(spark, "silver")
-    jobs.bronze_to_silver(spark, exports_as_csv(spark, data_dir, work), f"{work}/silver")
-    return add_placeholders(read_silver(spark, f"{work}/silver"))
+    target = new_folder(spark, "silver")
+    with exports_as_csv(spark, data_dir) as exports:
+        jobs.bronze_to_silver(spark, exports, target)
+    return add_placeholders(read_silver(spark, target))
 
 
 def silver_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine verdicts of the Silver gate on the new and on the resent delivery."""
-    new, resent = (
-        gate.gate_report(load_table(spark, data_dir, name)).select(F.lit(name).alias("delivery"), "*")
-        for name in ("meter_exports", "resent_exports")
-    )
-    return new.unionByName(resent)
+
+    def verdicts(delivery):
+        report = gate.gate_report(load_table(spark, data_dir, delivery))
+        return report.select(F.lit(delivery).alias("delivery"), "*")
+
+    return verdicts("meter_exports").unionByName(verdicts("resent_exports"))
 
 
 def catalog_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of Silver CSV as discovered, registered and scanned by name."""
     work = new_folder(spark, "catalog")
-    folder = silver_as_csv(spark, data_dir, work)
+    folder = f"{work}/processed"
+    write_silver(stored_silver(spark, data_dir), folder)
     return describe_table(spark, jobs.catalog_silver(spark, folder, new_database(spark, work)))
 
 

@@ -11,21 +11,28 @@ from kerbledger.plans.silver import register_silver
 from kerbledger.plans.star_schema import StarSchema
 from kerbledger.queries.workspace import new_database, stored_silver
 from kerbledger.sources.catalog import materialize_view
-from kerbledger.sources.scratch import new_folder, store
+from kerbledger.sources.scratch import new_folder
 from kerbledger.sources.tables import load_table, table_path
 
 LOAD_TIME = datetime(2024, 2, 5, 8)
 
 
-def _stored(model: DataFrame, name: str) -> DataFrame:
-    return decimals_as_doubles(store(model, new_folder(model.sparkSession, name)))
+def _empty_star(spark: SparkSession, data_dir: str) -> tuple[StarSchema, str, str]:
+    """A star schema in a new database, the name of Silver there, and a folder for its tables."""
+    target = new_folder(spark, "marts")
+    star = StarSchema(spark, new_database(spark, target))
+    folder = table_path(data_dir, "silver_transactions")
+    return star, register_silver(spark, folder, star.database, "parquet"), target
+
+
+def _built_table(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    star, silver_table, target = _empty_star(spark, data_dir)
+    return decimals_as_doubles(star.build_table(model, silver_table, target, LOAD_TIME))
 
 
 def _built(spark: SparkSession, data_dir: str) -> StarSchema:
-    work = new_folder(spark, "marts")
-    star = StarSchema(spark, new_database(spark, work))
-    folder = table_path(data_dir, "silver_transactions")
-    star.build(register_silver(spark, folder, star.database, "parquet"), work, LOAD_TIME)
+    star, silver_table, target = _empty_star(spark, data_dir)
+    star.build(silver_table, target, LOAD_TIME)
     return star
 
 
@@ -42,36 +49,32 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar dimension."""
-    return _stored(marts.dim_dates(date_spine(spark, data_dir)), "dim_dates")
+    return _built_table(spark, data_dir, "dim_dates")
 
 
 def dim_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored park dimension."""
-    return _stored(marts.dim_parks(stage_transactions(spark, data_dir), LOAD_TIME), "dim_parks")
+    return _built_table(spark, data_dir, "dim_parks")
 
 
 def dim_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored terminal dimension."""
-    staged = stage_transactions(spark, data_dir)
-    return _stored(marts.dim_terminals(staged, LOAD_TIME), "dim_terminals")
+    return _built_table(spark, data_dir, "dim_terminals")
 
 
 def fact_daily_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily fact per payment method."""
-    staged = stage_transactions(spark, data_dir)
-    return _stored(marts.fact_daily_payment(staged), "fact_daily_payment")
+    return _built_table(spark, data_dir, "fact_daily_payment")
 
 
 def fact_daily_park(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily fact per park."""
-    staged = stage_transactions(spark, data_dir)
-    return _stored(marts.fact_daily_park(staged, LOAD_TIME), "fact_daily_park")
+    return _built_table(spark, data_dir, "fact_daily_park")
 
 
 def fact_daily_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily fact per terminal."""
-    staged = stage_transactions(spark, data_dir)
-    return _stored(marts.fact_daily_terminal(staged, LOAD_TIME), "fact_daily_terminal")
+    return _built_table(spark, data_dir, "fact_daily_terminal")
 
 
 def payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +108,17 @@ def duplicate_system_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_system_ids(stored_silver(spark, data_dir))
 
 
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parks and terminals behind the failed uniqueness tests, with the columns that differ."""
+    staged = stage_transactions(spark, data_dir)
+    return quality.dimension_conflicts(marts.dim_parks(staged), marts.dim_terminals(staged))
+
+
+def park_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a park over several lines of the weekly report."""
+    return quality.park_name_variants(stored_silver(spark, data_dir))
+
+
 def unaccepted_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods outside Coins and Card, with their takings."""
     return quality.unaccepted_payment_methods(stored_silver(spark, data_dir))

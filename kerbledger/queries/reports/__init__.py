@@ -26,11 +26,14 @@ def weekly_summary_calendar(
     return weekly_summary(stored_silver(spark, data_dir), run_time, Boundary.CALENDAR)
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME) -> DataFrame:
+def silver_to_gold(
+    spark: SparkSession, data_dir: str, run_time: datetime = REPORT_TIME
+) -> DataFrame:
     """The scheduled Monday report, cut at the run's time of day, read through its pointer."""
-    work = new_folder(spark, "gold")
-    jobs.silver_to_gold(spark, silver_as_csv(spark, data_dir, work), f"{work}/gold", run_time)
-    return gold.read_latest_report(spark, f"{work}/gold")
+    target = new_folder(spark, "gold")
+    with silver_as_csv(spark, data_dir) as silver:
+        jobs.silver_to_gold(spark, silver, target, run_time)
+    return gold.read_latest_report(spark, target)
 
 
 def backfill_weekly_reports(
@@ -47,11 +50,13 @@ def read_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_reports(load_table(spark, data_dir, "report_objects"))
 
 
-def weekly_run(spark: SparkSession, data_dir: str, run_time: datetime = WEEKLY_RUN_TIME) -> DataFrame:
+def weekly_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = WEEKLY_RUN_TIME
+) -> DataFrame:
     """The report that the weekly run makes of the new delivery."""
     work = new_folder(spark, "weekly")
-    exports = exports_as_csv(spark, data_dir, work)
-    return runs.weekly_run(spark, exports, work, run_time, database=new_database(spark, work))
+    with exports_as_csv(spark, data_dir) as exports:
+        return runs.weekly_run(spark, exports, work, run_time, database=new_database(spark, work))
 
 
 def weekly_run_with_marts(
@@ -59,8 +64,10 @@ def weekly_run_with_marts(
 ) -> DataFrame:
     """How far the weekly run with marts gets on the new delivery, stage by stage."""
     work = new_folder(spark, "weekly")
-    exports, database = exports_as_csv(spark, data_dir, work), new_database(spark, work)
-    return runs.weekly_run_with_marts(spark, exports, work, run_time, database=database).drop("error")
+    database = new_database(spark, work)
+    with exports_as_csv(spark, data_dir) as exports:
+        log = runs.weekly_run_with_marts(spark, exports, work, run_time, database=database)
+    return log.drop("error")
 
 
 def weekly_late_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

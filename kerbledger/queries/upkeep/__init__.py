@@ -46,10 +46,11 @@ def refresh_park_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily park fact after the new delivery is folded in, rewritten days marked."""
     path, delivery = new_folder(spark, "park_facts"), "meter_exports"
     incremental.refresh_park_facts(stored_silver(spark, data_dir), "silver_transactions", path)
-    incremental.refresh_park_facts(standardize(load_table(spark, data_dir, delivery)), delivery, path)
+    delivered = standardize(load_table(spark, data_dir, delivery))
+    incremental.refresh_park_facts(delivered, delivery, path)
     refreshed = (F.col("last_delivery") == delivery).alias("refreshed")
-    facts = incremental.park_fact_store(spark, path).read()
-    return decimals_as_doubles(facts.select(*marts.PARK_GRAIN, *marts.revenue_measures(), refreshed))
+    facts = decimals_as_doubles(incremental.park_fact_store(spark, path).read())
+    return facts.select(*marts.PARK_GRAIN, *marts.revenue_measures(), refreshed)
 
 
 def upsert_known_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +67,18 @@ def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(history, new_folder(spark, "terminal_history"))
 
 
+def fill_missing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that lack an address, zone or circuit, completed from the version valid then."""
+    history = terminal_history(spark, data_dir)
+    return terminals.fill_missing_sites(stored_silver(spark, data_dir), history)
+
+
 def partition_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's folder holds once Silver CSV is converted to a table split by day."""
-    work = new_folder(spark, "by_day")
-    silver.partition_silver_by_day(spark, silver_as_csv(spark, data_dir, work), f"{work}/by_day")
-    stored = read_silver_by_day(spark, f"{work}/by_day").withColumnRenamed(DAY, "folder")
+    target = new_folder(spark, "by_day")
+    with silver_as_csv(spark, data_dir) as source:
+        silver.partition_silver_by_day(spark, source, target)
+    stored = read_silver_by_day(spark, target).withColumnRenamed(DAY, "folder")
     return (
         all_rows(stored)
         .groupBy(F.col("folder").alias(DAY))

@@ -1,11 +1,14 @@
 """What ready-made queries need to run a job that works on folders and catalog names."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbledger.sources.bronze import write_bronze
 from kerbledger.sources.catalog import create_database
+from kerbledger.sources.scratch import temporary_folder
 from kerbledger.sources.silver import write_silver
 from kerbledger.sources.tables import load_table
 
@@ -15,16 +18,20 @@ def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "silver_transactions")
 
 
-def exports_as_csv(spark: SparkSession, data_dir: str, work: str) -> str:
-    """A folder under `work` that holds the new delivery as the CSV files it came in."""
-    write_bronze(load_table(spark, data_dir, "meter_exports"), f"{work}/raw")
-    return f"{work}/raw"
+@contextmanager
+def exports_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """For a `with` block, a folder that holds the new delivery as the CSV files it came in."""
+    with temporary_folder(spark) as folder:
+        write_bronze(load_table(spark, data_dir, "meter_exports"), f"{folder}/raw")
+        yield f"{folder}/raw"
 
 
-def silver_as_csv(spark: SparkSession, data_dir: str, work: str) -> str:
-    """A folder under `work` that holds stored Silver as headed CSV."""
-    write_silver(stored_silver(spark, data_dir), f"{work}/processed")
-    return f"{work}/processed"
+@contextmanager
+def silver_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """For a `with` block, a folder that holds stored Silver as headed CSV."""
+    with temporary_folder(spark) as folder:
+        write_silver(stored_silver(spark, data_dir), f"{folder}/processed")
+        yield f"{folder}/processed"
 
 
 def new_database(spark: SparkSession, work: str) -> str:

@@ -1,6 +1,6 @@
 """Tables and views by name, in whichever catalog the session uses."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from kerbledger.sources.csv_format import READ_OPTIONS
 
 # Each type holds every value of the ones before it.
 _WIDENING_TYPES = ("bigint", "double", "string")
+_FIRST_LOOK_ROWS = 100
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -22,28 +23,41 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", {"database": database, "location": location})
 
 
+def _narrowest_types(text: DataFrame, places: Sequence[int]) -> dict[int, str | None]:
+    """The narrowest type that holds all values of each column; None if it has no value."""
+
+    def width(value):
+        plain_integer = read_integer(value).isNotNull() & ~value.contains(" ")
+        return F.when(plain_integer, 0).when(is_number(value), 1).when(value.isNotNull(), 2)
+
+    if not places:
+        return {}
+    widths = text.select(*(F.max(width(text[place])) for place in places)).first()
+    return {
+        place: None if width is None else _WIDENING_TYPES[width]
+        for place, width in zip(places, widths)
+    }
+
+
 def discover_schema(
     spark: SparkSession, folder: str, known: Mapping[str, str] | None = None
 ) -> dict[str, str]:
-    """Column names and types of a headed CSV folder, judged from all its values in one pass.
+    """Column names and types of a headed CSV folder, judged from all its values.
 
     A column is bigint if every value is a plain 64-bit integer, else double if every value is a
     number, else string; so is a column without values. `known` gives the type of columns that
     need no judging once they have a value.
+
+    One value that is no number settles its column, so the first rows settle most text columns and
+    the pass over all rows parses only the others.
     """
     known = known or {}
     text = spark.read.options(**READ_OPTIONS).csv(folder)
-    names = text.columns
-    values = text.toDF(*(f"value_{place}" for place in range(len(names))))
-
-    def width(value):
-        plain_integer = read_integer(value).isNotNull() & ~value.contains(" ")
-        return F.when(~is_number(value), 2).when(plain_integer, 0).when(value.isNotNull(), 1)
-
-    widest = values.select(*(F.max(width(F.col(name))) for name in values.columns)).first()
+    types = _narrowest_types(text.limit(_FIRST_LOOK_ROWS), range(len(text.columns)))
+    types |= _narrowest_types(text, [place for place in types if types[place] != "string"])
     return {
-        name: "string" if found is None else known.get(name, _WIDENING_TYPES[found])
-        for name, found in zip(names, widest)
+        name: known.get(name, types[place]) if types[place] else "string"
+        for place, name in enumerate(text.columns)
     }
 
 

@@ -83,6 +83,15 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = True)
     move_into_place(spark, draft, path, replace)
 
 
+def application_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """A new folder under `parent`, made here and removed again when the application ends."""
+    folder = f"{parent}/{label}-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder under `parent`, made here and removed again on leaving."""

@@ -1,11 +1,13 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+from contextlib import AbstractContextManager
 from functools import cache
 from tempfile import TemporaryDirectory
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,8 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An empty folder inside the shared one that lasts as long as the application."""
+    return files.application_folder(spark, shared_folder(spark), label)
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """An empty folder inside the shared one that lasts for a `with` block."""
+    return files.draft_folder(spark, shared_folder(spark))
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:

@@ -62,7 +62,8 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         writes = commit["partitions"]
         if partitions is not None:
-            writes = {value: writes[value] for value in map(_as_text, partitions) if value in writes}
+            wanted = set(map(_as_text, partitions))
+            writes = {value: write for value, write in writes.items() if value in wanted}
         return self._scan(commit["columns"], writes)
 
     def create(self, rows: DataFrame) -> None:
@@ -136,8 +137,8 @@ class SnapshotTable:
     def _commit(self, commit: dict, columns: Mapping[str, str], written: Mapping[str, str]) -> None:
         """Publish the record after `commit`. This fails if another writer got there first."""
         number, partitions = commit["number"] + 1, commit["partitions"] | written
-        record = json.dumps(commit | {"number": number, "columns": columns, "partitions": partitions})
-        files.write_text(self.spark, self._record(number), record, replace=False)
+        record = commit | {"number": number, "columns": columns, "partitions": partitions}
+        files.write_text(self.spark, self._record(number), json.dumps(record), replace=False)
 
     def _record(self, number: int) -> str:
         return f"{self.path}/commits/{number:010}.json"

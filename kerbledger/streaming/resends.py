@@ -1,20 +1,43 @@
 """Streams that tell resent payments from new ones, and corrections from copies."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbledger.functions.money import euros
-from kerbledger.functions.times import MINUTES_PER_DAY, plus_minutes, week_start
-from kerbledger.operators.payments import dated_payments, payments
+from kerbledger.operators.payments import dated_payments, payments, where_known
 from kerbledger.operators.standardize import standardize
 from kerbledger.schemas import PAYMENT_IDS
-from kerbledger.sources.files import partition_values
-from kerbledger.streaming.runtime import first_sightings, start_batches, write_batch
-
-CORRECTION_WEEKS = 2
+from kerbledger.sources.append_log import AppendLog
+from kerbledger.streaming.runtime import first_sightings, start_batches
+
+# How long after its original a resend still corrects it. History is filed in whole weeks.
+CORRECTION_PERIOD = timedelta(weeks=2)
+
+_PAYMENTS = {
+    "system_id": "bigint",
+    "park_code": "bigint",
+    "meter_code": "bigint",
+    "meter_timestamp": "timestamp_ntz",
+    "amount": "double",
+    "server_timestamp": "timestamp_ntz",
+}
+_IDS = dict.fromkeys(PAYMENT_IDS, "bigint")
+_VERSIONS = {**_IDS, "received_at": "timestamp_ntz", "cents": "bigint", "resent": "boolean"}
+_ADJUSTMENTS = {
+    **_IDS,
+    "original_at": "timestamp_ntz",
+    "resent_at": "timestamp_ntz",
+    "original_amount": "double",
+    "resent_amount": "double",
+    "adjustment": "double",
+}
+
+
+def _payments(spark: SparkSession, root: str) -> AppendLog:
+    return AppendLog(spark, f"{root}/payments", _PAYMENTS, filed_by="meter_timestamp")
 
 
 def start_resend_filter(bronze: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -33,25 +56,26 @@ def start_resend_filter(bronze: DataFrame, root: str, every: str | None = None)
         euros("cents").alias("amount"),
         "server_timestamp",
     )
-
-    def write(batch, number):
-        write_batch(batch, f"{root}/payments", number)
-
-    return start_batches(new_payments, root, "payments", write, every)
+    table = _payments(bronze.sparkSession, root)
+    return start_batches(new_payments, root, "payments", table.write, every)
 
 
 def read_distinct_payments(spark: SparkSession, root: str) -> DataFrame:
     """Every payment seen so far, once."""
-    return spark.read.parquet(f"{root}/payments").drop("batch")
+    return _payments(spark, root).read().drop("batch")
+
+
+def _adjustments(spark: SparkSession, root: str) -> AppendLog:
+    return AppendLog(spark, f"{root}/adjustments", _ADJUSTMENTS, filed_by="resent_at")
 
 
 def _versions(silver: DataFrame, resent: bool) -> DataFrame:
-    arrived = payments(silver).where(F.col("received_at").isNotNull())
-    return arrived.select(*PAYMENT_IDS, "received_at", "cents", F.lit(resent).alias("resent"))
+    arrived = where_known(payments(silver), "received_at", F.col("received_at"))
+    return arrived.withColumn("resent", F.lit(resent)).select(*_VERSIONS)
 
 
-def _new_pairs(versions: DataFrame, number: int) -> DataFrame:
-    """The pairs of original and resend whose later half came in batch `number`."""
+def _pairs(versions: DataFrame, number: int) -> DataFrame:
+    """The pairs of original and resend of which at least one came in batch `number`."""
 
     def side(resent, name):
         return versions.where(F.col("resent") == resent).select(
@@ -66,9 +90,8 @@ def _new_pairs(versions: DataFrame, number: int) -> DataFrame:
     pairs = originals.join(resends.where(new_resend), ids).unionByName(
         originals.where(new_original).join(resends.where(~new_resend), ids)
     )
-    deadline = plus_minutes(F.col("original_at"), CORRECTION_WEEKS * 7 * MINUTES_PER_DAY)
-    in_time = (F.col("resent_at") > F.col("original_at")) & (F.col("resent_at") <= deadline)
-    return pairs.where(in_time).select(
+    wait = F.col("resent_at") - F.col("original_at")
+    return pairs.where((wait > timedelta(0)) & (wait <= CORRECTION_PERIOD)).select(
         *PAYMENT_IDS,
         "original_at",
         "resent_at",
@@ -83,28 +106,23 @@ def start_correction_matcher(
 ) -> StreamingQuery:
     """Append to `<root>/adjustments` each resend that followed its original within 14 days.
 
-    Either half may arrive first and arbitrarily late. Distinct versions of both streams are kept
-    in Parquet by week of server time, and a batch is joined only with the weeks within its reach.
+    Either half may arrive first and arbitrarily late, so a stream-stream join would hold all of
+    Silver in its state for ever. Instead each batch's distinct versions are filed by week of server
+    time, and the batch is joined only with the weeks within its reach.
     """
-    spark, history = silver.sparkSession, f"{root}/versions"
-    both = _versions(silver, resent=False).unionByName(_versions(standardize(resent), resent=True))
-    week = week_start(F.to_date("received_at"))
-    new_versions = first_sightings(both, both.columns).withColumn("week", week)
+    history = AppendLog(silver.sparkSession, f"{root}/versions", _VERSIONS, filed_by="received_at")
+    adjustments = _adjustments(silver.sparkSession, root)
 
     def write(batch, number):
-        write_batch(batch, history, number, "week")
-        in_reach = {
-            date.fromisoformat(monday) + timedelta(weeks=offset)
-            for monday in partition_values(spark, f"{history}/batch={number}", "week")
-            for offset in range(-CORRECTION_WEEKS, CORRECTION_WEEKS + 1)
-        }
-        stored = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint").parquet(history)
-        pairs = _new_pairs(stored.where(F.col("week").isin(in_reach)), number)
-        write_batch(pairs, f"{root}/adjustments", number)
+        history.write(batch.distinct(), number)
+        weeks = history.weeks_near(number, CORRECTION_PERIOD)
+        reported = adjustments.read(weeks).where(F.col("batch") < number).drop("batch")
+        adjustments.write(_pairs(history.read(weeks), number).subtract(reported), number)
 
-    return start_batches(new_versions, root, "adjustments", write, every)
+    both = _versions(silver, resent=False).unionByName(_versions(standardize(resent), resent=True))
+    return start_batches(both, root, "adjustments", write, every)
 
 
 def read_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Every pair found so far, with the resent amount minus the original one."""
-    return spark.read.parquet(f"{root}/adjustments").drop("batch")
+    return _adjustments(spark, root).read().drop("batch")

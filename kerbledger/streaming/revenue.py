@@ -23,7 +23,9 @@ def _park_facts(spark: SparkSession, root: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{root}/park_facts", "week")
 
 
-def start_daily_park_facts(bronze: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_daily_park_facts(
+    bronze: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily park fact current, correcting past days when late rows come."""
     table = _park_facts(bronze.sparkSession, root)
     staged = marts.with_event_time(stage_transactions(standardize(bronze)))

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,13 +89,6 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def write_batch(rows: DataFrame, table: str, number: int, *partition_by: str) -> None:
-    """Add the rows to a Parquet table as `batch=<number>`, replacing an earlier try of that batch."""
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(f"{table}/batch={number}")
-
-
 def first_sightings(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """One row per key, in the batch in which it first occurs, with the `details` aggregates.
 

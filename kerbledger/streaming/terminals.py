@@ -52,7 +52,9 @@ def start_terminal_status(bronze: DataFrame, root: str, every: str | None = None
     return start_upserting(status, table, METER, every)
 
 
-def read_terminal_status(spark: SparkSession, root: str, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+def read_terminal_status(
+    spark: SparkSession, root: str, quiet_hours: int = QUIET_HOURS
+) -> DataFrame:
     """The board. A terminal is `quiet` if its park's latest payment came long after its own.
 
     That flag changes without any payment at the terminal, so it is derived on reading.
@@ -103,7 +105,9 @@ def _days_within_reach(table: SnapshotTable, minutes: DataFrame) -> list[date]:
     return [last for last, first in spans if any(first <= day <= last for day in days)]
 
 
-def start_terminal_sessions(bronze: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_terminal_sessions(
+    bronze: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the sessions in which a terminal's payments came less than 30 minutes apart.
 
     Spark's session windows close for good at the watermark, while here a payment of any age may
