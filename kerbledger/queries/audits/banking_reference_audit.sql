@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT *, payment_mean IS NOT DISTINCT FROM 'Card' AS card, EXISTS (
-        SELECT 1 FROM dated_payments AS o WHERE o.banking_id = p.banking_id AND o.system_id <> p.system_id
+        SELECT 1 FROM dated_payments AS o
+        WHERE o.banking_id = p.banking_id AND o.system_id <> p.system_id
     ) AS shared
     FROM dated_payments AS p
 )

@@ -1,5 +1,6 @@
 WITH paid AS (
-    SELECT park_code, terminal_code, count(*) AS n, sum(cents) AS cents, max(paid_at) AS last_payment
+    SELECT park_code, terminal_code, count(*) AS n, sum(cents) AS cents,
+        max(paid_at) AS last_payment
     FROM payments
     GROUP BY ALL
 ),
@@ -10,7 +11,8 @@ listed AS (
 )
 SELECT
     park_code, terminal_code,
-    CASE WHEN n IS NULL THEN 'idle' WHEN entries IS NULL THEN 'unlisted' ELSE 'active' END AS status,
+    CASE WHEN n IS NULL THEN 'idle' WHEN entries IS NULL THEN 'unlisted' ELSE 'active' END
+        AS status,
     coalesce(entries, 0) AS listings, coalesce(n, 0) AS transactions,
     coalesce(cents, 0) / 100 AS revenue, last_payment
 FROM paid FULL JOIN listed USING (park_code, terminal_code)

@@ -1,7 +1,8 @@
 WITH spells AS (
     SELECT
         park_code, terminal_code, paid_at AS silent_from,
-        coalesce(lead(paid_at) OVER in_time, max(paid_at) OVER (PARTITION BY park_code)) AS silent_until,
+        coalesce(lead(paid_at) OVER in_time, max(paid_at) OVER (PARTITION BY park_code))
+            AS silent_until,
         lead(paid_at) OVER in_time IS NULL AS ongoing,
         date_diff('minute', silent_from, silent_until) AS silent_minutes
     FROM (SELECT DISTINCT park_code, terminal_code, paid_at FROM dated_payments)

@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT column_name, nullif(cell, '') AS cell
+    SELECT column_name, nullif(cell, '') AS cell, true AS present
     FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_transactions)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
@@ -18,7 +18,7 @@ SELECT
         WHEN bool_and(regexp_full_match(cell, number_text)) THEN 'double'
         ELSE 'string'
     END AS data_type,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count
-FROM positions JOIN cells USING (column_name), patterns
+    count(present) AS row_count,
+    count(present) - count(cell) AS null_count
+FROM positions LEFT JOIN cells USING (column_name), patterns
 GROUP BY position, column_name

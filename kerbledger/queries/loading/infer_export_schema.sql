@@ -6,7 +6,8 @@ per_file AS (
         column_name,
         list_contains(bronze_names, column_name) AS required,
         list_position(header, column_name) AS place,
-        list_filter(list_transform(lines, lambda line: line[place]), lambda v: v IS NOT NULL) AS filled,
+        list_filter(list_transform(lines, lambda line: line[place]), lambda v: v IS NOT NULL)
+            AS filled,
         list_filter(filled, lambda v: regexp_full_match(v, number_text)) AS numbers,
         list_filter(
             numbers, lambda v: v NOT LIKE '%.%' AND TRY_CAST(trim(v) AS BIGINT) IS NOT NULL

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT coalesce(max(transaction_date) - min(transaction_date) + 1, 0) AS days FROM dated_payments
+    SELECT coalesce(max(transaction_date) - min(transaction_date) + 1, 0) AS days
+    FROM dated_payments
 )
 SELECT 'stage_transactions' AS model, 'view' AS stored_as, count(*) AS row_count,
     count(*) AS transactions, sum(cents) / 100 AS revenue
@@ -12,7 +13,9 @@ UNION ALL
 SELECT 'dim_parks', 'table', count(DISTINCT (park_code, park)), NULL, NULL FROM payments
 UNION ALL
 SELECT 'dim_terminals', 'table',
-    count(DISTINCT (park_code, terminal_code, terminal_description, address, zone_desc, circuit_desc)),
+    count(DISTINCT (
+        park_code, terminal_code, terminal_description, address, zone_desc, circuit_desc
+    )),
     NULL, NULL
 FROM payments
 UNION ALL
@@ -26,6 +29,8 @@ SELECT 'fact_daily_park', 'table', count(DISTINCT (transaction_date, park_code,
 FROM dated_payments
 UNION ALL
 SELECT 'fact_daily_terminal', 'table',
-    count(DISTINCT (transaction_date, park_code, park, terminal_code, zone_desc, circuit_desc, address)),
+    count(DISTINCT (
+        transaction_date, park_code, park, terminal_code, zone_desc, circuit_desc, address
+    )),
     count(*), sum(cents) / 100
 FROM dated_payments

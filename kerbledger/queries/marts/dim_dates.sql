@@ -4,7 +4,8 @@ WITH spine AS (
     FROM dated_payments
 )
 SELECT
-    d AS date_id, year(d)::INTEGER AS "year", month(d)::INTEGER AS "month", day(d)::INTEGER AS "day",
+    d AS date_id, year(d)::INTEGER AS "year", month(d)::INTEGER AS "month",
+    day(d)::INTEGER AS "day",
     isodow(d)::INTEGER AS day_of_week, quarter(d)::INTEGER AS "quarter",
     if(dayname(d) IN ('Saturday', 'Sunday'), 'Weekend', 'Weekday') AS day_type
 FROM spine

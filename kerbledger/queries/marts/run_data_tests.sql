@@ -5,7 +5,8 @@ terminals AS (
     FROM payments
 ),
 dates AS (
-    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)) AS d
+    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))
+        AS d
     FROM dated_payments
 ),
 method_days AS (
@@ -16,9 +17,11 @@ cells (model, column_name, cell) AS (
         unnest([system_id::VARCHAR, paid_at::VARCHAR, cents::VARCHAR])
     FROM payments
     UNION ALL
-    SELECT 'dim_parks', unnest(['park_id', 'park_name']), unnest([park_code::VARCHAR, park]) FROM parks
+    SELECT 'dim_parks', unnest(['park_id', 'park_name']), unnest([park_code::VARCHAR, park])
+    FROM parks
     UNION ALL
-    SELECT 'dim_terminals', unnest(['terminal_pk', 'terminal_id', 'park_id', 'terminal_description']),
+    SELECT 'dim_terminals',
+        unnest(['terminal_pk', 'terminal_id', 'park_id', 'terminal_description']),
         unnest([pk, terminal_code::VARCHAR, park_code::VARCHAR, terminal_description])
     FROM terminals
     UNION ALL

@@ -39,7 +39,9 @@ figures AS (
         ) AS numbers,
         list_transform(
             line,
-            lambda t: CASE WHEN regexp_full_match(t, integer_text) THEN TRY_CAST(trim(t) AS BIGINT) END
+            lambda t: CASE
+                WHEN regexp_full_match(t, integer_text) THEN TRY_CAST(trim(t) AS BIGINT)
+            END
         ) AS counts
     FROM numbered, patterns
 )

@@ -10,7 +10,9 @@ SELECT
     count(payment_mean) FILTER (has_ids) AS payment_fact_transactions,
     coalesce(sum(cents) FILTER (has_ids AND payment_mean IS NOT NULL), 0) / 100
         AS payment_fact_revenue,
-    list_unique([silver_rows, gold_transactions, park_fact_transactions, payment_fact_transactions]) = 1
+    list_unique([
+        silver_rows, gold_transactions, park_fact_transactions, payment_fact_transactions
+    ]) = 1
         AND list_unique([silver_revenue, gold_revenue, park_fact_revenue, payment_fact_revenue]) = 1
         AS agrees
 FROM silver

@@ -17,7 +17,8 @@ tests AS (
     FROM staged
 ),
 terminal_days AS (
-    SELECT DISTINCT transaction_date, terminal_code, park_code, park, zone_desc, circuit_desc, address
+    SELECT DISTINCT
+        transaction_date, terminal_code, park_code, park, zone_desc, circuit_desc, address
     FROM new_payments
 ),
 report AS (SELECT DISTINCT park FROM new_rows WHERE week_start = DATE '2024-02-26'),

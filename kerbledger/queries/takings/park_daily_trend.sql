@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE
+    SELECT
+        unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE
         AS transaction_date
     FROM dated_payments
 ),
@@ -12,7 +13,8 @@ days AS (
 )
 SELECT
     park_code, transaction_date, transactions, total / 100 AS revenue,
-    sum(total) OVER (PARTITION BY park_code ORDER BY transaction_date RANGE INTERVAL 6 DAY PRECEDING)
+    sum(total)
+        OVER (PARTITION BY park_code ORDER BY transaction_date RANGE INTERVAL 6 DAY PRECEDING)
         / 100 AS revenue_7_days,
     sum(total) OVER (PARTITION BY park_code, last_day(transaction_date) ORDER BY transaction_date)
         / 100 AS revenue_month_to_date

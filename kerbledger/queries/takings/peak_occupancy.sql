@@ -6,4 +6,6 @@ WITH minutes AS (
 SELECT park_code, peak_at::DATE AS occupancy_date, count(*) AS peak_tickets, peak_at
 FROM minutes
 GROUP BY park_code, peak_at
-QUALIFY row_number() OVER (PARTITION BY park_code, occupancy_date ORDER BY peak_tickets DESC, peak_at) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY park_code, occupancy_date ORDER BY peak_tickets DESC, peak_at
+) = 1

@@ -1,7 +1,9 @@
 WITH ranked AS (
     SELECT *, row_number() OVER best_first AS place, sum(total) OVER best_first AS running,
         CASE WHEN sum(total) OVER () > 0 THEN sum(total) OVER () END AS overall
-    FROM (SELECT park_code, terminal_code, coalesce(sum(cents), 0) AS total FROM payments GROUP BY ALL)
+    FROM (
+        SELECT park_code, terminal_code, coalesce(sum(cents), 0) AS total FROM payments GROUP BY ALL
+    )
     WINDOW best_first AS (ORDER BY total DESC, park_code, terminal_code)
 )
 SELECT

@@ -1,7 +1,8 @@
 SELECT
     park_code, week_start,
-    (row_number() OVER (PARTITION BY park_code, week_start ORDER BY total DESC, terminal_code))::INTEGER
-        AS place,
+    (row_number() OVER (
+        PARTITION BY park_code, week_start ORDER BY total DESC, terminal_code
+    ))::INTEGER AS place,
     terminal_code, total / 100 AS revenue, transactions,
     total / nullif(sum(total) OVER (PARTITION BY park_code, week_start), 0) AS park_share
 FROM (

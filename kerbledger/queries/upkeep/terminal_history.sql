@@ -11,7 +11,8 @@ islands AS (
     FROM minutes
 ),
 runs AS (
-    SELECT park_code, terminal_code, site, min(paid_at) AS valid_from, sum(n)::BIGINT AS transactions
+    SELECT park_code, terminal_code, site, min(paid_at) AS valid_from,
+        sum(n)::BIGINT AS transactions
     FROM islands
     GROUP BY park_code, terminal_code, site, island
 )

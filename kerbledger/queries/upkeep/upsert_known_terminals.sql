@@ -16,7 +16,9 @@ SELECT *, CASE
 END AS "action"
 FROM candidates
 WINDOW terminal AS (PARTITION BY park_id, terminal_id),
-    alike AS (PARTITION BY park_id, terminal_id, terminal_description, address, zone_name, circuit_type)
+    alike AS (
+        PARTITION BY park_id, terminal_id, terminal_description, address, zone_name, circuit_type
+    )
 QUALIFY row_number() OVER (
     PARTITION BY park_id, terminal_id
     ORDER BY last_seen DESC NULLS LAST, terminal_description DESC NULLS LAST,

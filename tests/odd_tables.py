@@ -1,6 +1,8 @@
 """Made-up tables that are dense in ties, nulls, boundary values and deliberately corrupted text."""
 
+import json
 import random
+import re
 from datetime import datetime, timedelta
 
 from kerbledger.schemas import BRONZE_HEADERS, GOLD_LABELS
@@ -18,12 +20,13 @@ BAD_TIMES = [
     "\u0661\u0667/01/2024 10:15",
     "01/01/0000 00:00",
 ]
-PARK_NAMES = ["IRL_Cork", "IRL_cork", "IRL_Cork ", "Cork", "IRL_", "IRL_Du\u0301n", "IRL_D\u00fan", ""]
-PARK_NAMES += ['IRL_"A/B", =%\\', " "]
-ADDRESSES = ["1 Quay", "1 Quay", "1 Quay", '"The Yard" 2\\3, x', "#5 \U0001f697", "\uff5e", " ", "a\\", ""]
+PARK_NAMES = ["IRL_Cork", "IRL_cork", "IRL_Cork ", "Cork", "IRL_", "IRL_Du\u0301n", "IRL_D\u00fan"]
+PARK_NAMES += ["", 'IRL_"A/B", =%\\', " "]
+ADDRESSES = ["1 Quay"] * 3 + ['"The Yard" 2\\3, x', "#5 \U0001f697", "\uff5e", " ", "a\\", ""]
 METHODS = ["APP", "CARD ", " coins", "", "cARD"]
-NUMBER_TEXTS = ["n/a", "2,50", "1e2", "NaN", "", " ", ".", "+", "1.2.3", "\t2", "2\n", "\uff12", "1d"]
-NUMBER_TEXTS += ["+2", ".5", "5.", " 3.5 ", "007", "0", "-0.0", "1.005", "2.675", "99999999999"]
+NUMBER_TEXTS = ["n/a", "2,50", "1e2", "NaN", "", " ", ".", "+", "1.2.3", "\t2", "2\n"]
+NUMBER_TEXTS += ["\uff12", "1d", "+2", ".5", "5.", " 3.5 ", "007", "0", "-0.0"]
+NUMBER_TEXTS += ["1.005", "2.675", "99999999999"]
 AMOUNTS = [0.0, 0.004, 0.005, 1.005, 2.675, -1.005, -3.0, 1e-7, 1e7, 99999999.995, float("nan")]
 ANCHORS = [
     datetime(2024, 1, 14, 23, 50),
@@ -119,11 +122,18 @@ class OddTables:
         headers = list(BRONZE_HEADERS)
         if self.random.random() < 0.5:
             self.random.shuffle(headers)
-        variants = [headers[1:], [*headers, "AMOUNT"], ["", 'A,"B"', *headers], ["amount", *headers[3:]]]
-        headers = self.pick(headers, [*variants, [f"{headers[0]} ", *headers[1:]]], 0.4)
-        ids = self.pick({}, [{"system_id": ""}, dict.fromkeys(["system_id", "park_code", "meter_code"])], 0.2)
+        variants = [
+            headers[1:],
+            [*headers, "AMOUNT"],
+            ["", 'A,"B"', *headers],
+            ["amount", *headers[3:]],
+            [f"{headers[0]} ", *headers[1:]],
+        ]
+        headers = self.pick(headers, variants, 0.4)
+        no_ids = dict.fromkeys(["system_id", "park_code", "meter_code"])
+        ids = self.pick({}, [{"system_id": ""}, no_ids], 0.2)
         rows = [self.bronze(faulty=True) | ids for _ in range(choice([0, 1, 2, 6]))]
-        one_line = [{k: str(v).translate({10: "", 13: ""}) for k, v in r.items() if v} for r in rows]
+        one_line = [{k: re.sub("[\r\n]", "", str(v)) for k, v in row.items() if v} for row in rows]
         lines = csv_text(one_line, headers).split("\n")[:-1]
         lines += self.pick([], [["1,2"], [" "], ["", ""], ["," * 30 + "x"], ['"",""']], 0.3)
         start, end = self.pick("", ["\ufeff", "\n\r\n", "\ufeff\r\n"], 0.3), choice(["\n", "\r\n"])
@@ -150,14 +160,13 @@ class OddTables:
     def report_objects(self) -> list[tuple]:
         header = ",".join(GOLD_LABELS.values())
         report = f'\ufeff\n{header}\r\n"A, ""B""",1.5,3,.5, 60 ,2,1\n\n,x,3.0\n \nC,1,2,3,4,5,6,7'
-        pointers = ['{"folder_name": "w/"}', '{"folder_name": "w"}', '{"folder_name": "w_/"}', "{}"]
-        pointers += ['{"folder_name": "bare/"}', '{"folder_name": "head/"}', '{"folder_name": "nil/"}']
-        pointers += ['{"folder_name": 5}', '{"folder_name": ["w/"]}', '{"folder_name": ""}', "null"]
-        pointers += ['{"Folder_Name": "w/"}', '{"folder_name": "w/"} x', "{'folder_name': 'w/'}", ""]
+        names = ["w/", "w", "w_/", "bare/", "head/", "nil/", 5, ["w/"], ""]
+        pointers = [json.dumps({"folder_name": name}) for name in names] + ["{}", "null", ""]
+        pointers += ['{"Folder_Name": "w/"}', '{"folder_name": "w/"} x', "{'folder_name': 'w/'}"]
         pointers += ['[{"folder_name": "w/"}]', '"w/"', '{"folder_name": "w', "{}, {}", None]
         pointers += [' {"a": {"folder_name": "nil/"},\n "folder_name": "w\\/"}\n']
-        files = {"w/b.csv": header + "\nlater", "w/a.csv": report, "w/A.CSV": "", "bare/_SUCCESS": ""}
-        files |= {"head/a.csv": header + "\n\n", "nil/a.csv": ""}
+        files = {"w/b.csv": header + "\nlater", "w/a.csv": report, "w/A.CSV": ""}
+        files |= {"bare/_SUCCESS": "", "head/a.csv": header + "\n\n", "nil/a.csv": ""}
         return [
             (f"store-{number}", f"weekly_summary/{key}", body, datetime(2023, 11, 6))
             for number, pointer in enumerate(pointers)

@@ -1,8 +1,10 @@
 """Builders for small tables, and ways to compare results. All rows are made up for the tests."""
 
+import csv
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -134,6 +136,25 @@ def write_export(path: Path, rows, **layout) -> None:
     path.write_bytes(csv_text(rows, **layout).encode())
 
 
+def read_csv_file(path: Path) -> list[list[str]]:
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def stored_files(folder: Path) -> dict[str, bytes]:
+    """The visible files under a folder, by relative path."""
+    found = (path for path in folder.rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
+
+
+class Interrupted(Exception):
+    """Stands in for a job that is stopped partway."""
+
+
+def interrupt(*_, **__):
+    raise Interrupted
+
+
 def in_order(rows) -> list[tuple]:
     def key(row):
         return [(v is None, f"{v:.8e}" if isinstance(v, float) else v) for v in row]
@@ -146,13 +167,16 @@ def rows_of(result, *columns) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def same_value(one, other) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-13)
+    return one == other
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        for one, other in zip(got, wanted, strict=True):
-            both_floats = isinstance(one, float) and isinstance(other, float)
-            same = math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-13) if both_floats else one == other
-            assert same, f"{got} != {wanted}"
+        assert all(same_value(*pair) for pair in zip(got, wanted, strict=True)), (got, wanted)
     assert len(actual) == len(expected)
 
 
@@ -189,4 +213,6 @@ def settings(spark, values: dict[str, str]):
 def executed_plan(result) -> str:
     """The plan as adaptive execution finally ran it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with redirect_stdout(StringIO()) as explained:
+        result.explain()
+    return explained.getvalue().split("== Initial Plan ==")[0]

@@ -3,17 +3,11 @@
 import pytest
 
 from kerbledger.queries import all_queries, duckdb_sql
-from tests.odd_tables import OddTables
-from tests.support import assert_matches_sql, write_data_dir
+from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if duckdb_sql(query)}
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
