@@ -20,7 +20,7 @@ from kerbledger.operators.payments import (
     dated_rows,
     sum_revenue,
 )
-from kerbledger.schemas import CARD, PAYMENT_IDS, TERMINAL
+from kerbledger.schemas import CARD, PAYMENT_IDS, SILVER, TERMINAL
 
 
 def weekly_late_revenue(silver: DataFrame, report_hour: int = 8) -> DataFrame:
@@ -42,6 +42,23 @@ def weekly_late_revenue(silver: DataFrame, report_hour: int = 8) -> DataFrame:
     )
 
 
+def weekly_restatements(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per week and park name: how the report's revenue moves when Silver gains and loses rows."""
+    gained = F.col("gained")
+    gains = added.select(*SILVER, F.lit(True).alias("gained"))
+    losses = removed.select(*SILVER, F.lit(False).alias("gained"))
+    change = sum_or_zero("cents", gained) - sum_or_zero("cents", ~gained)
+    return (
+        dated_rows(gains.unionByName(losses))
+        .groupBy("week_start", "park")
+        .agg(
+            F.count_if(gained).alias("added_rows"),
+            F.count_if(~gained).alias("removed_rows"),
+            euros(change).alias("revenue_change"),
+        )
+    )
+
+
 def reconcile_gold_and_marts(silver: DataFrame) -> DataFrame:
     """Per week and park name: the share of Silver that each published output counts.
 

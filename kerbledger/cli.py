@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,12 @@ def _partition_by_day(spark: SparkSession, args: Namespace) -> None:
     silver.partition_silver_by_day(spark, args.silver, args.target)
 
 
+def _dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the latest version of each payment and show the payments that had several."""
+    rows = read_silver(spark, args.silver, args.format)
+    return silver.dedupe_silver(rows, args.target, args.format).where(F.col("copies") > 1)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert corrections into <root>/silver, which starts as a copy of the Silver folder."""
     path, refusals = f"{args.root}/silver", f"{args.root}/refused"
@@ -161,7 +168,10 @@ def _stream_table(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    moments = {"run_time": args.as_of, "cutoff": args.as_of.date()} if args.as_of else {}
+    taken = signature(query).parameters.keys() & moments
+    return query(spark, args.data_dir, **{name: moments[name] for name in taken})
 
 
 _COMMANDS = {
@@ -172,6 +182,7 @@ _COMMANDS = {
     "catalog-silver": (_catalog_silver, "silver --database"),
     "export-towns": (_export_towns, "exports target"),
     "partition-by-day": (_partition_by_day, "silver target"),
+    "dedupe": (_dedupe, "silver target --format"),
     "merge": (_merge, "exports silver root --delivery --format"),
     "refresh-park-facts": (_refresh_park_facts, "exports target --delivery"),
     "silver-to-gold": (_silver_to_gold, "silver gold --run-time --boundary --format"),
@@ -186,7 +197,7 @@ _COMMANDS = {
     "stream-uploads": (_stream_uploads, "exports root --every"),
     "stream-reports": (_stream_reports, "exports root gold --every"),
     "stream-table": (_stream_table, "table exports root --every"),
-    "query": (_query, "name data_dir"),
+    "query": (_query, "name data_dir --as-of"),
 }
 
 
@@ -209,6 +220,10 @@ def _arguments() -> dict[str, dict]:
             "default": datetime.now(timezone.utc),
             "help": "ISO time of the run, in UTC unless it has an offset (default: now)",
         },
+        "--as-of": {
+            "type": datetime.fromisoformat,
+            "help": "ISO run time or cutoff, for the queries that have one",
+        },
         "--boundary": {
             "type": Boundary,
             "choices": list(Boundary),

@@ -5,6 +5,8 @@ which makes them several times cheaper than sums of decimals. Cents turn back in
 on the way out.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -39,7 +41,7 @@ def euros(cents: Column | str) -> Column:
 
 def decimal_euros(cents: Column) -> Column:
     """Cents as euros in an exact decimal, for stored tables."""
-    return (cents.cast("decimal(19,0)") / 100).cast("decimal(19,2)")
+    return (cents.cast("decimal(18,0)") * Decimal("0.01")).cast("decimal(18,2)")
 
 
 def decimals_as_doubles(frame: DataFrame) -> DataFrame:

@@ -16,10 +16,9 @@ _ANY_CASING = {COINS: r"(?i)\Aco[i\u0131]n[s\u017f]\z", CARD: r"(?i)\Acard\z"}
 
 def normalize_payment(method: Column) -> Column:
     """Any casing of a known method in Silver's spelling; other text stays as it is, untrimmed."""
-    known = F.when(method == COINS.upper(), COINS).when(method == CARD.upper(), CARD)
-    for spelling, pattern in _ANY_CASING.items():
-        known = known.when(method.rlike(pattern), spelling)
-    return known.otherwise(method)
+    usual = (F.when(method.isin(known.upper(), known), known) for known in _ANY_CASING)
+    rare = (F.when(method.rlike(pattern), known) for known, pattern in _ANY_CASING.items())
+    return F.coalesce(*usual, *rare, method)
 
 
 def whole_minutes(seconds: Column) -> Column:

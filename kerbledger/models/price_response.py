@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.analytics.fleet import WRONG_CLOCK_MINUTES
 from kerbledger.analytics.revenue import fill_idle_days
+from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.functions.times import minutes_between
 from kerbledger.models.tariffs import TARIFF, best_splits, hourly_cents, is_priced
 from kerbledger.operators.large_groups import exact_quantiles
@@ -67,19 +68,41 @@ def _log_ratio(outcome: str, period: Column) -> tuple[Column, Column]:
     return F.log(ratio), F.try_divide(F.abs(residuals) * correction, F.sum(own) ** 2)
 
 
+def _since_rise() -> Column:
+    return F.col("transaction_date") >= F.col("change_date")
+
+
 def _effect(outcome: str) -> tuple[Column, Column]:
     """Aggregates: the log change in an outcome relative to the controls, and its standard error."""
-    since = F.col("transaction_date") >= F.col("change_date")
-    before, variance_before = _log_ratio(outcome, ~since)
-    after, variance_after = _log_ratio(outcome, since)
+    before, variance_before = _log_ratio(outcome, ~_since_rise())
+    after, variance_after = _log_ratio(outcome, _since_rise())
     return after - before, F.sqrt(variance_before + variance_after)
 
 
+def _precision() -> Column:
+    """Aggregate: one over the variance that the elasticity would have under Poisson counts."""
+    before = sum_or_zero("transactions", ~_since_rise())
+    after = sum_or_zero("transactions", _since_rise())
+    return F.try_divide(F.col("step") ** 2 * before * after, before + after)
+
+
+def _with_pooled_elasticity(parks: DataFrame) -> DataFrame:
+    """Add the parks' mean elasticity, weighted by `precision`, and its standard error."""
+    weight = F.col("precision")
+    estimated = parks.dropna(subset=["elasticity", "elasticity_error"])
+    mean = F.sum(weight * F.col("elasticity")) / F.sum(weight)
+    error = F.sqrt(F.sum((weight * F.col("elasticity_error")) ** 2)) / F.sum(weight)
+    pooled = F.struct(mean.alias("pooled_elasticity"), error.alias("pooled_error"))
+    with_pooled = parks.withColumn("pooled", estimated.agg(pooled).scalar())
+    return with_pooled.select("*", "pooled.*").drop("pooled", "precision")
+
+
 def estimate_price_response(silver: DataFrame) -> DataFrame:
     """One row per park that raised its tariff; none if no park is left to compare with.
 
     The three changes are fractions: -0.1 means 10% less than the controls suggest. `elasticity` is
-    the log change in transactions over that in price, given with its standard error.
+    the log change in transactions over that in price, given with its standard error. One park's
+    estimate is noisy, so every row also carries the elasticity pooled over all of them.
     """
     counts = cut_lineage(_price_counts(silver))
     steps = cut_lineage(_price_steps(counts))
@@ -91,7 +114,7 @@ def estimate_price_response(silver: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(f"control_{name}") for name in ("transactions", "cents")))
     )
     (demand, demand_error), (revenue, _) = _effect("transactions"), _effect("cents")
-    return (
+    parks = cut_lineage(
         fill_idle_days(days, first=None, last=F.col("transaction_date"))
         .join(steps.where(F.col("changed") & (F.col("step") > 0)), "park_code")
         .join(controls, "transaction_date")
@@ -103,7 +126,9 @@ def estimate_price_response(silver: DataFrame) -> DataFrame:
             (demand / F.col("step")).alias("elasticity"),
             (demand_error / F.col("step")).alias("elasticity_error"),
             F.count("*").alias("days_compared"),
+            _precision().alias("precision"),
         )
         .withColumn("control_parks", steady.agg(F.count("*")).scalar())
         .drop("step")
     )
+    return _with_pooled_elasticity(parks)

@@ -72,6 +72,7 @@ FAULTS = {
 
 # One row with such a fault fails a whole delivery at the gate.
 VALUE_FAULTS = ("negative_value", "paid_exceeds_total")
+MERGE_FAULTS = ("missing_id", *VALUE_FAULTS)
 QUARANTINE_FAULTS = ("missing_id", "bad_time", "bad_amount", *VALUE_FAULTS)
 
 

@@ -2,7 +2,7 @@
 
 Every average is derived last, from counts and sums that can be added again. Each model therefore
 takes staged rows or any `add_up` of them that kept the columns it needs. That lets one scan feed
-all models, and lets a stored fact absorb a delivery without reading old payments.
+several models, and lets a stored fact absorb a delivery without reading old payments.
 
 Dimensions hold distinct rows, not distinct keys: a renamed park or a moved terminal appears more
 than once, and the uniqueness tests are there to report it.
@@ -34,8 +34,8 @@ TERMINAL_GRAIN = (
     "circuit_type",
     "address",
 )
-# The coarsest grain from which every model can still be derived.
-SHARED_GRAIN = (*TERMINAL_GRAIN, "terminal_description", "payment_method")
+# The coarsest grain from which all models without terminals can be derived.
+SHARED_GRAIN = (*PARK_GRAIN, "payment_method")
 
 
 @cache

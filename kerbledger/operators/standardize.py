@@ -5,8 +5,9 @@ streams. The checks that guard Silver are in `kerbledger.operators.gate`.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbledger.functions.numbers import read_duration, read_integer, read_number
@@ -34,14 +35,16 @@ MEASURE_READERS = {
 }
 
 
+@cache
+def _read_from_text(name: str) -> Column:
+    by_type = read_integer if BRONZE[name] == "bigint" else blank_to_null
+    return MEASURE_READERS.get(name, by_type)(F.col(name))
+
+
 def cast_measures(bronze: DataFrame) -> DataFrame:
     """Bronze with typed measures and ids. Empty text and unreadable numbers become null."""
-    typed = {}
-    for name, found in bronze.dtypes:
-        if name in BRONZE and found == "string":
-            by_type = read_integer if BRONZE[name] == "bigint" else blank_to_null
-            typed[name] = MEASURE_READERS.get(name, by_type)(F.col(name))
-    return bronze.withColumns(typed)
+    still_text = (name for name, found in bronze.dtypes if name in BRONZE and found == "string")
+    return bronze.withColumns({name: _read_from_text(name) for name in still_text})
 
 
 def rename_columns(frame: DataFrame, mapping: Mapping[str, str] = SILVER_NAMES) -> DataFrame:
@@ -60,18 +63,22 @@ def conform_columns(frame: DataFrame, columns: Iterable[str], fill: str | None =
     return frame.select(*(name if name in present else filler.alias(name) for name in columns))
 
 
-def standardize(bronze: DataFrame) -> DataFrame:
-    """One Silver row per Bronze row, unchecked. Times stay text and amounts stay unrounded."""
+@cache
+def _derived_columns() -> dict[str, Column]:
     total, paid = F.col("total_duration"), F.col("paid_duration")
-    derived = {
+    return {
         "payment_mean": normalize_payment(F.col("payment_mean")),
         "total_duration": duration_label(total),
         "paid_duration": duration_label(paid),
         "total_duration_in_mins": whole_minutes(total),
         "paid_duration_in_mins": whole_minutes(paid),
     }
-    renamed = rename_columns(cast_measures(bronze.select(*BRONZE)).withColumns(derived))
-    return conform_columns(renamed, SILVER)
+
+
+def standardize(bronze: DataFrame) -> DataFrame:
+    """One Silver row per Bronze row, unchecked. Times stay text and amounts stay unrounded."""
+    derived = cast_measures(bronze.select(*BRONZE)).withColumns(_derived_columns())
+    return conform_columns(rename_columns(derived), SILVER)
 
 
 def export_labelled(silver: DataFrame) -> DataFrame:

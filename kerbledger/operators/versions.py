@@ -81,14 +81,18 @@ def merge_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return winners.select(*SILVER, action.alias("action")).where(F.col("action").isNotNull())
 
 
-def replaced_ids(changes: DataFrame) -> DataFrame:
-    """The ids whose stored rows the changes replace."""
+def _replaced_ids(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("action") == UPDATED).select(*PAYMENT_IDS)
 
 
+def replaced_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that give way to the changes."""
+    return stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_semi")
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Silver after the changes. Untouched rows all stay, repeats and rows lacking ids too."""
-    untouched = stored.join(replaced_ids(changes), list(PAYMENT_IDS), "left_anti")
+    untouched = stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_anti")
     return untouched.select(*SILVER).unionByName(changes.select(*SILVER))
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from kerbledger.functions.parking import park_bucket
 from kerbledger.functions.times import wall_clock
 from kerbledger.operators import marts, versions
-from kerbledger.operators.faults import VALUE_FAULTS, split_sound_rows
+from kerbledger.operators.faults import MERGE_FAULTS, split_sound_rows
 from kerbledger.operators.staging import stage_transactions
 from kerbledger.operators.terminals import LIST_KEY, current_terminals
 from kerbledger.plans.silver import delivery_folder
 from kerbledger.plans.together import run_together
-from kerbledger.schemas import PAYMENT_IDS, SILVER
+from kerbledger.schemas import SILVER
 from kerbledger.sources.scratch import cut_lineage, store
 from kerbledger.sources.silver import DAY, with_day
 from kerbledger.sources.snapshots import SnapshotTable
@@ -42,13 +42,13 @@ def merge_into_silver(bronze: DataFrame, delivery: str, path: str, refusals: str
     spark = bronze.sparkSession
     table = silver_store(spark, path)
     stored = table.read()
-    candidates, refused = split_sound_rows(bronze, ("missing_id", *VALUE_FAULTS))
+    candidates, refused = split_sound_rows(bronze, MERGE_FAULTS)
     changes, _ = run_together(
         spark,
         lambda: cut_lineage(versions.merge_changes(stored, candidates)),
         lambda: store(refused, delivery_folder(refusals, delivery)),
     )
-    losing = stored.join(versions.replaced_ids(changes), list(PAYMENT_IDS), "left_semi")
+    losing = versions.replaced_rows(stored, changes)
     days = table.partitions_of(losing.select(DAY).unionByName(with_day(changes).select(DAY)))
     if days:
         table.replace(with_day(versions.apply_changes(table.read(days), changes)), days)

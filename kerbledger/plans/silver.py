@@ -9,6 +9,7 @@ from kerbledger.operators.faults import split_sound_rows
 from kerbledger.operators.gate import to_silver
 from kerbledger.operators.standardize import export_labelled
 from kerbledger.operators.uploads import bronze_rows, refused_files
+from kerbledger.operators.versions import dedupe_report, latest_versions
 from kerbledger.plans.together import run_together
 from kerbledger.schemas import SILVER, ddl
 from kerbledger.sources import catalog
@@ -75,14 +76,16 @@ def partition_silver_by_day(spark: SparkSession, source: str, target: str) -> No
     write_silver_by_day(read_silver(spark, source), target)
 
 
-def load_uploads(uploads: DataFrame, bronze: str, refusals: str) -> tuple[DataFrame, DataFrame]:
-    """Store the rows of all readable uploads, and the other files with the columns they lack."""
-    rows, refused = run_together(
-        uploads.sparkSession,
-        lambda: store(bronze_rows(uploads), bronze),
-        lambda: store(refused_files(uploads), refusals),
-    )
-    return rows, refused
+def dedupe_silver(silver: DataFrame, target: str, file_format: str = "parquet") -> DataFrame:
+    """Replace `target` with the latest version of each payment, and report what that left out."""
+    write_silver(latest_versions(silver), target, file_format)
+    return dedupe_report(silver)
+
+
+def accept_uploads(uploads: DataFrame, refusals: str) -> DataFrame:
+    """The Bronze rows of all readable uploads; `refusals` lists the others and what they lack."""
+    store(refused_files(uploads), refusals)
+    return bronze_rows(uploads)
 
 
 def delivery_folder(table: str, delivery: str) -> str:

@@ -11,7 +11,7 @@ from kerbledger.operators import data_tests, marts
 from kerbledger.operators.staging import stage_transactions
 from kerbledger.plans.together import run_together
 from kerbledger.sources import catalog
-from kerbledger.sources.scratch import store, temporary_folder
+from kerbledger.sources.scratch import cut_lineage
 
 VIEWS = ("stage_transactions", "date_spine")
 TABLES = (
@@ -22,6 +22,7 @@ TABLES = (
     "fact_daily_park",
     "fact_daily_terminal",
 )
+_TERMINAL_TABLES = ("dim_terminals", "fact_daily_terminal")
 _STAMPED_TABLES = {
     "dim_parks": marts.dim_parks,
     "dim_terminals": marts.dim_terminals,
@@ -65,22 +66,21 @@ class StarSchema:
     def build(self, silver_table: str, target: str, loaded_at: datetime | None = None) -> None:
         """Rebuild all models in full. Running it again after a stop gives the same tables.
 
-        Silver is read once, into totals fine enough for all six tables.
+        The two tables of terminals grow with the fleet, so each takes a single shuffle straight
+        from staging. The other four share one pass that leaves a few totals per park and day.
         """
         loaded_at = loaded_at or datetime.now(timezone.utc)
         catalog.create_database(self.spark, self.database)
         staged = self._expose_staging(silver_table)
         replace = partial(self._replace, target=target, loaded_at=loaded_at)
-        with temporary_folder(self.spark) as folder:
-            totals = store(marts.add_up(staged, marts.SHARED_GRAIN), f"{folder}/totals")
 
-            def park_fact_then_calendar():
-                # The park fact spans exactly the dated staged rows, and outlasts the totals.
-                replace("dim_dates", replace("fact_daily_park", totals))
+        def replace_small_tables():
+            totals = cut_lineage(marts.add_up(staged, marts.SHARED_GRAIN))
+            small = (model for model in TABLES if model not in _TERMINAL_TABLES)
+            run_together(self.spark, *(partial(replace, model, totals) for model in small))
 
-            others = ("fact_daily_terminal", "fact_daily_payment", "dim_terminals", "dim_parks")
-            writes = (partial(replace, model, totals) for model in others)
-            run_together(self.spark, park_fact_then_calendar, *writes)
+        large = (partial(replace, model, staged) for model in _TERMINAL_TABLES)
+        run_together(self.spark, replace_small_tables, *large)
 
     def build_table(
         self, model: str, silver_table: str, target: str, loaded_at: datetime | None = None

@@ -16,6 +16,7 @@ from kerbledger.models import (
 )
 from kerbledger.queries.workspace import stored_silver
 
+# The start of the sample tables' last week; pass `cutoff` for any other.
 CUTOFF = date(2024, 1, 29)
 
 

@@ -62,9 +62,8 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files as one all-text Bronze table; refused files are listed beside it."""
-    work, files = new_folder(spark, "uploads"), load_table(spark, data_dir, "export_files")
-    rows, _ = jobs.load_uploads(files, f"{work}/bronze", f"{work}/refused")
-    return rows
+    files = load_table(spark, data_dir, "export_files")
+    return jobs.accept_uploads(files, new_folder(spark, "refused"))
 
 
 def refused_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

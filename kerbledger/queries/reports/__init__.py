@@ -14,6 +14,7 @@ from kerbledger.sources import gold
 from kerbledger.sources.scratch import new_folder
 from kerbledger.sources.tables import load_table
 
+# Mondays within the span of the sample tables; pass `run_time` for any other.
 REPORT_TIME = datetime(2024, 1, 22, 8)
 BACKFILL_TIME = datetime(2024, 2, 5, 8)
 WEEKLY_RUN_TIME = datetime(2024, 3, 4)

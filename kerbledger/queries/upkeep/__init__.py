@@ -5,15 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbledger.analytics import finance
 from kerbledger.functions.money import decimals_as_doubles, euros
-from kerbledger.operators import marts, terminals, versions
+from kerbledger.operators import faults, marts, terminals, versions
 from kerbledger.operators.payments import all_rows
 from kerbledger.operators.standardize import standardize
 from kerbledger.plans import incremental, silver
 from kerbledger.queries.workspace import silver_as_csv, stored_silver
 from kerbledger.schemas import PAYMENT_IDS
-from kerbledger.sources.scratch import new_folder, store
-from kerbledger.sources.silver import DAY, read_silver_by_day, write_silver
+from kerbledger.sources.scratch import cut_lineage, new_folder, store
+from kerbledger.sources.silver import DAY, read_silver_by_day
 from kerbledger.sources.tables import load_table
 
 DELIVERY_LOAD_TIME = datetime(2024, 3, 11, 8)
@@ -21,9 +22,7 @@ DELIVERY_LOAD_TIME = datetime(2024, 3, 11, 8)
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each payment, stored as Silver, and what its repeats added up to."""
-    rows = stored_silver(spark, data_dir)
-    write_silver(versions.latest_versions(rows), new_folder(spark, "deduped"), "parquet")
-    return versions.dedupe_report(rows)
+    return silver.dedupe_silver(stored_silver(spark, data_dir), new_folder(spark, "deduped"))
 
 
 def merge_resent_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +41,14 @@ def merge_resent_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report lines that merging the resent delivery would touch, without merging it."""
+    stored, resent = stored_silver(spark, data_dir), load_table(spark, data_dir, "resent_exports")
+    candidates, _ = faults.split_sound_rows(resent, faults.MERGE_FAULTS)
+    changes = cut_lineage(versions.merge_changes(stored, candidates))
+    return finance.weekly_restatements(changes, versions.replaced_rows(stored, changes))
+
+
 def refresh_park_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily park fact after the new delivery is folded in, rewritten days marked."""
     path, delivery = new_folder(spark, "park_facts"), "meter_exports"

@@ -77,7 +77,8 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
     Extra columns are dropped. A column that some file lacks, repeats or spells differently is
     absent from the result, for the checks to name. Large files are split across tasks unless
-    their quoted values span lines. Only file names and headers leave the executors.
+    their quoted values span lines. All that leaves the executors is a header for each name in
+    Spark's own listing of the folder.
     """
     files_by_layout = defaultdict(list)
     for file, header, multi_line in _file_layouts(spark, folder).collect():

@@ -9,7 +9,7 @@ from kerbledger.functions.times import week_start
 from kerbledger.operators.faults import VALUE_FAULTS, fault_counts, split_sound_rows
 from kerbledger.operators.uploads import bronze_rows, content_hash, with_layout
 from kerbledger.sources.snapshots import SnapshotTable
-from kerbledger.streaming.runtime import start_appending, start_upserting
+from kerbledger.streaming.runtime import State, start_appending, start_upserting
 
 _CONTENT_SALTS = 256
 
@@ -67,7 +67,7 @@ def start_upload_loader(
     )
     return (
         start_appending(bronze_rows(new_files, keep=["content_hash"]), root, "bronze", every),
-        start_upserting(_ledger_entries(hashed), ledger, ["content_hash"], every),
+        start_upserting(_ledger_entries(hashed), ledger, ["content_hash"], every, State.LARGE),
     )
 
 
@@ -84,7 +84,7 @@ def start_quality_monitor(bronze: DataFrame, root: str, every: str | None = None
     """Keep the `fault_counts` of every park and arrival day current. No row can stop it."""
     table = _quality(bronze.sparkSession, root)
     counts = fault_counts(bronze).withColumn("week", week_start(F.col("arrival_date")))
-    return start_upserting(counts, table, ["park_code", "arrival_date"], every)
+    return start_upserting(counts, table, ["park_code", "arrival_date"], every, State.SMALL)
 
 
 def read_quality(spark: SparkSession, root: str) -> DataFrame:

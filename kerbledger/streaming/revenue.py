@@ -16,7 +16,7 @@ from kerbledger.operators.standardize import standardize
 from kerbledger.operators.weekly import summaries_by_week
 from kerbledger.sources.gold import advance_latest, write_weekly_reports
 from kerbledger.sources.snapshots import SnapshotTable
-from kerbledger.streaming.runtime import start_batches, start_upserting
+from kerbledger.streaming.runtime import State, start_batches, start_upserting
 
 
 def _park_facts(spark: SparkSession, root: str) -> SnapshotTable:
@@ -31,7 +31,7 @@ def start_daily_park_facts(
     staged = marts.with_event_time(stage_transactions(standardize(bronze)))
     facts = marts.revenue_by(staged, marts.PARK_GRAIN)
     filed = facts.withColumn("week", week_start(F.col("transaction_date")))
-    return start_upserting(filed, table, marts.PARK_GRAIN, every)
+    return start_upserting(filed, table, marts.PARK_GRAIN, every, State.SMALL)
 
 
 def read_daily_park_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,8 @@ def start_weekly_reports(
             mondays = write_weekly_reports(table.read(weeks), gold)
             advance_latest(spark, gold, max(mondays))
 
-    return start_batches(summaries_by_week(standardize(bronze)), root, "summaries", write, every)
+    summaries = summaries_by_week(standardize(bronze))
+    return start_batches(summaries, root, "summaries", write, every, State.SMALL)
 
 
 def read_weekly_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,7 @@ def start_sliding_revenue(
             week_start(F.to_date("window.start")).alias("week"),
         )
     )
-    return start_upserting(takings, table, ["park_code", "window_start"], every)
+    return start_upserting(takings, table, ["park_code", "window_start"], every, State.SMALL)
 
 
 def read_sliding_revenue(spark: SparkSession, root: str) -> DataFrame:

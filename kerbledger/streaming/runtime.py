@@ -1,14 +1,15 @@
 """How the streaming jobs start, remember and write.
 
 Terminals upload days late and some clocks are a year off, so no job uses a watermark: a row is
-never dropped for being late. State therefore lives in RocksDB, off the heap.
+never dropped for being late, and state only grows.
 
 A job keeps everything under one `root` folder. Spark replays an unfinished batch after a stop,
 and each way of writing here gives the same table when a batch comes twice.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from enum import Enum, auto
 from posixpath import split
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbledger.sources.snapshots import SnapshotTable
 
-_STATE_SETTINGS = {
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 16
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,24 +30,47 @@ _STATE_SETTINGS = {
 }
 
 
+class State(Enum):
+    """How much a query has to remember.
+
+    SMALL is a row per park and period, however many payments there are. It gets few partitions,
+    since each writes its own checkpoint and output files in every batch. LARGE grows with the data,
+    so it keeps the session's partitions and lives off the heap in RocksDB unless the session
+    chooses otherwise.
+    """
+
+    SMALL = auto()
+    LARGE = auto()
+
+    def settings(self, spark: SparkSession) -> dict[str, str]:
+        """The settings that a query with such state starts under."""
+        if self is State.SMALL:
+            partitions = min(int(spark.conf.get(_PARTITIONS)), _SMALL_STATE_PARTITIONS)
+            return {_PARTITIONS: str(partitions)}
+        return {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a start takes."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for as long as a start takes; the query keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None, state: State
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark):
+    with _settings(spark, state.settings(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -55,7 +81,7 @@ def start_appending(rows: DataFrame, root: str, table: str, every: str | None) -
     in what has arrived and ends.
     """
     writer = rows.writeStream.format("parquet").option("path", f"{root}/{table}")
-    return _start(rows.sparkSession, writer, f"{root}/checkpoints/{table}", every)
+    return _start(rows.sparkSession, writer, f"{root}/checkpoints/{table}", every, State.LARGE)
 
 
 def start_batches(
@@ -64,18 +90,22 @@ def start_batches(
     table: str,
     write: Callable[[DataFrame, int], object],
     every: str | None,
+    state: State = State.LARGE,
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows and its number to `write`."""
     writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    return _start(rows.sparkSession, writer, f"{root}/checkpoints/{table}", every)
+    return _start(rows.sparkSession, writer, f"{root}/checkpoints/{table}", every, state)
 
 
 def start_upserting(
-    rows: DataFrame, table: SnapshotTable, keys: Sequence[str], every: str | None
+    rows: DataFrame, table: SnapshotTable, keys: Sequence[str], every: str | None, state: State
 ) -> StreamingQuery:
     """Keep a table under the job's root equal to a streaming aggregation."""
-    root, name = split(table.path)
-    return start_batches(rows, root, name, lambda changed, _: table.upsert(changed, keys), every)
+
+    def write(changed, _):
+        table.upsert(changed, keys)
+
+    return start_batches(rows, *split(table.path), write, every, state)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -18,7 +18,7 @@ from kerbledger.operators.payments import (
 )
 from kerbledger.operators.standardize import standardize
 from kerbledger.sources.snapshots import SnapshotTable
-from kerbledger.streaming.runtime import start_batches, start_upserting
+from kerbledger.streaming.runtime import State, start_batches, start_upserting
 
 METER = ("park_code", "meter_code")
 QUIET_HOURS = 48
@@ -49,7 +49,7 @@ def start_terminal_status(bronze: DataFrame, root: str, every: str | None = None
         )
         .withColumn("bucket", park_bucket(F.col("park_code")))
     )
-    return start_upserting(status, table, METER, every)
+    return start_upserting(status, table, METER, every, State.LARGE)
 
 
 def read_terminal_status(

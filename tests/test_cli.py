@@ -4,7 +4,14 @@ import pytest
 
 from kerbledger import cli
 from tests.nine_payments import MONDAY_TO_SUNDAY, NINE_PAYMENTS, TUESDAY_TO_MONDAY
-from tests.support import bronze_row, rows_of, stored_files, write_export
+from tests.support import (
+    bronze_row,
+    rows_of,
+    silver_row,
+    stored_files,
+    write_data_dir,
+    write_export,
+)
 
 ON_MONDAY = "--run-time 2024-01-22T08:00"
 
@@ -66,14 +73,17 @@ def test_commands_that_start_from_silver(run, tmp_path, caplog):
     assert run("catalog-silver ~/silver --database {db}") == 0
     assert run("partition-by-day ~/silver ~/days") == 0
     assert run("backfill ~/silver ~/gold") == 0
+    assert run("dedupe ~/silver ~/latest") == 0
     assert run("merge ~/raw ~/silver ~/merged --delivery again") == 0
     assert run("build-marts ~/silver ~/parks --only dim_parks --database {db}") == 0
     assert run("build-marts ~/silver ~/marts --database {db}") == 1
     assert "dim_terminals.terminal_pk.unique" in caplog.text
-    for output in ("days", "gold", "merged", "parks", "marts"):
+    for output in ("days", "gold", "latest", "merged", "parks", "marts"):
         assert stored_files(tmp_path / output)
 
 
-def test_a_ready_made_query_by_name(run, odd_dir, capsys):
-    assert run(f"--show 3 query dim_parks {odd_dir}") == 0
-    assert "park_name" in capsys.readouterr().out
+def test_a_ready_made_query_at_a_chosen_time(spark, run, tmp_path):
+    rows = [silver_row(), silver_row(terminal_date="03/06/2024 09:00", amount=7.0)]
+    write_data_dir(tmp_path / "tables", silver_transactions=rows)
+    assert run("--output ~/out query weekly_summary_calendar ~/tables --as-of 2024-06-10") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "total_revenue") == [(7.0,)]

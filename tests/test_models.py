@@ -251,6 +251,13 @@ class TestPriceResponse:
         planted = (0.25, -0.1, 0.125, math.log(0.9) / math.log(1.25))
         assert effects == pytest.approx(planted, abs=1e-3)
 
+    def test_the_pooled_elasticity_leans_toward_the_busier_park(self, spark):
+        rises = self.four_weeks(2, 40, 32, 2.5) + self.four_weeks(3, 5, 5, 2.5)
+        silver = silver_frame(spark, self.four_weeks(1, 5, 5, 2.0) + rises)
+        busy, quiet = 40 * 32 / 72, 5 * 5 / 10
+        pooled = pytest.approx(-busy / (busy + quiet), abs=1e-3)
+        assert rows_of(estimate_price_response(silver), "pooled_elasticity") == [(pooled,)] * 2
+
     def test_no_estimate_without_parks_to_compare_with(self, spark):
         alone = silver_frame(spark, self.four_weeks(3, 10, 9, 2.5))
         assert estimate_price_response(alone).isEmpty()

@@ -1,6 +1,7 @@
 """What the jobs around Silver leave on disk and in the catalog."""
 
 from datetime import date
+from itertools import chain, product
 
 import pytest
 
@@ -53,6 +54,15 @@ def test_silver_csv_is_headed_by_its_columns_in_order(spark, tmp_path):
     assert {tuple(read_csv_file(path)[0]) for path in tmp_path.glob("*.csv")} == {tuple(SILVER)}
 
 
+def test_every_short_mix_of_awkward_characters_survives_csv(spark, tmp_path):
+    mixes = (product('a",\\ \n\r#\t﻿', repeat=length) for length in (1, 2, 3))
+    texts = sorted("".join(mix) for mix in chain(*mixes))
+    rows = [silver_row(payment_mean=text, address=text, user_name=text) for text in texts]
+    write_silver(silver_frame(spark, rows), str(tmp_path))
+    read_back = rows_of(read_silver(spark, str(tmp_path)), "payment_mean", "address", "user_name")
+    assert read_back == [(text, text, text) for text in texts]
+
+
 def test_registering_again_shows_the_new_files_and_schema(spark, tmp_path, database):
     (tmp_path / "part.csv").write_text("id,note\n1,2\n")
     table = jobs.catalog_silver(spark, str(tmp_path), database)

@@ -25,6 +25,7 @@ from tests.support import (
     bronze_row,
     read_csv_file,
     rows_of,
+    settings,
     write_export,
     write_parquet,
 )
@@ -192,3 +193,10 @@ def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_
     arrive(spark, tmp_path, resends.start_resend_filter, "empty", [])
     assert spark.conf.getAll == before
     assert resends.read_distinct_payments(spark, str(tmp_path)).isEmpty()
+
+
+def test_small_state_is_not_spread_over_a_large_clusters_partitions(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        arrive(spark, tmp_path, revenue.start_daily_park_facts, "monday", [bronze_row()])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("checkpoints/park_facts/state/0/[0-9]*"))) == 16
