@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbledger.operators.components import connected_components
+from kerbledger.operators.large_groups import join_busy_keys
 from kerbledger.operators.payments import payments
 from kerbledger.sources.scratch import cut_lineage
 
@@ -21,12 +22,16 @@ def _links(rows: DataFrame) -> DataFrame:
     traced = rows.select(*RECORD, F.explode(traces).alias("trace")).where(F.isnotnull("trace"))
     shared = cut_lineage(
         traced.groupBy("park_code", "trace")
-        .agg(F.min("system_id").alias("low"), F.max("system_id").alias("highest"))
+        .agg(
+            F.min("system_id").alias("low"),
+            F.max("system_id").alias("highest"),
+            F.count("*").alias("rows"),
+        )
         .where(F.col("low") < F.col("highest"))
         .drop("highest")
     )
     return (
-        traced.join(shared, ["park_code", "trace"])
+        join_busy_keys(traced, shared, ["park_code", "trace"], "rows")
         .where(F.col("low") < F.col("system_id"))
         .select("park_code", F.col("system_id").alias("high"), "low")
         .distinct()
@@ -45,10 +50,12 @@ def link_payment_records(silver: DataFrame) -> DataFrame:
         members.groupBy("park_code", "group_id").agg((F.count("*") + 1).alias("group_size"))
     )
     roots = sizes.withColumn("system_id", F.col("group_id"))
+    groups = sizes.withColumn("rows", F.col("group_size"))
+    linked = join_busy_keys(members, groups, ["park_code", "group_id"], "rows")
     # Linked records ride along in the shuffle that makes the records distinct.
     return (
         rows.select(*RECORD)
-        .unionByName(members.join(sizes, ["park_code", "group_id"]), allowMissingColumns=True)
+        .unionByName(linked, allowMissingColumns=True)
         .unionByName(roots)
         .groupBy(*RECORD)
         .agg(

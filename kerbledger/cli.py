@@ -21,9 +21,9 @@ from kerbledger.plans.star_schema import TABLES, DataTestFailure, StarSchema
 from kerbledger.queries import all_queries
 from kerbledger.session import build_session
 from kerbledger.sources.bronze import read_bronze
-from kerbledger.sources.catalog import describe_table
+from kerbledger.sources.catalog import describe_table, materialize_view
 from kerbledger.sources.gold import ReportUnavailable, read_latest_report
-from kerbledger.sources.silver import read_silver
+from kerbledger.sources.silver import FILE_FORMATS, LAYOUTS, open_silver, silver_store
 from kerbledger.sources.whole_files import read_uploads
 from kerbledger.streaming import loading, resends, revenue, terminals
 from kerbledger.streaming.arrivals import stream_bronze, stream_uploads
@@ -33,14 +33,14 @@ log = logging.getLogger(__name__)
 
 _DATA_FAILURES = (GateFailure, DataTestFailure, ReportUnavailable, weekly_run.StageFailure)
 
-# The streaming jobs that keep one table current from arriving exports.
+# The tables that a stream of exports keeps current: how each is started and how it is read.
 _LIVE_TABLES = {
-    "quality": loading.start_quality_monitor,
-    "park-facts": revenue.start_daily_park_facts,
-    "sliding-revenue": revenue.start_sliding_revenue,
-    "distinct-payments": resends.start_resend_filter,
-    "terminal-status": terminals.start_terminal_status,
-    "terminal-sessions": terminals.start_terminal_sessions,
+    "quality": (loading.start_quality_monitor, loading.read_quality),
+    "park-facts": (revenue.start_daily_park_facts, revenue.read_daily_park_facts),
+    "sliding-revenue": (revenue.start_sliding_revenue, revenue.read_sliding_revenue),
+    "distinct-payments": (resends.start_resend_filter, resends.read_distinct_payments),
+    "terminal-status": (terminals.start_terminal_status, terminals.read_terminal_status),
+    "terminal-sessions": (terminals.start_terminal_sessions, terminals.read_terminal_sessions),
 }
 
 
@@ -84,15 +84,15 @@ def _partition_by_day(spark: SparkSession, args: Namespace) -> None:
 
 def _dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the latest version of each payment and show the payments that had several."""
-    rows = read_silver(spark, args.silver, args.format)
-    return silver.dedupe_silver(rows, args.target, args.format).where(F.col("copies") > 1)
+    payments = silver.dedupe_silver(spark, args.silver, args.target, args.format)
+    return payments.where(F.col("copies") > 1)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert corrections into <root>/silver, which starts as a copy of the Silver folder."""
     path, refusals = f"{args.root}/silver", f"{args.root}/refused"
-    if not incremental.silver_store(spark, path).exists():
-        incremental.start_silver_store(read_silver(spark, args.silver, args.format), path)
+    if not silver_store(spark, path).exists():
+        incremental.start_silver_store(open_silver(spark, args.silver, args.layout), path)
     bronze = read_bronze(spark, args.exports)
     changes = incremental.merge_into_silver(bronze, args.delivery, path, refusals)
     return changes.groupBy("action").count()
@@ -105,15 +105,24 @@ def _refresh_park_facts(spark: SparkSession, args: Namespace) -> None:
         log.info("Delivery %s was already counted", args.delivery)
 
 
+def _upsert_terminals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update the stored terminal list, which starts as a copy of the known terminals."""
+    if not incremental.terminal_store(spark, args.target).exists():
+        incremental.start_terminal_store(spark.read.parquet(args.known), args.target)
+    delivered = standardize(read_bronze(spark, args.exports))
+    current = incremental.upsert_terminals(delivered, args.target, args.run_time)
+    return current.groupBy("action").count()
+
+
 def _silver_to_gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish last week's report and point readers at it."""
-    gold.silver_to_gold(spark, args.silver, args.gold, args.run_time, args.boundary, args.format)
+    gold.silver_to_gold(spark, args.silver, args.gold, args.run_time, args.boundary, args.layout)
     return read_latest_report(spark, args.gold)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the report of every finished week again."""
-    rows = read_silver(spark, args.silver, args.format)
+    rows = open_silver(spark, args.silver, args.layout)
     mondays = gold.backfill_weekly_reports(rows, args.gold, args.run_time)
     log.info("Published %d weeks", len(mondays))
 
@@ -126,7 +135,11 @@ def _latest_report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Register Silver, rebuild the star schema and test it."""
     star = StarSchema(spark, args.database)
-    table = silver.register_silver(spark, args.silver, args.database, args.format)
+    if args.layout in FILE_FORMATS:
+        table = silver.register_silver(spark, args.silver, args.database, args.layout)
+    else:
+        table = f"{args.database}_{silver.SILVER_TABLE}"
+        materialize_view(open_silver(spark, args.silver, args.layout), table)
     if args.only:
         return star.build_table(args.only, table, args.target, args.run_time)
     star.build(table, args.target, args.run_time)
@@ -163,7 +176,14 @@ def _stream_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_table(spark: SparkSession, args: Namespace) -> None:
     """Keep one live table under <root> current as exports arrive."""
-    finish(_LIVE_TABLES[args.table](stream_bronze(spark, args.exports), args.root, args.every))
+    start, _ = _LIVE_TABLES[args.table]
+    finish(start(stream_bronze(spark, args.exports), args.root, args.every))
+
+
+def _show_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the current rows of a live table."""
+    _, read = _LIVE_TABLES[args.table]
+    return read(spark, args.root)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,12 +203,13 @@ _COMMANDS = {
     "export-towns": (_export_towns, "exports target"),
     "partition-by-day": (_partition_by_day, "silver target"),
     "dedupe": (_dedupe, "silver target --format"),
-    "merge": (_merge, "exports silver root --delivery --format"),
+    "merge": (_merge, "exports silver root --delivery --layout"),
     "refresh-park-facts": (_refresh_park_facts, "exports target --delivery"),
-    "silver-to-gold": (_silver_to_gold, "silver gold --run-time --boundary --format"),
-    "backfill": (_backfill, "silver gold --run-time --format"),
+    "upsert-terminals": (_upsert_terminals, "exports known target --run-time"),
+    "silver-to-gold": (_silver_to_gold, "silver gold --run-time --boundary --layout"),
+    "backfill": (_backfill, "silver gold --run-time --layout"),
     "latest-report": (_latest_report, "gold"),
-    "build-marts": (_build_marts, "silver target --only --database --run-time --format"),
+    "build-marts": (_build_marts, "silver target --only --database --run-time --layout"),
     "weekly-run": (
         _weekly_run,
         "exports root --with-marts --database --run-time --boundary --format",
@@ -197,6 +218,7 @@ _COMMANDS = {
     "stream-uploads": (_stream_uploads, "exports root --every"),
     "stream-reports": (_stream_reports, "exports root gold --every"),
     "stream-table": (_stream_table, "table exports root --every"),
+    "show-table": (_show_table, "table root"),
     "query": (_query, "name data_dir --as-of"),
 }
 
@@ -207,6 +229,7 @@ def _arguments() -> dict[str, dict]:
         "exports": {"help": "folder of raw CSV exports"},
         "silver": {"help": "Silver folder"},
         "gold": {"help": "folder of the published reports"},
+        "known": {"help": "Parquet table of known terminals"},
         "target": {"help": "folder to write"},
         "root": {"help": "folder under which the job keeps its outputs"},
         "data_dir": {"help": "folder of <table>.parquet files"},
@@ -214,7 +237,8 @@ def _arguments() -> dict[str, dict]:
         "table": {"choices": _LIVE_TABLES},
         "--delivery": {"required": True, "help": "a name by which a rerun is recognized"},
         "--database": {"default": "parking", "help": "catalog database (default: %(default)s)"},
-        "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of Silver"},
+        "--format": {"choices": FILE_FORMATS, "default": "csv", "help": "file format of Silver"},
+        "--layout": {"choices": LAYOUTS, "default": "csv", "help": "how Silver is stored"},
         "--run-time": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),

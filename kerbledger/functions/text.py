@@ -4,7 +4,7 @@
 expressions cut lines into arrays that can be indexed by position.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -66,6 +66,16 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def header_places(header: Column, names: Sequence[str]) -> Column:
+    """Each name's zero-based index among a header's fields; null unless it stands there once."""
+
+    def place(name):
+        once = F.size(F.array_remove(header, name)) == F.size(header) - 1
+        return F.when(once, (F.array_position(header, name) - 1).cast("int"))
+
+    return F.transform(F.lit(list(names)), place)
+
+
 def field_at(fields: Column | str, index: Column | int) -> Column:
     """The field at a zero-based index; null if it is empty or the line has no such field."""
     return blank_to_null(F.get(fields, index))

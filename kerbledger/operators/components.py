@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbledger.operators.data_tests import any_row
+from kerbledger.operators.large_groups import join_busy_keys
 from kerbledger.sources.scratch import cut_lineage
 
 
-def _lowest_neighbours(edges: DataFrame, scope: str) -> DataFrame:
-    """Per node with a lower neighbour: the lowest, and whether the node is a finished leaf.
+def _nodes(edges: DataFrame, scope: str) -> DataFrame:
+    """Per node: its `degree`, its `lowest` lower neighbour, and whether it is a finished leaf.
 
-    A leaf has exactly one lower neighbour and no higher one. If all are leaves, every component
-    is a star around its smallest node.
+    A leaf has exactly one lower neighbour and no higher one; for a node without a lower one both
+    columns are null. If all others are leaves, every component is a star around its smallest node.
     """
     ends = F.array(
         F.struct(F.col("high").alias("node"), F.col("low").alias("lower")),
@@ -25,23 +26,24 @@ def _lowest_neighbours(edges: DataFrame, scope: str) -> DataFrame:
     return (
         edges.select(scope, F.inline(ends))
         .groupBy(scope, "node")
-        .agg(F.min("lower").alias("lowest"), is_leaf.alias("is_leaf"))
-        .where(F.isnotnull("lowest"))
+        .agg(
+            F.count("*").alias("degree"),
+            F.min("lower").alias("lowest"),
+            F.when(F.count("lower") > 0, is_leaf).alias("is_leaf"),
+        )
     )
 
 
-def _contract(edges: DataFrame, nodes: DataFrame, scope: str) -> DataFrame:
-    """Hang each node's other lower neighbours on its lowest, then shorten each edge by one hop."""
-
-    def lowest_of(end):
-        return nodes.select(scope, F.col("node").alias(end), "lowest")
-
+def _shorten(edges: DataFrame, nodes: DataFrame, scope: str) -> DataFrame:
+    """Hang each node and its other lower neighbours on the lowest neighbour of its lowest."""
+    hops = nodes.select(scope, "node", "lowest", "degree")
+    first_hops = hops.withColumnRenamed("node", "high").where(F.isnotnull("lowest"))
+    second_hops = hops.toDF(scope, "lowest", "beyond", "visitors")
+    targets = join_busy_keys(first_hops, second_hops, [scope, "lowest"], "visitors")
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(lowest_of("high"), [scope, "high"])
-        .select(scope, other_end.alias("high"), F.col("lowest").alias("low"))
-        .join(lowest_of("low"), [scope, "low"], "left")
-        .select(scope, "high", F.coalesce("lowest", "low").alias("low"))
+        join_busy_keys(edges, targets, [scope, "high"], "degree")
+        .select(scope, other_end.alias("high"), F.coalesce("beyond", "lowest").alias("low"))
         .distinct()
     )
 
@@ -49,12 +51,11 @@ def _contract(edges: DataFrame, nodes: DataFrame, scope: str) -> DataFrame:
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     """`scope`, `node` and `root` for every node that is not the smallest of its component.
 
-    Each edge joins a `high` node to a smaller `low` one within one value of `scope`. Both sides of
-    every join are stored first, so that a hub's edges are split across tasks.
+    Each edge joins a `high` node to a smaller `low` one within one value of `scope`.
     """
     while True:
         edges = cut_lineage(edges)
-        nodes = cut_lineage(_lowest_neighbours(edges, scope))
+        nodes = cut_lineage(_nodes(edges, scope))
         if not any_row(nodes, ~F.col("is_leaf")):
-            return nodes.select(scope, "node", F.col("lowest").alias("root"))
-        edges = _contract(edges, nodes, scope)
+            return nodes.where("is_leaf").select(scope, "node", F.col("lowest").alias("root"))
+        edges = _shorten(edges, nodes, scope)

@@ -1,6 +1,6 @@
-"""Window-like operations for groups that are too large for one task.
+"""Windows and joins for groups that are too large for one task.
 
-A window sends each group to a single task, and one terminal or one set of copies may hold a
+Both send each group to a single task, and one terminal or one set of copies may hold a
 third of all rows. These operators cut groups into pieces and pass only a summary of each piece
 between them. The results are exact.
 """
@@ -15,6 +15,25 @@ from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.sources.scratch import cut_lineage
 
 SALTS = 4096
+# A key is busy from this many rows on. At most `BUSY_KEYS` are broadcast, which leaves no other
+# key more than that fraction of all rows.
+BUSY_ROWS = 100_000
+BUSY_KEYS = 10_000
+
+
+def join_busy_keys(rows: DataFrame, table: DataFrame, keys: list[str], frequency: str) -> DataFrame:
+    """An inner join with a table of one narrow row per key that is cheap to read again.
+
+    The table's `frequency` column says how many rows a key can have. Rows of the busiest keys are
+    joined where they lie, and all others by a shuffle. Adaptive execution would go by
+    compressed bytes, and so overlook millions of rows that are nearly alike.
+    """
+    busy, values = table.where(F.col(frequency) >= BUSY_ROWS), table.drop(frequency)
+    if busy.isEmpty():
+        return rows.join(values, keys)
+    busiest = cut_lineage(busy.orderBy(F.desc(frequency)).limit(BUSY_KEYS).drop(frequency))
+    others = rows.join(F.broadcast(busiest), keys, "left_anti")
+    return rows.join(F.broadcast(busiest), keys).unionByName(others.join(values, keys))
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

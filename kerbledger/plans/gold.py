@@ -13,7 +13,7 @@ from kerbledger.sources.gold import (
     write_weekly_report,
     write_weekly_reports,
 )
-from kerbledger.sources.silver import read_silver
+from kerbledger.sources.silver import open_silver
 
 
 def publish_last_week(silver: DataFrame, gold: str, run_time: datetime, boundary: Boundary) -> int:
@@ -33,10 +33,10 @@ def silver_to_gold(
     gold: str,
     run_time: datetime,
     boundary: Boundary = Boundary.RUN_TIME,
-    file_format: str = "csv",
+    layout: str = "csv",
 ) -> int:
     """The scheduled Monday job: `publish_last_week` from a stored Silver folder."""
-    return publish_last_week(read_silver(spark, silver, file_format), gold, run_time, boundary)
+    return publish_last_week(open_silver(spark, silver, layout), gold, run_time, boundary)
 
 
 def backfill_weekly_reports(silver: DataFrame, gold: str, run_time: datetime) -> list[date]:

@@ -19,15 +19,10 @@ from kerbledger.plans.silver import delivery_folder
 from kerbledger.plans.together import run_together
 from kerbledger.schemas import SILVER
 from kerbledger.sources.scratch import cut_lineage, store
-from kerbledger.sources.silver import DAY, with_day
+from kerbledger.sources.silver import DAY, silver_store, with_day
 from kerbledger.sources.snapshots import SnapshotTable
 
 
-def silver_store(spark: SparkSession, path: str) -> SnapshotTable:
-    """The Silver table that corrections are merged into: 26 columns, split by day."""
-    return SnapshotTable(spark, path, DAY)
-
-
 def start_silver_store(silver: DataFrame, path: str) -> None:
     """Store the first content of a `silver_store`."""
     silver_store(silver.sparkSession, path).create(with_day(silver.select(*SILVER)))

@@ -14,6 +14,7 @@ from kerbledger.plans.together import run_together
 from kerbledger.schemas import SILVER, ddl
 from kerbledger.sources import catalog
 from kerbledger.sources.bronze import read_bronze
+from kerbledger.sources.files import require_apart
 from kerbledger.sources.scratch import store
 from kerbledger.sources.silver import (
     read_silver,
@@ -32,6 +33,7 @@ def bronze_to_silver(
 
     The checks finish before anything is written, so a `GateFailure` leaves Silver as it was.
     """
+    require_apart(spark, source, target)
     silver = to_silver(read_bronze(spark, source))
     written = Observation()
     write_silver(silver.observe(written, F.count("*").alias("rows")), target, file_format)
@@ -63,6 +65,7 @@ def register_silver(
 
 def export_towns(spark: SparkSession, source: str, target: str) -> None:
     """Check the CSV exports in `source` and replace the towns' labelled copies in `target`."""
+    require_apart(spark, source, target)
     export_delivery(read_bronze(spark, source), target)
 
 
@@ -73,11 +76,16 @@ def export_delivery(bronze: DataFrame, target: str) -> None:
 
 def partition_silver_by_day(spark: SparkSession, source: str, target: str) -> None:
     """Copy Silver CSV into a Parquet table with one folder per day, replacing the days it holds."""
+    require_apart(spark, source, target)
     write_silver_by_day(read_silver(spark, source), target)
 
 
-def dedupe_silver(silver: DataFrame, target: str, file_format: str = "parquet") -> DataFrame:
+def dedupe_silver(
+    spark: SparkSession, source: str, target: str, file_format: str = "csv"
+) -> DataFrame:
     """Replace `target` with the latest version of each payment, and report what that left out."""
+    require_apart(spark, source, target)
+    silver = read_silver(spark, source, file_format)
     write_silver(latest_versions(silver), target, file_format)
     return dedupe_report(silver)
 

@@ -10,7 +10,8 @@ SELECT
     lag(printed_id) OVER in_order AS previous_printed_id,
     paid_at AS next_time,
     printed_id AS next_printed_id,
-    ((printed_id - previous_printed_id) % 9000 + 9000) % 9000 - 1 AS missing_tickets
+    (((printed_id::HUGEINT - previous_printed_id) % 9000 + 9000) % 9000 - 1)::BIGINT
+        AS missing_tickets
 FROM tickets
 WINDOW in_order AS (PARTITION BY park_code, terminal_code ORDER BY paid_at, printed_id)
 QUALIFY missing_tickets BETWEEN 1 AND 99

@@ -14,15 +14,16 @@ from kerbledger.plans import incremental, silver
 from kerbledger.queries.workspace import silver_as_csv, stored_silver
 from kerbledger.schemas import PAYMENT_IDS
 from kerbledger.sources.scratch import cut_lineage, new_folder, store
-from kerbledger.sources.silver import DAY, read_silver_by_day
-from kerbledger.sources.tables import load_table
+from kerbledger.sources.silver import DAY, read_silver_by_day, silver_store
+from kerbledger.sources.tables import load_table, table_path
 
 DELIVERY_LOAD_TIME = datetime(2024, 3, 11, 8)
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each payment, stored as Silver, and what its repeats added up to."""
-    return silver.dedupe_silver(stored_silver(spark, data_dir), new_folder(spark, "deduped"))
+    source = table_path(data_dir, "silver_transactions")
+    return silver.dedupe_silver(spark, source, new_folder(spark, "deduped"), "parquet")
 
 
 def merge_resent_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def merge_resent_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work}/silver"
     incremental.start_silver_store(stored_silver(spark, data_dir), path)
     changes = incremental.merge_into_silver(resent, "resent_exports", path, f"{work}/refused")
-    merged = versions.with_actions(incremental.silver_store(spark, path).read(), changes)
+    merged = versions.with_actions(silver_store(spark, path).read(), changes)
     return all_rows(merged).select(
         *PAYMENT_IDS,
         F.col("received_at").alias("server_timestamp"),

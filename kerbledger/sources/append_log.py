@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbledger.functions.times import week_start
 from kerbledger.schemas import ddl
 from kerbledger.sources import files
+from kerbledger.sources.partitioned import partitioned_writer
 from kerbledger.sources.tables import literal_table
 
 
@@ -32,7 +33,7 @@ class AppendLog:
         """Store the rows of a batch."""
         week = week_start(F.to_date(self.filed_by)).alias("week")
         filed = rows.select(*self.columns, week, F.lit(batch).alias("batch"))
-        writer = filed.hint("rebalance", "week").write.partitionBy("week", "batch")
+        writer = partitioned_writer(filed, "week", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def weeks_near(self, batch: int, reach: timedelta) -> list[date]:

@@ -1,33 +1,26 @@
 """Folders of raw CSV exports.
 
 Spark binds CSV columns by position, taking one file's header for all. Towns order their columns
-differently, so the files are first grouped by their own header and each group gets its own scan.
+differently, so each file's own header is looked up first.
 """
 
-import csv
-from collections import defaultdict
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbledger.functions.text import any_of
+from kerbledger.functions.text import any_of, csv_fields, header_places
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS, ddl
 from kerbledger.sources.csv_format import DIALECT, WRITE_OPTIONS
+from kerbledger.sources.scratch import cut_lineage
 from kerbledger.sources.tables import literal_table
 
 # A first line with none of these is data, not a header.
 _HEADER_MARKS = ("_CODE", "_DATE", "_ID")
 
 
-class _Layout(NamedTuple):
-    header: str
-    multi_line: bool
-
-
 def _file_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per non-empty file: its header line, and whether quoted values span lines.
+    """Per non-empty `file`: the names in its `header`, and whether quoted values span lines.
 
     Data lines share one grouping key per file split, so only a few rows per split are shuffled.
     """
@@ -47,29 +40,48 @@ def _file_layouts(spark: SparkSession, folder: str) -> DataFrame:
     )
     unbalanced = F.sum("unbalanced")
     return splits.groupBy("file").agg(
-        F.min_by("header", F.struct("split", "place")).alias("header"),
+        csv_fields(F.min_by("header", F.struct("split", "place"))).alias("header"),
         ((unbalanced > 0) & (unbalanced % 2 == 0)).alias("multi_line"),
     )
 
 
-def _scan(spark: SparkSession, folder: str, layout: _Layout, files: list[str] | None) -> DataFrame:
-    """The Bronze columns that the layout's header names exactly once."""
-    header = next(csv.reader([layout.header]), None) or [""]
-    names = [
-        name.lower() if name in BRONZE_HEADERS and header.count(name) == 1 else f"extra_{place}"
-        for place, name in enumerate(header)
-    ]
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**DIALECT)
-    rows = reader.csv(folder, multiLine=layout.multi_line)
-    if files is not None:
-        rows = rows.where(F.col("_metadata.file_path").isin(files))
-    return rows.select(*(name for name in BRONZE if name in names))
+def _scan(spark: SparkSession, folder: str, width: int, multi_line: bool) -> DataFrame:
+    """The first `width` fields of every data line, by position."""
+    schema = ddl({f"field_{place}": "string" for place in range(width)})
+    return spark.read.schema(schema).options(**DIALECT).csv(folder, multiLine=multi_line)
 
 
-def combine_exports(*exports: DataFrame) -> DataFrame:
-    """All rows of several deliveries, repeats included, in the columns that all of them have."""
-    shared = [name for name in exports[0].columns if all(name in e.columns for e in exports)]
-    return reduce(DataFrame.unionByName, (export.select(*shared) for export in exports))
+def _read_alike(spark: SparkSession, folder: str, header: list[str], multi_line: bool) -> DataFrame:
+    rows = _scan(spark, folder, len(header), multi_line)
+    named_once = (name for name in BRONZE_HEADERS if header.count(name) == 1)
+    return rows.select(*(rows[header.index(name)].alias(name.lower()) for name in named_once))
+
+
+def _read_mixed(spark: SparkSession, folder: str, layouts: DataFrame) -> DataFrame:
+    """Each line finds its file's column places by a join, so any number of layouts is one plan."""
+    files = cut_lineage(
+        layouts.withColumn("places", header_places(F.col("header"), BRONZE_HEADERS))
+    )
+    place = {name: F.col("places")[index] for index, name in enumerate(BRONZE)}
+    summary = files.agg(
+        F.max(F.size("header")).alias("width"),
+        *(F.every(place[name].isNotNull()).alias(name) for name in BRONZE),
+    ).first()
+
+    def lines(multi_line):
+        rows = _scan(spark, folder, summary.width, multi_line)
+        fields = F.array(*rows.columns).alias("fields")
+        return rows.select(F.col("_metadata.file_path").alias("file"), fields)
+
+    rows = lines(multi_line=False)
+    # Only literal names prune a listing, which holds every one of these names anyway.
+    if unsplittable := [file for (file,) in files.where("multi_line").select("file").collect()]:
+        whole = F.col("file").isin(unsplittable)
+        rows = rows.where(~whole).unionByName(lines(multi_line=True).where(whole))
+    in_every_file = (name for name in BRONZE if summary[name])
+    return rows.join(files.select("file", "places"), "file", "left").select(
+        *(F.get("fields", place[name]).alias(name) for name in in_every_file)
+    )
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,17 +89,22 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
     Extra columns are dropped. A column that some file lacks, repeats or spells differently is
     absent from the result, for the checks to name. Large files are split across tasks unless
-    their quoted values span lines. All that leaves the executors is a header for each name in
-    Spark's own listing of the folder.
+    their quoted values span lines.
     """
-    files_by_layout = defaultdict(list)
-    for file, header, multi_line in _file_layouts(spark, folder).collect():
-        files_by_layout[_Layout(header, multi_line)].append(file)
-    if not files_by_layout:
-        return literal_table(spark, dict.fromkeys(BRONZE, "string"))
-    if len(files_by_layout) == 1:
-        return _scan(spark, folder, *files_by_layout, files=None)
-    return combine_exports(*(_scan(spark, folder, *group) for group in files_by_layout.items()))
+    layouts = _file_layouts(spark, folder)
+    match layouts.select("header", "multi_line").distinct().take(2):
+        case []:
+            return literal_table(spark, dict.fromkeys(BRONZE, "string"))
+        case [only]:
+            return _read_alike(spark, folder, only.header, only.multi_line)
+        case _:
+            return _read_mixed(spark, folder, layouts)
+
+
+def combine_exports(*exports: DataFrame) -> DataFrame:
+    """All rows of several deliveries, repeats included, in the columns that all of them have."""
+    shared = [name for name in exports[0].columns if all(name in e.columns for e in exports)]
+    return reduce(DataFrame.unionByName, (export.select(*shared) for export in exports))
 
 
 def write_bronze(bronze: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from kerbledger.functions.numbers import is_number, read_integer
 from kerbledger.sources.csv_format import READ_OPTIONS
+from kerbledger.sources.files import qualified
 
 # Each type holds every value of the ones before it.
 _WIDENING_TYPES = ("bigint", "double", "string")
@@ -20,7 +21,8 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     if location is None:
         spark.sql(statement, {"database": database})
     else:
-        spark.sql(f"{statement} LOCATION :location", {"database": database, "location": location})
+        values = {"database": database, "location": qualified(spark, location)}
+        spark.sql(f"{statement} LOCATION :location", values)
 
 
 def _narrowest_types(text: DataFrame, places: Sequence[int]) -> dict[int, str | None]:
@@ -76,7 +78,8 @@ def register_table(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     options = READ_OPTIONS if file_format == "csv" else {}
-    spark.catalog.createTable(name, folder, file_format, schema, **options)
+    # The catalog would look for a relative path under the database's own folder.
+    spark.catalog.createTable(name, qualified(spark, folder), file_format, schema, **options)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -18,7 +18,8 @@ def _hadoop(spark: SparkSession):
 
 def _locate(spark: SparkSession, path: str):
     location = _hadoop(spark).Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,8 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark's file sources report it."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    _, location = _locate(spark, path)
+    return location.toString()
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that holds the source, since Spark empties a target before it reads."""
+    inner, outer = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
+    if inner.startswith(outer):
+        raise ValueError(f"Replacing {target} would destroy its own input, {source}.")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -68,7 +76,7 @@ def move_into_place(spark: SparkSession, draft: str, target: str, replace: bool
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(hadoop.Path(draft), location, options)
+    context.rename(file_system.makeQualified(hadoop.Path(draft)), location, options)
 
 
 def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:

@@ -10,9 +10,10 @@ while its own week is being published again.
 
 import json
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from enum import StrEnum
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,9 @@ class ReportUnavailable(Exception):
 
 def week_label(monday: date) -> str:
     """The folder name of the week that starts on `monday`, slash included."""
-    first, last = (f"{day:%d%m}{day.year:04}" for day in (monday, monday + timedelta(days=6)))
+    # Unlike `date`, NumPy reaches the Sunday after a clock that is stuck at 31/12/9999.
+    ends = (str(np.datetime64(monday) + days).split("-") for days in (0, 6))
+    first, last = (f"{day}{month}{year}" for year, month, day in ends)
     return f"week_{first}_{last}/"
 
 

@@ -1,4 +1,4 @@
-"""The stored forms of Silver: flat, split by day, and labelled per town."""
+"""The stored forms of Silver: flat, split by day, open to merges, and labelled per town."""
 
 from datetime import date, timedelta
 
@@ -9,8 +9,12 @@ from kerbledger.functions.parking import town_name
 from kerbledger.functions.times import transaction_date
 from kerbledger.schemas import BUSINESS_LABELS, SILVER, ddl
 from kerbledger.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from kerbledger.sources.partitioned import partitioned_writer
+from kerbledger.sources.snapshots import SnapshotTable
 
 DAY = "transaction_date"
+FILE_FORMATS = ("csv", "parquet")
+LAYOUTS = (*FILE_FORMATS, "by_day", "merged")
 
 
 def write_silver(silver: DataFrame, folder: str, file_format: str = "csv") -> None:
@@ -36,11 +40,8 @@ def with_day(silver: DataFrame) -> DataFrame:
 
 
 def write_silver_by_day(silver: DataFrame, folder: str) -> None:
-    """Store Silver as Parquet with one folder per day, replacing only the days it holds.
-
-    Rebalancing merges quiet days into one task and splits a busy day over many.
-    """
-    writer = with_day(silver.select(*SILVER)).hint("rebalance", DAY).write.partitionBy(DAY)
+    """Store Silver as Parquet with one folder per day, replacing only the days it holds."""
+    writer = partitioned_writer(with_day(silver.select(*SILVER)), DAY)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
@@ -55,6 +56,20 @@ def read_silver_week(spark: SparkSession, folder: str, first_day: date) -> DataF
     return read_silver_by_day(spark, folder).where(F.col(DAY).between(first_day, last_day))
 
 
+def silver_store(spark: SparkSession, path: str) -> SnapshotTable:
+    """The Silver table that corrections are merged into: 26 columns, split by day."""
+    return SnapshotTable(spark, path, DAY)
+
+
+def open_silver(spark: SparkSession, folder: str, layout: str = "csv") -> DataFrame:
+    """Scan Silver in any of its `LAYOUTS`. The last two add `transaction_date` to skip days by."""
+    if layout == "by_day":
+        return read_silver_by_day(spark, folder)
+    if layout == "merged":
+        return silver_store(spark, folder).read()
+    return read_silver(spark, folder, layout)
+
+
 def _town_folder(town: Column) -> Column:
     """A folder name that any file system takes and that keeps look-alike names apart."""
     readable = F.substring(F.regexp_replace(town, "[^A-Za-z0-9]+", "_"), 1, 60)
@@ -64,7 +79,7 @@ def _town_folder(town: Column) -> Column:
 def write_town_exports(labelled: DataFrame, folder: str) -> None:
     """Replace the export: one CSV folder per town, and one for rows without a town."""
     town = _town_folder(town_name(F.col(BUSINESS_LABELS["park"])))
-    writer = labelled.withColumn("town", town).hint("rebalance", "town").write.partitionBy("town")
+    writer = partitioned_writer(labelled.withColumn("town", town), "town")
     writer.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(folder)
 
 

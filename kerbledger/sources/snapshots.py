@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbledger.functions.text import all_of
 from kerbledger.schemas import ddl
 from kerbledger.sources import files
+from kerbledger.sources.partitioned import partitioned_writer
 from kerbledger.sources.tables import literal_table
 
 Partition = date | int | str | None
@@ -129,8 +130,7 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         """Add the rows to an uncommitted write, and map the partitions it now has to it."""
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("append").parquet(self._folder(write))
+        partitioned_writer(rows, self.partition_by).mode("append").parquet(self._folder(write))
         values = files.partition_values(self.spark, self._folder(write), self.partition_by)
         return dict.fromkeys(values, write)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbledger.functions.money import euros
+from kerbledger.functions.times import week_start
 from kerbledger.operators.payments import dated_payments, payments, where_known
 from kerbledger.operators.standardize import standardize
 from kerbledger.schemas import PAYMENT_IDS
@@ -75,7 +76,11 @@ def _versions(silver: DataFrame, resent: bool) -> DataFrame:
 
 
 def _pairs(versions: DataFrame, number: int) -> DataFrame:
-    """The pairs of original and resend of which at least one came in batch `number`."""
+    """The pairs of original and resend of which at least one came in batch `number`.
+
+    The original's week is part of the join key, so a payment with very many versions is spread
+    over tasks and a resend meets only those close to it in time.
+    """
 
     def side(resent, name):
         return versions.where(F.col("resent") == resent).select(
@@ -85,10 +90,17 @@ def _pairs(versions: DataFrame, number: int) -> DataFrame:
             F.col("batch").alias(f"{name}_batch"),
         )
 
-    originals, resends, ids = side(False, "original"), side(True, "resent"), list(PAYMENT_IDS)
+    def week_of(name):
+        return week_start(F.to_date(name))
+
+    steps_back = range(0, CORRECTION_PERIOD.days + 1, 7)
+    in_reach = F.array(*(F.date_sub(week_of("resent_at"), days) for days in steps_back))
+    originals = side(False, "original").withColumn("week", week_of("original_at"))
+    resends = side(True, "resent").withColumn("week", F.explode(in_reach))
+    keys = [*PAYMENT_IDS, "week"]
     new_original, new_resend = F.col("original_batch") == number, F.col("resent_batch") == number
-    pairs = originals.join(resends.where(new_resend), ids).unionByName(
-        originals.where(new_original).join(resends.where(~new_resend), ids)
+    pairs = originals.join(resends.where(new_resend), keys).unionByName(
+        originals.where(new_original).join(resends.where(~new_resend), keys)
     )
     wait = F.col("resent_at") - F.col("original_at")
     return pairs.where((wait > timedelta(0)) & (wait <= CORRECTION_PERIOD)).select(

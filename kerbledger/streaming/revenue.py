@@ -4,6 +4,8 @@ Their state is one row per park and period, so it grows with the calendar and no
 of payments. A batch emits only the rows it changed, and only their weeks are rewritten.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +48,10 @@ def _summaries(spark: SparkSession, root: str) -> SnapshotTable:
 def start_weekly_reports(
     bronze: DataFrame, root: str, gold: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish again the report of each week that a batch changes, then advance the pointer."""
+    """Publish again the report of each week that a batch changes, then advance the pointer.
+
+    The pointer never moves back, so it does not follow a wrong clock into the future.
+    """
     spark = bronze.sparkSession
     table = _summaries(spark, root)
 
@@ -54,7 +59,8 @@ def start_weekly_reports(
         weeks = table.upsert(changed, ["week_start", "park"])
         if weeks:
             mondays = write_weekly_reports(table.read(weeks), gold)
-            advance_latest(spark, gold, max(mondays))
+            if begun := [monday for monday in mondays if monday <= date.today()]:
+                advance_latest(spark, gold, max(begun))
 
     summaries = summaries_by_week(standardize(bronze))
     return start_batches(summaries, root, "summaries", write, every, State.SMALL)

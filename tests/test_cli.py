@@ -60,7 +60,6 @@ def test_bad_data_gives_status_1_and_says_why(run, tmp_path, caplog):
         "stream-silver ~/raw ~/out",
         "stream-uploads ~/raw ~/out",
         "stream-reports ~/raw ~/state ~/out",
-        "stream-table terminal-status ~/raw ~/out",
     ],
 )
 def test_commands_that_start_from_exports(run, tmp_path, line):
@@ -72,16 +71,40 @@ def test_commands_that_start_from_silver(run, tmp_path, caplog):
     run("bronze-to-silver ~/raw ~/silver")
     assert run("catalog-silver ~/silver --database {db}") == 0
     assert run("partition-by-day ~/silver ~/days") == 0
-    assert run("backfill ~/silver ~/gold") == 0
+    assert run("backfill ~/days ~/gold --layout by_day") == 0
     assert run("dedupe ~/silver ~/latest") == 0
-    assert run("merge ~/raw ~/silver ~/merged --delivery again") == 0
     assert run("build-marts ~/silver ~/parks --only dim_parks --database {db}") == 0
     assert run("build-marts ~/silver ~/marts --database {db}") == 1
     assert "dim_terminals.terminal_pk.unique" in caplog.text
-    for output in ("days", "gold", "latest", "merged", "parks", "marts"):
+    for output in ("days", "gold", "latest", "parks", "marts"):
         assert stored_files(tmp_path / output)
 
 
+def test_merged_corrections_reach_the_report_and_the_marts(spark, run, tmp_path, database):
+    write_export(tmp_path / "late" / "town.csv", [bronze_row(system_id=10, park_name="Sligo")])
+    run("bronze-to-silver ~/raw ~/silver")
+    assert run("merge ~/late ~/silver ~/lake --delivery late") == 0
+    merged = "--layout merged ~/lake/silver"
+    assert run(f"--output ~/out silver-to-gold {merged} ~/gold --run-time 2024-01-22") == 0
+    assert run(f"build-marts {merged} ~/marts --only dim_parks --database {database}") == 0
+
+    parks = [("IRL_Cork",), ("IRL_Dublin",), ("Sligo",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "park") == parks
+    assert rows_of(spark.table(f"{database}.dim_parks"), "park_name") == parks
+
+
+def test_a_live_table_is_kept_and_shown(spark, run, tmp_path):
+    assert run("stream-table terminal-status ~/raw ~/live") == 0
+    assert run("--output ~/out show-table terminal-status ~/live") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "transactions") == [(2,), (2,), (3,)]
+
+
+def test_the_terminal_list_starts_from_the_known_terminals(spark, run, tmp_path, odd_dir):
+    known = f"{odd_dir}/known_terminals.parquet"
+    assert run(f"--output ~/out upsert-terminals ~/raw {known} ~/terminals") == 0
+    assert ("inserted", 3) in rows_of(spark.read.parquet(str(tmp_path / "out")))
+
+
 def test_a_ready_made_query_at_a_chosen_time(spark, run, tmp_path):
     rows = [silver_row(), silver_row(terminal_date="03/06/2024 09:00", amount=7.0)]
     write_data_dir(tmp_path / "tables", silver_transactions=rows)

@@ -1,5 +1,7 @@
 """Reading exports from real folders, whatever their layout."""
 
+import random
+
 import pytest
 
 from kerbledger.operators import uploads
@@ -7,7 +9,15 @@ from kerbledger.operators.standardize import cast_measures
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS
 from kerbledger.sources.bronze import read_bronze, write_bronze
 from kerbledger.sources.whole_files import read_uploads
-from tests.support import bronze_frame, bronze_row, csv_text, rows_of, settings, write_export
+from tests.support import (
+    bronze_frame,
+    bronze_row,
+    csv_text,
+    executed_plan,
+    rows_of,
+    settings,
+    write_export,
+)
 
 
 def test_columns_bind_by_each_files_own_header(spark, tmp_path):
@@ -23,6 +33,18 @@ def test_columns_bind_by_each_files_own_header(spark, tmp_path):
     assert rows_of(cast_measures(read_bronze(spark, str(tmp_path)))) == rows_of(expected)
 
 
+def test_forty_layouts_take_two_scans(spark, tmp_path):
+    rows = [bronze_row(system_id=number) for number in range(39)]
+    rows.append(bronze_row(system_id=39, address="two\nlines"))
+    for number, row in enumerate(rows):
+        headers = random.Random(number).sample(BRONZE_HEADERS, len(BRONZE_HEADERS))
+        write_export(tmp_path / f"town {number}.csv", [row], headers=headers)
+
+    bronze = cast_measures(read_bronze(spark, str(tmp_path)))
+    assert rows_of(bronze) == rows_of(cast_measures(bronze_frame(spark, rows)))
+    assert executed_plan(bronze).count("FileScan csv") == 2
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path, odd_tables):
     bronze = bronze_frame(spark, odd_tables["resent_exports"])
     write_bronze(bronze, str(tmp_path / "raw"))

@@ -9,6 +9,7 @@ from kerbledger.operators.versions import latest_versions
 from kerbledger.plans import incremental
 from kerbledger.schemas import SILVER
 from kerbledger.sources import files
+from kerbledger.sources.silver import silver_store
 from kerbledger.sources.snapshots import SnapshotTable
 from kerbledger.sources.tables import TABLES
 from tests.support import (
@@ -74,7 +75,7 @@ class TestMerge:
     @pytest.fixture
     def table(self, spark, tmp_path):
         incremental.start_silver_store(silver_frame(spark, self.STORED), str(tmp_path / "silver"))
-        return incremental.silver_store(spark, str(tmp_path / "silver"))
+        return silver_store(spark, str(tmp_path / "silver"))
 
     def merge(self, table):
         bronze = bronze_frame(table.spark, self.DELIVERY)

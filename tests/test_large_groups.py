@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.operators import large_groups
 from kerbledger.operators.components import connected_components
+from kerbledger.sources.scratch import cut_lineage
 from tests.support import frame, rows_of, settings
 
 GROUPS = {
@@ -25,6 +26,20 @@ def rows(spark):
         yield frame(spark, {"key": "string", "value": "bigint"}, PAIRS)
 
 
+@pytest.fixture(params=["no busy keys", "more busy keys than are broadcast"])
+def either_skew(request, monkeypatch):
+    if request.param != "no busy keys":
+        monkeypatch.setattr(large_groups, "BUSY_ROWS", 3)
+        monkeypatch.setattr(large_groups, "BUSY_KEYS", 1)
+
+
+@pytest.mark.usefixtures("either_skew")
+def test_a_join_keeps_the_rows_of_busy_and_quiet_keys_alike(rows):
+    table = rows.groupBy("key").agg(F.count("*").alias("rows"), F.max("value").alias("top"))
+    found = large_groups.join_busy_keys(rows, cut_lineage(table), ["key"], "rows")
+    assert rows_of(found) == sorted((key, value, max(GROUPS[key])) for key, value in PAIRS)
+
+
 def test_group_minimum(rows):
     found = large_groups.with_group_minimum(rows, ["key"], "value", "least")
     assert rows_of(found) == sorted((key, value, min(GROUPS[key])) for key, value in PAIRS)
@@ -65,6 +80,7 @@ def roots_by_flooding(edges) -> dict[int, int]:
     return root
 
 
+@pytest.mark.usefixtures("either_skew")
 def test_components_of_chains_stars_and_random_graphs(spark):
     draw = random.Random(0)
     graphs = {

@@ -14,6 +14,7 @@ from kerbledger.operators.standardize import standardize
 from kerbledger.queries import audits, reports, takings
 from kerbledger.queries.workspace import stored_silver
 from kerbledger.sources import scratch
+from kerbledger.sources.partitioned import partitioned_writer
 from kerbledger.sources.tables import load_table
 from tests.support import executed_plan, settings
 
@@ -85,6 +86,14 @@ def test_a_terminal_with_half_of_all_payments_is_split_across_tasks(spark, data_
         assert "skew=true" in executed_plan(score_unusual_transactions(silver))
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    rows = spark.range(0, 80_000, 1, 8).withColumn("day", (F.col("id") % 1000 == 0).cast("int"))
+    with settings(spark, AS_IF_HUGE):
+        partitioned_writer(rows, "day").parquet(str(tmp_path / "days"))
+    busy, quiet = (list(tmp_path.glob(f"days/day={day}/*.parquet")) for day in (0, 1))
+    assert len(busy) > len(quiet) == 1
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     paths = scratch.cut_lineage(spark.range(3)).inputFiles()

@@ -48,6 +48,15 @@ def test_silver_is_replaced_in_full_and_only_by_a_sound_delivery(spark, tmp_path
     assert rows_of(read_silver(spark, str(target), file_format), "system_id") == [(7,)]
 
 
+@pytest.mark.parametrize("job", [jobs.bronze_to_silver, jobs.export_towns, jobs.dedupe_silver])
+@pytest.mark.parametrize("target", ["raw", "raw/", "raw/.."])
+def test_no_job_replaces_its_own_input(spark, tmp_path, job, target):
+    write_export(tmp_path / "raw" / "town.csv", NINE_PAYMENTS)
+    with pytest.raises(ValueError, match="its own input"):
+        job(spark, str(tmp_path / "raw"), f"{tmp_path}/{target}")
+    assert list(stored_files(tmp_path)) == ["raw/town.csv"]
+
+
 def test_silver_csv_is_headed_by_its_columns_in_order(spark, tmp_path):
     shuffled = silver_frame(spark, [silver_row()]).select(*sorted(SILVER))
     write_silver(shuffled, str(tmp_path))
@@ -55,7 +64,7 @@ def test_silver_csv_is_headed_by_its_columns_in_order(spark, tmp_path):
 
 
 def test_every_short_mix_of_awkward_characters_survives_csv(spark, tmp_path):
-    mixes = (product('a",\\ \n\r#\t﻿', repeat=length) for length in (1, 2, 3))
+    mixes = (product('a",\\ \n\r#\t\ufeff', repeat=length) for length in (1, 2, 3))
     texts = sorted("".join(mix) for mix in chain(*mixes))
     rows = [silver_row(payment_mean=text, address=text, user_name=text) for text in texts]
     write_silver(silver_frame(spark, rows), str(tmp_path))

@@ -13,6 +13,7 @@ from kerbledger.operators.faults import BRONZE_IDS
 from kerbledger.operators.uploads import bronze_rows
 from kerbledger.queries import live
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS
+from kerbledger.sources.gold import latest_folder_name
 from kerbledger.sources.silver import read_silver
 from kerbledger.sources.tables import TABLES, load_table
 from kerbledger.streaming import loading, resends, revenue, terminals
@@ -178,6 +179,18 @@ def test_late_rows_republish_their_week_without_moving_the_pointer_back(spark, t
     assert pointer == {"folder_name": "week_15012024_21012024/"}
 
 
+def test_wild_clocks_neither_stop_the_reports_nor_capture_the_pointer(spark, tmp_path):
+    days = ("01/01/0001", "15/01/2024", "31/12/9999")
+    rows, gold = [bronze_row(meter_date=f"{day} 09:00") for day in days], tmp_path / "gold"
+    arrive(spark, tmp_path, revenue.start_weekly_reports, "monday", rows, str(gold))
+    assert sorted(report.parent.name for report in gold.glob("*/*/report.csv")) == [
+        "week_01010001_07010001",
+        "week_15012024_21012024",
+        "week_27129999_020110000",
+    ]
+    assert latest_folder_name(spark, str(gold)) == "week_15012024_21012024/"
+
+
 def test_a_late_payment_bridges_two_sessions_across_midnight(spark, tmp_path):
     def sessions_after(name, *times):
         rows = [bronze_row(meter_date=time) for time in times]

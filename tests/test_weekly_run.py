@@ -1,5 +1,7 @@
 """The two weekly runs: their retries, their stops and their restarts."""
 
+import os
+
 import pytest
 
 from kerbledger.plans import gold, silver
@@ -32,6 +34,14 @@ def fail_first(monkeypatch, module, name, times) -> list:
     return calls
 
 
+def test_folders_may_be_relative_and_hold_spaces(spark, tmp_path, database):
+    write_export(tmp_path / "new exports" / "town.csv", NINE_PAYMENTS)
+    exports, root = (os.path.relpath(tmp_path / name) for name in ("new exports", "data lake"))
+    report = weekly_run(spark, exports, root, RUN_TIME, pause_seconds=0, database=database)
+    assert report.collect() == TUESDAY_TO_MONDAY
+    assert spark.table(f"{database}.processed").count() == 9
+
+
 def test_a_stage_may_fail_twice(spark, run, database, monkeypatch):
     calls = fail_first(monkeypatch, gold, "publish_latest", times=2)
     assert run(weekly_run, NINE_PAYMENTS, pause_seconds=0).collect() == TUESDAY_TO_MONDAY
