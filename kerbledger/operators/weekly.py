@@ -6,6 +6,7 @@ It reads all of Silver, so unlike the star schema it counts rows that lack ids.
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,25 @@ class Boundary(StrEnum):
     RUN_TIME = "run_time"
 
 
-def week_bounds(run_time: datetime) -> tuple[date, date, date]:
-    """Last Monday, last Sunday and this Monday, in UTC."""
+class WeekBounds(NamedTuple):
+    """The ends of the week before a run, and the start of the run's own."""
+
+    last_monday: date
+    last_sunday: date
+    this_monday: date
+
+
+def week_bounds(run_time: datetime) -> WeekBounds:
+    """The bounds for a run, by its date in UTC."""
     today = in_utc(run_time).date()
-    this_monday = today - timedelta(days=today.weekday())
-    return this_monday - timedelta(days=7), this_monday - timedelta(days=1), this_monday
+    monday = today - timedelta(days=today.weekday())
+    return WeekBounds(monday - timedelta(days=7), monday - timedelta(days=1), monday)
 
 
 def report_days(run_time: datetime, boundary: Boundary = Boundary.CALENDAR) -> list[date]:
     """The seven days that a run reports on."""
     shifted = Boundary(boundary) is Boundary.RUN_TIME and in_utc(run_time).time() > time.min
-    first = week_bounds(run_time)[0] + timedelta(days=1 if shifted else 0)
+    first = week_bounds(run_time).last_monday + timedelta(days=1 if shifted else 0)
     return [first + timedelta(days=offset) for offset in range(7)]
 
 

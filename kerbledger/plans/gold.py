@@ -16,15 +16,12 @@ from kerbledger.sources.gold import (
 from kerbledger.sources.silver import open_silver
 
 
-def publish_last_week(silver: DataFrame, gold: str, run_time: datetime, boundary: Boundary) -> int:
-    """Publish the report on the week before the run, point at it and return its number of lines."""
-    summary = weekly.park_summary(weekly.previous_week(silver, run_time, boundary)).persist()
-    try:
-        folder_name = write_weekly_report(summary, gold, weekly.week_bounds(run_time)[0])
-        publish_latest(silver.sparkSession, gold, folder_name)
-        return summary.count()
-    finally:
-        summary.unpersist()
+def publish_last_week(silver: DataFrame, gold: str, run_time: datetime, boundary: Boundary) -> str:
+    """Publish the report on the week before the run, point at it and return its folder name."""
+    summary = weekly.park_summary(weekly.previous_week(silver, run_time, boundary))
+    folder_name = write_weekly_report(summary, gold, weekly.week_bounds(run_time).last_monday)
+    publish_latest(silver.sparkSession, gold, folder_name)
+    return folder_name
 
 
 def silver_to_gold(
@@ -34,7 +31,7 @@ def silver_to_gold(
     run_time: datetime,
     boundary: Boundary = Boundary.RUN_TIME,
     layout: str = "csv",
-) -> int:
+) -> str:
     """The scheduled Monday job: `publish_last_week` from a stored Silver folder."""
     return publish_last_week(open_silver(spark, silver, layout), gold, run_time, boundary)
 
@@ -44,7 +41,7 @@ def backfill_weekly_reports(silver: DataFrame, gold: str, run_time: datetime) ->
 
     Each week's file is replaced whole, so a restart doubles nothing.
     """
-    this_monday = weekly.week_bounds(run_time)[2]
+    this_monday = weekly.week_bounds(run_time).this_monday
     finished = weekly.summaries_by_week(silver).where(F.col("week_start") < this_monday)
     mondays = write_weekly_reports(finished, gold)
     if mondays:

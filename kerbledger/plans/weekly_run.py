@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbledger.operators.gate import GateFailure
-from kerbledger.operators.weekly import Boundary
+from kerbledger.operators.weekly import Boundary, week_bounds
 from kerbledger.plans import gold, silver
 from kerbledger.plans.star_schema import DataTestFailure, StarSchema
 from kerbledger.sources.catalog import read_table
-from kerbledger.sources.gold import read_latest_report
+from kerbledger.sources.gold import read_latest_report, read_weekly_reports
 from kerbledger.sources.scratch import store
 from kerbledger.sources.tables import literal_table
 
@@ -70,11 +70,12 @@ class WeeklyRun:
         name = silver.register_silver(self.spark, self._silver, self.database, self.silver_format)
         return read_table(self.spark, name)
 
-    def silver_to_gold(self) -> int:
-        """Publish the report and move the pointer; returns the report's lines."""
-        return gold.silver_to_gold(
+    def silver_to_gold(self) -> DataFrame:
+        """Publish the report and move the pointer; returns the published lines."""
+        gold.silver_to_gold(
             self.spark, self._silver, self._gold, self.run_time, self.boundary, self.silver_format
         )
+        return read_weekly_reports(self.spark, self._gold, [week_bounds(self.run_time).last_monday])
 
     def build_star_schema(self) -> DataFrame:
         """Rebuild the marts, stamped with the run time; returns the terminal fact."""
@@ -134,7 +135,7 @@ def weekly_run_with_marts(
     stages = {
         "bronze_to_silver": run.bronze_to_silver,
         "catalog_silver": lambda: run.catalog_silver().count(),
-        "silver_to_gold": run.silver_to_gold,
+        "silver_to_gold": lambda: run.silver_to_gold().count(),
         "build_star_schema": lambda: run.build_star_schema().count(),
         "run_data_tests": run.run_data_tests,
         "read_latest_report": lambda: run.read_latest_report().count(),

@@ -4,6 +4,7 @@
 something gives it a new folder under `spark.checkpoint.dir` and returns what was stored, so
 queries never change their input or each other's output. That folder lasts as long as the
 application; to keep tables, call the jobs in `kerbledger.plans` with folders of your own.
+Tables are registered in a new database each time, so run queries without a lasting metastore.
 
 Beside a query, `<name>.sql` states the same result in DuckDB's SQL wherever SQL can.
 """

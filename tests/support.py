@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -11,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from kerbledger.queries import duckdb_sql
+from kerbledger.queries import all_queries, duckdb_sql
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS, SILVER
 from kerbledger.sources.tables import TABLES
 
@@ -187,12 +188,29 @@ def duckdb_over(data_dir: str):
     return connection
 
 
-def assert_matches_sql(result, query, data_dir: str) -> None:
-    """The result has the columns, types and rows of the query's SQL statement."""
+def assert_matches_sql(dtypes, rows, query, data_dir: str) -> None:
+    """The columns, types and rows are those of the query's SQL statement."""
     cursor = duckdb_over(data_dir).execute(duckdb_sql(query))
-    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in dtypes]
     assert columns == [(name, str(kind)) for name, kind, *_ in cursor.description]
-    assert_same_rows(result.collect(), cursor.fetchall())
+    assert_same_rows(rows, cursor.fetchall())
+
+
+def run_selected_queries(request, spark, data_dir: str):
+    """For a fixture: by `name`, the future types and rows of the queries that its tests ask for.
+
+    One small query leaves most cores idle, so they run side by side in sessions of their own.
+    """
+
+    def run(name):
+        result = all_queries()[name](spark.newSession(), data_dir)
+        return result.dtypes, result.collect()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

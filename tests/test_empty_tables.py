@@ -5,7 +5,7 @@ import pytest
 from kerbledger.operators.gate import GateFailure
 from kerbledger.plans.weekly_run import StageFailure
 from kerbledger.queries import all_queries, duckdb_sql
-from tests.support import assert_matches_sql, write_data_dir
+from tests.support import assert_matches_sql, run_selected_queries, write_data_dir
 
 GATED = ("bronze_to_silver", "export_labelled_silver", "weekly_run")
 QUERIES = all_queries()
@@ -16,6 +16,11 @@ def empty_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    yield from run_selected_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", GATED)
 def test_an_empty_delivery_is_refused(spark, empty_dir, name):
     with pytest.raises((GateFailure, StageFailure), match="input_not_empty"):
@@ -23,11 +28,11 @@ def test_an_empty_delivery_is_refused(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in GATED])
-def test_other_queries_run(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_other_queries_run(empty_results, empty_dir, name):
+    dtypes, rows = empty_results[name].result()
     if duckdb_sql(QUERIES[name]):
-        assert_matches_sql(result, QUERIES[name], empty_dir)
+        assert_matches_sql(dtypes, rows, QUERIES[name], empty_dir)
     elif name == "profile_export_columns":
-        assert {row[1:] for row in result.collect()} == {(0, 0, 0, None, 0)}
+        assert {row[1:] for row in rows} == {(0, 0, 0, None, 0)}
     else:
-        assert result.collect() == []
+        assert rows == []

@@ -3,19 +3,29 @@
 import pytest
 
 from kerbledger.queries import all_queries, duckdb_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_selected_queries
 
 STATED = {name: query for name, query in all_queries().items() if duckdb_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root):
+    yield from run_selected_queries(request, spark, f"{data_root}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    yield from run_selected_queries(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(STATED[name](spark, data_dir), STATED[name], data_dir)
+def test_on_sample_tables(sample_results, data_root, name):
+    dtypes, rows = sample_results[name].result()
+    assert_matches_sql(dtypes, rows, STATED[name], f"{data_root}/sf0.01")
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    result = STATED[name](spark, odd_dir)
-    assert_matches_sql(result, STATED[name], odd_dir)
-    assert not result.isEmpty()
+def test_on_odd_rows(odd_results, odd_dir, name):
+    dtypes, rows = odd_results[name].result()
+    assert_matches_sql(dtypes, rows, STATED[name], odd_dir)
+    assert rows

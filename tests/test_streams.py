@@ -112,7 +112,7 @@ def run_with_restarts(spark, folder, job: Job, tables: dict):
 @pytest.mark.parametrize("name", JOBS)
 def test_restarts_and_late_rows_change_nothing(spark, tmp_path, odd_tables, odd_dir, name):
     result = run_with_restarts(spark, tmp_path, JOBS[name], odd_tables)
-    assert_matches_sql(result, getattr(live, name), odd_dir)
+    assert_matches_sql(result.dtypes, result.collect(), getattr(live, name), odd_dir)
 
 
 def test_each_payment_passes_once_in_the_batch_that_first_has_it(spark, tmp_path, odd_tables):

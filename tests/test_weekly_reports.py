@@ -70,7 +70,7 @@ def test_silver_split_by_day_gives_the_same_summary(spark, silver, tmp_path):
 def test_the_monday_job_publishes_one_file_and_a_pointer(spark, silver, tmp_path):
     source, gold = str(tmp_path / "silver"), tmp_path / "gold"
     write_silver(silver, source)
-    assert jobs.silver_to_gold(spark, source, str(gold), RUN_TIME) == 2
+    assert jobs.silver_to_gold(spark, source, str(gold), RUN_TIME) == "week_15012024_21012024/"
     assert set(stored_files(gold)) == {POINTER, REPORT}
     assert pointed_at(gold) == "week_15012024_21012024/"
     assert read_latest_report(spark, str(gold)).collect() == TUESDAY_TO_MONDAY
@@ -95,7 +95,8 @@ def test_a_rerun_replaces_only_its_week_even_by_an_empty_report(spark, silver, t
     publish(silver, tmp_path)
     before = stored_files(tmp_path)
 
-    assert publish(silver_frame(spark, []), tmp_path) == 0
+    publish(silver_frame(spark, []), tmp_path)
+    assert read_latest_report(spark, str(tmp_path)).isEmpty()
     header = ",".join(GOLD_LABELS.values())
     assert stored_files(tmp_path) == before | {REPORT: f"{header}\n".encode()}
 
