@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.functions.text import blank_to_null, names_that_apply
 from kerbledger.operators.data_tests import orphan_rows
-from kerbledger.operators.marts import TERMINAL_ATTRIBUTES, with_event_time, with_terminal_key
+from kerbledger.operators.marts import TERMINAL_ATTRIBUTES, with_terminal_key
 from kerbledger.operators.payments import count_transactions, dated_payments
 from kerbledger.operators.staging import stage_transactions
 from kerbledger.schemas import PAYMENT_IDS, TERMINAL
@@ -34,8 +34,12 @@ def current_terminals(known_terminals: DataFrame, silver: DataFrame) -> DataFram
     `unchanged` or `updated`. `listings` counts its listed rows; `listed_at` dates the chosen one.
     """
     attributes = F.struct(*TERMINAL_ATTRIBUTES).alias("attributes")
+    # The maximum of a struct needs sorted input, so payments are first hashed down to their sites.
     seen = (
-        with_event_time(stage_transactions(silver))
+        stage_transactions(silver)
+        .groupBy(*LIST_KEY, *TERMINAL_ATTRIBUTES)
+        .agg(F.max("terminal_timestamp").alias("terminal_timestamp"))
+        .where(F.isnotnull("terminal_timestamp"))
         .groupBy(*LIST_KEY)
         .agg(F.max(F.struct("terminal_timestamp", attributes)).alias("seen"))
     )

@@ -90,10 +90,9 @@ def replaced_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_semi")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Silver after the changes. Untouched rows all stay, repeats and rows lacking ids too."""
-    untouched = stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_anti")
-    return untouched.select(*SILVER).unionByName(changes.select(*SILVER))
+def staying_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that the changes leave alone, repeats and rows lacking ids included."""
+    return stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_anti")
 
 
 def with_actions(merged: DataFrame, changes: DataFrame) -> DataFrame:

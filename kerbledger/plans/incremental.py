@@ -22,6 +22,9 @@ from kerbledger.sources.scratch import cut_lineage, store
 from kerbledger.sources.silver import DAY, silver_store, with_day
 from kerbledger.sources.snapshots import SnapshotTable
 
+# The most changes whose three ids are broadcast, which takes about 100 MB of memory.
+BROADCAST_CHANGES = 1_000_000
+
 
 def start_silver_store(silver: DataFrame, path: str) -> None:
     """Store the first content of a `silver_store`."""
@@ -32,7 +35,7 @@ def merge_into_silver(bronze: DataFrame, delivery: str, path: str, refusals: str
     """Upsert a delivery of corrections and late payments, and return the rows that it brought in.
 
     Rows that lack an id or break a value check go to `refusals` with their reasons. Only days
-    that gain or lose a row are rewritten.
+    that gain or lose a row are rewritten, and they are shuffled only if the changes are many.
     """
     spark = bronze.sparkSession
     table = silver_store(spark, path)
@@ -43,10 +46,13 @@ def merge_into_silver(bronze: DataFrame, delivery: str, path: str, refusals: str
         lambda: cut_lineage(versions.merge_changes(stored, candidates)),
         lambda: store(refused, delivery_folder(refusals, delivery)),
     )
-    losing = versions.replaced_rows(stored, changes)
-    days = table.partitions_of(losing.select(DAY).unionByName(with_day(changes).select(DAY)))
+    few = changes.count() <= BROADCAST_CHANGES
+    lookup = F.broadcast(changes) if few else changes
+    arriving, leaving = with_day(changes.select(*SILVER)), versions.replaced_rows(stored, lookup)
+    days = table.partitions_of(arriving.unionByName(leaving))
     if days:
-        table.replace(with_day(versions.apply_changes(table.read(days), changes)), days)
+        staying = versions.staying_rows(table.read(days), lookup)
+        table.replace(arriving.unionByName(staying), days, rebalance=not few)
     return changes
 
 

@@ -79,17 +79,19 @@ class SnapshotTable:
         partitions: Iterable[Partition] = (),
         source: str | None = None,
         sequence: int = 0,
+        rebalance: bool = True,
     ) -> None:
         """Make the rows the whole content of their partitions and of the listed `partitions`.
 
-        `source` and `sequence` are recorded in the same step, for `has_applied`.
+        `source` and `sequence` are recorded in the same step, for `has_applied`. Rows that come
+        unshuffled from `read` are already grouped by partition and need no `rebalance`.
         """
         commit, write = self._latest(), f"w{uuid4().hex}"
         for value in map(_as_text, partitions):
             commit["partitions"].pop(value, None)
         if source is not None:
             commit["applied"][source] = sequence
-        self._commit(commit, dict(rows.dtypes), self._write(rows, write))
+        self._commit(commit, dict(rows.dtypes), self._write(rows, write, rebalance))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Add rows in place of those with equal keys and return the partitions rewritten for it.
@@ -128,11 +130,12 @@ class SnapshotTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*columns)
 
-    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, write: str, rebalance: bool = True) -> dict[str, str]:
         """Add the rows to an uncommitted write, and map the partitions it now has to it."""
-        partitioned_writer(rows, self.partition_by).mode("append").parquet(self._folder(write))
-        values = files.partition_values(self.spark, self._folder(write), self.partition_by)
-        return dict.fromkeys(values, write)
+        column, folder = self.partition_by, self._folder(write)
+        writer = partitioned_writer(rows, column) if rebalance else rows.write.partitionBy(column)
+        writer.mode("append").parquet(folder)
+        return dict.fromkeys(files.partition_values(self.spark, folder, column), write)
 
     def _commit(self, commit: dict, columns: Mapping[str, str], written: Mapping[str, str]) -> None:
         """Publish the record after `commit`. This fails if another writer got there first."""

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from kerbledger.operators.versions import latest_versions
 from kerbledger.plans import incremental
@@ -53,6 +54,20 @@ def test_a_table_is_created_once_and_read_only_afterwards(spark, tmp_path):
         table.create(counts(spark))
 
 
+def test_of_two_writers_the_slower_one_fails(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), "day")
+
+    def commit_after_a_rival(*args, **options):
+        monkeypatch.undo()
+        table.replace(counts(spark, (MONDAY, "rival", 1)))
+        files.write_text(*args, **options)
+
+    monkeypatch.setattr(files, "write_text", commit_after_a_rival)
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        table.replace(counts(spark, (MONDAY, "slower", 2)))
+    assert rows_of(table.read(), "name") == [("rival",)]
+
+
 def test_the_latest_version_of_a_payment_is_kept_whole(spark):
     latest = silver_row(server_time="01/02/2024 00:00", amount=1.005, address="new")
     elsewhere = silver_row(terminal_code=2)
@@ -81,7 +96,11 @@ class TestMerge:
         bronze = bronze_frame(table.spark, self.DELIVERY)
         return incremental.merge_into_silver(bronze, "resent", table.path, f"{table.path}-refused")
 
-    def test_whole_rows_move_and_only_their_days_are_rewritten(self, spark, table):
+    @pytest.mark.parametrize("broadcast_limit", [0, 100])
+    def test_whole_rows_move_and_only_their_days_are_rewritten(
+        self, spark, table, monkeypatch, broadcast_limit
+    ):
+        monkeypatch.setattr(incremental, "BROADCAST_CHANGES", broadcast_limit)
         untouched = table.read([TUESDAY]).inputFiles()
         changes = self.merge(table)
 
