@@ -14,7 +14,7 @@ RECORD = ["park_code", "system_id"]
 def _links(rows: DataFrame) -> DataFrame:
     """An edge from each record to the smallest one with the same bank reference or ticket.
 
-    That connects the same records as all pairs would, with one edge per row at most.
+    That connects the same records as all pairs would, with two edges per row at most.
     """
     time_text, gap = F.col("terminal_date"), F.lit(" ")
     ticket = F.concat(F.lit("t"), "terminal_code", gap, "printed_id", gap, time_text)

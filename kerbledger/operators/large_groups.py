@@ -1,8 +1,8 @@
 """Windows and joins for groups that are too large for one task.
 
-Both send each group to a single task, and one terminal or one set of copies may hold a
-third of all rows. These operators cut groups into pieces and pass only a summary of each piece
-between them. The results are exact.
+Spark's own send each group to a single task, and one terminal or one set of copies may hold a
+third of all rows. These operators leave a group in pieces and pass only summaries between them.
+The results are exact.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,9 @@ from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.sources.scratch import cut_lineage
 
 SALTS = 4096
-# A key is busy from this many rows on. At most `BUSY_KEYS` are broadcast, which leaves no other
-# key more than that fraction of all rows.
+# A key is busy from this many rows on.
 BUSY_ROWS = 100_000
+# The most keys that are broadcast. Any further one holds at most a ten-thousandth of all rows.
 BUSY_KEYS = 10_000
 
 

@@ -9,7 +9,7 @@ than once, and the uniqueness tests are there to report it.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -79,8 +79,8 @@ def with_event_time(staged: DataFrame) -> DataFrame:
 
 
 def stamp_load_time(frame: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
-    """Add the load time as a column; without `at`, the moment the query starts."""
-    return frame.withColumn(name, F.localtimestamp() if at is None else wall_clock(at))
+    """Add the load time as a column; without `at`, the present moment in UTC."""
+    return frame.withColumn(name, wall_clock(at or datetime.now(timezone.utc)))
 
 
 def _mean_euros(count: str) -> Column:

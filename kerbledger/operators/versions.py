@@ -77,8 +77,10 @@ def merge_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     stored_at = F.col("stored_at")
     newer = F.coalesce(_received_at() > stored_at, _received_at().isNotNull())
     action = F.when(F.col("stored_rows").isNull(), INSERTED).when(newer, UPDATED)
-    winners = _winning_rows(candidates, _MERGE_ORDER).join(known, list(PAYMENT_IDS), "left")
-    return winners.select(*SILVER, action.alias("action")).where(F.col("action").isNotNull())
+    winners = _winning_rows(candidates, _MERGE_ORDER)
+    # Both sides are already partitioned by id, and `known` is larger than its estimate suggests.
+    matched = winners.join(known.hint("merge"), list(PAYMENT_IDS), "left")
+    return matched.select(*SILVER, action.alias("action")).where(F.col("action").isNotNull())
 
 
 def _replaced_ids(changes: DataFrame) -> DataFrame:
