@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbledger.operators.data_tests import any_row
 from kerbledger.operators.large_groups import join_busy_keys
-from kerbledger.sources.scratch import cut_lineage
+from kerbledger.sources.files import remove_own
+from kerbledger.sources.scratch import new_folder, store
 
 
 def _nodes(edges: DataFrame, scope: str) -> DataFrame:
@@ -51,11 +52,16 @@ def _shorten(edges: DataFrame, nodes: DataFrame, scope: str) -> DataFrame:
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     """`scope`, `node` and `root` for every node that is not the smallest of its component.
 
-    Each edge joins a `high` node to a smaller `low` one within one value of `scope`.
+    Each edge joins a `high` node to a smaller `low` one within one value of `scope`. A pass's
+    tables are removed as soon as the next pass has stored its edges.
     """
+    spark, finished = edges.sparkSession, None
     while True:
-        edges = cut_lineage(edges)
-        nodes = cut_lineage(_nodes(edges, scope))
+        folder = new_folder(spark, "components")
+        edges = store(edges, f"{folder}/edges")
+        if finished:
+            remove_own(spark, finished)
+        nodes = store(_nodes(edges, scope), f"{folder}/nodes")
         if not any_row(nodes, ~F.col("is_leaf")):
             return nodes.where("is_leaf").select(scope, "node", F.col("lowest").alias("root"))
-        edges = _shorten(edges, nodes, scope)
+        edges, finished = _shorten(edges, nodes, scope), folder

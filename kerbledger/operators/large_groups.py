@@ -19,6 +19,46 @@ SALTS = 4096
 BUSY_ROWS = 100_000
 # The most keys that are broadcast. Any further one holds at most a ten-thousandth of all rows.
 BUSY_KEYS = 10_000
+# The session's setting for the largest table that `look_up` broadcasts, and its default.
+BROADCAST_SETTING = "spark.kerbledger.broadcastBytes"
+BROADCAST_BYTES = 64 << 20
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    row_bytes: Column | int = 64,
+    frequency: str | None = None,
+) -> DataFrame:
+    """Join rows with a stored table, which is measured first at `row_bytes` per row.
+
+    Within the session's `BROADCAST_SETTING` the table is broadcast and the rows stay where they
+    are; beyond it both are shuffled. If many rows can share a key, name the table's column that
+    counts them as `frequency`: busy keys are then salted, and the column is left out of the result.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    values = table.drop(frequency) if frequency else table
+    if table.select(sum_or_zero(F.lit(row_bytes))).first()[0] <= limit:
+        return rows.join(F.broadcast(values), keys, how)
+    if not frequency:
+        return rows.join(values, keys, how)
+
+    busiest = cut_lineage(
+        table.where(F.col(frequency) > BUSY_ROWS)
+        .orderBy(F.desc(frequency))
+        .limit(BUSY_KEYS)
+        .select(*keys, F.ceil(F.col(frequency) / BUSY_ROWS).cast("int").alias("salts"))
+    )
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side, salt):
+        return side.join(F.broadcast(busiest), keys, "left").withColumn("salt", salt).drop("salts")
+
+    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    copies = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def join_busy_keys(rows: DataFrame, table: DataFrame, keys: list[str], frequency: str) -> DataFrame:

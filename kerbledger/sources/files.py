@@ -11,6 +11,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made under new names. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs
@@ -91,11 +94,33 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = True)
     move_into_place(spark, draft, path, replace)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def own_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder whose path is `prefix` and a random ending, and remember it as this run's."""
+    folder = f"{prefix}{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove an `own_folder` of this run, or a folder directly inside one. Any other stays."""
+    if _OWN_FOLDERS & {folder, dirname(folder)}:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        _OWN_FOLDERS.discard(folder)
+
+
 def application_folder(spark: SparkSession, parent: str, label: str) -> str:
     """A new folder under `parent`, made here and removed again when the application ends."""
-    folder = f"{parent}/{label}-{uuid4().hex}"
+    folder = own_folder(spark, f"{parent}/{label}-")
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
@@ -103,10 +128,8 @@ def application_folder(spark: SparkSession, parent: str, label: str) -> str:
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder under `parent`, made here and removed again on leaving."""
-    folder = f"{parent}/_draft-{uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    folder = own_folder(spark, f"{parent}/_draft-")
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, folder)

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from kerbledger.operators.large_groups import BROADCAST_SETTING
 from kerbledger.queries import all_queries, duckdb_sql
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS, SILVER
 from kerbledger.sources.tables import TABLES
@@ -228,6 +229,11 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def without_broadcasts(spark):
+    """Settings under which every lookup takes the path meant for large tables."""
+    return settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def executed_plan(result) -> str:
     """The plan as adaptive execution finally ran it."""
     result.collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbledger.operators import large_groups
 from kerbledger.operators.components import connected_components
 from kerbledger.sources.scratch import cut_lineage
-from tests.support import frame, rows_of, settings
+from tests.support import executed_plan, frame, rows_of, settings, without_broadcasts
 
 GROUPS = {
     "hot": random.Random(0).sample(range(-500, 500), 600),
@@ -97,3 +97,25 @@ def test_components_of_chains_stars_and_random_graphs(spark):
         for node, root in roots_by_flooding(graph).items()
         if node != root
     )
+
+
+def test_a_table_is_broadcast_only_within_the_bound(spark):
+    rows, table = spark.range(100), spark.range(10)
+    limits = {large_groups.BROADCAST_SETTING: "640", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        assert "Broadcast" in executed_plan(large_groups.look_up(rows, table, ["id"], row_bytes=64))
+        assert "Broadcast" not in executed_plan(large_groups.look_up(rows, table, ["id"], row_bytes=65))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_busy_key_is_salted_without_changing_the_join(spark, monkeypatch, how):
+    monkeypatch.setattr(large_groups, "BUSY_ROWS", 50)
+    key = F.when(F.col("id") % 10 < 8, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 1000, 1, 16).withColumn("key", key)
+    table = rows.groupBy("key").count().where("key < 500").withColumn("value", F.col("key") * 2)
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with without_broadcasts(spark), settings(spark, apart):
+        joined = large_groups.look_up(rows, table, ["key"], how, frequency="count")
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in placed) == rows_of(rows.join(table.drop("count"), "key", how))
+    assert how == "left_anti" or len({row.task for row in placed if row.key == -1}) > 3
