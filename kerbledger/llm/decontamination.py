@@ -14,9 +14,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.llm.joins import look_up, packed, unpacked
+from kerbledger.llm.rows import packed, unpacked
 from kerbledger.llm.simhash import BLOCKS, block_flips, block_keys, window_fingerprints
-from kerbledger.operators.large_groups import with_overall_place
+from kerbledger.operators.large_groups import look_up, with_overall_place
 from kerbledger.sources.scratch import cut_lineage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"

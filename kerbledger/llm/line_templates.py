@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.llm.joins import look_up, packed, unpacked
+from kerbledger.llm.rows import packed, unpacked
+from kerbledger.operators.large_groups import look_up
 from kerbledger.sources.scratch import cut_lineage
 
 WILDCARD = "<*>"
@@ -73,9 +74,10 @@ def _suspects(texts: DataFrame, parsing: Parsing) -> DataFrame:
 def _templates(suspects: DataFrame, parsing: Parsing) -> DataFrame:
     """Per distinct `wording` of a line: its `template` and how many `lines` have it."""
     wordings = suspects.groupBy("leaf", "wording", "line").agg(F.count("*").alias("lines"))
+    each_token = F.posexplode(F.split("line", " ")).alias("place", "token")
     tokens = (
         cut_lineage(wordings)
-        .select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
+        .select("leaf", "wording", "lines", each_token)
         .withColumn("slot", F.xxhash64("leaf", "place", "token"))
     )
     seconded = cut_lineage(tokens.groupBy("slot").count().where("count > 1"))

@@ -24,8 +24,9 @@ from kerbledger.llm.hyperminhash import (
     registers_of,
     shingle_set,
 )
-from kerbledger.llm.joins import look_up, packed, unpacked
+from kerbledger.llm.rows import packed, unpacked
 from kerbledger.operators.components import connected_components
+from kerbledger.operators.large_groups import look_up
 from kerbledger.sources.scratch import cut_lineage
 
 DIGEST = ["digest_high", "digest_low"]

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbledger.llm.batches import with_computed
-from kerbledger.llm.joins import look_up, unpacked
+from kerbledger.llm.rows import unpacked
+from kerbledger.operators.large_groups import look_up
 from kerbledger.schemas import ddl
 from kerbledger.sources import files
 from kerbledger.sources.scratch import cut_lineage

@@ -84,6 +84,8 @@ class _Encoder:
         data, text_starts = join_binary(texts, "u1")
         is_cut = np.zeros(data.size + 1, bool)
         is_cut[:-2] = IS_SPACE[data[:-1]] & ~MAY_START_SPACE[data[1:]]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[text_starts - 1] = False
         is_cut[1:-1] |= IS_LETTER[data[:-1]] & IS_SIGN[data[1:]]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)

@@ -10,7 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.llm.joins import look_up, packed, unpacked
+from kerbledger.llm.rows import packed, unpacked
+from kerbledger.operators.large_groups import look_up
 from kerbledger.sources.scratch import cut_lineage
 
 RULE_COLUMNS = {"verdict": "string", "host": "string", "path": "string"}
