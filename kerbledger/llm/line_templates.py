@@ -29,11 +29,16 @@ class Parsing:
     A leaf is chosen by the first `depth` tokens. Lines of one template agree in at least
     `percent` of their tokens. A template recurs if `min_documents` different texts hold it; exact
     copies of a document count once, since removing those is a job of its own.
+
+    Near copies do count, and cutting their common lines leaves scraps that no longer look alike.
+    Where near-duplicate removal follows, set `spare_near_copies`: a template is then kept if in most
+    of its texts the longest other line starts with the same tokens.
     """
 
     depth: int = 3
     percent: int = 70
     min_documents: int = 5
+    spare_near_copies: bool = False
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.percent <= 100 or self.min_documents < 2:
@@ -49,14 +54,26 @@ def _masked(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Every `line` with single spaces between its tokens, its `number` and its `leaf`."""
+    """Every `line` with single spaces between its tokens, its `number` and its `leaf`.
+
+    Its `company` stands for the leading tokens of the longest other line of its text.
+    """
+
+    def measured(line, number):
+        opening = F.substring_index(line, " ", parsing.depth).alias("opening")
+        return F.struct(F.octet_length(line), number.alias("number"), opening)
+
+    longest = F.slice(F.sort_array(F.transform("parts", measured), asc=False), 1, 2)
+    other = F.get("longest", (F.col("longest")[0]["number"] == F.col("number")).cast("int"))
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    leading = _masked(F.substring_index("line", " ", parsing.depth))
+    leaf = F.xxhash64(gaps, _masked(F.substring_index("line", " ", parsing.depth)))
     return (
-        texts.withColumn("text_key", _text_key(F.col("text")))
-        .select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        texts.withColumns({"text_key": _text_key(F.col("text")), "parts": F.split("text", "\n")})
+        .withColumn("longest", longest)
+        .select("text_key", "longest", F.posexplode_outer("parts").alias("number", "line"))
         .withColumn("line", F.trim(F.regexp_replace("line", ODD_SPACING, " ")))
-        .withColumn("leaf", F.xxhash64(gaps, leading))
+        .withColumns({"leaf": leaf, "company": F.xxhash64(other["opening"])})
+        .drop("longest")
     )
 
 
@@ -84,6 +101,8 @@ def _templates(suspects: DataFrame, parsing: Parsing) -> DataFrame:
     seconded = seconded.withColumn("votes", F.col("count"))
     voted = F.struct("place", "token", F.coalesce("votes", F.lit(1)).alias("votes"))
     constants = F.ceil(F.size("tokens").cast("bigint") * parsing.percent / 100).cast("int")
+    # Without the explode, Spark would move the sort into `generalized` and repeat it per token.
+    enough = F.explode(F.slice(F.sort_array("tokens.votes", asc=False), constants, 1))
 
     def generalized(one):
         return F.when(one.votes >= F.col("enough"), one.token).otherwise(WILDCARD)
@@ -92,7 +111,7 @@ def _templates(suspects: DataFrame, parsing: Parsing) -> DataFrame:
         look_up(tokens, seconded, ["slot"], "left", row_bytes=48, frequency="count")
         .groupBy("wording", "lines")
         .agg(F.sort_array(F.collect_list(voted)).alias("tokens"))
-        .withColumn("enough", F.element_at(F.sort_array("tokens.votes", asc=False), constants))
+        .withColumn("enough", enough)
         .withColumn("template", F.array_join(F.transform("tokens", generalized), " "))
         .select("wording", "lines", "template", F.xxhash64("template").alias("template_key"))
     )
@@ -100,59 +119,51 @@ def _templates(suspects: DataFrame, parsing: Parsing) -> DataFrame:
 
 def _parse(texts: DataFrame, parsing: Parsing) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The templates, where they occur in each distinct text, and which of them recur."""
-    suspects = cut_lineage(_suspects(texts, parsing))
+    suspects = cut_lineage(_suspects(texts.toDF("text").dropna(), parsing))
     templates = cut_lineage(_templates(suspects, parsing)).where(F.col("template").rlike(r"\p{L}"))
     occurrences = cut_lineage(
         look_up(suspects, templates.drop("template"), ["wording"], frequency="lines")
-        .groupBy("template_key", "text_key", "number")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .groupBy("template_key", "text_key", "number", "company")
+        .agg(F.count("*").alias("copies"))
     )
+    sums = [F.sum(name).alias(name) for name in ("documents", "lines")]
     recurring = (
         occurrences.groupBy("template_key", "text_key")
-        .agg(F.min("id").alias("id"), F.sum("copies").alias("lines"))
+        .agg(F.min("company").alias("company"), F.sum("copies").alias("lines"))
+        .withColumn("documents", F.lit(1))
+        .groupBy("template_key", "company")
+        .agg(*sums)
         .groupBy("template_key")
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum("lines").alias("lines"),
-            F.min(F.struct(F.isnull("id"), "id", "text_key"))["text_key"].alias("first_text"),
-        )
+        .agg(*sums, F.max("documents").alias("alike"))
         .where(F.col("documents") >= parsing.min_documents)
     )
-    return templates, occurrences, cut_lineage(recurring)
+    if parsing.spare_near_copies:
+        recurring = recurring.where("2 * alike <= documents")
+    return templates, occurrences, cut_lineage(recurring.drop("alike"))
 
 
 def recurring_templates(
     documents: DataFrame, parsing: Parsing = Parsing(), text_column: str = "text"
 ) -> DataFrame:
     """What `drop_template_lines` would drop: each `template`, its `documents` and its `lines`."""
-    texts = documents.select(F.lit(0).alias("id"), F.col(text_column).alias("text"))
-    templates, _, recurring = _parse(texts, parsing)
+    templates, _, recurring = _parse(documents.select(text_column), parsing)
     wordings = templates.select("template_key", "template").distinct()
     return recurring.join(wordings, "template_key").select("template", "documents", "lines")
 
 
 def drop_template_lines(
-    documents: DataFrame,
-    parsing: Parsing = Parsing(),
-    keep_first: bool = False,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    documents: DataFrame, parsing: Parsing = Parsing(), text_column: str = "text"
 ) -> DataFrame:
     """Every row, with the lines of recurring templates cut from its text, and `lines_dropped`.
 
-    With `keep_first`, the text with the smallest id keeps a template's lines, so that nothing
-    vanishes from the corpus altogether. A null id comes last, and the texts' digests break ties.
-
     Lines end at line feeds and may be of any length. Those that stay are unchanged, and so are
     templates without a letter, such as blank lines and rows of figures. A null text stays null, and
-    one that loses all its lines becomes empty. Repeated rows get the same result. Other columns
-    pass through, except one named `lines_dropped`; an empty table gives an empty result.
+    one that loses all its lines becomes empty. Tokens with tied votes all stay in the template, and
+    repeated rows get the same result. Other columns pass through, except one named `lines_dropped`;
+    an empty table gives an empty result.
     """
-    texts = documents.select(id_column, text_column).toDF("id", "text")
-    _, occurrences, recurring = _parse(texts, parsing)
-    dropped = look_up(occurrences, recurring, ["template_key"], row_bytes=96, frequency="lines")
-    if keep_first:
-        dropped = dropped.where("text_key != first_text")
+    _, occurrences, recurring = _parse(documents.select(text_column), parsing)
+    dropped = look_up(occurrences, recurring, ["template_key"], "left_semi", frequency="lines")
     cuts = dropped.groupBy("text_key", "copies").agg(F.collect_list("number").alias("numbers"))
 
     rows = packed(documents, text_key=_text_key(F.col(text_column)))

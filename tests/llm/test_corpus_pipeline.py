@@ -38,10 +38,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
 
     tokens = corpus_pipeline.run(spark, str(data_dir))
     found = sorted(byte_bpe.decode(tokens, tokenizer_path(RANK_FILE)).collect())
-    expected = clean | {0: f"{BANNER}\n{clean[0]}"}
-    assert [(row.doc_id, row.decoded.decode()) for row in found] == list(expected.items())
+    assert [(row.doc_id, row.decoded.decode()) for row in found] == list(clean.items())
     for row in found:
-        assert row.lossless and row.n_chars == len(expected[row.doc_id])
+        assert row.lossless and row.n_chars == len(clean[row.doc_id])
         assert [row[name] for name in CLASHING] == [7] * 6
 
 

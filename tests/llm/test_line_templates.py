@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import ceil
 
 from kerbledger.llm import queries
@@ -71,24 +72,31 @@ def test_copies_repeats_within_a_text_and_letterless_lines_stay(spark):
     assert rows_of(cleaned) == [(n, text, 0) for n, text in enumerate(texts)]
 
 
-def test_the_first_text_can_keep_a_line_whatever_the_rows_look_like(spark):
-    columns, long = {**DOCUMENT, "line": "int", "lines_dropped": "string"}, " ".join(prose(0, 20_000))
+def test_near_copies_can_be_spared_while_their_boilerplate_goes(spark):
+    copies = [f"A title\n{body('copied')} {ending}" for ending in ("a", "a b", "a b c")]
+    originals = [body(n) for n in range(3)]
+    documents = documents_of(spark, [f"{text}\nAll rights reserved" for text in copies + originals])
+    cleaned = drop_template_lines(documents, replace(THRICE, spare_near_copies=True))
+    assert rows_of(cleaned) == [(n, text, 1) for n, text in enumerate(copies + originals)]
+
+
+def test_odd_rows_and_very_long_lines(spark):
+    columns = {**DOCUMENT, "line": "int", "lines_dropped": "string"}
+    long = " ".join(prose(0, 20_000))
     rows = [
         *[(4, f"{long}\nfour", 1, "x")] * 2,
         (5, long, None, "x"),
         (6, f"six\n{long}\n{long}\n", 3, None),
-        (7, f"{long}\nfour", 4, "x"),
         (8, None, 5, "x"),
         (None, f"none\n{long}", 6, "x"),
     ]
     with without_broadcasts(spark):
-        cleaned = drop_template_lines(frame(spark, columns, rows), THRICE, keep_first=True)
+        cleaned = drop_template_lines(frame(spark, columns, rows), THRICE)
         assert cleaned.columns == list(columns)
         assert rows_of(cleaned) == [
-            *[(4, f"{long}\nfour", 1, 0)] * 2,
+            *[(4, "four", 1, 1)] * 2,
             (5, "", None, 1),
             (6, "six\n", 3, 2),
-            (7, f"{long}\nfour", 4, 0),
             (8, None, 5, 0),
             (None, "none", 6, 1),
         ]
