@@ -13,7 +13,7 @@ from kerbledger.llm import byte_bpe
 from kerbledger.llm.decontamination import drop_contaminated
 from kerbledger.llm.rows import unpacked
 from kerbledger.llm.language_id import fit_language_model, identify_languages
-from kerbledger.llm.line_templates import drop_template_lines
+from kerbledger.llm.line_templates import Parsing, drop_template_lines
 from kerbledger.llm.near_duplicates import drop_near_duplicates
 from kerbledger.llm.tables import RANK_FILE, corpus_table, tokenizer_path
 from kerbledger.sources.scratch import new_folder, store
@@ -35,10 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines from all but their first document, and drop documents left blank."""
+    """Cut recurring lines and drop the documents left blank. Near copies await the next stage."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select(others, "doc_id", "text")
-    cleaned = drop_template_lines(rows, keep_first=True)
+    cleaned = drop_template_lines(rows, Parsing(spare_near_copies=True))
     staying = cleaned.where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
     return unpacked(staying, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
