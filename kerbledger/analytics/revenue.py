@@ -22,6 +22,8 @@ from kerbledger.sources.scratch import cut_lineage
 # it have not yet reached.
 REVENUE_CLASSES = {"A": 80, "B": 95}
 
+_DAY_TOTALS = ("transactions", "cents")
+
 
 def park_days(silver: DataFrame) -> DataFrame:
     """`transactions` and `cents` per park and day with payments."""
@@ -32,7 +34,9 @@ def park_days(silver: DataFrame) -> DataFrame:
 def fill_idle_days(days: DataFrame, first: Column | None, last: Column) -> DataFrame:
     """`park_days` with zero rows for the idle days from `first`, or the park's own, to `last`.
 
-    Each row brings along the idle days up to the park's next row, so no calendar is joined.
+    Each row brings along the idle days up to the park's next row, so no calendar is joined; they
+    take over its other columns. A wrong clock can leave thousands of years to fill, so gaps are
+    dealt out by year before they are filled.
     """
     day = F.col("transaction_date")
     in_time = Window.partitionBy("park_code").orderBy(day)
@@ -43,28 +47,38 @@ def fill_idle_days(days: DataFrame, first: Column | None, last: Column) -> DataF
             "until": F.coalesce(F.date_sub(F.lead(day).over(in_time), 1), last),
         }
     )
-    on_own_day = F.col("filled") == day
-    return spans.withColumn("filled", F.explode(F.sequence("from", "until"))).select(
-        "park_code",
-        F.col("filled").alias("transaction_date"),
-        *(or_zero(F.when(on_own_day, F.col(n))).alias(n) for n in ("transactions", "cents")),
+    years = spans.withColumn("year", F.explode(F.sequence(F.year("from"), F.year("until"))))
+    start = F.greatest("from", F.make_date("year", F.lit(1), F.lit(1)))
+    end = F.least("until", F.make_date("year", F.lit(12), F.lit(31)))
+    own = {name: or_zero(F.when(F.col("filled") == day, F.col(name))) for name in _DAY_TOTALS}
+    return (
+        years.repartition("park_code", "year")
+        .withColumn("filled", F.explode(F.sequence(start, end)))
+        .withColumns({**own, "transaction_date": F.col("filled")})
+        .select(*days.columns)
     )
 
 
 def park_daily_trend(silver: DataFrame) -> DataFrame:
-    """A gapless daily series per park, with trailing-week and month-to-date revenue."""
+    """A gapless daily series per park, with trailing-week and month-to-date revenue.
+
+    Both run within a month, whose window also gets the six days before it.
+    """
     days = cut_lineage(park_days(silver))
     day = F.col("transaction_date")
     series = fill_idle_days(days, days.agg(F.min(day)).scalar(), days.agg(F.max(day)).scalar())
-    week = Window.partitionBy("park_code").orderBy(day).rowsBetween(-6, 0)
-    month = Window.partitionBy("park_code", F.trunc(day, "month")).orderBy(day)
-    return series.select(
-        "park_code",
-        day,
-        "transactions",
-        euros("cents").alias("revenue"),
-        euros(F.sum("cents").over(week)).alias("revenue_7_days"),
-        euros(F.sum("cents").over(month)).alias("revenue_month_to_date"),
+    served = F.array_distinct(F.array(F.trunc(day, "month"), F.trunc(F.date_add(day, 6), "month")))
+    month, is_own = Window.partitionBy("park_code", "month").orderBy(day), day >= F.col("month")
+    totals = {
+        "revenue": euros("cents"),
+        "revenue_7_days": euros(F.sum("cents").over(month.rowsBetween(-6, 0))),
+        "revenue_month_to_date": euros(F.sum(F.when(is_own, F.col("cents"))).over(month)),
+    }
+    return (
+        series.withColumn("month", F.explode(served))
+        .withColumns(totals)
+        .where(is_own)
+        .select("park_code", day, "transactions", *totals)
     )
 
 

@@ -1,13 +1,13 @@
 """Estimates of the amounts that terminals failed to report.
 
 An amount is the paid time at the median hourly price of the closest group of learning rows: the
-same tariff in the same week, else the same tariff, zone or park, else all rows. Medians ignore
+same tariff in the same week, else the same tariff, zone or park, else all parks. Medians ignore
 tenfold and zero amounts, and recent weeks weigh more so that a new tariff soon takes over.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbledger.functions.money import euros
@@ -31,7 +31,7 @@ def _timed(silver: DataFrame) -> DataFrame:
 
 
 def learn_hourly_prices(silver: DataFrame, cutoff: date) -> DataFrame:
-    """Median `hourly` cents before the cutoff, for every `depth` of leading `LEVELS`."""
+    """Median `hourly` cents before the cutoff, for every `depth` of leading `LEVELS` from 1 on."""
     age = quotient(F.datediff(F.lit(cutoff), "transaction_date") - 1, 7)
     weight = F.pow(2, F.greatest(MEMORY_WEEKS - age, F.lit(0))).cast("bigint")
     counts = (
@@ -39,13 +39,19 @@ def learn_hourly_prices(silver: DataFrame, cutoff: date) -> DataFrame:
         .where((F.col("transaction_date") < cutoff) & F.isnotnull("cents"))
         .groupBy(*LEVELS, F.greatest(hourly_cents(), F.lit(0)).alias("price"))
         .agg(F.sum(weight).alias("weight"), F.count("*").alias("tickets"))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS)))))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(len(LEVELS)))))
         .withColumns({n: F.when(F.col("depth") > i, F.col(n)) for i, n in enumerate(LEVELS)})
     )
-    prices = exact_quantiles(
+    return exact_quantiles(
         counts, ("depth", *LEVELS), "price", {"hourly": 50}, weight="weight", totals=["tickets"]
     )
-    return prices.where((F.col("tickets") >= FEWEST_TICKETS) | (F.col("depth") == 0))
+
+
+def _overall_price(prices: DataFrame) -> Column:
+    """The median of the parks' prices, each counting once per ticket."""
+    parks = prices.where(F.col("depth") == 1)
+    overall = exact_quantiles(parks, ["depth"], "hourly", {"overall": 50}, weight="tickets")
+    return overall.select("overall").scalar()
 
 
 def impute_missing_amounts(silver: DataFrame, cutoff: date) -> DataFrame:
@@ -55,13 +61,13 @@ def impute_missing_amounts(silver: DataFrame, cutoff: date) -> DataFrame:
     """
     prices = cut_lineage(learn_hourly_prices(silver, cutoff))
     rows = _timed(silver).where((F.col("transaction_date") >= cutoff) | F.isnull("cents"))
-    closest_first = []
+    trusted, closest_first = prices.where(F.col("tickets") >= FEWEST_TICKETS), []
     for depth in range(len(LEVELS), 0, -1):
         keys, name = list(LEVELS[:depth]), f"hourly_{depth}"
-        level = prices.where(F.col("depth") == depth).select(*keys, F.col("hourly").alias(name))
+        level = trusted.where(F.col("depth") == depth).select(*keys, F.col("hourly").alias(name))
         rows = rows.join(level, keys, "left")
         closest_first.append(name)
-    overall = prices.where(F.col("depth") == 0).select("hourly").scalar()
+    overall = _overall_price(prices)
     hours = F.col("paid_duration_in_mins") / MINUTES_PER_HOUR
     return rows.select(
         *PAYMENT_IDS,

@@ -1,8 +1,10 @@
 """Each park's daily revenue for the coming week.
 
-The forecast for a day is the park's recent level times its weekday factor. The level favours the
-latest weeks, which carries a new tariff in quickly. Weekday factors change slowly, so they use all
-recent weeks alike and lean on the pattern of all parks where a park has few payments.
+The forecast for a day is the park's level times its weekday factor, both from its whole history.
+In the level a week's weight fades with its age, which carries a new tariff in quickly. Weekday
+factors change slowly, so they use all weeks alike and lean on the pattern of all parks where a park
+has few payments. A week without payments after which the park took some again counts as a closure
+and not as low demand.
 """
 
 from datetime import date, timedelta
@@ -14,7 +16,6 @@ from kerbledger.analytics.revenue import fill_idle_days, park_days
 from kerbledger.functions.money import euros
 from kerbledger.functions.numbers import or_zero, sum_or_zero
 
-HISTORY_WEEKS = 9
 HALF_LIFE_WEEKS = 2
 # How many of a park's own payments the pattern of all parks is worth.
 PRIOR_PAYMENTS = 300
@@ -29,23 +30,32 @@ def forecast_park_revenue(silver: DataFrame, cutoff: date) -> DataFrame:
     last_day = cutoff + timedelta(days=6)
     ahead = F.datediff(day, F.lit(cutoff))
     age = -F.floor(ahead / 7)
-    recent = age.between(1, HISTORY_WEEKS)
-    weight = F.when(recent, F.rint(1024 * F.pow(0.5, age / HALF_LIFE_WEEKS)))
+    learnt = F.col("learnt")
+    weight = F.when(learnt, F.pow(0.5, age / HALF_LIFE_WEEKS))
     takings = F.greatest(cents, F.lit(0))
     same_weekday_ahead = F.date_add(F.lit(cutoff), F.pmod(ahead, F.lit(7)))
+    park, weekday = Window.partitionBy("park_code"), Window.partitionBy("forecast_date")
+    days = park_days(silver).where(day <= last_day)
+    days = days.withColumn("open_weeks", F.collect_set(F.when(age > 0, age)).over(park))
+    counts = F.array_contains("open_weeks", age) | age.between(1, F.array_min("open_weeks"))
+
+    def exact_sum(value):
+        """A sum that, unlike one of doubles, does not depend on the order of rows."""
+        return F.sum(value.cast("decimal(38,20)")).cast("double")
+
     weekdays = (
-        fill_idle_days(park_days(silver).where(day <= last_day), None, F.lit(last_day))
+        fill_idle_days(days, None, F.lit(last_day))
+        .withColumn("learnt", counts)
         .groupBy("park_code", same_weekday_ahead.alias("forecast_date"))
         .agg(
             F.count_if(age > 0).alias("earlier_days"),
-            sum_or_zero("transactions", recent).alias("payments"),
-            F.rint(F.avg(F.when(recent, takings))).alias("usual"),
-            F.rint(F.sum(takings * weight) / F.sum(weight)).alias("lately"),
+            sum_or_zero("transactions", learnt).alias("payments"),
+            F.rint(F.avg(F.when(learnt, takings))).alias("usual"),
+            F.rint(exact_sum(takings * weight) / exact_sum(weight)).alias("lately"),
             sum_or_zero(cents, age == 0).alias("actual"),
             sum_or_zero(cents, age == 1).alias("naive"),
         )
     )
-    park, weekday = Window.partitionBy("park_code"), Window.partitionBy("forecast_date")
 
     def factor(name):
         return F.try_divide(F.col(name), F.avg(name).over(park))

@@ -1,10 +1,12 @@
 """How demand and revenue respond to a tariff rise: a difference-in-differences estimate.
 
 Parks that raised their tariff are found from their own prices. Each is compared, before and after
-its rise, with the pooled parks whose prices never moved. Seasons and holidays cancel out as far as
-they affect all parks alike.
+its rise, with how busy each day was in the parks whose prices never moved. Seasons and holidays
+cancel out as far as they affect all parks alike.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ LEAST_EXPLAINED = 0.5
 
 _INDEX_UNITS = 10_000
 _PARK_DAY = ("park_code", "transaction_date")
+_OUTCOMES = ("transactions", "cents")
 
 
 def _price_counts(silver: DataFrame) -> DataFrame:
@@ -55,6 +58,46 @@ def _price_steps(counts: DataFrame) -> DataFrame:
     )
 
 
+def _day_effects(spans: np.ndarray, span_totals: np.ndarray, day_totals: np.ndarray) -> np.ndarray:
+    """The day factors of the model "level of a park times factor of a day", by alternating fits.
+
+    `spans` holds the places among the days at which groups of parks start and stop serving.
+    """
+
+    def share(total, exposure):
+        return np.divide(total, exposure, out=np.zeros(len(total)), where=exposure > 0)
+
+    (starts, stops), factors = spans, np.ones(len(day_totals))
+    while True:
+        so_far = np.concatenate([[0], factors.cumsum()])
+        levels = share(span_totals, so_far[stops] - so_far[starts])
+        opening, closing = (np.bincount(ends, levels, so_far.size) for ends in spans)
+        factors, before = share(day_totals, (opening - closing).cumsum()[:-1]), factors
+        if np.allclose(factors, before, rtol=1e-8):
+            return factors
+
+
+def _controls(steady_days: DataFrame) -> DataFrame:
+    """Per day, how busy the steady parks were in each outcome, given which of them were open.
+
+    A park serves from its first payment to its last, so one that opens or closes moves nothing.
+    The fit needs only totals per day and per span of service, which the calendar bounds.
+    """
+    day = F.unix_date("transaction_date")
+    sums = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in _OUTCOMES]
+    days = steady_days.groupBy(day.alias("day")).agg(*sums).toArrow().sort_by("day")
+    service = (F.min(day).alias("start"), (F.max(day) + 1).alias("stop"))
+    parks = steady_days.groupBy("park_code").agg(*service, *sums)
+    groups = parks.groupBy("start", "stop").agg(*sums).orderBy("start", "stop").toArrow()
+    spans = np.searchsorted(days["day"], [groups["start"], groups["stop"]])
+    effects = {
+        f"control_{name}": _day_effects(spans, groups[name].to_numpy(), days[name].to_numpy())
+        for name in _OUTCOMES
+    }
+    table = pa.table({"transaction_date": days["day"].cast(pa.date32()), **effects})
+    return steady_days.sparkSession.createDataFrame(table)
+
+
 def _log_ratio(outcome: str, period: Column) -> tuple[Column, Column]:
     """Aggregates: the log of the park's outcome over the controls' in a period, and its variance.
 
@@ -108,11 +151,7 @@ def estimate_price_response(silver: DataFrame) -> DataFrame:
     steps = cut_lineage(_price_steps(counts))
     days = counts.groupBy(*_PARK_DAY).agg(F.sum("transactions").alias("transactions"), sum_cents())
     steady = steps.where(~F.col("changed"))
-    controls = (
-        days.join(steady, "park_code", "left_semi")
-        .groupBy("transaction_date")
-        .agg(*(F.sum(name).alias(f"control_{name}") for name in ("transactions", "cents")))
-    )
+    controls = _controls(days.join(steady, "park_code", "left_semi"))
     (demand, demand_error), (revenue, _) = _effect("transactions"), _effect("cents")
     parks = cut_lineage(
         fill_idle_days(days, first=None, last=F.col("transaction_date"))

@@ -1,8 +1,9 @@
 """Kinds of site, found by k-means on the hours at which people pay.
 
 A single random start often merges two kinds and splits another, and MLlib's start depends on how
-the rows are partitioned. So several starts are tried on a small hash-chosen sample, and the best
-is then refined by Lloyd passes over all terminals. A pass returns only one sum per kind.
+the rows are partitioned. So candidates are drawn from all terminals by hash, the likelier the
+farther they lie from earlier ones (k-means||, Bahmani et al., 2012). The best clustering of those
+is refined by Lloyd passes over all terminals. A pass returns only one sum per kind.
 """
 
 import numpy as np
@@ -14,9 +15,10 @@ from kerbledger.schemas import TERMINAL
 from kerbledger.sources.scratch import cut_lineage
 
 HOURS = 24
-START_SAMPLE = 512
+DRAWS_PER_KIND = 4
 STARTS = 20
-MAX_PASSES = 50
+# Every pass lowers the error, so this many can only be needed if rounding makes ties go in circles.
+MAX_PASSES = 1000
 # Refining stops once no more than this share of terminals has a nearer centre than its own.
 TOLERATED_SHARE = 0.01
 
@@ -42,26 +44,6 @@ def hourly_profiles(silver: DataFrame, fewest_payments: int) -> DataFrame:
     )
 
 
-def _starting_centres(sample: np.ndarray, kinds: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample; fewer centres if it has fewer profiles."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres):
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def run():
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < kinds and (gaps := squared_distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(10):
-            nearest = squared_distances(centres).argmin(axis=1)
-            members = (sample[nearest == kind] for kind in np.unique(nearest))
-            centres = np.array([profiles.mean(axis=0) for profiles in members])
-        return centres
-
-    return min((run() for _ in range(STARTS)), key=lambda c: squared_distances(c).min(axis=1).sum())
-
-
 def _squared_distances(centres: np.ndarray) -> Column:
     """The profile's squared distance from each centre."""
     literal = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
@@ -79,8 +61,51 @@ def _with_nearest(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFr
     return measured.withColumn(name, nearest.cast("int"))
 
 
-def _lloyd_pass(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Reassign to `centres`: the new means, and the share of terminals that left `cluster_id`."""
+def _outliers(profiles: DataFrame, centres: np.ndarray, count: int, handicap: Column) -> list:
+    """The `count` profiles whose squared distance from all centres, over `handicap`, is largest."""
+    gaps = profiles.withColumn("gap", F.array_min(_squared_distances(centres)))
+    leaders = gaps.orderBy(F.desc(F.col("gap") / handicap), *TERMINAL).take(count)
+    return [row.profile for row in leaders if row.gap > 0]
+
+
+def _candidates(profiles: DataFrame, kinds: int, seed: int) -> np.ndarray:
+    """Distinct profiles from all over the fleet: at least `kinds`, unless there are fewer."""
+    drawn = []
+    for draw in range(kinds):
+        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), *TERMINAL), 12)
+        # Exponential handicaps make the leaders a sample in proportion to squared distance.
+        handicap = -F.log((lot + 0.5) / 2**52)
+        centres = np.array(drawn or [[0.0] * HOURS])
+        drawn += _outliers(profiles, centres, DRAWS_PER_KIND * kinds, handicap)
+    return np.unique(drawn, axis=0)
+
+
+def _starting_centres(
+    profiles: DataFrame, candidates: np.ndarray, kinds: int, seed: int
+) -> np.ndarray:
+    """The best of several k-means++ runs on the candidates, weighted by the terminals near them."""
+    random, weights = np.random.default_rng(seed), np.ones(len(candidates))
+    for near, count in _with_nearest(profiles, candidates, "near").groupBy("near").count().collect():
+        weights[near] = count
+
+    def errors(centres):
+        return weights[:, None] * ((candidates[:, None, :] - centres) ** 2).sum(axis=2)
+
+    def run():
+        centres = random.choice(candidates, 1, p=weights / weights.sum())
+        while len(centres) < kinds and (gaps := errors(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(candidates, p=gaps / gaps.sum())])
+        for _ in range(10):
+            nearest = errors(centres).argmin(axis=1)
+            shares = (weights * (nearest == kind) for kind in np.unique(nearest))
+            centres = np.array([np.average(candidates, 0, share) for share in shares])
+        return centres
+
+    return min((run() for _ in range(STARTS)), key=lambda centres: errors(centres).min(axis=1).sum())
+
+
+def _lloyd_pass(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, set[int], float]:
+    """Reassign to `centres`: the new means, the kinds left empty, and the share that moved."""
     units = (F.col("share") * _SHARE_UNITS).cast("bigint").cast("decimal(18,0)")
     sums = (
         _with_nearest(assigned, centres, "nearest")
@@ -97,7 +122,24 @@ def _lloyd_pass(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, f
     means = centres.copy()
     for row in sums:
         means[row.nearest, row.hour] = int(row.units) / (row.terminals * _SHARE_UNITS)
-    return means, sum(row.moved for row in sums) / sum(row.terminals for row in sums)
+    empty = set(range(len(centres))) - {row.nearest for row in sums}
+    return means, empty, sum(row.moved for row in sums) / sum(row.terminals for row in sums)
+
+
+def refine_kinds(profiles: DataFrame, means: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The profiles with a settled `cluster_id`, and the mean of each kind.
+
+    A kind that loses all its terminals starts afresh at the profile farthest from every centre.
+    """
+    assigned, empty = profiles.withColumn("cluster_id", F.lit(-1)), set()
+    for _ in range(MAX_PASSES):
+        next_means, next_empty, moved = _lloyd_pass(assigned, means)
+        if moved <= TOLERATED_SHARE and not empty:
+            return assigned, means
+        assigned, means, empty = _with_nearest(profiles, means, "cluster_id"), next_means, next_empty
+        for kind in empty:
+            (means[kind],) = _outliers(profiles, np.delete(means, kind, axis=0), 1, F.lit(1))
+    raise RuntimeError(f"The kinds of site did not settle within {MAX_PASSES} passes.")
 
 
 def cluster_terminals(
@@ -105,15 +147,9 @@ def cluster_terminals(
 ) -> DataFrame:
     """Each terminal with enough payments, its kind, and its distance from that kind's mean."""
     profiles = cut_lineage(hourly_profiles(silver, fewest_payments))
-    in_lot_order = profiles.orderBy(F.xxhash64(F.lit(seed), *TERMINAL), *TERMINAL)
-    sample = np.array([row.profile for row in in_lot_order.take(START_SAMPLE)])
     assigned, means = profiles.withColumn("cluster_id", F.lit(-1)), np.zeros((1, HOURS))
-    if len(sample):
-        means = _starting_centres(sample, kinds, seed)
-        for _ in range(MAX_PASSES):
-            next_means, moved = _lloyd_pass(assigned, means)
-            if moved <= TOLERATED_SHARE:
-                break
-            assigned, means = _with_nearest(profiles, means, "cluster_id"), next_means
+    if len(candidates := _candidates(profiles, kinds, seed)):
+        starts = _starting_centres(profiles, candidates, kinds, seed)
+        assigned, means = refine_kinds(profiles, starts)
     distance = F.sqrt(F.get(_squared_distances(means), "cluster_id")).alias("distance")
     return assigned.select(*TERMINAL, "transactions", "peak_hour", "cluster_id", distance)

@@ -15,7 +15,7 @@ from kerbledger.models.amounts import impute_missing_amounts
 from kerbledger.models.forecast import forecast_park_revenue
 from kerbledger.models.payment_method import predict_payment_method
 from kerbledger.models.price_response import estimate_price_response
-from kerbledger.models.site_kinds import cluster_terminals
+from kerbledger.models.site_kinds import cluster_terminals, hourly_profiles, refine_kinds
 from kerbledger.models.unusual import score_unusual_transactions
 from kerbledger.queries import estimates
 from kerbledger.queries.estimates import CUTOFF
@@ -62,6 +62,26 @@ class TestForecast:
         silver = stored_silver(spark, odd_dir)
         assert forecasts(changed_from_cutoff(silver, "amount", 99.0)) == forecasts(silver)
 
+    def test_no_history_is_too_old_to_count(self, spark):
+        def sunday_forecast(old_sundays):
+            rows = [
+                silver_row(
+                    terminal_date=meter_time(datetime(2024, 1, 28, 9), days=-age),
+                    amount=old_sundays if age > 100 and age % 7 == 0 else 50.0,
+                )
+                for age in range(364)
+            ]
+            return rows_of(forecast_park_revenue(silver_frame(spark, rows), CUTOFF))[-1][2]
+
+        assert sunday_forecast(50.0) == 50.0
+        assert sunday_forecast(500.0) > 100
+
+    def test_a_wrong_clock_does_not_turn_a_year_into_idle_days(self, spark):
+        days = [meter_time(datetime(2024, 1, 15, 9), days=n) for n in range(14)]
+        rows = [silver_row(terminal_date=day, amount=50.0) for day in [*days, "01/01/2023 00:00"]]
+        found = forecast_park_revenue(silver_frame(spark, rows), CUTOFF).collect()
+        assert sum(row.forecast_revenue for row in found) == pytest.approx(350, abs=0.05)
+
     def test_thin_or_ancient_history_is_enough_but_none_is_not(self, spark):
         starts = {1: "28/01/2024 09:00", 2: "01/01/2023 00:00", 3: "29/01/2024 00:00"}
         rows = [silver_row(park_code=park, terminal_date=time) for park, time in starts.items()]
@@ -176,6 +196,22 @@ class TestSiteKinds:
         again = cluster_terminals(silver.repartition(7))
         assert rows_of(again) == rows_of(cluster_terminals(silver))
 
+    def test_three_rare_kinds_among_20_000_terminals_are_found(self, spark):
+        number = F.col("terminal_code")
+        time = F.format_string("15/01/2024 %02d:00", F.when(number < 60, number % 3).otherwise(9))
+        fleet = silver_frame(spark, [silver_row()]).withColumn(
+            "terminal_code", F.explode(F.sequence(F.lit(0), F.lit(19_999)))
+        )
+        found = cluster_terminals(fleet.withColumn("terminal_date", time), fewest_payments=1)
+        kinds = found.groupBy("cluster_id").agg(F.count("*"), F.max("distance")).drop("cluster_id")
+        assert rows_of(kinds) == [(20, 0.0)] * 3 + [(19_940, 0.0)]
+
+    def test_a_kind_without_terminals_starts_afresh(self, spark):
+        rows = [silver_row(terminal_code=n, terminal_date=f"15/01/2024 0{n}:00") for n in (0, 1)]
+        starts = np.array([np.eye(24)[0], np.full(24, 9.0)])
+        assigned, _ = refine_kinds(hourly_profiles(silver_frame(spark, rows), 1), starts)
+        assert rows_of(assigned, "cluster_id") == [(0,), (1,)]
+
     def test_identical_terminals_make_one_kind(self, spark):
         rows = [silver_row(terminal_code=number) for number in (1, 2)] * 20
         found = cluster_terminals(silver_frame(spark, rows))
@@ -251,6 +287,13 @@ class TestPriceResponse:
         planted = (0.25, -0.1, 0.125, math.log(0.9) / math.log(1.25))
         assert effects == pytest.approx(planted, abs=1e-3)
 
+    @pytest.mark.parametrize("open_days", [slice(14, None), slice(None, 17)])
+    def test_a_control_that_opens_or_closes_is_no_response(self, spark, open_days):
+        part_time = self.four_weeks(2, 1, 1, 2.0)[open_days] * 10
+        rows = self.four_weeks(1, 10, 10, 2.0) + part_time + self.four_weeks(3, 10, 10, 2.5)
+        (found,) = estimate_price_response(silver_frame(spark, rows)).collect()
+        assert (found.control_parks, found.elasticity) == (2, pytest.approx(0, abs=1e-5))
+
     def test_the_pooled_elasticity_leans_toward_the_busier_park(self, spark):
         rises = self.four_weeks(2, 40, 32, 2.5) + self.four_weeks(3, 5, 5, 2.5)
         silver = silver_frame(spark, self.four_weeks(1, 5, 5, 2.0) + rises)
