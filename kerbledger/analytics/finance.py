@@ -94,7 +94,8 @@ def banking_reference_audit(silver: DataFrame) -> DataFrame:
     """Per park and day: card takings with no bank reference or one that other payments carry too.
 
     Rows are reduced to one per bank reference, park and day before they meet, so even a
-    placeholder that stands on most payments makes a window of only parks times days.
+    placeholder that stands on most payments makes a window of only parks times days. Rows without
+    a reference have nothing to compare, and stay apart by park and day.
     """
     per_day = (
         dated_payments(silver)
@@ -107,9 +108,10 @@ def banking_reference_audit(silver: DataFrame) -> DataFrame:
             F.max("system_id").alias("highest_id"),
         )
     )
-    everywhere = Window.partitionBy("banking_id")
-    several_ids = F.min("lowest_id").over(everywhere) < F.max("highest_id").over(everywhere)
     missing, shared = F.isnull("banking_id"), F.col("shared")
+    apart = F.when(missing, F.xxhash64("park_code", "transaction_date"))
+    everywhere = Window.partitionBy("banking_id", apart)
+    several_ids = F.min("lowest_id").over(everywhere) < F.max("highest_id").over(everywhere)
     return (
         per_day.withColumn("shared", ~missing & several_ids)
         .groupBy("park_code", "transaction_date")

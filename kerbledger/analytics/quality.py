@@ -92,7 +92,8 @@ def dimension_conflicts(dim_parks: DataFrame, dim_terminals: DataFrame) -> DataF
 def park_name_variants(silver: DataFrame) -> DataFrame:
     """Each name of a park other than its commonest, with how it differs and the takings under it.
 
-    Weekly reports group by exact name, so these takings land on lines of their own.
+    Weekly reports group by exact name, so these takings land on lines of their own. Names that
+    differ in `unicode_form` look the same, such as an accent joined to its letter or set after it.
     """
     name, usual = F.col("park"), F.col("usual_name")
     names = cut_lineage(
@@ -108,6 +109,7 @@ def park_name_variants(silver: DataFrame) -> DataFrame:
             "missing": name.isNull(),
             "spacing": F.trim(name) == F.trim(usual),
             "case": F.lower(F.trim(name)) == F.lower(F.trim(usual)),
+            "unicode_form": F.collate(name, "UNICODE") == F.collate(usual, "UNICODE"),
             "spelling": F.lit(True),
         }
     )

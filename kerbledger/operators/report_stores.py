@@ -15,8 +15,10 @@ from kerbledger.functions.text import (
     field_at,
     first_that_applies,
 )
+from kerbledger.operators.large_groups import look_up
 from kerbledger.schemas import GOLD
 from kerbledger.sources.gold import POINTER_KEY, REPORTS_PREFIX, ReportStatus
+from kerbledger.sources.scratch import cut_lineage
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FIELD_READERS = {"string": blank_to_null, "double": read_number, "bigint": read_integer}
@@ -45,18 +47,22 @@ def latest_reports(objects: DataFrame) -> DataFrame:
     """One numbered row per line of each store's latest report, or one row saying what is wrong."""
     pointers = _pointers(objects)
     key = F.col("object_key")
-    listing = objects.select(F.col("store_name").alias("listed_in"), key, "body")
+    listing = objects.select(F.col("store_name").alias("listed_in"), key)
     in_folder = (F.col("listed_in") == F.col("store_name")) & key.startswith(
         F.concat(F.lit(REPORTS_PREFIX), "folder_name")
     )
-    reports = (
+    chosen = cut_lineage(
         pointers.join(listing, in_folder, "left")
         .groupBy(*pointers.columns)
         .agg(
             F.count(key).alias("files"),
-            F.min_by("body", F.when(key.endswith(".csv"), key)).alias("report"),
+            F.min(F.when(key.endswith(".csv"), key)).alias("object_key"),
         )
     )
+    file = ["store_name", "object_key"]
+    size = 64 + F.octet_length(F.concat_ws("", *file))
+    bodies = look_up(objects, chosen.select(*file), file, "left_semi", size)
+    reports = chosen.join(bodies.groupBy(*file).agg(F.max("body").alias("report")), file, "left")
     lines = reports.withColumn("has_report", F.col("report").isNotNull()).select(
         "*", F.posexplode_outer(data_lines(F.col("report"))).alias("index", "line")
     )

@@ -14,6 +14,7 @@ SELECT
         WHEN park IS NULL THEN 'missing'
         WHEN trim(park, ' ') = trim(usual_name, ' ') THEN 'spacing'
         WHEN lower(trim(park, ' ')) = lower(trim(usual_name, ' ')) THEN 'case'
+        WHEN nfc_normalize(park) = nfc_normalize(usual_name) THEN 'unicode_form'
         ELSE 'spelling'
     END AS difference,
     transactions, revenue
