@@ -12,18 +12,24 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbledger.operators.data_tests import list_failing_values, parse_tests
 from kerbledger.operators.gate import GateFailure, gate_report
 from kerbledger.operators.standardize import standardize
 from kerbledger.operators.uploads import check_files
 from kerbledger.operators.weekly import Boundary
-from kerbledger.plans import gold, incremental, silver, weekly_run
+from kerbledger.plans import clean_marts, compaction, gold, incremental, silver, weekly_run
+from kerbledger.plans.corrections import CorrectionRun
 from kerbledger.plans.star_schema import TABLES, DataTestFailure, StarSchema
 from kerbledger.queries import all_queries
 from kerbledger.session import build_session
-from kerbledger.sources.bronze import read_bronze
-from kerbledger.sources.catalog import describe_table, materialize_view
+from kerbledger.sources.bronze import BrokenExport, read_bronze
+from kerbledger.sources.catalog import describe_table, materialize_view, read_table
+from kerbledger.sources.files import read_text
 from kerbledger.sources.gold import ReportUnavailable, read_latest_report
+from kerbledger.sources.scratch import cut_lineage
 from kerbledger.sources.silver import FILE_FORMATS, LAYOUTS, open_silver, silver_store
+from kerbledger.sources.snapshots import open_table
+from kerbledger.sources.tables import literal_table
 from kerbledger.sources.whole_files import read_uploads
 from kerbledger.streaming import loading, resends, revenue, terminals
 from kerbledger.streaming.arrivals import stream_bronze, stream_uploads
@@ -31,7 +37,13 @@ from kerbledger.streaming.runtime import finish
 
 log = logging.getLogger(__name__)
 
-_DATA_FAILURES = (GateFailure, DataTestFailure, ReportUnavailable, weekly_run.StageFailure)
+_DATA_FAILURES = (
+    BrokenExport,
+    GateFailure,
+    DataTestFailure,
+    ReportUnavailable,
+    weekly_run.StageFailure,
+)
 
 # The tables that a stream of exports keeps current: how each is started and how it is read.
 _LIVE_TABLES = {
@@ -44,9 +56,21 @@ _LIVE_TABLES = {
 }
 
 
+def _delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_bronze(spark, args.exports, args.multi_line)
+
+
+def _silver_table(spark: SparkSession, args: Namespace) -> str:
+    if args.layout in FILE_FORMATS:
+        return silver.register_silver(spark, args.silver, args.database, args.layout)
+    table = f"{args.database}_{silver.SILVER_TABLE}"
+    materialize_view(open_silver(spark, args.silver, args.layout), table)
+    return table
+
+
 def _check_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the nine verdicts on a delivery without loading it."""
-    return gate_report(read_bronze(spark, args.exports))
+    return gate_report(_delivery(spark, args))
 
 
 def _check_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -57,13 +81,13 @@ def _check_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _bronze_to_silver(spark: SparkSession, args: Namespace) -> None:
     """Check a delivery and replace Silver with it."""
-    rows = silver.bronze_to_silver(spark, args.exports, args.silver, args.format)
+    rows = silver.bronze_to_silver(spark, args.exports, args.silver, args.format, args.multi_line)
     log.info("Wrote %d rows to %s", rows, args.silver)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Load a delivery's sound rows into <root>/silver and the others into <root>/quarantine."""
-    bronze, root = read_bronze(spark, args.exports), args.root
+    bronze, root = _delivery(spark, args), args.root
     silver.quarantine_delivery(bronze, args.delivery, f"{root}/silver", f"{root}/quarantine")
 
 
@@ -74,7 +98,7 @@ def _catalog_silver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export_towns(spark: SparkSession, args: Namespace) -> None:
     """Check a delivery and write each town's payments under business labels."""
-    silver.export_towns(spark, args.exports, args.target)
+    silver.export_towns(spark, args.exports, args.target, args.multi_line)
 
 
 def _partition_by_day(spark: SparkSession, args: Namespace) -> None:
@@ -93,14 +117,14 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     path, refusals = f"{args.root}/silver", f"{args.root}/refused"
     if not silver_store(spark, path).exists():
         incremental.start_silver_store(open_silver(spark, args.silver, args.layout), path)
-    bronze = read_bronze(spark, args.exports)
+    bronze = _delivery(spark, args)
     changes = incremental.merge_into_silver(bronze, args.delivery, path, refusals)
     return changes.groupBy("action").count()
 
 
 def _refresh_park_facts(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery to the stored daily park fact."""
-    delivered = standardize(read_bronze(spark, args.exports))
+    delivered = standardize(_delivery(spark, args))
     if not incremental.refresh_park_facts(delivered, args.delivery, args.target):
         log.info("Delivery %s was already counted", args.delivery)
 
@@ -109,7 +133,7 @@ def _upsert_terminals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the stored terminal list, which starts as a copy of the known terminals."""
     if not incremental.terminal_store(spark, args.target).exists():
         incremental.start_terminal_store(spark.read.parquet(args.known), args.target)
-    delivered = standardize(read_bronze(spark, args.exports))
+    delivered = standardize(_delivery(spark, args))
     current = incremental.upsert_terminals(delivered, args.target, args.run_time)
     return current.groupBy("action").count()
 
@@ -134,19 +158,57 @@ def _latest_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _build_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Register Silver, rebuild the star schema and test it."""
-    star = StarSchema(spark, args.database)
-    if args.layout in FILE_FORMATS:
-        table = silver.register_silver(spark, args.silver, args.database, args.layout)
-    else:
-        table = f"{args.database}_{silver.SILVER_TABLE}"
-        materialize_view(open_silver(spark, args.silver, args.layout), table)
+    table = _silver_table(spark, args)
     if args.only:
+        star = StarSchema(spark, args.database)
         return star.build_table(args.only, table, args.target, args.run_time)
+    parsed = cut_lineage(read_table(spark, table)) if args.layout == "csv" else None
+    star = StarSchema(spark, args.database, parsed)
     star.build(table, args.target, args.run_time)
+    if args.failures:
+        star.store_failures(args.failures)
     star.require_passing_tests()
     return star.summary()
 
 
+def _publish_clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a star schema of Silver's clean rows, if it passes all tests."""
+    table = _silver_table(spark, args)
+    return clean_marts.publish_clean_marts(spark, table, args.target, args.run_time).summary()
+
+
+def _stale_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the days on which the stored marts no longer agree with Silver."""
+    return StarSchema(spark, args.database).stale_days().where("stale")
+
+
+def _test_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the tests that a file declares on registered tables, and show every failing value."""
+    tests = parse_tests(read_text(spark, args.declaration))
+    return list_failing_values(lambda name: read_table(spark, f"{args.database}.{name}"), tests)
+
+
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge corrections and restate the marts and reports under <root>, which start from Silver."""
+    corrections = CorrectionRun(spark, args.root, args.run_time)
+    if not corrections.silver.exists():
+        corrections.start(open_silver(spark, args.silver, args.layout))
+    corrections.apply(_delivery(spark, args), args.delivery)
+    return corrections.figures()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a merged Silver table."""
+    days = compaction.compact_silver(spark, args.store, args.rows_per_file)
+    log.info("Rewrote %d days", len(days))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that a table no longer uses, for a retention job to remove."""
+    folders = open_table(spark, args.store).superseded_folders()
+    return literal_table(spark, {"folder": "string"}, [(folder,) for folder in folders])
+
+
 def _weekly_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from raw exports to the published weekly report."""
     run = weekly_run.weekly_run_with_marts if args.with_marts else weekly_run.weekly_run
@@ -171,7 +233,8 @@ def _stream_uploads(spark: SparkSession, args: Namespace) -> None:
 def _stream_reports(spark: SparkSession, args: Namespace) -> None:
     """Keep the weekly reports current as exports arrive."""
     bronze = stream_bronze(spark, args.exports)
-    finish(revenue.start_weekly_reports(bronze, args.root, args.gold, args.every))
+    as_of = (args.as_of or datetime.max).date()
+    finish(revenue.start_weekly_reports(bronze, args.root, args.gold, args.every, as_of))
 
 
 def _stream_table(spark: SparkSession, args: Namespace) -> None:
@@ -195,28 +258,34 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "check-exports": (_check_exports, "exports"),
+    "check-exports": (_check_exports, "exports --multi-line"),
     "check-files": (_check_files, "exports"),
-    "bronze-to-silver": (_bronze_to_silver, "exports silver --format"),
-    "quarantine": (_quarantine, "exports root --delivery"),
+    "bronze-to-silver": (_bronze_to_silver, "exports silver --format --multi-line"),
+    "quarantine": (_quarantine, "exports root --delivery --multi-line"),
     "catalog-silver": (_catalog_silver, "silver --database"),
-    "export-towns": (_export_towns, "exports target"),
+    "export-towns": (_export_towns, "exports target --multi-line"),
     "partition-by-day": (_partition_by_day, "silver target"),
     "dedupe": (_dedupe, "silver target --format"),
-    "merge": (_merge, "exports silver root --delivery --layout"),
-    "refresh-park-facts": (_refresh_park_facts, "exports target --delivery"),
-    "upsert-terminals": (_upsert_terminals, "exports known target --run-time"),
+    "merge": (_merge, "exports silver root --delivery --layout --multi-line"),
+    "refresh-park-facts": (_refresh_park_facts, "exports target --delivery --multi-line"),
+    "upsert-terminals": (_upsert_terminals, "exports known target --run-time --multi-line"),
     "silver-to-gold": (_silver_to_gold, "silver gold --run-time --boundary --layout"),
     "backfill": (_backfill, "silver gold --run-time --layout"),
     "latest-report": (_latest_report, "gold"),
-    "build-marts": (_build_marts, "silver target --only --database --run-time --layout"),
+    "build-marts": (_build_marts, "silver target --only --failures --database --run-time --layout"),
+    "publish-clean": (_publish_clean, "silver target --database --run-time --layout"),
+    "stale-days": (_stale_days, "--database"),
+    "test-tables": (_test_tables, "declaration --database"),
+    "correct": (_correct, "exports silver root --delivery --run-time --layout --multi-line"),
+    "compact": (_compact, "store --rows-per-file"),
+    "superseded": (_superseded, "store"),
     "weekly-run": (
         _weekly_run,
-        "exports root --with-marts --database --run-time --boundary --format",
+        "exports root --with-marts --database --run-time --boundary --format --multi-line",
     ),
     "stream-silver": (_stream_silver, "exports root --every"),
     "stream-uploads": (_stream_uploads, "exports root --every"),
-    "stream-reports": (_stream_reports, "exports root gold --every"),
+    "stream-reports": (_stream_reports, "exports root gold --every --as-of"),
     "stream-table": (_stream_table, "table exports root --every"),
     "show-table": (_show_table, "table root"),
     "query": (_query, "name data_dir --as-of"),
@@ -232,6 +301,8 @@ def _arguments() -> dict[str, dict]:
         "known": {"help": "Parquet table of known terminals"},
         "target": {"help": "folder to write"},
         "root": {"help": "folder under which the job keeps its outputs"},
+        "store": {"help": "folder of a table that merges or streams update in place"},
+        "declaration": {"help": "TOML file that declares tests per table and column"},
         "data_dir": {"help": "folder of <table>.parquet files"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
         "table": {"choices": _LIVE_TABLES},
@@ -246,7 +317,7 @@ def _arguments() -> dict[str, dict]:
         },
         "--as-of": {
             "type": datetime.fromisoformat,
-            "help": "ISO run time or cutoff, for the queries that have one",
+            "help": "ISO run time or cutoff, for the jobs that have one",
         },
         "--boundary": {
             "type": Boundary,
@@ -254,6 +325,9 @@ def _arguments() -> dict[str, dict]:
             "default": Boundary.RUN_TIME,
             "help": "which seven days count as last week (default: %(default)s)",
         },
+        "--multi-line": {"action": "store_true", "help": "quoted values may hold line breaks"},
+        "--failures": {"help": "folder in which to store the rows that fail each test"},
+        "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE},
         "--only": {"choices": TABLES, "help": "rebuild just this table, without tests"},
         "--with-marts": {"action": "store_true", "help": "also build and test the star schema"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},

@@ -7,8 +7,6 @@ from kerbledger.functions.numbers import or_zero, quotient
 from kerbledger.functions.text import blank_to_null
 from kerbledger.schemas import CARD, COINS
 
-PARK_BUCKETS = 16
-
 # All text whose upper case is COINS or CARD, the dotless i and the long s included. Matching it
 # spares every executor the seconds that `upper` takes to load its Unicode tables.
 _ANY_CASING = {COINS: r"(?i)\Aco[i\u0131]n[s\u017f]\z", CARD: r"(?i)\Acard\z"}
@@ -37,9 +35,9 @@ def terminal_key(terminal: Column, park: Column) -> Column:
     return F.concat(terminal.cast("string"), F.lit("-"), park.cast("string"))
 
 
-def park_bucket(park: Column) -> Column:
+def park_bucket(park: Column, buckets: int) -> Column:
     """One of a fixed number of storage partitions, however many park codes turn up."""
-    return F.pmod(F.xxhash64(park), F.lit(PARK_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(park), F.lit(buckets)).cast("int")
 
 
 def town_name(park_name: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\ufeff"
 _FIRST_LINE = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+_RECORD = rf"(?:\A\ufeff)?+((?>{_FIELD})(?:,(?>{_FIELD}))*+)"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -55,6 +57,15 @@ def data_lines(content: Column) -> Column:
     return F.slice(lines, 2, F.octet_length(content))
 
 
+def csv_records(content: Column) -> Column:
+    """A file's non-empty records, header included.
+
+    A record runs over a line break only inside quotes that are closed at the end of their field,
+    so a stray quote swallows no other record.
+    """
+    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

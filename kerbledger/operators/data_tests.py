@@ -1,30 +1,74 @@
-"""The declared tests of the star schema. Each finds offending rows and passes if there are none."""
+"""Data tests, declared as TOML: a table per model, and in it a list of tests per column.
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+    [payments]
+    system_id = ["not_null", "unique"]
+    method = [{ accepted_values = ["Coins", "Card"] }]
+    park_id = [{ relationships = ["parks", "park_id"] }]
+
+A test finds offending rows and passes if there are none. Empty text counts as null, and null fails
+`not_null` and nothing else.
+"""
+
+import tomllib
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.schemas import PAYMENT_METHODS
-
-NOT_NULL = {
-    "stage_transactions": ("system_id", "terminal_timestamp", "amount"),
-    "dim_parks": ("park_id", "park_name"),
-    "dim_terminals": ("terminal_pk", "terminal_id", "park_id", "terminal_description"),
-    "dim_dates": ("date_id",),
-    "fact_daily_payment": ("transaction_date", "payment_method"),
-    "fact_daily_park": ("transaction_date", "park_id"),
-    "fact_daily_terminal": ("transaction_date", "terminal_id"),
-}
-UNIQUE = {
-    "stage_transactions": "system_id",
-    "dim_parks": "park_id",
-    "dim_terminals": "terminal_pk",
-    "dim_dates": "date_id",
-}
-RELATIONSHIPS = {("dim_terminals", "park_id"): ("dim_parks", "park_id")}
-ACCEPTED_VALUES = {("fact_daily_payment", "payment_method"): PAYMENT_METHODS}
+from kerbledger.functions.numbers import sum_or_zero
+from kerbledger.functions.text import blank_to_null
+from kerbledger.operators.large_groups import look_up
+from kerbledger.sources.scratch import cut_lineage
+from kerbledger.sources.tables import literal_table
+
+TEST_KEY = ("model", "column_name", "test_name")
+
+# How a test gets a model by its name.
+Reader = Callable[[str], DataFrame]
+
+
+@dataclass(frozen=True)
+class DataTest:
+    """One test. Its `arguments` are the accepted values, or the parent's model and column."""
+
+    model: str
+    column: str
+    kind: str
+    arguments: tuple = ()
+
+    def __post_init__(self):
+        count = len(self.arguments)
+        expected = {"not_null": 0, "unique": 0, "relationships": 2, "accepted_values": count or 1}
+        if expected.get(self.kind) != count:
+            raise ValueError(f"{'.'.join(self.key)} is no known test with {count} arguments.")
+
+    @property
+    def key(self) -> tuple[str, str, str]:
+        """The test's values of `TEST_KEY`."""
+        return self.model, self.column, self.kind
+
+    @property
+    def labels(self) -> list[Column]:
+        """The same as columns."""
+        return [F.lit(value).alias(name) for name, value in zip(TEST_KEY, self.key)]
+
+
+def parse_tests(declaration: str) -> tuple[DataTest, ...]:
+    """The tests that a TOML text declares."""
+    return tuple(
+        DataTest(model, column, kind, tuple(arguments))
+        for model, columns in tomllib.loads(declaration).items()
+        for column, tests in columns.items()
+        for test in tests
+        for kind, arguments in (test.items() if isinstance(test, dict) else [(test, ())])
+    )
+
+
+STAR_TESTS = parse_tests((files(__package__) / "star_schema_tests.toml").read_text("utf-8"))
 
 
 def any_row(frame: DataFrame, predicate: Column) -> bool:
@@ -67,22 +111,64 @@ def _counts(frame: DataFrame, model: str, test: str, failures: Mapping[str, Colu
     )
 
 
-def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The failures of all 22 tests. The not-null tests of a model share one scan."""
-
-    def offenders(rows, model, column, test):
-        return _counts(rows, model, test, {column: F.count("*")})
-
-    reports = [
-        _counts(models[model], model, "not_null", {c: F.count_if(F.isnull(c)) for c in columns})
-        for model, columns in NOT_NULL.items()
-    ]
-    for model, column in UNIQUE.items():
-        reports.append(offenders(duplicate_keys(models[model], column), model, column, "unique"))
-    for (model, column), (parent, key) in RELATIONSHIPS.items():
-        orphans = orphan_rows(models[model], models[parent], column, key)
-        reports.append(offenders(orphans, model, column, "relationships"))
-    for (model, column), accepted in ACCEPTED_VALUES.items():
-        strays = unaccepted_values(models[model], column, accepted)
-        reports.append(offenders(strays, model, column, "accepted_values"))
+def _value(test: DataTest, read: Reader) -> Column:
+    is_text = dict(read(test.model).dtypes).get(test.column) == "string"
+    return blank_to_null(F.col(test.column)) if is_text else F.col(test.column)
+
+
+def _tested(test: DataTest, read: Reader) -> DataFrame:
+    return read(test.model).withColumn("tested_value", _value(test, read))
+
+
+def _failing_values(test: DataTest, read: Reader) -> DataFrame:
+    """Each `tested_value` that fails, with its `row_count`."""
+    rows, value = _tested(test, read), "tested_value"
+    match test.kind:
+        case "not_null":
+            return null_rows(rows, value).groupBy(value).agg(F.count("*").alias("row_count"))
+        case "unique":
+            return duplicate_keys(rows, value)
+        case "accepted_values":
+            return unaccepted_values(rows, value, test.arguments)
+        case _:
+            parent, key = test.arguments
+            keys = read(parent).select(key).distinct()
+            return orphan_rows(_value_counts(rows, value), keys, value, key)
+
+
+def offending_rows(test: DataTest, read: Reader) -> DataFrame:
+    """The model's rows that fail the test, whole and with their repeats."""
+    rows = _tested(test, read)
+    if test.kind == "not_null":
+        return null_rows(rows, "tested_value").drop("tested_value")
+    failing = cut_lineage(_failing_values(test, read))
+    size = 48 + F.octet_length(F.col("tested_value").cast("string"))
+    return look_up(rows, failing, ["tested_value"], "inner", size, "row_count").drop("tested_value")
+
+
+def list_failing_values(read: Reader, tests: Sequence[DataTest]) -> DataFrame:
+    """Per test, each `failing_value` as text with its `row_count`; null and 0 if it passes."""
+    read, text = cache(read), F.col("tested_value").cast("string").alias("failing_value")
+    each = (_failing_values(test, read).select(*test.labels, text, "row_count") for test in tests)
+    failing = cut_lineage(reduce(DataFrame.union, each))
+    columns = {**dict.fromkeys([*TEST_KEY, "failing_value"], "string"), "row_count": "bigint"}
+    declared = literal_table(failing.sparkSession, columns, [(*t.key, None, 0) for t in tests])
+    failed = failing.select(*TEST_KEY).distinct()
+    return failing.unionByName(declared.join(failed, list(TEST_KEY), "left_anti"))
+
+
+def run_data_tests(read: Reader, tests: Sequence[DataTest] = STAR_TESTS) -> DataFrame:
+    """Each test's `failures`: distinct values for `unique` and `accepted_values`, else rows.
+
+    The not-null tests of a model share one scan.
+    """
+    read, nulls, reports = cache(read), defaultdict(dict), []
+    for test in tests:
+        if test.kind == "not_null":
+            nulls[test.model][test.column] = F.count_if(_value(test, read).isNull())
+        else:
+            failures = sum_or_zero("row_count") if test.kind == "relationships" else F.count("*")
+            failing = _failing_values(test, read)
+            reports.append(_counts(failing, test.model, test.kind, {test.column: failures}))
+    reports += [_counts(read(model), model, "not_null", counts) for model, counts in nulls.items()]
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)

@@ -133,6 +133,12 @@ def date_spine(staged: DataFrame) -> DataFrame:
     return date_bounds(staged).select(F.explode(days).alias("date_day"))
 
 
+def date_spine_sql(staging_view: str) -> str:
+    """`date_spine` as a query on the staging view, for the catalog to keep."""
+    first, last = (f"to_date({end}(terminal_timestamp))" for end in ("min", "max"))
+    return f"SELECT explode(sequence({first}, {last})) AS date_day FROM {staging_view}"
+
+
 def dim_dates(spine: DataFrame) -> DataFrame:
     """The calendar parts of each day of the spine."""
     day = F.col("date_day")

@@ -5,11 +5,40 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbledger.functions.money import to_money
 from kerbledger.functions.text import all_of, blank_to_null
 from kerbledger.functions.times import parse_meter_time
 from kerbledger.schemas import PAYMENT_IDS
 
+# Each staged column with the Silver column that it is read from, and its type.
+STAGED = {
+    "payment_method": ("payment_mean", "string"),
+    "transaction_origin": ("origin", "string"),
+    "server_timestamp": ("server_time", "timestamp_ntz"),
+    "terminal_timestamp": ("terminal_date", "timestamp_ntz"),
+    "terminal_id": ("terminal_code", "bigint"),
+    "amount": ("amount", "decimal(10,2)"),
+    "total_duration_minutes": ("total_duration_in_mins", "int"),
+    "paid_duration_minutes": ("paid_duration_in_mins", "int"),
+    "system_id": ("system_id", "bigint"),
+    "printed_id": ("printed_id", "bigint"),
+    "zone_name": ("zone_desc", "string"),
+    "circuit_type": ("circuit_desc", "string"),
+    "park_id": ("park_code", "bigint"),
+    "park_name": ("park", "string"),
+    "terminal_description": ("terminal_description", "string"),
+    "transaction_type": ("type", "string"),
+    "address": ("address", "string"),
+    "user_type": ("user_type", "bigint"),
+    "end_timestamp": ("end_date", "timestamp_ntz"),
+    "free_duration_mins": ("free_duration", "int"),
+    "currency": ("currency", "string"),
+    "banking_id": ("banking_id", "string"),
+    "product_name": ("product_name", "string"),
+    "user_name": ("user_name", "string"),
+}
+
+_METER_TIME = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d)\z"
+
 
 def with_identifiers(silver: DataFrame) -> DataFrame:
     """The rows that have a system id, a park code and a terminal code."""
@@ -18,42 +47,29 @@ def with_identifiers(silver: DataFrame) -> DataFrame:
 
 @cache
 def _staged_columns(strict: bool) -> tuple[Column, ...]:
-    def text(name):
-        return blank_to_null(F.col(name).cast("string"))
-
-    def time(name):
-        return parse_meter_time(F.col(name).cast("string"), strict)
-
-    def whole(name, data_type="bigint"):
-        return F.col(name).try_cast(data_type)
-
-    columns = {
-        "payment_method": text("payment_mean"),
-        "transaction_origin": text("origin"),
-        "server_timestamp": time("server_time"),
-        "terminal_timestamp": time("terminal_date"),
-        "terminal_id": whole("terminal_code"),
-        "amount": to_money(F.col("amount")),
-        "total_duration_minutes": whole("total_duration_in_mins", "int"),
-        "paid_duration_minutes": whole("paid_duration_in_mins", "int"),
-        "system_id": whole("system_id"),
-        "printed_id": whole("printed_id"),
-        "zone_name": text("zone_desc"),
-        "circuit_type": text("circuit_desc"),
-        "park_id": whole("park_code"),
-        "park_name": text("park"),
-        "terminal_description": text("terminal_description"),
-        "transaction_type": text("type"),
-        "address": text("address"),
-        "user_type": whole("user_type"),
-        "end_timestamp": time("end_date"),
-        "free_duration_mins": whole("free_duration", "int"),
-        "currency": text("currency"),
-        "banking_id": text("banking_id"),
-        "product_name": text("product_name"),
-        "user_name": text("user_name"),
-    }
-    return tuple(column.alias(name) for name, column in columns.items())
+    def read(source, kind):
+        if kind == "string":
+            return blank_to_null(F.col(source).cast("string"))
+        if kind == "timestamp_ntz":
+            return parse_meter_time(F.col(source).cast("string"), strict)
+        return F.col(source).try_cast(kind)
+
+    return tuple(read(*origin).alias(name) for name, origin in STAGED.items())
+
+
+def staging_sql(silver_table: str) -> str:
+    """`stage_transactions` as a query on a table, which is the only form that a catalog keeps."""
+
+    def read(source, kind):
+        text = f"cast(`{source}` AS string)"
+        iso = f"regexp_replace({text}, r'{_METER_TIME}', '$3-$2-$1 $4:00')"
+        time = f"if({text} RLIKE r'{_METER_TIME}', try_cast({iso} AS timestamp_ntz), NULL)"
+        readings = {"string": f"nullif({text}, '')", "timestamp_ntz": time}
+        return readings.get(kind, f"try_cast(`{source}` AS {kind})")
+
+    columns = ", ".join(f"{read(*origin)} AS {name}" for name, origin in STAGED.items())
+    identified = " AND ".join(f"{name} IS NOT NULL" for name in PAYMENT_IDS)
+    return f"SELECT {columns} FROM {silver_table} WHERE {identified}"
 
 
 def stage_columns(silver: DataFrame, strict: bool = False) -> DataFrame:

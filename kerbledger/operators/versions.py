@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from kerbledger.functions.money import euros
 from kerbledger.functions.numbers import or_zero, sum_or_zero
 from kerbledger.functions.times import parse_meter_time
+from kerbledger.operators.large_groups import look_up
 from kerbledger.operators.payments import payments
 from kerbledger.schemas import PAYMENT_IDS, SILVER
+from kerbledger.sources.scratch import cut_lineage
 
 _DEDUPE_ORDER = ("received_at", "cents", "paid_at", "payment_mean")
 _MERGE_ORDER = ("received_at", "amount", "payment_mean")
@@ -20,11 +22,23 @@ _MERGE_ORDER = ("received_at", "amount", "payment_mean")
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-def _winning_rows(silver: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def payment_versions(silver: DataFrame, order: tuple[str, ...] = _DEDUPE_ORDER) -> DataFrame:
+    """Per payment, from one shuffle: the version `kept`, its `copies` and `all_cents` of them."""
     details = F.struct(*(name for name in SILVER if name not in PAYMENT_IDS))
-    versions = payments(silver.withColumn("details", details))
-    winners = versions.groupBy(*PAYMENT_IDS).agg(F.max(F.struct(*order, "details")).alias("best"))
-    return winners.select(*PAYMENT_IDS, "best.details.*").select(*SILVER)
+    return (
+        payments(silver.withColumn("details", details))
+        .groupBy(*PAYMENT_IDS)
+        .agg(
+            F.max(F.struct(*order, "details")).alias("kept"),
+            F.count("*").alias("copies"),
+            sum_or_zero("cents").alias("all_cents"),
+        )
+    )
+
+
+def kept_rows(versions: DataFrame) -> DataFrame:
+    """The Silver rows that `payment_versions` chose."""
+    return versions.select(*PAYMENT_IDS, "kept.details.*").select(*SILVER)
 
 
 def latest_versions(silver: DataFrame) -> DataFrame:
@@ -33,21 +47,12 @@ def latest_versions(silver: DataFrame) -> DataFrame:
     The latest server time wins, then the larger amount, the later terminal time and the greater
     payment method.
     """
-    return _winning_rows(silver, _DEDUPE_ORDER)
+    return kept_rows(payment_versions(silver))
 
 
-def dedupe_report(silver: DataFrame) -> DataFrame:
-    """Per payment: what `latest_versions` keeps, how many rows it had and what the rest add to."""
-    totals = (
-        payments(silver)
-        .groupBy(*PAYMENT_IDS)
-        .agg(
-            F.max(F.struct(*_DEDUPE_ORDER)).alias("kept"),
-            F.count("*").alias("copies"),
-            sum_or_zero("cents").alias("all_cents"),
-        )
-    )
-    return totals.select(
+def dedupe_report(versions: DataFrame) -> DataFrame:
+    """Per row of `payment_versions`: what is kept, of how many rows, and what the rest add to."""
+    return versions.select(
         *PAYMENT_IDS,
         F.col("kept.received_at").alias("server_timestamp"),
         F.col("kept.paid_at").alias("terminal_timestamp"),
@@ -67,34 +72,39 @@ def merge_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Among a payment's candidates the latest server time wins, then the larger amount and the
     greater method. It is inserted if Silver lacks the payment, and updates it if it reached the
-    server later than every stored row. Only ids and server times of stored rows are shuffled.
+    server later than every stored row. `stored_days` lists the days that those rows are filed under.
+
+    Stored rows are matched with the candidates' ids where they lie, so what is shuffled follows the
+    delivery and not the history, unless the ids are too many to broadcast.
     """
+    winners = cut_lineage(kept_rows(payment_versions(candidates, _MERGE_ORDER)))
     known = (
-        payments(stored)
+        payments(_by_ids(stored, winners, "left_semi"))
         .groupBy(*PAYMENT_IDS)
-        .agg(F.max("received_at").alias("stored_at"), F.count("*").alias("stored_rows"))
+        .agg(
+            F.max("received_at").alias("stored_at"),
+            F.collect_set(F.struct("transaction_date")).alias("stored_days"),
+        )
     )
-    stored_at = F.col("stored_at")
-    newer = F.coalesce(_received_at() > stored_at, _received_at().isNotNull())
-    action = F.when(F.col("stored_rows").isNull(), INSERTED).when(newer, UPDATED)
-    winners = _winning_rows(candidates, _MERGE_ORDER)
-    # Both sides are already partitioned by id, and `known` is larger than its estimate suggests.
-    matched = winners.join(known.hint("merge"), list(PAYMENT_IDS), "left")
-    return matched.select(*SILVER, action.alias("action")).where(F.col("action").isNotNull())
+    newer = F.coalesce(_received_at() > F.col("stored_at"), _received_at().isNotNull())
+    action = F.when(F.isnull("stored_days"), INSERTED).when(newer, UPDATED).alias("action")
+    days = F.col("stored_days.transaction_date").alias("stored_days")
+    matched = winners.join(known, list(PAYMENT_IDS), "left")
+    return matched.select(*SILVER, action, days).where(F.col("action").isNotNull())
 
 
-def _replaced_ids(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("action") == UPDATED).select(*PAYMENT_IDS)
+def _by_ids(stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    return look_up(stored, others.select(*PAYMENT_IDS), list(PAYMENT_IDS), how)
 
 
 def replaced_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows that give way to the changes."""
-    return stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_semi")
+    return _by_ids(stored, changes.where(F.col("action") == UPDATED), "left_semi")
 
 
 def staying_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows that the changes leave alone, repeats and rows lacking ids included."""
-    return stored.join(_replaced_ids(changes), list(PAYMENT_IDS), "left_anti")
+    return _by_ids(stored, changes.where(F.col("action") == UPDATED), "left_anti")
 
 
 def with_actions(merged: DataFrame, changes: DataFrame) -> DataFrame:

@@ -18,12 +18,14 @@ from kerbledger.operators.terminals import LIST_KEY, current_terminals
 from kerbledger.plans.silver import delivery_folder
 from kerbledger.plans.together import run_together
 from kerbledger.schemas import SILVER
+from kerbledger.sources import files
 from kerbledger.sources.scratch import cut_lineage, store
 from kerbledger.sources.silver import DAY, silver_store, with_day
 from kerbledger.sources.snapshots import SnapshotTable
 
-# The most changes whose three ids are broadcast, which takes about 100 MB of memory.
-BROADCAST_CHANGES = 1_000_000
+# Beyond this many changes their ids are not broadcast, so the days they touch come out shuffled.
+FEW_CHANGES = 1_000_000
+TERMINAL_BUCKETS = 16
 
 
 def start_silver_store(silver: DataFrame, path: str) -> None:
@@ -46,13 +48,11 @@ def merge_into_silver(bronze: DataFrame, delivery: str, path: str, refusals: str
         lambda: cut_lineage(versions.merge_changes(stored, candidates)),
         lambda: store(refused, delivery_folder(refusals, delivery)),
     )
-    few = changes.count() <= BROADCAST_CHANGES
-    lookup = F.broadcast(changes) if few else changes
-    arriving, leaving = with_day(changes.select(*SILVER)), versions.replaced_rows(stored, lookup)
-    days = table.partitions_of(arriving.unionByName(leaving))
-    if days:
-        staying = versions.staying_rows(table.read(days), lookup)
-        table.replace(arriving.unionByName(staying), days, rebalance=not few)
+    arriving = with_day(changes.select(*SILVER))
+    left_days = changes.select(F.explode("stored_days"))
+    if days := table.partitions_of(arriving.select(DAY).union(left_days)):
+        staying = versions.staying_rows(table.read(days), changes)
+        table.replace(arriving.unionByName(staying), days, rebalance=changes.count() > FEW_CHANGES)
     return changes
 
 
@@ -84,14 +84,20 @@ def terminal_store(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, "bucket")
 
 
-def _bucketed(terminals: DataFrame) -> DataFrame:
-    bucket = park_bucket(F.col("park_id")).alias("bucket")
+def _bucketed(terminals: DataFrame, path: str) -> DataFrame:
+    buckets = int(files.read_text(terminals.sparkSession, f"{path}/buckets"))
+    bucket = park_bucket(F.col("park_id"), buckets).alias("bucket")
     return terminals.select(*LIST_KEY, *marts.TERMINAL_ATTRIBUTES, "load_timestamp", bucket)
 
 
-def start_terminal_store(known_terminals: DataFrame, path: str) -> None:
-    """Store the first content of a `terminal_store`."""
-    terminal_store(known_terminals.sparkSession, path).create(_bucketed(known_terminals))
+def start_terminal_store(
+    known_terminals: DataFrame, path: str, buckets: int = TERMINAL_BUCKETS
+) -> None:
+    """Store the first content of a `terminal_store`, whose parks are dealt over `buckets` for good."""
+    table = terminal_store(known_terminals.sparkSession, path)
+    if not table.exists():
+        files.write_text(table.spark, f"{path}/buckets", str(buckets))
+    table.create(_bucketed(known_terminals, path))
 
 
 def upsert_terminals(silver: DataFrame, path: str, loaded_at: datetime) -> DataFrame:
@@ -104,7 +110,7 @@ def upsert_terminals(silver: DataFrame, path: str, loaded_at: datetime) -> DataF
     changed = F.col("action").isin("inserted", "updated")
     load_time = F.when(changed, wall_clock(loaded_at)).otherwise(F.col("listed_at"))
     stamped = current.withColumn("load_timestamp", load_time)
-    buckets = table.partitions_of(_bucketed(stamped.where(changed | (F.col("listings") > 1))))
-    if buckets:
-        table.replace(_bucketed(stamped).where(F.col("bucket").isin(buckets)))
+    touched = stamped.where(changed | (F.col("listings") > 1))
+    if buckets := table.partitions_of(_bucketed(touched, path)):
+        table.replace(_bucketed(stamped, path).where(F.col("bucket").isin(buckets)))
     return current.drop("listed_at", "listings")

@@ -1,21 +1,22 @@
 """Jobs that load deliveries into Silver, register it and hand it on."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbledger.operators.faults import split_sound_rows
-from kerbledger.operators.gate import to_silver
-from kerbledger.operators.standardize import export_labelled
+from kerbledger.operators.gate import gate_failure, to_silver
+from kerbledger.operators.standardize import export_labelled, standardize
 from kerbledger.operators.uploads import bronze_rows, refused_files
-from kerbledger.operators.versions import dedupe_report, latest_versions
+from kerbledger.operators.versions import dedupe_report, kept_rows, payment_versions
 from kerbledger.plans.together import run_together
 from kerbledger.schemas import SILVER, ddl
 from kerbledger.sources import catalog
-from kerbledger.sources.bronze import read_bronze
+from kerbledger.sources.bronze import examine_bronze
 from kerbledger.sources.files import require_apart
-from kerbledger.sources.scratch import store
+from kerbledger.sources.scratch import cut_lineage, store
 from kerbledger.sources.silver import (
     read_silver,
     write_silver,
@@ -23,18 +24,36 @@ from kerbledger.sources.silver import (
     write_town_exports,
 )
 
+log = logging.getLogger(__name__)
+
 SILVER_TABLE = "processed"
 
+# Amounts may all be whole, or be written with an exponent.
+_KNOWN_TYPES = {"amount": SILVER["amount"]}
+
+
+def _checked_silver(spark: SparkSession, source: str, multi_line: bool) -> DataFrame:
+    """The exports as Silver rows, after one pass that checks both their files and their rows."""
+    bronze, failure = examine_bronze(spark, source, gate_failure, multi_line)
+    if failure:
+        raise failure
+    return standardize(bronze)
+
 
 def bronze_to_silver(
-    spark: SparkSession, source: str, target: str, file_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_format: str = "csv",
+    multi_line: bool = False,
 ) -> int:
     """Check the CSV exports in `source`, replace Silver in `target` and return the rows written.
 
-    The checks finish before anything is written, so a `GateFailure` leaves Silver as it was.
+    The checks finish before anything is written, so a `GateFailure` or a `BrokenExport` leaves
+    Silver as it was.
     """
     require_apart(spark, source, target)
-    silver = to_silver(read_bronze(spark, source))
+    silver = _checked_silver(spark, source, multi_line)
     written = Observation()
     write_silver(silver.observe(written, F.count("*").alias("rows")), target, file_format)
     return written.get["rows"]
@@ -43,12 +62,37 @@ def bronze_to_silver(
 def catalog_silver(spark: SparkSession, folder: str, database: str) -> str:
     """Register a CSV folder under the names and types its files show; returns the table name."""
     table = f"{database}.{SILVER_TABLE}"
-    columns = catalog.discover_schema(spark, folder, known={"amount": SILVER["amount"]})
+    columns = catalog.discover_schema(spark, folder, _KNOWN_TYPES)
     catalog.create_database(spark, database)
-    catalog.register_table(spark, table, folder, ddl(columns), "csv")
+    catalog.register_text_table(spark, table, folder, columns)
     return table
 
 
+def rediscover_silver(spark: SparkSession, folder: str, database: str) -> tuple[str, list[str]]:
+    """Discover a Silver CSV folder's columns and register it; returns the name and the departures.
+
+    Those name each column that is missing, undeclared, or holds values that its declared type
+    cannot. Other columns keep their declared type, so all-digit text keeps its leading zeros.
+    """
+    found = catalog.discover_schema(spark, folder, _KNOWN_TYPES, unfilled=SILVER)
+
+    def width(kind):
+        return catalog.WIDENING_TYPES.index("bigint" if kind == "int" else kind)
+
+    fitting = {n: SILVER[n] for n in found if n in SILVER and width(found[n]) <= width(SILVER[n])}
+    departures = [
+        f"{name} is {found.get(name, 'missing')}, declared {SILVER.get(name, 'nowhere')}"
+        for name in SILVER | found
+        if name not in fitting
+    ]
+    if departures:
+        log.warning("Silver departs from its declared schema: %s", "; ".join(departures))
+    table = f"{database}.{SILVER_TABLE}"
+    catalog.create_database(spark, database)
+    catalog.register_text_table(spark, table, folder, found | fitting)
+    return table, departures
+
+
 def register_silver(
     spark: SparkSession, folder: str, database: str, file_format: str = "csv"
 ) -> str:
@@ -63,10 +107,10 @@ def register_silver(
     return table
 
 
-def export_towns(spark: SparkSession, source: str, target: str) -> None:
+def export_towns(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> None:
     """Check the CSV exports in `source` and replace the towns' labelled copies in `target`."""
     require_apart(spark, source, target)
-    export_delivery(read_bronze(spark, source), target)
+    write_town_exports(export_labelled(_checked_silver(spark, source, multi_line)), target)
 
 
 def export_delivery(bronze: DataFrame, target: str) -> None:
@@ -85,9 +129,9 @@ def dedupe_silver(
 ) -> DataFrame:
     """Replace `target` with the latest version of each payment, and report what that left out."""
     require_apart(spark, source, target)
-    silver = read_silver(spark, source, file_format)
-    write_silver(latest_versions(silver), target, file_format)
-    return dedupe_report(silver)
+    versions = cut_lineage(payment_versions(read_silver(spark, source, file_format)))
+    write_silver(kept_rows(versions), target, file_format)
+    return dedupe_report(versions)
 
 
 def accept_uploads(uploads: DataFrame, refusals: str) -> DataFrame:

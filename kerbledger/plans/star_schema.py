@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.operators import data_tests, marts
-from kerbledger.operators.staging import stage_transactions
+from kerbledger.operators.staging import stage_transactions, staging_sql
 from kerbledger.plans.together import run_together
 from kerbledger.sources import catalog
-from kerbledger.sources.scratch import cut_lineage
+from kerbledger.sources.scratch import cut_lineage, store
 
 VIEWS = ("stage_transactions", "date_spine")
 TABLES = (
@@ -41,27 +42,49 @@ class DataTestFailure(Exception):
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The eight models of one database.
+    """The eight models of one database, called `<database>.<model>` in every session of its catalog.
 
-    Tables are called `<database>.<model>`. The two views last as long as the session and are
-    called `<database>_<model>`; `expose_views` brings them back in a new one.
+    Only if Silver itself is a temporary view are the two views temporary too, under the names
+    `<database>_<model>`. With `parsed`, a stored copy of Silver's rows, building and testing read
+    that copy, so that Silver CSV is parsed only once.
     """
 
     spark: SparkSession
     database: str
+    parsed: DataFrame | None = None
 
     def name(self, model: str) -> str:
         """The name under which SQL finds the model."""
-        return f"{self.database}{'_' if model in VIEWS else '.'}{model}"
+        temporary = f"{self.database}_{model}"
+        is_temporary = model in VIEWS and self.spark.catalog.tableExists(temporary)
+        return temporary if is_temporary else f"{self.database}.{model}"
 
     def read(self, model: str) -> DataFrame:
         """Scan a model by name."""
+        if model in VIEWS and self.parsed is not None:
+            staged = stage_transactions(self.parsed)
+            return marts.date_spine(staged) if model == "date_spine" else staged
         return catalog.read_table(self.spark, self.name(model))
 
     def expose_views(self, silver_table: str) -> None:
-        """Expose staging and the date spine over tables that are already built."""
-        self._expose_staging(silver_table)
-        self._expose("date_spine", marts.date_spine(self.read("fact_daily_park")))
+        """Define staging and the date spine. They store no rows, and show Silver as it then is."""
+        lasting = not self.spark.catalog.getTable(silver_table).isTemporary
+        source = silver_table
+        for model, query in zip(VIEWS, (staging_sql, marts.date_spine_sql)):
+            definition, temporary = query(catalog.quoted(source)), f"{self.database}_{model}"
+            if lasting:
+                self.spark.catalog.dropTempView(temporary)
+                catalog.create_view(self.spark, f"{self.database}.{model}", definition)
+            else:
+                catalog.materialize_view(self.spark.sql(definition), temporary)
+            source = self.name(model)
+
+    def register(self, silver_table: str, target: str) -> None:
+        """Make models that were built earlier known to this catalog."""
+        self.expose_views(silver_table)
+        for model in TABLES:
+            schema = self.spark.read.parquet(f"{target}/{model}").schema
+            catalog.register_table(self.spark, self.name(model), f"{target}/{model}", schema, "parquet")
 
     def build(self, silver_table: str, target: str, loaded_at: datetime | None = None) -> None:
         """Rebuild all models in full. Running it again after a stop gives the same tables.
@@ -71,7 +94,7 @@ class StarSchema:
         """
         loaded_at = loaded_at or datetime.now(timezone.utc)
         catalog.create_database(self.spark, self.database)
-        staged = self._expose_staging(silver_table)
+        staged = self._staged(silver_table)
         replace = partial(self._replace, target=target, loaded_at=loaded_at)
 
         def replace_small_tables():
@@ -80,7 +103,8 @@ class StarSchema:
             run_together(self.spark, *(partial(replace, model, totals) for model in small))
 
         large = (partial(replace, model, staged) for model in _TERMINAL_TABLES)
-        run_together(self.spark, replace_small_tables, *large)
+        views = partial(self.expose_views, silver_table)
+        run_together(self.spark, replace_small_tables, *large, views)
 
     def build_table(
         self, model: str, silver_table: str, target: str, loaded_at: datetime | None = None
@@ -89,19 +113,60 @@ class StarSchema:
         if model not in TABLES:
             raise ValueError(f"{model!r} is none of {', '.join(TABLES)}.")
         catalog.create_database(self.spark, self.database)
-        return self._replace(model, self._expose_staging(silver_table), target, loaded_at)
+        return self._replace(model, self._staged(silver_table), target, loaded_at)
 
     def test(self) -> DataFrame:
         """The failures of every declared test. No model is changed."""
-        return data_tests.run_data_tests({model: self.read(model) for model in data_tests.NOT_NULL})
+        return data_tests.run_data_tests(self.read)
 
     def require_passing_tests(self) -> None:
         """Run every declared test, then raise `DataTestFailure` if any failed."""
-        name = F.concat_ws(".", "model", "column_name", "test_name")
+        name = F.concat_ws(".", *data_tests.TEST_KEY)
         failed = self.test().where(~F.col("passed")).select(name).collect()
         if failed:
             raise DataTestFailure(sorted(test for (test,) in failed))
 
+    def store_failures(self, target: str) -> dict[data_tests.DataTest, DataFrame]:
+        """Replace `<target>/<model>.<column>.<test>` with each test's offending rows, whole."""
+
+        def replace(test):
+            return store(data_tests.offending_rows(test, self.read), f"{target}/{'.'.join(test.key)}")
+
+        tests = data_tests.STAR_TESTS
+        return dict(zip(tests, run_together(self.spark, *(partial(replace, t) for t in tests))))
+
+    def stale_days(self) -> DataFrame:
+        """Per day of the spine: what the views show, what the tables hold, and if they are `stale`."""
+        parts = {
+            "date_spine": ("date_day", F.lit(True).alias("in_spine")),
+            "dim_dates": (F.col("date_id").alias("date_day"), F.lit(True).alias("listed")),
+            "stage_transactions": (
+                F.to_date("terminal_timestamp").alias("date_day"),
+                F.lit(1).alias("live_transactions"),
+                F.col("amount").alias("live_revenue"),
+            ),
+            "fact_daily_park": (
+                F.col("transaction_date").alias("date_day"),
+                F.col("total_transactions").alias("stored_transactions"),
+                F.col("total_revenue").alias("stored_revenue"),
+            ),
+        }
+        stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(stacked, (self.read(model).select(*parts[model]) for model in parts))
+        figures = [name for name in rows.columns if name.startswith(("live_", "stored_"))]
+        differs = F.col("live_transactions") != F.col("stored_transactions")
+        return (
+            rows.groupBy("date_day")
+            .agg(
+                *(sum_or_zero(name).alias(name) for name in figures),
+                (F.count("listed") > 0).alias("in_calendar"),
+                F.bool_or("in_spine").alias("in_spine"),
+            )
+            .where("in_spine")
+            .withColumn("stale", ~F.col("in_calendar") | differs)
+            .drop("in_spine")
+        )
+
     def summary(self) -> DataFrame:
         """Per model: how it is stored, its rows, and the transactions and revenue it covers."""
         revenue_fact = (F.sum("total_transactions"), F.sum("total_revenue"))
@@ -125,19 +190,16 @@ class StarSchema:
 
         return reduce(DataFrame.unionByName, map(describe, (*VIEWS, *TABLES)))
 
-    def _expose(self, model: str, frame: DataFrame) -> DataFrame:
-        return catalog.materialize_view(frame, self.name(model))
-
-    def _expose_staging(self, silver_table: str) -> DataFrame:
-        silver = catalog.read_table(self.spark, silver_table)
-        return self._expose("stage_transactions", stage_transactions(silver))
+    def _staged(self, silver_table: str) -> DataFrame:
+        silver = catalog.read_table(self.spark, silver_table) if self.parsed is None else self.parsed
+        return stage_transactions(silver)
 
     def _replace(
         self, model: str, staged: DataFrame, target: str, loaded_at: datetime | None
     ) -> DataFrame:
         """Derive a table from staged rows or their totals and store it in `<target>/<model>`."""
         if model == "dim_dates":
-            rows = marts.dim_dates(self._expose("date_spine", marts.date_spine(staged)))
+            rows = marts.dim_dates(marts.date_spine(staged))
         elif model == "fact_daily_payment":
             rows = marts.fact_daily_payment(staged)
         else:

@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,10 @@ from kerbledger.operators.gate import GateFailure
 from kerbledger.operators.weekly import Boundary, week_bounds
 from kerbledger.plans import gold, silver
 from kerbledger.plans.star_schema import DataTestFailure, StarSchema
+from kerbledger.sources.bronze import BrokenExport
 from kerbledger.sources.catalog import read_table
 from kerbledger.sources.gold import read_latest_report, read_weekly_reports
-from kerbledger.sources.scratch import store
+from kerbledger.sources.scratch import cut_lineage, store
 from kerbledger.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,15 @@ class WeeklyRun:
     database: str = "parking"
     boundary: Boundary = Boundary.RUN_TIME
     silver_format: str = "csv"
+    multi_line: bool = False
+
+    @property
+    def _table(self) -> str:
+        return f"{self.database}.{silver.SILVER_TABLE}"
+
+    @property
+    def _rows(self) -> DataFrame:
+        return read_table(self.spark, self._table)
 
     @property
     def _silver(self) -> str:
@@ -63,35 +74,50 @@ class WeeklyRun:
 
     def bronze_to_silver(self) -> int:
         """Check the exports and replace Silver; returns the rows written."""
-        return silver.bronze_to_silver(self.spark, self.exports, self._silver, self.silver_format)
+        return silver.bronze_to_silver(
+            self.spark, self.exports, self._silver, self.silver_format, self.multi_line
+        )
 
-    def catalog_silver(self) -> DataFrame:
-        """Register Silver; returns the table."""
-        name = silver.register_silver(self.spark, self._silver, self.database, self.silver_format)
-        return read_table(self.spark, name)
+    def catalog_silver(self) -> None:
+        """Register Silver under its declared schema."""
+        silver.register_silver(self.spark, self._silver, self.database, self.silver_format)
 
     def silver_to_gold(self) -> DataFrame:
         """Publish the report and move the pointer; returns the published lines."""
-        gold.silver_to_gold(
-            self.spark, self._silver, self._gold, self.run_time, self.boundary, self.silver_format
-        )
+        gold.publish_last_week(self._rows, self._gold, self.run_time, self.boundary)
         return read_weekly_reports(self.spark, self._gold, [week_bounds(self.run_time).last_monday])
 
+    def read_latest_report(self) -> DataFrame:
+        """The report, found through the pointer."""
+        return read_latest_report(self.spark, self._gold)
+
+
+class LongerRun(WeeklyRun):
+    """The run with marts. Its stages need Silver many times, so they share one parse of its CSV."""
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return cut_lineage(super()._rows) if self.silver_format == "csv" else super()._rows
+
+    def catalog_silver(self) -> int:
+        """Register Silver, CSV under the columns discovered in its files; returns its rows."""
+        if self.silver_format == "csv":
+            silver.rediscover_silver(self.spark, self._silver, self.database)
+        else:
+            super().catalog_silver()
+        return self._rows.count()
+
     def build_star_schema(self) -> DataFrame:
         """Rebuild the marts, stamped with the run time; returns the terminal fact."""
-        star = StarSchema(self.spark, self.database)
-        star.build(f"{self.database}.{silver.SILVER_TABLE}", f"{self.root}/marts", self.run_time)
+        star = StarSchema(self.spark, self.database, self._rows)
+        star.build(self._table, f"{self.root}/marts", self.run_time)
         return star.read("fact_daily_terminal")
 
     def run_data_tests(self) -> int:
         """Test the marts. Raises `DataTestFailure` unless the number of failed tests is 0."""
-        StarSchema(self.spark, self.database).require_passing_tests()
+        StarSchema(self.spark, self.database, self._rows).require_passing_tests()
         return 0
 
-    def read_latest_report(self) -> DataFrame:
-        """The report, found through the pointer."""
-        return read_latest_report(self.spark, self._gold)
-
 
 def _with_retries(stage: Callable, pause_seconds: float):
     """The stage's result. A refused delivery is final, since the same rows would fail again."""
@@ -99,7 +125,7 @@ def _with_retries(stage: Callable, pause_seconds: float):
         try:
             return stage()
         except Exception as error:
-            if attempt == RETRIES or isinstance(error, GateFailure):
+            if attempt == RETRIES or isinstance(error, GateFailure | BrokenExport):
                 raise StageFailure(stage.__name__, error) from error
             log.warning("Stage %s failed and will be tried again: %s", stage.__name__, error)
             time.sleep(pause_seconds * 2**attempt)
@@ -131,10 +157,10 @@ def weekly_run_with_marts(
     The first failure ends the run without retries: its error is logged, later stages are skipped
     and the outputs of earlier ones stay.
     """
-    run = WeeklyRun(spark, exports, root, run_time, **settings)
+    run = LongerRun(spark, exports, root, run_time, **settings)
     stages = {
         "bronze_to_silver": run.bronze_to_silver,
-        "catalog_silver": lambda: run.catalog_silver().count(),
+        "catalog_silver": run.catalog_silver,
         "silver_to_gold": lambda: run.silver_to_gold().count(),
         "build_star_schema": lambda: run.build_star_schema().count(),
         "run_data_tests": run.run_data_tests,

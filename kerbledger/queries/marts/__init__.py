@@ -1,20 +1,38 @@
 """The star schema: each model on its own, the whole build, and its tests."""
 
 from datetime import datetime
+from functools import partial, reduce
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbledger.analytics import quality
 from kerbledger.functions.money import decimals_as_doubles
-from kerbledger.operators import marts, staging, terminals
-from kerbledger.plans.silver import register_silver
+from kerbledger.operators import data_tests, marts, staging, terminals
+from kerbledger.operators.standardize import standardize
+from kerbledger.plans import clean_marts
+from kerbledger.plans.silver import rediscover_silver, register_silver
 from kerbledger.plans.star_schema import StarSchema
 from kerbledger.queries.workspace import new_database, stored_silver
-from kerbledger.sources.catalog import materialize_view
-from kerbledger.sources.scratch import new_folder
-from kerbledger.sources.tables import load_table, table_path
+from kerbledger.schemas import ddl
+from kerbledger.sources.catalog import materialize_view, read_table, register_table
+from kerbledger.sources.scratch import cut_lineage, new_folder
+from kerbledger.sources.silver import write_silver
+from kerbledger.sources.tables import TABLES, load_table, table_path
 
 LOAD_TIME = datetime(2024, 2, 5, 8)
+# The columns by which a failed test's rows are traced, as far as their model has them.
+TRACED = (
+    "system_id",
+    "park_id",
+    "terminal_id",
+    "terminal_timestamp",
+    "transaction_date",
+    "payment_method",
+    "park_name",
+    *marts.TERMINAL_ATTRIBUTES,
+)
 
 
 def _empty_star(spark: SparkSession, data_dir: str) -> tuple[StarSchema, str, str]:
@@ -98,6 +116,63 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir).test()
 
 
+def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the deliveries and lists that fails a test declared in `source_tests.toml`."""
+    database = new_database(spark, new_folder(spark, "declared"))
+    tests = data_tests.parse_tests((files(__name__) / "source_tests.toml").read_text("utf-8"))
+
+    def registered(name):
+        table, folder = f"{database}.{name}", table_path(data_dir, name)
+        register_table(spark, table, folder, ddl(TABLES[name]), "parquet")
+        return read_table(spark, table)
+
+    return data_tests.list_failing_values(registered, tests)
+
+
+def store_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored offending rows of all 22 tests, each with its test and the value that fails it."""
+
+    def labelled(test, rows):
+        value = rows[test.column].cast("string").alias("failing_value")
+        return rows.select(*test.labels, value, *(name for name in TRACED if name in rows.columns))
+
+    failures = _built(spark, data_dir).store_failures(new_folder(spark, "failures"))
+    stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(stacked, (labelled(*stored) for stored in failures.items()))
+    return rows.select(*data_tests.TEST_KEY, "failing_value", *TRACED)
+
+
+def publish_clean_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal fact of a star schema that was cleaned until it passes all its tests."""
+    _, silver_table, target = _empty_star(spark, data_dir)
+    clean_marts.publish_clean_marts(spark, silver_table, target, LOAD_TIME)
+    star, terminal = clean_marts.published_marts(spark, target), ["park_id", "terminal_id"]
+    figures = ("total_transactions", "total_revenue", "card_transactions", "coins_transactions")
+    return decimals_as_doubles(
+        star.read("fact_daily_terminal")
+        .select("transaction_date", *terminal, *figures)
+        .join(star.read("dim_terminals"), terminal)
+        .join(star.read("dim_parks"), "park_id")
+        .select("transaction_date", *terminal, "park_name", *marts.TERMINAL_ATTRIBUTES, *figures)
+    )
+
+
+def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the marts have wrong once the new delivery is in Silver, seen by a new session."""
+    work = new_folder(spark, "marts")
+    folder, database = f"{work}/processed", new_database(spark, work)
+    write_silver(stored_silver(spark, data_dir), folder)
+    silver_table = register_silver(spark, folder, database)
+    parsed = cut_lineage(read_table(spark, silver_table))
+    StarSchema(spark, database, parsed).build(silver_table, work, LOAD_TIME)
+
+    write_silver(standardize(load_table(spark, data_dir, "meter_exports")), folder, mode="append")
+    rediscover_silver(spark, folder, database)
+    days = decimals_as_doubles(StarSchema(spark.newSession(), database).stale_days())
+    days.write.parquet(f"{work}/stale_days")
+    return spark.read.parquet(f"{work}/stale_days")
+
+
 def null_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments behind failed not-null tests, with the text that could not be read."""
     return quality.null_test_failures(stored_silver(spark, data_dir))

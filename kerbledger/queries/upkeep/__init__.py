@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbledger.analytics import finance
-from kerbledger.functions.money import decimals_as_doubles, euros
+from kerbledger.functions.money import decimals_as_doubles, euros, to_cents
+from kerbledger.functions.numbers import sum_or_zero
 from kerbledger.operators import faults, marts, terminals, versions
 from kerbledger.operators.payments import all_rows
 from kerbledger.operators.standardize import standardize
-from kerbledger.plans import incremental, silver
+from kerbledger.plans import compaction, incremental, silver
+from kerbledger.plans.corrections import CorrectionRun
+from kerbledger.queries.reports import BACKFILL_TIME
 from kerbledger.queries.workspace import silver_as_csv, stored_silver
 from kerbledger.schemas import PAYMENT_IDS
 from kerbledger.sources.scratch import cut_lineage, new_folder, store
@@ -50,6 +53,23 @@ def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.weekly_restatements(changes, versions.replaced_rows(stored, changes))
 
 
+def correction_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME
+) -> DataFrame:
+    """Each stored fact day and report week, before and after the resent delivery is applied."""
+    run = CorrectionRun(spark, new_folder(spark, "corrections"), run_time)
+    run.start(stored_silver(spark, data_dir))
+    before = cut_lineage(run.figures().withColumn("moment", F.lit("before")))
+    run.apply(load_table(spark, data_dir, "resent_exports"), "resent_exports")
+    figures = (
+        sum_or_zero(figure, F.col("moment") == moment).alias(f"{figure}_{moment}")
+        for figure in ("rows", "transactions", "revenue")
+        for moment in ("before", "after")
+    )
+    both = before.union(run.figures().withColumn("moment", F.lit("after")))
+    return both.groupBy("output_name", "period_start").agg(*figures)
+
+
 def refresh_park_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily park fact after the new delivery is folded in, rewritten days marked."""
     path, delivery = new_folder(spark, "park_facts"), "meter_exports"
@@ -97,3 +117,21 @@ def partition_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("received_at").alias("last_arrival"),
         )
     )
+
+
+def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's files before and after compaction, and the rows and revenue that it then holds."""
+    path = new_folder(spark, "compaction")
+    compaction.store_deliveries(stored_silver(spark, data_dir), path)
+    before = cut_lineage(compaction.stored_files(spark, path).toDF(DAY, "files_before"))
+    compaction.compact_silver(spark, path)
+    after = compaction.stored_files(spark, path).toDF(DAY, "files_after")
+    rows = silver_store(spark, path).read().select(DAY, "amount", F.lit(1).alias("row_count"))
+    counts = (F.sum(name).alias(name) for name in ("files_before", "files_after", "row_count"))
+    return (
+        rows.unionByName(before, allowMissingColumns=True)
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(DAY)
+        .agg(*counts, euros(F.sum(to_cents(F.col("amount")))).alias("revenue"))
+        .withColumn("rewritten", F.col("files_after") < F.col("files_before"))
+    )

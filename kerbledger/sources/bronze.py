@@ -1,104 +1,171 @@
 """Folders of raw CSV exports.
 
-Spark binds CSV columns by position, taking one file's header for all. Towns order their columns
-differently, so each file's own header is looked up first.
+Spark binds CSV columns by position and pads or cuts a record to fit. Towns order their columns
+differently and some quotes are never closed, so a delivery is examined before it is used. It is
+first taken to have one header throughout, which a single pass can confirm along the way. If it has
+not, each file's own header is looked up.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbledger.functions.text import any_of, csv_fields, header_places
+from kerbledger.functions.text import all_of, any_of, csv_fields, header_places
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS, ddl
-from kerbledger.sources.csv_format import DIALECT, WRITE_OPTIONS
+from kerbledger.sources.csv_format import DIALECT, recorded_line_breaks, write_csv
 from kerbledger.sources.scratch import cut_lineage
 from kerbledger.sources.tables import literal_table
 
+Outcome = TypeVar("Outcome")
+
 # A first line with none of these is data, not a header.
 _HEADER_MARKS = ("_CODE", "_DATE", "_ID")
 
 
-def _file_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per non-empty `file`: the names in its `header`, and whether quoted values span lines.
+class BrokenExport(Exception):
+    """Records do not have as many fields as their header. `file` is the first that holds one."""
+
+    def __init__(self, file: str, records: int):
+        super().__init__(
+            f"{records} records do not fit their header, the first of them in {file}. "
+            "Look for an unclosed quote, or ask for multi-line reading if values hold line breaks."
+        )
+        self.file = file
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).where(F.trim("value") != "")
+
+
+def _scan(spark: SparkSession, folder: str, width: int, multi_line: bool, header: bool) -> DataFrame:
+    """Each record's first `width` fields, its text as `misfit` if it has not that many, its `file`."""
+    schema = ddl({f"field_{place}": "string" for place in range(width)} | {"misfit": "string"})
+    records = spark.read.options(**DIALECT).csv(
+        folder,
+        schema,
+        header=header,
+        multiLine=multi_line,
+        columnNameOfCorruptRecord="misfit",
+        # Across lines, two unclosed quotes would otherwise swallow all records between them.
+        unescapedQuoteHandling="RAISE_ERROR" if multi_line else None,
+    )
+    return records.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _examined(
+    records: DataFrame, examine: Callable[[DataFrame], Outcome]
+) -> tuple[Outcome, BrokenExport | None]:
+    seen, broken = Observation(), F.when(F.col("broken"), F.col("file"))
+    watched = records.observe(seen, F.min(broken).alias("file"), F.count(broken).alias("records"))
+    outcome = examine(watched.drop("file", "broken"))
+    return outcome, BrokenExport(**seen.get) if seen.get["records"] else None
+
+
+def _file_checksum() -> Column:
+    return F.crc32(F.col("_metadata.file_path").cast("binary"))
+
+
+def _read_alike(
+    spark: SparkSession, folder: str, header: list[str], multi_line: bool, seen: Observation | None
+) -> DataFrame:
+    """The records under one header. `seen` gets a checksum of the files that do have that header."""
+    rows = _scan(spark, folder, len(header), multi_line, header=False)
+    is_header = all_of(rows[place].eqNullSafe(name or None) for place, name in enumerate(header))
+    if seen:
+        rows = rows.observe(seen, F.sum(F.when(is_header, _file_checksum())).alias("headed"))
+    named_once = (name for name in BRONZE_HEADERS if header.count(name) == 1)
+    columns = (rows[header.index(name)].alias(name.lower()) for name in named_once)
+    return rows.where(~is_header).select(*columns, "file", F.isnotnull("misfit").alias("broken"))
+
+
+def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-empty `file`, the names in its `header`.
 
     Data lines share one grouping key per file split, so only a few rows per split are shuffled.
     """
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(folder).where(F.trim(line) != "")
     splits = (
-        lines.select(
+        _lines(spark, folder)
+        .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.when(any_of(map(line.contains, _HEADER_MARKS)), line).otherwise("").alias("header"),
             F.monotonically_increasing_id().alias("place"),
-            (quotes % 2).alias("unbalanced"),
         )
         .groupBy("file", "split", "header")
-        .agg(F.min("place").alias("place"), F.sum("unbalanced").alias("unbalanced"))
-    )
-    unbalanced = F.sum("unbalanced")
-    return splits.groupBy("file").agg(
-        csv_fields(F.min_by("header", F.struct("split", "place"))).alias("header"),
-        ((unbalanced > 0) & (unbalanced % 2 == 0)).alias("multi_line"),
+        .agg(F.min("place").alias("place"))
     )
+    first = F.min_by("header", F.struct("split", "place"))
+    return splits.groupBy("file").agg(csv_fields(first).alias("header"))
 
 
-def _scan(spark: SparkSession, folder: str, width: int, multi_line: bool) -> DataFrame:
-    """The first `width` fields of every data line, by position."""
-    schema = ddl({f"field_{place}": "string" for place in range(width)})
-    return spark.read.schema(schema).options(**DIALECT).csv(folder, multiLine=multi_line)
-
-
-def _read_alike(spark: SparkSession, folder: str, header: list[str], multi_line: bool) -> DataFrame:
-    rows = _scan(spark, folder, len(header), multi_line)
-    named_once = (name for name in BRONZE_HEADERS if header.count(name) == 1)
-    return rows.select(*(rows[header.index(name)].alias(name.lower()) for name in named_once))
-
-
-def _read_mixed(spark: SparkSession, folder: str, layouts: DataFrame) -> DataFrame:
-    """Each line finds its file's column places by a join, so any number of layouts is one plan."""
-    files = cut_lineage(
-        layouts.withColumn("places", header_places(F.col("header"), BRONZE_HEADERS))
+def _read_mixed(spark: SparkSession, folder: str, multi_line: bool) -> DataFrame:
+    """Each record finds its file's column places by a join, so any number of layouts is one plan."""
+    places = header_places(F.col("header"), BRONZE_HEADERS).alias("places")
+    layouts = cut_lineage(
+        _file_headers(spark, folder).select("file", places, F.size("header").alias("width"))
     )
     place = {name: F.col("places")[index] for index, name in enumerate(BRONZE)}
-    summary = files.agg(
-        F.max(F.size("header")).alias("width"),
+    summary = layouts.agg(
+        F.max("width").alias("width"),
         *(F.every(place[name].isNotNull()).alias(name) for name in BRONZE),
     ).first()
 
-    def lines(multi_line):
-        rows = _scan(spark, folder, summary.width, multi_line)
-        fields = F.array(*rows.columns).alias("fields")
-        return rows.select(F.col("_metadata.file_path").alias("file"), fields)
-
-    rows = lines(multi_line=False)
-    # Only literal names prune a listing, which holds every one of these names anyway.
-    if unsplittable := [file for (file,) in files.where("multi_line").select("file").collect()]:
-        whole = F.col("file").isin(unsplittable)
-        rows = rows.where(~whole).unionByName(lines(multi_line=True).where(whole))
-    in_every_file = (name for name in BRONZE if summary[name])
-    return rows.join(files.select("file", "places"), "file", "left").select(
-        *(F.get("fields", place[name]).alias(name) for name in in_every_file)
-    )
-
-
-def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _scan(spark, folder, summary.width, multi_line, header=True)
+    fields = F.array(*rows.columns[: summary.width])
+    # Every record of a narrower file is a misfit to the scan, so its own commas are counted.
+    unquoted = F.regexp_replace("misfit", r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?', "")
+    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    # The scan notices a misfit only if all fields are asked for, as `size` does here.
+    broken = F.coalesce(commas + 1, F.size("fields")) != F.col("width")
+    columns = (F.get("fields", place[name]).alias(name) for name in BRONZE if summary[name])
+    placed = rows.select("file", "misfit", fields.alias("fields")).join(layouts, "file", "left")
+    return placed.select(*columns, "file", broken.alias("broken"))
+
+
+def examine_bronze(
+    spark: SparkSession,
+    folder: str,
+    examine: Callable[[DataFrame], Outcome],
+    multi_line: bool = False,
+) -> tuple[DataFrame, Outcome]:
+    """What `read_bronze` returns, and the outcome of an action that goes over all those rows.
+
+    The files are checked during that action, so they need no pass of their own. It is run a second
+    time if their headers differ, and must therefore change nothing.
+    """
+    first = _lines(spark, folder).select(csv_fields(F.col("value")).alias("header")).first()
+    if first is None:
+        empty = literal_table(spark, dict.fromkeys(BRONZE, "string"))
+        return empty, examine(empty)
+
+    multi_line, seen = multi_line or bool(recorded_line_breaks(spark, folder)), Observation()
+    outcome, fault = _examined(_read_alike(spark, folder, first.header, multi_line, seen), examine)
+    listed = spark.read.load(folder, "binaryFile").select(F.sum(_file_checksum())).first()[0]
+    if seen.get["headed"] == listed:
+        records = _read_alike(spark, folder, first.header, multi_line, None)
+    else:
+        records = _read_mixed(spark, folder, multi_line)
+        outcome, fault = _examined(records, examine)
+    if fault:
+        raise fault
+    return records.drop("file", "broken"), outcome
+
+
+def read_bronze(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """Every headed CSV file in the folder as one all-text table under lower-case Bronze names.
 
     Extra columns are dropped. A column that some file lacks, repeats or spells differently is
-    absent from the result, for the checks to name. Large files are split across tasks unless
-    their quoted values span lines.
+    absent from the result, for the checks to name. A record with too many or too few fields raises
+    `BrokenExport`.
+
+    Each line is a record, and large files are split across tasks. With `multi_line`, or where
+    `write_bronze` recorded the need, quoted values may span lines and each file takes one task.
     """
-    layouts = _file_layouts(spark, folder)
-    match layouts.select("header", "multi_line").distinct().take(2):
-        case []:
-            return literal_table(spark, dict.fromkeys(BRONZE, "string"))
-        case [only]:
-            return _read_alike(spark, folder, only.header, only.multi_line)
-        case _:
-            return _read_mixed(spark, folder, layouts)
+    return examine_bronze(spark, folder, lambda rows: rows.count(), multi_line)[0]
 
 
 def combine_exports(*exports: DataFrame) -> DataFrame:
@@ -109,5 +176,4 @@ def combine_exports(*exports: DataFrame) -> DataFrame:
 
 def write_bronze(bronze: DataFrame, folder: str) -> None:
     """Write a delivery to a new folder the way terminals export it: CSV, upper-case headers."""
-    headed = bronze.select(*BRONZE).toDF(*BRONZE_HEADERS)
-    headed.write.options(**WRITE_OPTIONS).csv(folder)
+    write_csv(bronze.select(*BRONZE).toDF(*BRONZE_HEADERS), folder)

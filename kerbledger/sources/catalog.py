@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbledger.functions.numbers import is_number, read_integer
-from kerbledger.sources.csv_format import READ_OPTIONS
+from kerbledger.schemas import ddl
+from kerbledger.sources.csv_format import read_options
 from kerbledger.sources.files import qualified
 
 # Each type holds every value of the ones before it.
-_WIDENING_TYPES = ("bigint", "double", "string")
+WIDENING_TYPES = ("bigint", "double", "string")
 _FIRST_LOOK_ROWS = 100
 
 
@@ -29,59 +30,91 @@ def _narrowest_types(text: DataFrame, places: Sequence[int]) -> dict[int, str |
     """The narrowest type that holds all values of each column; None if it has no value."""
 
     def width(value):
-        plain_integer = read_integer(value).isNotNull() & ~value.contains(" ")
-        return F.when(plain_integer, 0).when(is_number(value), 1).when(value.isNotNull(), 2)
+        is_integer = read_integer(value).isNotNull()
+        return F.when(is_integer, 0).when(is_number(value), 1).when(value.isNotNull(), 2)
 
     if not places:
         return {}
     widths = text.select(*(F.max(width(text[place])) for place in places)).first()
     return {
-        place: None if width is None else _WIDENING_TYPES[width]
+        place: None if width is None else WIDENING_TYPES[width]
         for place, width in zip(places, widths)
     }
 
 
 def discover_schema(
-    spark: SparkSession, folder: str, known: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    known: Mapping[str, str] | None = None,
+    unfilled: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Column names and types of a headed CSV folder, judged from all its values.
 
-    A column is bigint if every value is a plain 64-bit integer, else double if every value is a
-    number, else string; so is a column without values. `known` gives the type of columns that
-    need no judging once they have a value.
+    A column is bigint if every value is a 64-bit integer, else double if every value is a number,
+    spaces around it aside, else string. `known` gives the type of columns that need no judging
+    once they have a value, and `unfilled` that of columns without any, which is otherwise string.
 
     One value that is no number settles its column, so the first rows settle most text columns and
     the pass over all rows parses only the others.
     """
-    known = known or {}
-    text = spark.read.options(**READ_OPTIONS).csv(folder)
+    known, unfilled = known or {}, unfilled or {}
+    text = spark.read.options(**read_options(spark, folder)).csv(folder)
     types = _narrowest_types(text.limit(_FIRST_LOOK_ROWS), range(len(text.columns)))
     types |= _narrowest_types(text, [place for place in types if types[place] != "string"])
     return {
-        name: known.get(name, types[place]) if types[place] else "string"
+        name: known.get(name, types[place]) if types[place] else unfilled.get(name, "string")
         for place, name in enumerate(text.columns)
     }
 
 
+def _forget(spark: SparkSession, name: str) -> None:
+    """Drop a view or an external table's definition. A managed table would lose its data."""
+    if spark.catalog.tableExists(name):
+        kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+        if kind is None:
+            raise ValueError(f"{name} exists and is not an external table.")
+        spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": name})
+
+
 def register_table(
     spark: SparkSession, name: str, folder: str, schema: StructType | str, file_format: str
 ) -> None:
     """Make the folder the external table `name`, in place of any earlier definition.
 
-    No file is touched. A managed table of that name is refused, because dropping its definition
-    would delete its data.
+    No file is touched, and a managed table of that name is refused. A CSV folder must be
+    registered again when its files change, since the entry records whether they can be split.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table.")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    _forget(spark, name)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    options = READ_OPTIONS if file_format == "csv" else {}
+    options = read_options(spark, folder) if file_format == "csv" else {}
     # The catalog would look for a relative path under the database's own folder.
     spark.catalog.createTable(name, qualified(spark, folder), file_format, schema, **options)
 
 
+def register_text_table(
+    spark: SparkSession, name: str, folder: str, columns: Mapping[str, str]
+) -> None:
+    """Register a CSV folder as the all-text table `<name>_text`, and as the typed view `name`.
+
+    Spark's CSV reader takes an integer with spaces around it for null, and a cast does not.
+    """
+    casts = (f"try_cast(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items())
+    _forget(spark, name)
+    register_table(spark, f"{name}_text", folder, ddl(dict.fromkeys(columns, "string")), "csv")
+    create_view(spark, name, f"SELECT {', '.join(casts)} FROM {quoted(f'{name}_text')}")
+
+
+def quoted(name: str) -> str:
+    """A table's name, with or without its database, as it may stand in SQL."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Keep a query in the catalog, for all its sessions. It follows its tables' column types."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} WITH SCHEMA TYPE EVOLUTION AS {query}")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a registered table or view."""
     return spark.table(name)

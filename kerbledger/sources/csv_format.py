@@ -1,4 +1,14 @@
-"""The CSV dialect of all layers: headed, quotes doubled, backslashes plain, nothing trimmed."""
+"""The CSV dialect of all layers: headed, quotes doubled, backslashes plain, nothing trimmed.
+
+A file whose values hold line breaks must be read by one task, and any other can be split. So
+writers leave an empty marker file that says which kind a folder holds. Its name ends in the
+folder's size, so that it stops counting once files are added or changed.
+"""
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from kerbledger.sources import files
 
 DIALECT = {
     "header": "true",
@@ -7,7 +17,41 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Values may hold line breaks, so a written file is read by one task. Capping the rows per file
-# keeps that task small.
+# Capping the rows per file keeps a task small even where files cannot be split.
 WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
-READ_OPTIONS = {**DIALECT, "multiLine": "true"}
+WHOLE_FILE_OPTIONS = {**DIALECT, "multiLine": "true"}
+
+_MARKERS = {False: "_single-line", True: "_multi-line"}
+
+
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write the rows and record whether any value in the folder holds a line break."""
+    spark, written = rows.sparkSession, Observation()
+    had_breaks = mode == "append" and files.exists(spark, folder) and spans_lines(spark, folder)
+    texts = F.concat_ws("", *(rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"))
+    breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
+    rows.observe(written, breaks).write.options(**WRITE_OPTIONS).csv(folder, mode)
+    marker = _MARKERS[had_breaks or written.get["breaks"] > 0]
+    files.write_text(spark, f"{folder}/{marker}-{files.folder_bytes(spark, folder)}", "")
+
+
+def recorded_line_breaks(spark: SparkSession, folder: str) -> bool | None:
+    """Whether `write_csv` saw a line break in the folder's present files; None if it cannot say."""
+    size = files.folder_bytes(spark, folder) if files.exists(spark, folder) else 0
+    found = (kind for kind, name in _MARKERS.items() if files.exists(spark, f"{folder}/{name}-{size}"))
+    return next(found, None)
+
+
+def spans_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a value of well-formed CSV spans lines. Without a marker, the files are searched."""
+    recorded = recorded_line_breaks(spark, folder)
+    if recorded is not None:
+        return recorded
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(folder).where(quotes % 2 == 1).isEmpty()
+
+
+def read_options(spark: SparkSession, folder: str, multi_line: bool | None = None) -> dict[str, str]:
+    """The options that read a folder in splits wherever that is safe, or as `multi_line` says."""
+    multi_line = spans_lines(spark, folder) if multi_line is None else multi_line
+    return WHOLE_FILE_OPTIONS if multi_line else DIALECT

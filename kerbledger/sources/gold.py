@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterable
 from datetime import date, datetime
 from enum import StrEnum
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbledger.schemas import GOLD, GOLD_LABELS, ddl
 from kerbledger.sources import files
-from kerbledger.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from kerbledger.sources.csv_format import WHOLE_FILE_OPTIONS, WRITE_OPTIONS
 from kerbledger.sources.tables import literal_table
 
 REPORTS_PREFIX = "weekly_summary/"
@@ -61,6 +62,10 @@ def week_label(monday: date) -> str:
     return f"week_{first}_{last}/"
 
 
+def _monday_of(label: str) -> date:
+    return datetime.strptime(label.removeprefix("week_").partition("_")[0], "%d%m%Y").date()
+
+
 def _report_name(names: Iterable[str]) -> str | None:
     """Which of a folder's files is its report."""
     return min((name for name in names if name.endswith(".csv")), default=None)
@@ -71,6 +76,14 @@ def _report_path(spark: SparkSession, gold: str, monday: date) -> str:
     return folder + (_report_name(files.list_names(spark, folder)) or "report.csv")
 
 
+def _set_extra_reports_aside(spark: SparkSession, gold: str, monday: date) -> None:
+    """Leave one CSV in a week's folder. Others are kept, under names that no reader picks up."""
+    folder = f"{gold}/{REPORTS_PREFIX}{week_label(monday)}"
+    for name in [name for name in files.list_names(spark, folder) if name.endswith(".csv")][1:]:
+        kept_as = f"{folder}{name}.superseded-{uuid4().hex[:8]}"
+        files.move_into_place(spark, folder + name, kept_as, replace=False)
+
+
 def write_weekly_reports(summaries: DataFrame, gold: str) -> list[date]:
     """Publish one sorted CSV for each `week_start` in the rows and return those Mondays.
 
@@ -92,15 +105,21 @@ def write_weekly_reports(summaries: DataFrame, gold: str) -> list[date]:
             folder = f"{draft}/week_start={monday}"
             finished = f"{folder}/{_report_name(files.list_names(spark, folder))}"
             files.move_into_place(spark, finished, _report_path(spark, gold, monday))
+            _set_extra_reports_aside(spark, gold, monday)
     return mondays
 
 
+def write_empty_report(spark: SparkSession, gold: str, monday: date) -> None:
+    """Publish a week's report with a header and no lines."""
+    files.write_text(spark, _report_path(spark, gold, monday), ",".join(GOLD_LABELS.values()) + "\n")
+    _set_extra_reports_aside(spark, gold, monday)
+
+
 def write_weekly_report(summary: DataFrame, gold: str, monday: date) -> str:
     """Publish one week's report, header-only if it has no rows, and return its folder name."""
     spark = summary.sparkSession
     if not write_weekly_reports(summary.withColumn("week_start", F.lit(monday)), gold):
-        header = ",".join(GOLD_LABELS.values())
-        files.write_text(spark, _report_path(spark, gold, monday), f"{header}\n")
+        write_empty_report(spark, gold, monday)
     return week_label(monday)
 
 
@@ -129,8 +148,7 @@ def latest_folder_name(spark: SparkSession, gold: str) -> str:
 def advance_latest(spark: SparkSession, gold: str, monday: date) -> None:
     """Point readers at a week's report unless they already get a later one."""
     try:
-        first_day = latest_folder_name(spark, gold).removeprefix("week_").partition("_")[0]
-        current = datetime.strptime(first_day, "%d%m%Y").date()
+        current = _monday_of(latest_folder_name(spark, gold))
     except (ReportUnavailable, ValueError):
         current = date.min
     if monday >= current:
@@ -139,7 +157,7 @@ def advance_latest(spark: SparkSession, gold: str, monday: date) -> None:
 
 def _scan_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
     labels = {GOLD_LABELS[name]: data_type for name, data_type in GOLD.items()}
-    lines = spark.read.schema(ddl(labels)).options(**READ_OPTIONS).csv(paths)
+    lines = spark.read.schema(ddl(labels)).options(**WHOLE_FILE_OPTIONS).csv(paths)
     return lines.select("_metadata.file_path", "*").toDF("file_path", *GOLD)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbledger.functions.parking import town_name
 from kerbledger.functions.times import transaction_date
 from kerbledger.schemas import BUSINESS_LABELS, SILVER, ddl
-from kerbledger.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from kerbledger.sources.csv_format import WHOLE_FILE_OPTIONS, WRITE_OPTIONS, read_options, write_csv
 from kerbledger.sources.partitioned import partitioned_writer
 from kerbledger.sources.snapshots import SnapshotTable
 
@@ -17,20 +17,28 @@ FILE_FORMATS = ("csv", "parquet")
 LAYOUTS = (*FILE_FORMATS, "by_day", "merged")
 
 
-def write_silver(silver: DataFrame, folder: str, file_format: str = "csv") -> None:
-    """Replace the whole folder with the 26 Silver columns, as headed CSV or as Parquet."""
-    writer = silver.select(*SILVER).write.format(file_format).mode("overwrite")
-    writer.options(**(WRITE_OPTIONS if file_format == "csv" else {})).save(folder)
+def write_silver(
+    silver: DataFrame, folder: str, file_format: str = "csv", mode: str = "overwrite"
+) -> None:
+    """Store the 26 Silver columns as headed CSV or as Parquet, by default in place of the folder."""
+    if file_format == "csv":
+        write_csv(silver.select(*SILVER), folder, mode)
+    else:
+        silver.select(*SILVER).write.save(folder, file_format, mode)
 
 
-def read_silver(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
+def read_silver(
+    spark: SparkSession, folder: str, file_format: str = "csv", multi_line: bool | None = None
+) -> DataFrame:
     """Scan a Silver folder with its declared schema. From CSV, empty text comes back as null.
 
-    A CSV file whose header is not Silver's fails the job instead of swapping values.
+    CSV files are read in splits unless a value spans lines; for a folder from elsewhere,
+    `multi_line` saves looking. A header that is not Silver's fails the job instead of swapping
+    values.
     """
     reader = spark.read.format(file_format).schema(ddl(SILVER))
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS, enforceSchema="false")
+        reader = reader.options(**read_options(spark, folder, multi_line), enforceSchema="false")
     return reader.load(folder).select(*SILVER)
 
 
@@ -86,6 +94,6 @@ def write_town_exports(labelled: DataFrame, folder: str) -> None:
 def read_town_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All towns' exports under Silver's column names, led by the town."""
     labels = {BUSINESS_LABELS[name]: data_type for name, data_type in SILVER.items()}
-    reader = spark.read.schema(ddl(labels)).options(**READ_OPTIONS, enforceSchema="false")
+    reader = spark.read.schema(ddl(labels)).options(**WHOLE_FILE_OPTIONS, enforceSchema="false")
     rows = reader.csv(folder, recursiveFileLookup=True).toDF(*SILVER)
     return rows.select(town_name(F.col("park")).alias("town"), *SILVER)

@@ -7,8 +7,8 @@ partition lies:
     <table>/data/write=<id>/<column>=<value>/*.parquet
     <table>/commits/<number>.json
 
-A table has one writer at a time. Nothing is deleted here; `superseded_folders` lists what a
-retention job may expire.
+A table has one writer at a time. `expire` removes superseded folders only if this run wrote them;
+`superseded_folders` lists the others for a retention job.
 """
 
 import json
@@ -17,7 +17,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +35,10 @@ def _as_text(partition: Partition) -> str:
     return _NULL_PARTITION if partition is None else str(partition)
 
 
+def _record_path(table: str, number: int) -> str:
+    return f"{table}/commits/{number:010}.json"
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table at `path`, split by a date or bucket column with a bounded number of values."""
@@ -67,11 +70,11 @@ class SnapshotTable:
             writes = {value: write for value, write in writes.items() if value in wanted}
         return self._scan(commit["columns"], writes)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first content."""
+    def create(self, rows: DataFrame, **layout) -> None:
+        """Store the table's first content, with the `layout` options of `replace`."""
         if self.exists():
             raise FileExistsError(f"A table is already stored at {self.path}.")
-        self.replace(rows)
+        self.replace(rows, **layout)
 
     def replace(
         self,
@@ -80,18 +83,19 @@ class SnapshotTable:
         source: str | None = None,
         sequence: int = 0,
         rebalance: bool = True,
+        rows_per_file: int | None = None,
     ) -> None:
         """Make the rows the whole content of their partitions and of the listed `partitions`.
 
         `source` and `sequence` are recorded in the same step, for `has_applied`. Rows that come
         unshuffled from `read` are already grouped by partition and need no `rebalance`.
         """
-        commit, write = self._latest(), f"w{uuid4().hex}"
+        commit, write = self._latest(), self._new_write()
         for value in map(_as_text, partitions):
             commit["partitions"].pop(value, None)
         if source is not None:
             commit["applied"][source] = sequence
-        self._commit(commit, dict(rows.dtypes), self._write(rows, write, rebalance))
+        self._commit(commit, dict(rows.dtypes), self._write(rows, write, rebalance, rows_per_file))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Add rows in place of those with equal keys and return the partitions rewritten for it.
@@ -99,7 +103,7 @@ class SnapshotTable:
         A key must always fall in the same partition. The changes are computed only once: they are
         written first, and the stored rows that they leave standing are then added beside them.
         """
-        commit, write, columns = self._latest(), f"w{uuid4().hex}", dict(changes.dtypes)
+        commit, write, columns = self._latest(), self._new_write(), dict(changes.dtypes)
         written = self._write(changes, write)
         overlap = {value: old for value, old in commit["partitions"].items() if value in written}
         if overlap:
@@ -109,6 +113,24 @@ class SnapshotTable:
         self._commit(commit, columns, written)
         return list(written)
 
+    def versions(self) -> dict[str | None, str]:
+        """For each current partition, as text, a name that changes whenever it is rewritten."""
+        writes = self._latest()["partitions"].items()
+        return {None if value == _NULL_PARTITION else value: write for value, write in writes}
+
+    def expire(self, kept_versions: int = 0) -> None:
+        """Remove what this run wrote and the table stopped using `kept_versions` changes ago.
+
+        Call it after every change. Readers that started up to that many changes ago are safe.
+        """
+        number = self._latest()["number"] - kept_versions
+        if number < 2:
+            return
+        before, after = (self._commit_record(n)["partitions"] for n in (number - 1, number))
+        for value, write in before.items() - after.items():
+            still_used = write in after.values()
+            files.remove_own(self.spark, self._folder(write, value if still_used else None))
+
     def superseded_folders(self) -> list[str]:
         """Partition folders that the current table does not use. Ask while nobody is writing."""
         current = self._latest()["partitions"]
@@ -119,6 +141,9 @@ class SnapshotTable:
             if current.get(value) != write
         ]
 
+    def _new_write(self) -> str:
+        return files.own_folder(self.spark, self._folder("w")).rpartition("=")[2]
+
     def _folder(self, write: str, value: str | None = None) -> str:
         folder = f"{self.path}/data/write={write}"
         return folder if value is None else f"{folder}/{self.partition_by}={value}"
@@ -130,30 +155,42 @@ class SnapshotTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*columns)
 
-    def _write(self, rows: DataFrame, write: str, rebalance: bool = True) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, write: str, rebalance: bool = True, rows_per_file: int | None = None
+    ) -> dict[str, str]:
         """Add the rows to an uncommitted write, and map the partitions it now has to it."""
         column, folder = self.partition_by, self._folder(write)
         writer = partitioned_writer(rows, column) if rebalance else rows.write.partitionBy(column)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.mode("append").parquet(folder)
         return dict.fromkeys(files.partition_values(self.spark, folder, column), write)
 
     def _commit(self, commit: dict, columns: Mapping[str, str], written: Mapping[str, str]) -> None:
         """Publish the record after `commit`. This fails if another writer got there first."""
         number, partitions = commit["number"] + 1, commit["partitions"] | written
-        record = commit | {"number": number, "columns": columns, "partitions": partitions}
-        files.write_text(self.spark, self._record(number), json.dumps(record), replace=False)
+        layout = {"columns": columns, "partition_by": self.partition_by}
+        record = commit | layout | {"number": number, "partitions": partitions}
+        path = _record_path(self.path, number)
+        files.write_text(self.spark, path, json.dumps(record), replace=False)
 
-    def _record(self, number: int) -> str:
-        return f"{self.path}/commits/{number:010}.json"
+    def _commit_record(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, _record_path(self.path, number)))
 
     def _latest(self) -> dict:
         """The newest record. Numbers have no gaps, so bisection finds it without a listing."""
 
         def is_unused(number):
-            return not files.exists(self.spark, self._record(number))
+            return not files.exists(self.spark, _record_path(self.path, number))
 
         unused = next(2**power for power in count() if is_unused(2**power))
         newest = bisect_left(range(1, unused), True, key=is_unused)
         if not newest:
             return {"number": 0, "columns": {}, "partitions": {}, "applied": {}}
-        return json.loads(files.read_text(self.spark, self._record(newest)))
+        return self._commit_record(newest)
+
+
+def open_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table stored at `path`, whichever column it is split by."""
+    first = json.loads(files.read_text(spark, _record_path(path, 1)))
+    return SnapshotTable(spark, path, first["partition_by"])

@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbledger.functions.text import csv_fields, csv_records, field_at, header_line, header_places
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS, ddl
-from kerbledger.sources.csv_format import READ_OPTIONS
 from kerbledger.sources.tables import TABLES
 from kerbledger.sources.whole_files import FILE_COLUMNS, as_uploads
 
@@ -35,12 +36,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_bronze(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """CSV exports in the standard column order as they land; another header stops the stream.
+    """CSV exports as they land, as all-text Bronze. Each file is held whole, and none stops the stream.
 
-    Use `stream_uploads` for files whose headers cannot be trusted.
+    Fields bind by their file's own header, and a column that it lacks or repeats is null. In a
+    record with too many or too few fields no value can be placed, so it gives a row of nulls, which
+    the quality monitor counts.
     """
-    reader = _reader(spark, dict.fromkeys(BRONZE_HEADERS, "string"), batch_bytes)
-    return reader.options(**READ_OPTIONS, enforceSchema="false").csv(folder).toDF(*BRONZE)
+    content, header, fields = F.col("content"), F.col("header"), F.col("fields")
+    records = (
+        stream_uploads(spark, folder, batch_bytes)
+        .withColumn("header", csv_fields(header_line(content)))
+        .withColumns({"places": header_places(header, BRONZE_HEADERS), "width": F.size(header)})
+        .select("places", "width", F.posexplode(csv_records(content)).alias("number", "record"))
+        .where("number > 0")
+        .withColumn("fields", csv_fields(F.col("record")))
+        .withColumn("fields", F.when(F.size(fields) == F.col("width"), fields))
+    )
+    return records.select(
+        *(field_at(fields, F.col("places")[at]).alias(name) for at, name in enumerate(BRONZE))
+    )
 
 
 def stream_uploads(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

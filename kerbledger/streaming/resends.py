@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbledger.functions.money import euros
-from kerbledger.functions.times import week_start
+from kerbledger.functions.numbers import quotient
+from kerbledger.functions.times import MINUTES_PER_HOUR, minute_number, week_start
+from kerbledger.operators.large_groups import look_up
 from kerbledger.operators.payments import dated_payments, payments, where_known
 from kerbledger.operators.standardize import standardize
 from kerbledger.schemas import PAYMENT_IDS
@@ -78,8 +80,8 @@ def _versions(silver: DataFrame, resent: bool) -> DataFrame:
 def _pairs(versions: DataFrame, number: int) -> DataFrame:
     """The pairs of original and resend of which at least one came in batch `number`.
 
-    The original's week is part of the join key, so a payment with very many versions is spread
-    over tasks and a resend meets only those close to it in time.
+    A resend first finds the hours in which its payment has originals close to it in time, and then
+    those originals. So a payment with very many versions is spread over tasks, an hour's in each.
     """
 
     def side(resent, name):
@@ -95,12 +97,17 @@ def _pairs(versions: DataFrame, number: int) -> DataFrame:
 
     steps_back = range(0, CORRECTION_PERIOD.days + 1, 7)
     in_reach = F.array(*(F.date_sub(week_of("resent_at"), days) for days in steps_back))
-    originals = side(False, "original").withColumn("week", week_of("original_at"))
+    hour = quotient(minute_number(F.col("original_at")), MINUTES_PER_HOUR)
+    originals = side(False, "original").withColumns({"week": week_of("original_at"), "hour": hour})
     resends = side(True, "resent").withColumn("week", F.explode(in_reach))
     keys = [*PAYMENT_IDS, "week"]
     new_original, new_resend = F.col("original_batch") == number, F.col("resent_batch") == number
-    pairs = originals.join(resends.where(new_resend), keys).unionByName(
-        originals.where(new_original).join(resends.where(~new_resend), keys)
+    hours = originals.groupBy(*keys, "hour").agg(F.bool_or(new_original).alias("has_new"))
+    pairs = (
+        resends.join(hours, keys)
+        .where(new_resend | F.col("has_new"))
+        .join(originals, [*keys, "hour"])
+        .where(new_resend | new_original)
     )
     wait = F.col("resent_at") - F.col("original_at")
     return pairs.where((wait > timedelta(0)) & (wait <= CORRECTION_PERIOD)).select(
@@ -120,7 +127,7 @@ def start_correction_matcher(
 
     Either half may arrive first and arbitrarily late, so a stream-stream join would hold all of
     Silver in its state for ever. Instead each batch's distinct versions are filed by week of server
-    time, and the batch is joined only with the weeks within its reach.
+    time. A batch scans the weeks within its reach and shuffles only its own payments' rows of them.
     """
     history = AppendLog(silver.sparkSession, f"{root}/versions", _VERSIONS, filed_by="received_at")
     adjustments = _adjustments(silver.sparkSession, root)
@@ -128,8 +135,15 @@ def start_correction_matcher(
     def write(batch, number):
         history.write(batch.distinct(), number)
         weeks = history.weeks_near(number, CORRECTION_PERIOD)
-        reported = adjustments.read(weeks).where(F.col("batch") < number).drop("batch")
-        adjustments.write(_pairs(history.read(weeks), number).subtract(reported), number)
+        nearby, earlier = history.read(weeks), F.col("batch") < number
+        arrived = nearby.where(F.col("batch") == number)
+
+        def of_these_payments(rows):
+            return look_up(rows, arrived.select(*PAYMENT_IDS), list(PAYMENT_IDS), "left_semi")
+
+        versions = arrived.unionByName(of_these_payments(nearby.where(earlier)))
+        reported = of_these_payments(adjustments.read(weeks).where(earlier)).select(*_ADJUSTMENTS)
+        adjustments.write(_pairs(versions, number).subtract(reported), number)
 
     both = _versions(silver, resent=False).unionByName(_versions(standardize(resent), resent=True))
     return start_batches(both, root, "adjustments", write, every)

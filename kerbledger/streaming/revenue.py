@@ -18,7 +18,7 @@ from kerbledger.operators.standardize import standardize
 from kerbledger.operators.weekly import summaries_by_week
 from kerbledger.sources.gold import advance_latest, write_weekly_reports
 from kerbledger.sources.snapshots import SnapshotTable
-from kerbledger.streaming.runtime import State, start_batches, start_upserting
+from kerbledger.streaming.runtime import KEPT_VERSIONS, State, start_batches, start_upserting
 
 
 def _park_facts(spark: SparkSession, root: str) -> SnapshotTable:
@@ -46,20 +46,22 @@ def _summaries(spark: SparkSession, root: str) -> SnapshotTable:
 
 
 def start_weekly_reports(
-    bronze: DataFrame, root: str, gold: str, every: str | None = None
+    bronze: DataFrame, root: str, gold: str, every: str | None = None, as_of: date = date.max
 ) -> StreamingQuery:
     """Publish again the report of each week that a batch changes, then advance the pointer.
 
-    The pointer never moves back, so it does not follow a wrong clock into the future.
+    The pointer goes to the newest week and never moves back. To keep it from following a wrong
+    clock into the future, give `as_of`: weeks that start later are published but not pointed at.
     """
     spark = bronze.sparkSession
     table = _summaries(spark, root)
 
     def write(changed, _):
         weeks = table.upsert(changed, ["week_start", "park"])
+        table.expire(KEPT_VERSIONS)
         if weeks:
             mondays = write_weekly_reports(table.read(weeks), gold)
-            if begun := [monday for monday in mondays if monday <= date.today()]:
+            if begun := [monday for monday in mondays if monday <= as_of]:
                 advance_latest(spark, gold, max(begun))
 
     summaries = summaries_by_week(standardize(bronze))

@@ -18,8 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbledger.sources.snapshots import SnapshotTable
 
+# The session's setting for the most partitions that small state is spread over, and its default.
+SMALL_STATE_SETTING = "spark.kerbledger.smallStatePartitions"
+SMALL_STATE_PARTITIONS = 16
+# How many earlier versions of its table a stream leaves in place for readers that are under way.
+KEPT_VERSIONS = 10
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_SMALL_STATE_PARTITIONS = 16
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,8 +50,8 @@ class State(Enum):
     def settings(self, spark: SparkSession) -> dict[str, str]:
         """The settings that a query with such state starts under."""
         if self is State.SMALL:
-            partitions = min(int(spark.conf.get(_PARTITIONS)), _SMALL_STATE_PARTITIONS)
-            return {_PARTITIONS: str(partitions)}
+            most = spark.conf.get(SMALL_STATE_SETTING, str(SMALL_STATE_PARTITIONS))
+            return {_PARTITIONS: min(spark.conf.get(_PARTITIONS), most, key=int)}
         return {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
 
 
@@ -104,6 +109,7 @@ def start_upserting(
 
     def write(changed, _):
         table.upsert(changed, keys)
+        table.expire(KEPT_VERSIONS)
 
     return start_batches(rows, *split(table.path), write, every, state)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbledger.functions.money import euros
-from kerbledger.functions.parking import park_bucket
 from kerbledger.functions.times import MINUTES_PER_HOUR, minutes_between, plus_minutes
 from kerbledger.operators.payments import (
     by_card,
@@ -18,24 +17,49 @@ from kerbledger.operators.payments import (
 )
 from kerbledger.operators.standardize import standardize
 from kerbledger.sources.snapshots import SnapshotTable
-from kerbledger.streaming.runtime import State, start_batches, start_upserting
+from kerbledger.streaming.runtime import KEPT_VERSIONS, start_batches
 
 METER = ("park_code", "meter_code")
 QUIET_HOURS = 48
 SESSION_GAP_MINUTES = 30
 
+# The batch number under which the compacted board is filed, before all real ones.
+_COMPACTED = -1
+
 
 def _payments(bronze: DataFrame) -> DataFrame:
     return dated_payments(standardize(bronze)).withColumnRenamed("terminal_code", "meter_code")
 
 
 def _status(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{root}/status", "bucket")
+    return SnapshotTable(spark, f"{root}/status", "batch")
+
+
+def _current_status(table: SnapshotTable) -> DataFrame:
+    rows = table.read()
+    figures = F.struct(*rows.drop(*METER, "batch").columns)
+    latest = rows.groupBy(*METER).agg(F.max_by(figures, "batch").alias("latest"))
+    return latest.select(*METER, "latest.*")
 
 
-def start_terminal_status(bronze: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep each terminal's running takings and latest payment current. State is a row each."""
+def start_terminal_status(
+    bronze: DataFrame, root: str, every: str | None = None, compact_after: int = 50
+) -> StreamingQuery:
+    """Keep each terminal's running takings and latest payment current. State is a row each.
+
+    A batch stores only the terminals it changed. After `compact_after` batches, these are folded
+    into the board.
+    """
     table = _status(bronze.sparkSession, root)
+
+    def write(changed, number):
+        table.replace(changed.withColumn("batch", F.lit(number).cast("bigint")))
+        table.expire(KEPT_VERSIONS)
+        if len(batches := table.versions()) > compact_after:
+            board = _current_status(table).withColumn("batch", F.lit(_COMPACTED).cast("bigint"))
+            table.replace(board, batches)
+            table.expire(KEPT_VERSIONS)
+
     latest = F.max(F.struct("paid_at", "cents"))
     status = (
         _payments(bronze)
@@ -47,9 +71,8 @@ def start_terminal_status(bronze: DataFrame, root: str, every: str | None = None
             euros(latest["cents"]).alias("last_amount"),
             F.max(F.when(by_card(), F.col("paid_at"))).alias("last_card_at"),
         )
-        .withColumn("bucket", park_bucket(F.col("park_code")))
     )
-    return start_upserting(status, table, METER, every, State.LARGE)
+    return start_batches(status, root, "status", write, every)
 
 
 def read_terminal_status(
@@ -59,7 +82,7 @@ def read_terminal_status(
 
     That flag changes without any payment at the terminal, so it is derived on reading.
     """
-    status = _status(spark, root).read().drop("bucket")
+    status = _current_status(_status(spark, root))
     parks = status.groupBy("park_code").agg(F.max("last_payment_at").alias("park_latest"))
     behind = minutes_between(F.col("last_payment_at"), F.col("park_latest"))
     quiet = (behind > quiet_hours * MINUTES_PER_HOUR).alias("quiet")
@@ -94,15 +117,19 @@ def _sessions(spark: SparkSession, root: str) -> SnapshotTable:
 
 
 def _days_within_reach(table: SnapshotTable, minutes: DataFrame) -> list[date]:
-    """The partitions with a session on some day that the new payments touch or come close to."""
+    """The partitions with a session on some day that the new payments touch or come close to.
+
+    Days are compared as numbers, since a wrong clock's reach may leave the years of a `date`.
+    """
     reach = (-SESSION_GAP_MINUTES, SESSION_GAP_MINUTES)
-    near = F.array(*(F.to_date(plus_minutes(F.col("session_start"), side)) for side in reach))
-    days = [day for (day,) in minutes.select(F.explode(near)).distinct().collect()]
+    near = (F.unix_date(F.to_date(plus_minutes(F.col("session_start"), side))) for side in reach)
+    days = [day for (day,) in minutes.select(F.explode(F.array(*near))).distinct().collect()]
     if not days:
         return []
-    later = table.read().where(F.col("ends_on") >= min(days))
-    spans = later.groupBy("ends_on").agg(F.to_date(F.min("session_start"))).collect()
-    return [last for last, first in spans if any(first <= day <= last for day in days)]
+    later = table.read().where(F.unix_date("ends_on") >= min(days))
+    ends = (F.unix_date(F.to_date(F.min("session_start"))), F.unix_date("ends_on"))
+    spans = later.groupBy("ends_on").agg(*ends).collect()
+    return [ends_on for ends_on, first, last in spans if any(first <= day <= last for day in days)]
 
 
 def start_terminal_sessions(
@@ -129,6 +156,7 @@ def start_terminal_sessions(
             spells = spells.unionByName(table.read(days).drop("ends_on"))
         sessions = merge_spells(spells).withColumn("ends_on", F.to_date("last_payment_at"))
         table.replace(sessions, days, source="stream", sequence=number)
+        table.expire(KEPT_VERSIONS)
 
     arrivals = _payments(bronze).select(*METER, "paid_at", "cents")
     return start_batches(arrivals, root, "sessions", write, every)

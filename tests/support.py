@@ -158,10 +158,12 @@ def interrupt(*_, **__):
 
 
 def in_order(rows) -> list[tuple]:
-    def key(row):
-        return [(v is None, f"{v:.8e}" if isinstance(v, float) else v) for v in row]
+    def comparable(value):
+        if isinstance(value, float):
+            return f"{value:.8e}"
+        return str(value) if isinstance(value, datetime) else value
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows), key=lambda row: [(v is None, comparable(v)) for v in row])
 
 
 def rows_of(result, *columns) -> list[tuple]:
@@ -240,3 +242,17 @@ def executed_plan(result) -> str:
     with redirect_stdout(StringIO()) as explained:
         result.explain()
     return explained.getvalue().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result) -> int:
+    """Compute the result, and count the rows that its plan wrote to shuffles."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

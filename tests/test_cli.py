@@ -110,3 +110,24 @@ def test_a_ready_made_query_at_a_chosen_time(spark, run, tmp_path):
     write_data_dir(tmp_path / "tables", silver_transactions=rows)
     assert run("--output ~/out query weekly_summary_calendar ~/tables --as-of 2024-06-10") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "total_revenue") == [(7.0,)]
+
+
+def test_corrections_compaction_and_what_they_leave_behind(spark, run, tmp_path):
+    write_export(tmp_path / "late" / "town.csv", [bronze_row(system_id=10, address="two\nlines")])
+    run("bronze-to-silver ~/raw ~/silver")
+    assert run("correct ~/late ~/silver ~/lake --delivery late") == 1
+    assert run("correct ~/late ~/silver ~/lake --delivery late --multi-line") == 0
+    assert run("compact ~/lake/silver") == 0
+    assert run("--output ~/out superseded ~/lake/silver") == 0
+    ((folder,),) = rows_of(spark.read.parquet(str(tmp_path / "out")))
+    assert folder.endswith("transaction_date=2024-01-15")
+
+
+def test_declared_tests_and_stale_days(spark, run, tmp_path):
+    (tmp_path / "tests.toml").write_text('processed.amount = ["not_null"]')
+    run("bronze-to-silver ~/raw ~/silver")
+    run("build-marts ~/silver ~/marts --database {db}")
+    assert run("--output ~/failing test-tables ~/tests.toml --database {db}") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "failing")), "row_count") == [(1,)]
+    assert run("--output ~/stale stale-days --database {db}") == 0
+    assert spark.read.parquet(str(tmp_path / "stale")).isEmpty()

@@ -6,8 +6,10 @@ import pytest
 
 from kerbledger.operators import uploads
 from kerbledger.operators.standardize import cast_measures
+from kerbledger.plans.silver import bronze_to_silver
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS
-from kerbledger.sources.bronze import read_bronze, write_bronze
+from kerbledger.sources.bronze import BrokenExport, read_bronze, write_bronze
+from kerbledger.sources.silver import read_silver
 from kerbledger.sources.whole_files import read_uploads
 from tests.support import (
     bronze_frame,
@@ -16,6 +18,7 @@ from tests.support import (
     executed_plan,
     rows_of,
     settings,
+    stored_files,
     write_export,
 )
 
@@ -33,16 +36,63 @@ def test_columns_bind_by_each_files_own_header(spark, tmp_path):
     assert rows_of(cast_measures(read_bronze(spark, str(tmp_path)))) == rows_of(expected)
 
 
-def test_forty_layouts_take_two_scans(spark, tmp_path):
+def test_forty_layouts_take_one_scan(spark, tmp_path):
     rows = [bronze_row(system_id=number) for number in range(39)]
     rows.append(bronze_row(system_id=39, address="two\nlines"))
     for number, row in enumerate(rows):
         headers = random.Random(number).sample(BRONZE_HEADERS, len(BRONZE_HEADERS))
         write_export(tmp_path / f"town {number}.csv", [row], headers=headers)
 
-    bronze = cast_measures(read_bronze(spark, str(tmp_path)))
+    bronze = cast_measures(read_bronze(spark, str(tmp_path), multi_line=True))
     assert rows_of(bronze) == rows_of(cast_measures(bronze_frame(spark, rows)))
-    assert executed_plan(bronze).count("FileScan csv") == 2
+    assert executed_plan(bronze).count("FileScan csv") == 1
+
+
+def export_with_raw_addresses(path, addresses, **layout):
+    """A deliberately corrupted export: the addresses go in as they are, without any quoting."""
+    rows = [bronze_row(system_id=number, address="{}") for number in range(len(addresses))]
+    path.write_text(csv_text(rows, **layout).format(*addresses))
+
+
+@pytest.mark.parametrize("beside", [BRONZE_HEADERS, ("X", *BRONZE_HEADERS)], ids=["alike", "mixed"])
+@pytest.mark.parametrize(
+    "addresses",
+    [['"two\nlines"', '6" kerb', "plain"], ["a", '"open', "b", "c", '"open', "d"], ["one,more"]],
+    ids=["line break", "unclosed quotes", "long record"],
+)
+def test_a_broken_file_is_refused_by_name_before_any_write(spark, tmp_path, beside, addresses):
+    raw, silver = tmp_path / "raw", tmp_path / "silver"
+    write_export(raw / "sound.csv", [bronze_row()], headers=beside)
+    write_export(silver / "earlier.csv", [])
+    export_with_raw_addresses(raw / "broken.csv", addresses)
+    with pytest.raises(BrokenExport, match="broken.csv"):
+        bronze_to_silver(spark, str(raw), str(silver))
+    assert list(stored_files(silver)) == ["earlier.csv"]
+
+
+def test_multi_line_reading_takes_line_breaks_but_lets_no_quote_swallow_rows(spark, tmp_path):
+    raw, silver = tmp_path / "raw", str(tmp_path / "silver")
+    raw.mkdir()
+    export_with_raw_addresses(raw / "town.csv", ['"two\nlines"', '6" kerb', "plain"])
+    bronze_to_silver(spark, str(raw), silver, multi_line=True)
+
+    export_with_raw_addresses(raw / "town.csv", ["a", '"open', "b", "c", '"open', "d"])
+    with pytest.raises(Exception, match="town.csv"):
+        bronze_to_silver(spark, str(raw), silver, multi_line=True)
+    loaded = rows_of(read_silver(spark, silver), "system_id", "address", "amount")
+    assert loaded == [(0, "two\nlines", 2.0), (1, '6" kerb', 2.0), (2, "plain", 2.0)]
+
+
+def test_a_load_goes_over_its_exports_twice(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counters.getBytesRead() for counters in statistics)
+
+    export = tmp_path / "raw" / "city.csv"
+    write_export(export, [bronze_row()] * 50_000)
+    before = bytes_read()
+    assert bronze_to_silver(spark, str(export.parent), str(tmp_path / "silver")) == 50_000
+    assert (bytes_read() - before) / export.stat().st_size == pytest.approx(2, abs=0.2)
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path, odd_tables):

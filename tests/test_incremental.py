@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from kerbledger.operators.versions import latest_versions
-from kerbledger.plans import incremental
+from kerbledger.operators.large_groups import BROADCAST_SETTING
+from kerbledger.operators.versions import latest_versions, merge_changes
+from kerbledger.plans import compaction, incremental
 from kerbledger.schemas import SILVER
 from kerbledger.sources import files
+from kerbledger.sources.scratch import cut_lineage
 from kerbledger.sources.silver import silver_store
 from kerbledger.sources.snapshots import SnapshotTable
 from kerbledger.sources.tables import TABLES
@@ -20,6 +22,8 @@ from tests.support import (
     frame,
     interrupt,
     rows_of,
+    settings,
+    shuffled_rows,
     silver_frame,
     silver_row,
     stored_files,
@@ -100,9 +104,10 @@ class TestMerge:
     def test_whole_rows_move_and_only_their_days_are_rewritten(
         self, spark, table, monkeypatch, broadcast_limit
     ):
-        monkeypatch.setattr(incremental, "BROADCAST_CHANGES", broadcast_limit)
+        monkeypatch.setattr(incremental, "FEW_CHANGES", broadcast_limit)
         untouched = table.read([TUESDAY]).inputFiles()
-        changes = self.merge(table)
+        with settings(spark, {BROADCAST_SETTING: str(64 * broadcast_limit)}):
+            changes = self.merge(table)
 
         assert rows_of(changes, "system_id", "action") == [(1, "updated"), (3, "inserted")]
         updated = silver_row(terminal_date=self.MOVED, server_time=self.RESENT, address="new")
@@ -128,6 +133,52 @@ class TestMerge:
         assert rows_of(table.read(), "system_id") == [(1,), (2,), (2,), (3,)]
 
 
+def test_a_small_delivery_shuffles_only_the_stored_ids_that_it_matches(spark):
+    stored = cut_lineage(silver_frame(spark, [silver_row(system_id=n) for n in range(5000)]))
+    resent = [silver_row(system_id=n, server_time="01/02/2024 00:00") for n in range(4993, 5003)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = merge_changes(stored, silver_frame(spark, resent))
+        assert shuffled_rows(changes) == 10 + 7
+
+
+class TestCompaction:
+    ARRIVALS = {"15/01/2024 11:00": 5, "22/01/2024 00:00": 2, "?": 1}
+    ROWS = [
+        *(silver_row(server_time=time, system_id=n) for time, k in ARRIVALS.items() for n in range(k)),
+        *[silver_row(terminal_date="16/01/2024 09:00")] * 5,
+    ]
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        silver = cut_lineage(silver_frame(spark, self.ROWS).repartition(3))
+        compaction.store_deliveries(silver, str(tmp_path), rows_per_file=4)
+        return silver_store(spark, str(tmp_path))
+
+    def assert_holds(self, table, monday_files):
+        found = compaction.stored_files(table.spark, table.path)
+        assert rows_of(found) == [(MONDAY, monday_files), (TUESDAY, 2)]
+        assert rows_of(table.read(), *SILVER) == rows_of(silver_frame(table.spark, self.ROWS))
+
+    def test_only_days_with_surplus_files_are_rewritten_and_only_once(self, spark, table):
+        self.assert_holds(table, monday_files=4)
+        assert compaction.compact_silver(spark, table.path, 4) == [MONDAY]
+        self.assert_holds(table, monday_files=2)
+        assert compaction.compact_silver(spark, table.path, 4) == []
+
+    def test_a_stop_leaves_the_old_files_in_use(self, spark, table, monkeypatch):
+        before = table.read().inputFiles()
+        monkeypatch.setattr(files, "move_into_place", interrupt)
+        with pytest.raises(Interrupted):
+            compaction.compact_silver(spark, table.path, 4)
+        assert sorted(table.read().inputFiles()) == sorted(before)
+
+    def test_files_of_an_earlier_run_are_listed_but_not_removed(self, spark, table, monkeypatch):
+        monkeypatch.setattr(files, "_OWN_FOLDERS", set())
+        compaction.compact_silver(spark, table.path, 4)
+        self.assert_holds(table, monday_files=4 + 2)
+        assert spark.read.parquet(*table.superseded_folders()).count() == 8
+
+
 def test_a_delivery_is_counted_once_and_touches_only_its_days(spark, tmp_path):
     path = str(tmp_path)
     table = incremental.park_fact_store(spark, path)

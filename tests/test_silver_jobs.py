@@ -23,6 +23,7 @@ from tests.support import (
     bronze_row,
     read_csv_file,
     rows_of,
+    settings,
     silver_frame,
     silver_row,
     stored_files,
@@ -72,6 +73,47 @@ def test_every_short_mix_of_awkward_characters_survives_csv(spark, tmp_path):
     assert read_back == [(text, text, text) for text in texts]
 
 
+def test_silver_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, database):
+    def tasks_and_addresses():
+        table = catalog.read_table(spark, jobs.register_silver(spark, str(tmp_path), database))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+            found = [
+                rows.selectExpr("spark_partition_id()", "address").distinct().collect()
+                for rows in (read_silver(spark, str(tmp_path)), table)
+            ]
+        assert sorted(found[0]) == sorted(found[1])
+        return len({task for task, _ in found[0]}), {address for _, address in found[0]}
+
+    write_silver(silver_frame(spark, [silver_row(address="a")] * 500).coalesce(1), str(tmp_path))
+    assert tasks_and_addresses()[0] > 5
+
+    header, line, *_ = next(tmp_path.glob("*.csv")).read_text().splitlines()
+    (tmp_path / "foreign.csv").write_text(f"{header}\n{line}\n")
+    assert tasks_and_addresses()[0] > 5
+
+    (tmp_path / "foreign.csv").write_text(f"{header}\n{line}\n".replace(",a,", ',"b\nc",'))
+    assert tasks_and_addresses() == (2, {"a", "b\nc"})
+
+
+def test_an_integer_with_spaces_around_it_keeps_all_its_digits(spark, tmp_path, database):
+    (tmp_path / "part.csv").write_text(f"id\n {2**62 + 1}\n6\n")
+    table = catalog.read_table(spark, jobs.catalog_silver(spark, str(tmp_path), database))
+    assert (table.dtypes, rows_of(table)) == ([("id", "bigint")], [(6,), (2**62 + 1,)])
+
+
+def test_rediscovery_names_departures_and_keeps_declared_text(spark, tmp_path, database):
+    row = silver_row(address="a", banking_id="007", printed_id="x", user_type="") | {"extra": 1}
+    del row["origin"]
+    (tmp_path / "part.csv").write_text(f"{','.join(row)}\n{','.join(map(str, row.values()))}")
+    table, departures = jobs.rediscover_silver(spark, str(tmp_path), database)
+    assert departures == [
+        "origin is missing, declared string",
+        "printed_id is string, declared bigint",
+        "extra is bigint, declared nowhere",
+    ]
+    assert rows_of(spark.table(table), "banking_id", "printed_id", "extra") == [("007", "x", 1)]
+
+
 def test_registering_again_shows_the_new_files_and_schema(spark, tmp_path, database):
     (tmp_path / "part.csv").write_text("id,note\n1,2\n")
     table = jobs.catalog_silver(spark, str(tmp_path), database)

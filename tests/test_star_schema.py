@@ -7,13 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbledger.operators import data_tests
+from kerbledger.operators.staging import stage_transactions
 from kerbledger.operators.standardize import standardize
 from kerbledger.plans.silver import register_silver
 from kerbledger.plans.star_schema import TABLES, VIEWS, DataTestFailure, StarSchema
 from kerbledger.sources import catalog
 from kerbledger.sources.silver import write_silver
 from tests.nine_payments import NINE_PAYMENTS, RUN_TIME
-from tests.support import Interrupted, bronze_frame, bronze_row, interrupt, rows_of, stored_files
+from tests.support import (
+    Interrupted,
+    bronze_frame,
+    bronze_row,
+    frame,
+    interrupt,
+    rows_of,
+    stored_files,
+)
 
 
 def registered(spark, folder, database, rows) -> str:
@@ -34,7 +43,7 @@ def star(spark, tmp_path_factory):
 
 def test_views_are_not_stored_and_tables_are(spark, star):
     kinds = {model: spark.catalog.getTable(star.name(model)).tableType for model in VIEWS + TABLES}
-    assert kinds == dict.fromkeys(VIEWS, "TEMPORARY") | dict.fromkeys(TABLES, "EXTERNAL")
+    assert kinds == dict.fromkeys(VIEWS, "VIEW") | dict.fromkeys(TABLES, "EXTERNAL")
 
 
 def test_each_model_covers_its_own_rows(star):
@@ -93,12 +102,59 @@ def test_the_rows_behind_each_kind_of_test(star):
     assert rows_of(orphans, "terminal_pk") == [("1-3734",), ("2-3734",)]
 
 
-def test_a_new_session_gets_the_views_back(spark, star):
+def test_the_views_outlive_their_session(spark, star):
     later = StarSchema(spark.newSession(), star.database)
-    later.expose_views(f"{star.database}.processed")
     assert [later.read(view).count() for view in VIEWS] == [8, 9]
 
 
+def test_the_staging_view_reads_every_value_as_the_jobs_do(spark, odd_dir, database):
+    table = register_silver(spark, f"{odd_dir}/silver_transactions.parquet", database, "parquet")
+    StarSchema(spark, database).expose_views(table)
+    view, staged = spark.table(f"{database}.stage_transactions"), stage_transactions(spark.table(table))
+    assert (view.dtypes, rows_of(view)) == (staged.dtypes, rows_of(staged))
+
+
+def test_stored_failures_agree_with_the_counts_and_a_rerun_replaces_them(
+    spark, star, tmp_path, database
+):
+    def counted(test, rows):
+        by_value = test.kind in ("unique", "accepted_values")
+        assert rows.columns == star.read(test.model).columns
+        return *test.key, (rows.select(test.column).distinct() if by_value else rows).count()
+
+    failures = star.store_failures(f"{tmp_path}/failures")
+    assert sorted(counted(*one) for one in failures.items()) == rows_of(star.test().drop("passed"))
+
+    built(spark, tmp_path, database, [bronze_row()]).store_failures(f"{tmp_path}/failures")
+    assert spark.read.parquet(f"{tmp_path}/failures/*").isEmpty()
+
+
+def test_another_declaration_runs_other_tests(spark):
+    tables = {
+        "child": frame(spark, {"code": "string"}, [(code,) for code in ("a", "b", "b", "", None)]),
+        "parent": frame(spark, {"key": "string"}, [("a",), ("a",), (None,)]),
+    }
+    tests = data_tests.parse_tests(
+        """
+        child.code = ["not_null", "unique", { relationships = ["parent", "key"] }]
+        parent.key = [{ accepted_values = ["a"] }]
+        """
+    )
+    assert rows_of(data_tests.list_failing_values(tables.get, tests)) == [
+        ("child", "code", "not_null", None, 2),
+        ("child", "code", "relationships", "b", 2),
+        ("child", "code", "unique", "b", 2),
+        ("parent", "key", "accepted_values", None, 0),
+    ]
+    assert [row[3] for row in rows_of(data_tests.run_data_tests(tables.get, tests))] == [2, 2, 1, 0]
+
+
+@pytest.mark.parametrize("test", ['"positive"', '"accepted_values"', '{ relationships = ["a"] }'])
+def test_a_mistaken_declaration_is_refused(test):
+    with pytest.raises(ValueError, match="model.column"):
+        data_tests.parse_tests(f"model.column = [{test}]")
+
+
 def test_a_rebuild_after_a_stop_leaves_nothing_of_the_old_tables(
     spark, star, tmp_path, database, monkeypatch
 ):

@@ -3,9 +3,11 @@
 import json
 import random
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
+import duckdb
 import pytest
 
 from kerbledger.functions.money import decimals_as_doubles
@@ -15,8 +17,9 @@ from kerbledger.queries import live
 from kerbledger.schemas import BRONZE, BRONZE_HEADERS
 from kerbledger.sources.gold import latest_folder_name
 from kerbledger.sources.silver import read_silver
+from kerbledger.sources.snapshots import open_table
 from kerbledger.sources.tables import TABLES, load_table
-from kerbledger.streaming import loading, resends, revenue, terminals
+from kerbledger.streaming import loading, resends, revenue, runtime, terminals
 from kerbledger.streaming.arrivals import stream_bronze, stream_table, stream_uploads
 from kerbledger.streaming.runtime import finish
 from tests import plain
@@ -24,9 +27,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     bronze_row,
+    csv_text,
     read_csv_file,
     rows_of,
     settings,
+    silver_row,
+    write_data_dir,
     write_export,
     write_parquet,
 )
@@ -90,9 +96,28 @@ def forget_commit(root, batch: int) -> None:
         path.unlink()
 
 
-def in_three_arrivals(rows: list) -> list[list]:
-    shuffled = random.Random(0).sample(rows, len(rows))
-    return [shuffled[batch::3] for batch in range(3)]
+def wild_clock_rows() -> dict[str, list]:
+    """Rows for each table at the first and at the last readable minutes."""
+    pairs = [("01/01/0001 00:00", "01/01/0001 00:01"), ("31/12/9999 23:58", "31/12/9999 23:59")]
+    exports = [bronze_row(meter_date=time, server_date=time) for pair in pairs for time in pair]
+    return {
+        "meter_exports": exports,
+        "resent_exports": exports,
+        "silver_transactions": [silver_row(terminal_date=t, server_time=t) for t, _ in pairs],
+        "export_files": [("wild.csv", datetime.max, csv_text(exports))],
+    }
+
+
+def in_three_arrivals(tables: dict, name: str) -> list[list]:
+    """A table's rows in random order, with the wild clocks added to the second arrival."""
+    shuffled = random.Random(0).sample(tables[name], len(tables[name]))
+    return [shuffled[0::3], shuffled[1::3] + wild_clock_rows()[name], shuffled[2::3]]
+
+
+@pytest.fixture(scope="module")
+def arrived_dir(tmp_path_factory, odd_tables):
+    tables = {name: sum(in_three_arrivals(odd_tables, name), []) for name in wild_clock_rows()}
+    return write_data_dir(tmp_path_factory.mktemp("arrived"), **tables)
 
 
 def run_with_restarts(spark, folder, job: Job, tables: dict):
@@ -101,7 +126,7 @@ def run_with_restarts(spark, folder, job: Job, tables: dict):
     for batch in range(3):
         for table in job.tables:
             arrival = folder / f"{table}.parquet" / f"{batch}.parquet"
-            write_parquet(arrival, TABLES[table], in_three_arrivals(tables[table])[batch])
+            write_parquet(arrival, TABLES[table], in_three_arrivals(tables, table)[batch])
         streams = (stream_table(spark, str(folder), table) for table in job.tables)
         catch_up(job.start(*streams, str(root)))
         if batch == 1:
@@ -110,14 +135,16 @@ def run_with_restarts(spark, folder, job: Job, tables: dict):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_late_rows_change_nothing(spark, tmp_path, odd_tables, odd_dir, name):
+def test_restarts_and_late_rows_change_nothing(spark, tmp_path, odd_tables, arrived_dir, name):
     result = run_with_restarts(spark, tmp_path, JOBS[name], odd_tables)
-    assert_matches_sql(result.dtypes, result.collect(), getattr(live, name), odd_dir)
+    # Windows around a wild clock leave the years of a `datetime`; DuckDB gives those as text.
+    rows = duckdb.from_arrow(result.toArrow()).fetchall()
+    assert_matches_sql(result.dtypes, rows, getattr(live, name), arrived_dir)
 
 
 def test_each_payment_passes_once_in_the_batch_that_first_has_it(spark, tmp_path, odd_tables):
     passed = {}
-    for rows in in_three_arrivals(odd_tables["meter_exports"]):
+    for rows in in_three_arrivals(odd_tables, "meter_exports"):
         for row in sorted(rows, key=lambda r: plain.read_time(r["server_date"]) or datetime.max):
             payment = (*(row[name] for name in BRONZE_IDS), plain.read_time(row["meter_date"]))
             cents = plain.read_cents(plain.read_number(row["amount"]))
@@ -179,16 +206,21 @@ def test_late_rows_republish_their_week_without_moving_the_pointer_back(spark, t
     assert pointer == {"folder_name": "week_15012024_21012024/"}
 
 
-def test_wild_clocks_neither_stop_the_reports_nor_capture_the_pointer(spark, tmp_path):
+@pytest.mark.parametrize(
+    "guard, pointer",
+    [({}, "week_27129999_020110000/"), ({"as_of": date(2024, 1, 15)}, "week_15012024_21012024/")],
+)
+def test_the_pointer_goes_to_the_newest_week_up_to_an_optional_day(spark, tmp_path, guard, pointer):
     days = ("01/01/0001", "15/01/2024", "31/12/9999")
     rows, gold = [bronze_row(meter_date=f"{day} 09:00") for day in days], tmp_path / "gold"
-    arrive(spark, tmp_path, revenue.start_weekly_reports, "monday", rows, str(gold))
+    start = partial(revenue.start_weekly_reports, **guard)
+    arrive(spark, tmp_path, start, "monday", rows, str(gold))
     assert sorted(report.parent.name for report in gold.glob("*/*/report.csv")) == [
         "week_01010001_07010001",
         "week_15012024_21012024",
         "week_27129999_020110000",
     ]
-    assert latest_folder_name(spark, str(gold)) == "week_15012024_21012024/"
+    assert latest_folder_name(spark, str(gold)) == pointer
 
 
 def test_a_late_payment_bridges_two_sessions_across_midnight(spark, tmp_path):
@@ -213,3 +245,44 @@ def test_small_state_is_not_spread_over_a_large_clusters_partitions(spark, tmp_p
         arrive(spark, tmp_path, revenue.start_daily_park_facts, "monday", [bronze_row()])
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(list(tmp_path.glob("checkpoints/park_facts/state/0/[0-9]*"))) == 16
+
+
+def test_streamed_files_bind_by_name_and_broken_records_shift_nothing(spark, tmp_path):
+    raw, sound = tmp_path / "raw", [bronze_row(address='two\r\n"lines"'), bronze_row(system_id=2)]
+    write_export(raw / "reordered.csv", sound, headers=("X", *BRONZE_HEADERS[::-1]), line_end="\r\n")
+    # Deliberately corrupted: two quotes that are never closed, and one comma too many.
+    broken = csv_text([bronze_row(system_id=number, address="{}") for number in (3, 4, 5)])
+    (raw / "broken.csv").write_text("\ufeff" + broken.format('"open', '"too', "a,b"), "utf-8")
+    catch_up(loading.start_bronze_to_silver(stream_bronze(spark, str(raw)), str(tmp_path)))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/silver"), "system_id", "address", "amount") == [
+        (1, 'two\r\n"lines"', 2.0),
+        (2, "1 Main Street, Dublin", 2.0),
+        (3, '"open', 2.0),
+        (4, '"too', 2.0),
+        (None, None, None),
+    ]
+
+
+def test_a_batch_stores_only_its_own_terminals_until_the_board_is_compacted(spark, tmp_path):
+    def stored_after(name, *numbers):
+        start = partial(terminals.start_terminal_status, compact_after=2)
+        arrive(spark, tmp_path, start, name, [bronze_row(meter_code=number) for number in numbers])
+        return rows_of(open_table(spark, f"{tmp_path}/status").read(), "batch", "meter_code")
+
+    assert stored_after("all", 1, 2) == [(0, 1), (0, 2)]
+    assert stored_after("one", 2) == [(0, 1), (0, 2), (1, 2)]
+    assert stored_after("again", 2) == [(-1, 1), (-1, 2)]
+    forget_commit(tmp_path, 2)
+    stored_after("none")
+    board = terminals.read_terminal_status(spark, str(tmp_path))
+    assert rows_of(board, "meter_code", "transactions") == [(1, 1), (2, 3)]
+
+
+def test_a_running_stream_removes_the_versions_that_it_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "KEPT_VERSIONS", 1)
+    with settings(spark, {runtime.SMALL_STATE_SETTING: "1"}):
+        for name in "abcd":
+            arrive(spark, tmp_path, revenue.start_daily_park_facts, name, [bronze_row()])
+    table = open_table(spark, f"{tmp_path}/park_facts")
+    assert rows_of(table.read(), "total_transactions") == [(4,)]
+    assert rows_of(spark.read.parquet(*table.superseded_folders()), "total_transactions") == [(3,)]

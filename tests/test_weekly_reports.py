@@ -159,3 +159,14 @@ def test_one_broken_store_does_not_hide_the_others(spark, silver, tmp_path):
         ("sound", 2, "ok"),
     ]
     assert rows_of(found.where("status = 'ok'"), *GOLD) == MONDAY_TO_SUNDAY
+
+
+def test_a_republished_week_holds_one_csv(spark, silver, tmp_path):
+    week = (tmp_path / REPORT).parent
+    week.mkdir(parents=True)
+    for name in ("a.csv", "b.csv"):
+        (week / name).write_text("stale")
+    publish(silver, tmp_path)
+    assert [path.name for path in week.glob("*.csv")] == ["a.csv"]
+    assert [path.read_text() for path in week.glob("b.csv.superseded-*")] == ["stale"]
+    assert read_latest_report(spark, str(tmp_path)).collect() == MONDAY_TO_SUNDAY
