@@ -9,7 +9,6 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +105,8 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     def one_pass(first):
         part = index.where(F.col("place").between(first, first + per_pass - 1)).drop("place")
         near = probes.join(F.broadcast(part), "key").where(distance <= search.radius)
-        return cut_lineage(near.select("id", "item", position.alias("position"), span.alias("span")))
+        stretches = near.select("id", "item", position.alias("position"), span.alias("span"))
+        return cut_lineage(stretches)
 
     passes = map(one_pass, range(1, max(indexed.count(), 1) + 1, per_pass))
     return reduce(DataFrame.union, passes).distinct()
@@ -145,7 +145,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     items = cut_lineage(listed.select("item", "words").distinct())
 
     def total(weights):
-        return F.aggregate(weights, F.lit(0).cast("bigint"), lambda so_far, one: so_far + one.weight)
+        return F.aggregate(weights, F.expr("0L"), lambda so_far, one: so_far + one.weight)
 
     stretches = _candidates(texts, items, search).withColumn("found", _shingles(F.col("span")))
     weights = cut_lineage(_weighted_shingles(items))
@@ -155,7 +155,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     joint = total("weights") + (F.size("found") - F.size("shared")) * F.col("foreign")
     ranking = F.struct((-total("shared") / joint).alias("negated"), "position")
     return (
-        look_up(compared.select("id", "item", ranking.alias("best")), listed.drop("words"), ["item"])
+        look_up(compared.withColumn("best", ranking), listed.drop("words"), ["item"])
         .groupBy("id", "item_id")
         .agg(F.min("best").alias("best"))
         .select("id", "item_id", "best.position", (-F.col("best.negated")).alias("similarity"))

@@ -79,7 +79,7 @@ def subtract(whole: Column, part: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """1 for equal fingerprints, else the estimated share in common paragraphs, give or take 0.09."""
+    """1 for equal fingerprints, else the share in common paragraphs, give or take 0.09."""
 
     def signed(lane):
         return F.shiftright(F.shiftleft(lane, 16), 16).cast("double")

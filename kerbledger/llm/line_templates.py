@@ -31,7 +31,7 @@ class Parsing:
     copies of a document count once, since removing those is a job of its own.
 
     Near copies do count, and cutting their common lines leaves scraps that no longer look alike.
-    Where near-duplicate removal follows, set `spare_near_copies`: a template is then kept if in most
+    Where near-duplicate removal follows, set `spare_near_copies`: a template then stays if in most
     of its texts the longest other line starts with the same tokens.
     """
 

@@ -118,7 +118,11 @@ def _candidates(buckets: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Pairs with the given columns of their `id`, and as `other_...` those of their `other`."""
+    """Pairs with the given columns of their `id`, and as `other_...` those of their `other`.
+
+    A hub is the `other` of its whole family. Both sides of that join are plain shuffles, which is
+    the form in which adaptive execution splits a busy key.
+    """
     own = sets.select("id", *columns)
     other = own.toDF("other", *(f"other_{name}" for name in columns))
     return pairs.join(own, "id").join(other, "other")
@@ -153,7 +157,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     return (
         _both_sides(likely.where("likely"), sets, "shingles", "size")
-        .where(shared * (100 + rule.percent) >= (F.col("size") + F.col("other_size")) * rule.percent)
+        .where(shared * (100 + rule.percent) >= F.expr("size + other_size") * rule.percent)
         .select("id", "other")
     )
 
@@ -171,13 +175,14 @@ def _rare_shingles(crowd: DataFrame, rule: Similarity) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     most_shared = F.row_number().over(commonest_first).cast("bigint")
+    reach = F.floor(most_shared * (100 + rule.percent) / rule.percent) - F.col("size")
     return (
         look_up(shingles, counts, ["shingle"], frequency="count")
         .select(
             "shingle",
             "id",
             "size",
-            (F.floor(most_shared * (100 + rule.percent) / rule.percent) - F.col("size")).alias("reach"),
+            reach.alias("reach"),
             (F.sum("holders").over(whole_set) / F.sqrt("size")).alias("centrality"),
         )
         .where(F.col("reach") * 100 >= F.col("size") * rule.percent)

@@ -1,4 +1,4 @@
-"""The corpus operators as ready-made queries: functions of `(spark, data_dir)` over whole tables."""
+"""The corpus operators as ready-made queries: functions of `(spark, data_dir)` on whole tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -174,7 +174,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: `doc_id`, `start` (the tokens before it), `n_tokens` and packed `ids`."""
+    """Per document: `doc_id`, `start` (the tokens before it), `n_tokens` and its packed `ids`."""
     index = spark.read.parquet(f"{folder}/index")
     by_frequency = np.array(json.loads(files.read_text(spark, f"{folder}/ranks.json")), "<u4")
     uri = _shard_folder(spark, folder)
@@ -190,7 +190,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             body, sizes = np.frombuffer(content, np.uint8)[HEADER_BYTES:], lengths.values.to_numpy()
             ids = by_frequency.take(unpack(body[:count], body[count:], sizes))
             offsets = offsets_of(sizes)
-            columns = [doc_ids.values, start.as_py() + offsets[:-1], sizes, cut_binary(ids, offsets)]
+            starts = start.as_py() + offsets[:-1]
+            columns = [doc_ids.values, starts, sizes, cut_binary(ids, offsets)]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
     # The index is tiny beside the work it stands for, so Spark must not size the tasks by it.

@@ -44,7 +44,8 @@ def test_safe_boundaries_never_change_the_pieces(text, chunk_chars):
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, rank_file, library, chunk_chars):
     texts = [*AWKWARD_TEXTS * 2, " ".join(prose(0, 30_000)), "ab" * 30_000]
     documents = documents_of(spark, texts).withColumns({"ids": F.lit(1), "decoded": F.lit(2)})
-    tokens = byte_bpe.decode(byte_bpe.encode(documents, rank_file, chunk_chars=chunk_chars), rank_file)
+    encoded = byte_bpe.encode(documents, rank_file, chunk_chars=chunk_chars)
+    tokens = byte_bpe.decode(encoded, rank_file)
     assert tokens.columns == ["doc_id", "ids", "n_tokens", "decoded"]
     for (_, ids, count, decoded), text in zip(rows_of(tokens), texts, strict=True):
         assert ids == library.encode_ordinary(text or "")

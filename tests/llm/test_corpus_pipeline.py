@@ -16,7 +16,8 @@ GREEK = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμν
 
 @pytest.fixture
 def data_dir(tmp_path):
-    write_parquet(tmp_path / "benchmark.parquet", {"item_id": "bigint", "text": "string"}, [(1, ITEM)])
+    columns = {"item_id": "bigint", "text": "string"}
+    write_parquet(tmp_path / "benchmark.parquet", columns, [(1, ITEM)])
     return tmp_path
 
 
@@ -24,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     clean = {n: " ".join(prose(n, 30_000 if n == 9 else 80)) for n in range(30)}
     clean |= {n: clean[n].translate(GREEK) for n in range(20, 30)}
     rows = [
-        *((n, f"{BANNER}\n{clean[n]}" if n < 6 else clean[n], "la" if n < 20 else "el") for n in clean),
+        *((n, f"{BANNER}\n{clean[n]}", "la") for n in range(6)),
+        *((n, clean[n], "la" if n < 20 else "el") for n in range(6, 30)),
         (8, clean[8], "la"),
         (None, " ".join(prose("no id", 50)), None),
         (40, None, "la"),

@@ -46,7 +46,8 @@ def test_fingerprints_within_the_radius_share_a_key(spark, radius):
         rows.append((one - 2**63, (one ^ sum(1 << bit for bit in bits)) - 2**63))
     keys = (simhash.block_keys(F.col(name), F.lit(7)) for name in ("one", "other"))
     flips = set(simhash.block_flips(radius))
-    for own, others in frame(spark, {"one": "bigint", "other": "bigint"}, rows).select(*keys).collect():
+    pairs = frame(spark, {"one": "bigint", "other": "bigint"}, rows)
+    for own, others in pairs.select(*keys).collect():
         assert any(key ^ other in flips for key, other in zip(own, others))
 
 
@@ -75,8 +76,10 @@ def test_light_edits_match_while_fragments_and_shared_wording_do_not(spark):
     ]
     documents = documents_of(spark, map(" ".join, texts))
     with without_broadcasts(spark):
-        found = find_benchmark_items(documents, benchmark_of(spark, items), Search(index_rows=70_000))
-        assert rows_of(found) == [(0, 0, 9, 38 / 40), (1, 0, 0, 37 / 39), (5, 7, 0, 1.0)]
+        in_two_passes = Search(index_rows=70_000)
+        found = find_benchmark_items(documents, benchmark_of(spark, items), in_two_passes)
+        # In the first text, the stretch that starts one word early ties with the edited item.
+        assert rows_of(found) == [(0, 0, 8, 38 / 40), (1, 0, 0, 37 / 39), (5, 7, 0, 1.0)]
 
 
 def test_odd_rows_and_short_items(spark):
@@ -97,7 +100,7 @@ def test_an_empty_side_gives_no_matches(spark, texts, items):
 def test_the_query_finds_what_a_plain_search_finds(spark, data_root):
     def spelled(table):
         texts = sample_texts(f"{data_root}/sf0.01", table).items()
-        return {key: " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""]) for key, text in texts}
+        return {key: re.sub(r"[\W_]+", " ", f" {text.lower()} ") for key, text in texts}
 
     documents, items = spelled("documents"), spelled("benchmark")
     planted = [(doc, item) for doc in documents for item in items if items[item] in documents[doc]]

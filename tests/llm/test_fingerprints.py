@@ -52,7 +52,8 @@ def test_inserting_deleting_and_editing_equal_hashing_afresh(spark):
     pairs = [(one, other) for one in AWKWARD_TEXTS for other in (*AWKWARD_TEXTS, "x\nx\nh")]
     one, other = fingerprint("one"), fingerprint("other")
     both = fingerprint(F.concat_ws("\n", "one", "other"))
-    laws = (add(one, other) == both, subtract(both, other) == one, add(one, change("one", "other")) == other)
+    edited = add(one, change("one", "other"))
+    laws = (add(one, other) == both, subtract(both, other) == one, edited == other)
     assert set(for_pairs(spark, pairs, *laws)) == {(True, True, True)}
 
 

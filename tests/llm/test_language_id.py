@@ -63,7 +63,8 @@ def test_long_texts_are_counted_whole(monkeypatch):
 
 
 def test_unseen_texts_get_their_language(spark, model):
-    texts = [invented(kind, 99) for kind in range(9)] + [invented(0, 1, 300) + invented(6, 1, 10**6)]
+    late_turn = invented(0, 1, 300) + invented(6, 1, 10**6)
+    texts = [*(invented(kind, 99) for kind in range(9)), late_turn]
     judged = identify_languages(documents_of(spark, texts), model)
     expected = [(n, f"l{kind}", False) for n, kind in enumerate([*range(9), 6])]
     assert rows_of(judged, "doc_id", "lang_pred", "ambiguous") == expected
@@ -90,7 +91,8 @@ def test_letterless_texts_are_undetermined_and_foreign_ones_ambiguous(spark, mod
 )
 def test_models_from_next_to_nothing(spark, rows, verdict):
     fitted = fit_language_model(frame(spark, LABELLED, rows))
-    assert rows_of(identify_languages(documents_of(spark, ["abc"]), fitted)) == [(0, "abc", *verdict)]
+    judged = identify_languages(documents_of(spark, ["abc"]), fitted)
+    assert rows_of(judged) == [(0, "abc", *verdict)]
     assert identify_languages(documents_of(spark, []), fitted).collect() == []
 
 

@@ -124,7 +124,7 @@ def test_the_query_matches_its_sql(spark, data_root):
 def test_a_register_holds_leading_zeros_and_mantissa_of_its_smallest_hash():
     smallest, larger = 7 << 56 | 0b0001_1010000000 << 42, 7 << 56 | 1 << 55
     registers = hyperminhash.registers_of(np.array([smallest, larger], np.uint64))
-    assert {at: int(registers[at]) for at in np.flatnonzero(registers)} == {7: 4 << 10 | 0b1010000000}
+    assert (np.count_nonzero(registers), registers[7]) == (1, 4 << 10 | 0b1010000000)
 
 
 @pytest.mark.parametrize("size", [40, 3000])
