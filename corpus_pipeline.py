@@ -58,7 +58,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ranks = tokenizer_path(RANK_FILE)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     tokens = byte_bpe.decode(byte_bpe.encode(docs.withColumn("lossless", digest), ranks), ranks)
-    return tokens.withColumn("lossless", F.col("lossless") == F.sha2("decoded", 256)).drop("decoded")
+    decodes_to_text = F.col("lossless") == F.sha2("decoded", 256)
+    return tokens.withColumn("lossless", decodes_to_text).drop("decoded")
 
 
 STAGES = [
