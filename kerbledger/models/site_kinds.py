@@ -85,7 +85,8 @@ def _starting_centres(
 ) -> np.ndarray:
     """The best of several k-means++ runs on the candidates, weighted by the terminals near them."""
     random, weights = np.random.default_rng(seed), np.ones(len(candidates))
-    for near, count in _with_nearest(profiles, candidates, "near").groupBy("near").count().collect():
+    crowds = _with_nearest(profiles, candidates, "near").groupBy("near").count()
+    for near, count in crowds.collect():
         weights[near] = count
 
     def errors(centres):
@@ -101,7 +102,7 @@ def _starting_centres(
             centres = np.array([np.average(candidates, 0, share) for share in shares])
         return centres
 
-    return min((run() for _ in range(STARTS)), key=lambda centres: errors(centres).min(axis=1).sum())
+    return min((run() for _ in range(STARTS)), key=lambda found: errors(found).min(axis=1).sum())
 
 
 def _lloyd_pass(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, set[int], float]:
@@ -136,7 +137,8 @@ def refine_kinds(profiles: DataFrame, means: np.ndarray) -> tuple[DataFrame, np.
         next_means, next_empty, moved = _lloyd_pass(assigned, means)
         if moved <= TOLERATED_SHARE and not empty:
             return assigned, means
-        assigned, means, empty = _with_nearest(profiles, means, "cluster_id"), next_means, next_empty
+        assigned = _with_nearest(profiles, means, "cluster_id")
+        means, empty = next_means, next_empty
         for kind in empty:
             (means[kind],) = _outliers(profiles, np.delete(means, kind, axis=0), 1, F.lit(1))
     raise RuntimeError(f"The kinds of site did not settle within {MAX_PASSES} passes.")

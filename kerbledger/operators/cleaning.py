@@ -18,7 +18,8 @@ _VERSION_ORDER = ("received_at", "cents", "paid_at", *TERMINAL, "payment_mean")
 def _commonest(rows: DataFrame, keys: list[str], names: tuple[str, ...]) -> DataFrame:
     """Per key: its number of `rows`, and each column's commonest value, ties to the smallest."""
     cells = F.posexplode(F.array(*(blank_to_null(F.col(name)) for name in names)))
-    counts = rows.select(*keys, cells.alias("place", "value")).groupBy(*keys, "place", "value").count()
+    values = rows.select(*keys, cells.alias("place", "value"))
+    counts = values.groupBy(*values.columns).count()
 
     def choice(place):
         eligible = (F.col("place") == place) & F.isnotnull("value")
@@ -60,5 +61,6 @@ def split_clean_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = latest.drop("rows")
     for keys, names in ((["park_code"], ("park",)), (list(TERMINAL), SITE)):
         size = 96 + F.octet_length(F.concat(*names))
-        kept = look_up(kept.drop(*names), _commonest(sound, keys, names), keys, "inner", size, "rows")
+        commonest = _commonest(sound, keys, names)
+        kept = look_up(kept.drop(*names), commonest, keys, row_bytes=size, frequency="rows")
     return kept.select(*SILVER), unsound.union(beaten.withColumn("reason", F.lit("repeated_id")))

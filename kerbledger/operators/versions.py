@@ -72,7 +72,7 @@ def merge_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Among a payment's candidates the latest server time wins, then the larger amount and the
     greater method. It is inserted if Silver lacks the payment, and updates it if it reached the
-    server later than every stored row. `stored_days` lists the days that those rows are filed under.
+    server later than every stored row. `stored_days` lists the days of those stored rows.
 
     Stored rows are matched with the candidates' ids where they lie, so what is shuffled follows the
     delivery and not the history, unless the ids are too many to broadcast.

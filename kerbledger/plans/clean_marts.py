@@ -25,7 +25,8 @@ def _edition(spark: SparkSession, folder: str) -> tuple[StarSchema, str]:
     """An edition's star schema, and the name under which its Silver is now registered."""
     database = basename(folder)
     catalog.create_database(spark, database, f"{folder}/catalog")
-    return StarSchema(spark, database), register_silver(spark, f"{folder}/silver", database, "parquet")
+    clean_table = register_silver(spark, f"{folder}/silver", database, "parquet")
+    return StarSchema(spark, database), clean_table
 
 
 def publish_clean_marts(

@@ -30,7 +30,7 @@ def _with_file_number(rows: DataFrame, keys: list[str], rows_per_file: int) -> D
 
 
 def store_deliveries(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Start a `silver_store` from Parquet Silver, with files of their own for each week's arrivals."""
+    """Start a `silver_store` from Parquet Silver, with separate files for each week's arrivals."""
     arrival = week_start(transaction_date(F.col("server_time")))
     rows = with_day(silver).withColumn("week", F.coalesce(arrival.cast("string"), F.lit("")))
     weeks = [week for (week,) in rows.select("week").distinct().collect()] or [""]
@@ -40,7 +40,8 @@ def store_deliveries(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER
     task = first_task + F.pmod(F.xxhash64(DAY, "file_number"), F.lit(tasks))
     numbered = _with_file_number(rows, [DAY, "week"], rows_per_file)
     dealt = numbered.repartitionById(len(weeks) * tasks, task.cast("int")).select(*SILVER, DAY)
-    silver_store(silver.sparkSession, path).create(dealt, rebalance=False, rows_per_file=rows_per_file)
+    table = silver_store(silver.sparkSession, path)
+    table.create(dealt, rebalance=False, rows_per_file=rows_per_file)
 
 
 def compact_silver(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> list:
@@ -54,7 +55,8 @@ def compact_silver(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER
         return []
     per_file = table.read().groupBy(DAY, "_metadata.file_path").count()
     surplus = F.count("*") - F.ceil(F.sum("count") / rows_per_file)
-    days = table.partitions_of(per_file.groupBy(DAY).agg(surplus.alias("surplus")).where("surplus > 0"))
+    per_day = per_file.groupBy(DAY).agg(surplus.alias("surplus"))
+    days = table.partitions_of(per_day.where("surplus > 0"))
     if days:
         numbered = _with_file_number(table.read(days), [DAY], rows_per_file)
         dealt = numbered.repartition(DAY, "file_number").select(*SILVER, DAY)

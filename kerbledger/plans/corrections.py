@@ -81,7 +81,8 @@ class CorrectionRun:
         """The stored `rows`, `transactions` and `revenue` per `output_name` and `period_start`."""
 
         def totals(name, rows, period, transactions, revenue):
-            return rows.groupBy(F.lit(name).alias("output_name"), rows[period].alias("period_start")).agg(
+            keys = F.lit(name).alias("output_name"), rows[period].alias("period_start")
+            return rows.groupBy(*keys).agg(
                 F.count("*").alias("rows"),
                 F.sum(transactions).alias("transactions"),
                 sum_or_zero(rows[revenue].cast("decimal(18,2)")).cast("double").alias("revenue"),
@@ -109,12 +110,13 @@ class CorrectionRun:
     def _restate_marts(self, days: set[str | None]) -> None:
         """Dimensions come from each day's distinct sites, so other days' payments are not read."""
         staged, stamp = stage_transactions(self.silver.read(days)), self.run_time
+        day = F.to_date("terminal_timestamp").alias(DAY)
         site = ("terminal_id", "park_id", "park_name", *marts.TERMINAL_ATTRIBUTES)
         by_day = {
             "fact_daily_payment": marts.fact_daily_payment(staged),
             "fact_daily_park": marts.fact_daily_park(staged, stamp),
             "fact_daily_terminal": marts.fact_daily_terminal(staged, stamp),
-            "daily_sites": staged.select(F.to_date("terminal_timestamp").alias(DAY), *site).distinct(),
+            "daily_sites": staged.select(day, *site).distinct(),
         }
         writes = (partial(self._by_day(name).replace, rows, days) for name, rows in by_day.items())
         run_together(self.spark, *writes)
@@ -125,7 +127,8 @@ class CorrectionRun:
             "dim_parks": marts.dim_parks(sites, stamp),
             "dim_terminals": marts.dim_terminals(sites, stamp),
         }
-        writes = (partial(store, rows, self._by_day(name).path) for name, rows in dimensions.items())
+        folder = f"{self.root}/marts"
+        writes = (partial(store, rows, f"{folder}/{name}") for name, rows in dimensions.items())
         run_together(self.spark, *writes)
 
     def _restate_reports(self, days: set, versions: dict, reported: set[date]) -> list[date]:

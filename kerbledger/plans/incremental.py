@@ -93,7 +93,7 @@ def _bucketed(terminals: DataFrame, path: str) -> DataFrame:
 def start_terminal_store(
     known_terminals: DataFrame, path: str, buckets: int = TERMINAL_BUCKETS
 ) -> None:
-    """Store the first content of a `terminal_store`, whose parks are dealt over `buckets` for good."""
+    """Store the first content of a `terminal_store`, which keeps its number of `buckets`."""
     table = terminal_store(known_terminals.sparkSession, path)
     if not table.exists():
         files.write_text(table.spark, f"{path}/buckets", str(buckets))

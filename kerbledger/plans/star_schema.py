@@ -42,7 +42,7 @@ class DataTestFailure(Exception):
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The eight models of one database, called `<database>.<model>` in every session of its catalog.
+    """The eight models of a database, called `<database>.<model>` in every session of its catalog.
 
     Only if Silver itself is a temporary view are the two views temporary too, under the names
     `<database>_<model>`. With `parsed`, a stored copy of Silver's rows, building and testing read
@@ -83,8 +83,9 @@ class StarSchema:
         """Make models that were built earlier known to this catalog."""
         self.expose_views(silver_table)
         for model in TABLES:
-            schema = self.spark.read.parquet(f"{target}/{model}").schema
-            catalog.register_table(self.spark, self.name(model), f"{target}/{model}", schema, "parquet")
+            folder = f"{target}/{model}"
+            schema = self.spark.read.parquet(folder).schema
+            catalog.register_table(self.spark, self.name(model), folder, schema, "parquet")
 
     def build(self, silver_table: str, target: str, loaded_at: datetime | None = None) -> None:
         """Rebuild all models in full. Running it again after a stop gives the same tables.
@@ -130,13 +131,14 @@ class StarSchema:
         """Replace `<target>/<model>.<column>.<test>` with each test's offending rows, whole."""
 
         def replace(test):
-            return store(data_tests.offending_rows(test, self.read), f"{target}/{'.'.join(test.key)}")
+            rows = data_tests.offending_rows(test, self.read)
+            return store(rows, f"{target}/{'.'.join(test.key)}")
 
         tests = data_tests.STAR_TESTS
         return dict(zip(tests, run_together(self.spark, *(partial(replace, t) for t in tests))))
 
     def stale_days(self) -> DataFrame:
-        """Per day of the spine: what the views show, what the tables hold, and if they are `stale`."""
+        """Per day of the spine: what the views show, what the tables hold, and if it is `stale`."""
         parts = {
             "date_spine": ("date_day", F.lit(True).alias("in_spine")),
             "dim_dates": (F.col("date_id").alias("date_day"), F.lit(True).alias("listed")),
@@ -191,8 +193,9 @@ class StarSchema:
         return reduce(DataFrame.unionByName, map(describe, (*VIEWS, *TABLES)))
 
     def _staged(self, silver_table: str) -> DataFrame:
-        silver = catalog.read_table(self.spark, silver_table) if self.parsed is None else self.parsed
-        return stage_transactions(silver)
+        if self.parsed is not None:
+            return stage_transactions(self.parsed)
+        return stage_transactions(catalog.read_table(self.spark, silver_table))
 
     def _replace(
         self, model: str, staged: DataFrame, target: str, loaded_at: datetime | None

@@ -5,7 +5,6 @@ from functools import partial, reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbledger.analytics import quality
 from kerbledger.functions.money import decimals_as_doubles
@@ -158,7 +157,7 @@ def publish_clean_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that the marts have wrong once the new delivery is in Silver, seen by a new session."""
+    """The days that the marts have wrong once Silver has the new delivery, from a new session."""
     work = new_folder(spark, "marts")
     folder, database = f"{work}/processed", new_database(spark, work)
     write_silver(stored_silver(spark, data_dir), folder)

@@ -11,7 +11,8 @@ kept AS (
     ) = 1
 ),
 parks AS (
-    SELECT park_code, coalesce(first(park ORDER BY park IS NULL, n DESC, park), 'unknown') AS park_name
+    SELECT park_code,
+        coalesce(first(park ORDER BY park IS NULL, n DESC, park), 'unknown') AS park_name
     FROM (SELECT park_code, park, count(*) AS n FROM sound GROUP BY ALL)
     GROUP BY park_code
 ),

@@ -1,4 +1,4 @@
--- The other tests cannot fail: models hold only rows with ids, and two of the facts only dated ones.
+-- The other tests cannot fail: models hold only rows with ids, and two facts only dated ones.
 WITH staged AS (
     SELECT 'stage_transactions' AS model, system_id, park_code AS park_id,
         terminal_code AS terminal_id, paid_at AS terminal_timestamp, payment_mean AS payment_method,
@@ -18,7 +18,8 @@ method_days AS (
     WHERE payment_mean IS NOT NULL
 ),
 offenders AS (
-    SELECT *, ['terminal_timestamp', 'not_null'] AS test FROM staged WHERE terminal_timestamp IS NULL
+    SELECT *, ['terminal_timestamp', 'not_null'] AS test FROM staged
+    WHERE terminal_timestamp IS NULL
     UNION ALL BY NAME
     SELECT *, ['amount', 'not_null'] AS test FROM staged WHERE cents IS NULL
     UNION ALL BY NAME

@@ -5,9 +5,9 @@ WITH winners AS (
     QUALIFY row_number() OVER (
         PARTITION BY system_id, park_code, terminal_code
         ORDER BY received_at DESC, amount DESC, payment_mean DESC, origin DESC, server_time DESC,
-            terminal_date DESC, total_duration DESC, paid_duration DESC, total_duration_in_mins DESC,
-            paid_duration_in_mins DESC, printed_id DESC, zone_desc DESC, circuit_desc DESC,
-            park DESC, terminal_description DESC, address DESC
+            terminal_date DESC, total_duration DESC, paid_duration DESC,
+            total_duration_in_mins DESC, paid_duration_in_mins DESC, printed_id DESC,
+            zone_desc DESC, circuit_desc DESC, park DESC, terminal_description DESC, address DESC
     ) = 1
 ),
 known AS (
@@ -23,7 +23,8 @@ changes AS (
 moments AS (
     SELECT *, false AS later FROM silver
     UNION ALL BY NAME
-    SELECT *, true AS later FROM silver ANTI JOIN changes USING (system_id, park_code, terminal_code)
+    SELECT *, true AS later
+    FROM silver ANTI JOIN changes USING (system_id, park_code, terminal_code)
     UNION ALL BY NAME
     SELECT *, true AS later FROM changes
 ),
@@ -38,7 +39,8 @@ lines (output_name, period_start, later, n, cents) AS (
     UNION ALL
     SELECT 'fact_daily_terminal', transaction_date, later, count(*), sum(cents)
     FROM moments WHERE has_ids AND paid_at IS NOT NULL
-    GROUP BY transaction_date, later, park_code, park, terminal_code, zone_desc, circuit_desc, address
+    GROUP BY transaction_date, later, park_code, park, terminal_code, zone_desc, circuit_desc,
+        address
     UNION ALL
     SELECT 'weekly_report', week_start, later, count(terminal_code), sum(cents)
     FROM moments WHERE transaction_date < DATE '2024-02-05'

@@ -40,8 +40,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).where(F.trim("value") != "")
 
 
-def _scan(spark: SparkSession, folder: str, width: int, multi_line: bool, header: bool) -> DataFrame:
-    """Each record's first `width` fields, its text as `misfit` if it has not that many, its `file`."""
+def _scan(
+    spark: SparkSession, folder: str, width: int, multi_line: bool, header: bool
+) -> DataFrame:
+    """Each record's first `width` fields, its text as `misfit` if it has others, and its `file`."""
     schema = ddl({f"field_{place}": "string" for place in range(width)} | {"misfit": "string"})
     records = spark.read.options(**DIALECT).csv(
         folder,
@@ -71,7 +73,7 @@ def _file_checksum() -> Column:
 def _read_alike(
     spark: SparkSession, folder: str, header: list[str], multi_line: bool, seen: Observation | None
 ) -> DataFrame:
-    """The records under one header. `seen` gets a checksum of the files that do have that header."""
+    """The records under one header. `seen` gets a checksum of the files that have that header."""
     rows = _scan(spark, folder, len(header), multi_line, header=False)
     is_header = all_of(rows[place].eqNullSafe(name or None) for place, name in enumerate(header))
     if seen:
@@ -103,7 +105,7 @@ def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_mixed(spark: SparkSession, folder: str, multi_line: bool) -> DataFrame:
-    """Each record finds its file's column places by a join, so any number of layouts is one plan."""
+    """Records find their file's column places by a join, so any number of layouts is one plan."""
     places = header_places(F.col("header"), BRONZE_HEADERS).alias("places")
     layouts = cut_lineage(
         _file_headers(spark, folder).select("file", places, F.size("header").alias("width"))

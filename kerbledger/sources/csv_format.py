@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
     """Write the rows and record whether any value in the folder holds a line break."""
     spark, written = rows.sparkSession, Observation()
     had_breaks = mode == "append" and files.exists(spark, folder) and spans_lines(spark, folder)
-    texts = F.concat_ws("", *(rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"))
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
     rows.observe(written, breaks).write.options(**WRITE_OPTIONS).csv(folder, mode)
     marker = _MARKERS[had_breaks or written.get["breaks"] > 0]
@@ -38,8 +38,8 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 def recorded_line_breaks(spark: SparkSession, folder: str) -> bool | None:
     """Whether `write_csv` saw a line break in the folder's present files; None if it cannot say."""
     size = files.folder_bytes(spark, folder) if files.exists(spark, folder) else 0
-    found = (kind for kind, name in _MARKERS.items() if files.exists(spark, f"{folder}/{name}-{size}"))
-    return next(found, None)
+    markers = {kind: f"{folder}/{name}-{size}" for kind, name in _MARKERS.items()}
+    return next((kind for kind in markers if files.exists(spark, markers[kind])), None)
 
 
 def spans_lines(spark: SparkSession, folder: str) -> bool:
@@ -51,7 +51,7 @@ def spans_lines(spark: SparkSession, folder: str) -> bool:
     return not spark.read.text(folder).where(quotes % 2 == 1).isEmpty()
 
 
-def read_options(spark: SparkSession, folder: str, multi_line: bool | None = None) -> dict[str, str]:
+def read_options(spark: SparkSession, folder: str, multi_line: bool | None = None) -> dict:
     """The options that read a folder in splits wherever that is safe, or as `multi_line` says."""
     multi_line = spans_lines(spark, folder) if multi_line is None else multi_line
     return WHOLE_FILE_OPTIONS if multi_line else DIALECT

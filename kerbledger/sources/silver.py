@@ -20,7 +20,7 @@ LAYOUTS = (*FILE_FORMATS, "by_day", "merged")
 def write_silver(
     silver: DataFrame, folder: str, file_format: str = "csv", mode: str = "overwrite"
 ) -> None:
-    """Store the 26 Silver columns as headed CSV or as Parquet, by default in place of the folder."""
+    """Store the 26 Silver columns as headed CSV or as Parquet, by default replacing the folder."""
     if file_format == "csv":
         write_csv(silver.select(*SILVER), folder, mode)
     else:

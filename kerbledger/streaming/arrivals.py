@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_bronze(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """CSV exports as they land, as all-text Bronze. Each file is held whole, and none stops the stream.
+    """CSV exports as they land, as all-text Bronze. Each file is held whole; none stops the stream.
 
     Fields bind by their file's own header, and a column that it lacks or repeats is null. In a
     record with too many or too few fields no value can be placed, so it gives a row of nulls, which

@@ -86,7 +86,10 @@ class TestFleet:
         expect(
             fleet.terminal_silences,
             first + others,
-            [(1, 1, jan(4), jan(7, 9, 1), False, 4321, 1), (1, 2, jan(4), jan(7, 9, 1), True, 4321, 1)],
+            [
+                (1, 1, jan(4), jan(7, 9, 1), False, 4321, 1),
+                (1, 2, jan(4), jan(7, 9, 1), True, 4321, 1),
+            ],
         )
 
     def test_coins_in_a_card_minute_belong_to_no_run(self, expect):
@@ -179,7 +182,8 @@ class TestOccupancy:
         )
 
     def test_a_ticket_that_ends_as_another_starts_does_not_overlap_it(self, expect):
-        rows = [pay(ends=jan(16, 0)), pay(jan(15, 8), ends=jan(15)), pay(jan(20, 0), ends=jan(27, 0))]
+        longest = pay(jan(20, 0), ends=jan(27, 0))
+        rows = [pay(ends=jan(16, 0)), pay(jan(15, 8), ends=jan(15)), longest]
         week = [(1, on(day), 1, jan(day, 0)) for day in range(20, 27)]
         expect(occupancy.peak_occupancy, rows, [(1, on(15), 1, jan(15, 8)), *week])
 
@@ -286,7 +290,7 @@ class TestQuality:
 
     def test_copies_changes_and_collisions(self, expect):
         seconds = [pay("?", amount=2.004), pay(amount=2.005), pay(jan(16)), pay(park_code=2)]
-        rows = [row | {"system_id": n} for n, second in enumerate(seconds) for row in (pay(), second)]
+        rows = [row | {"system_id": n} for n in range(4) for row in (pay(), seconds[n])]
         expect(
             quality.duplicate_system_ids,
             [*rows, pay(system_id=9)],
@@ -306,7 +310,10 @@ class TestQuality:
         expect(
             conflicts,
             [pay(), pay(park="", address=None, zone_desc="Blue"), *[pay(park_code=2)] * 2],
-            [("dim_parks", "1", 2, None, "park_name"), ("dim_terminals", "1-1", 2, "zone_name", "address")],
+            [
+                ("dim_parks", "1", 2, None, "park_name"),
+                ("dim_terminals", "1-1", 2, "zone_name", "address"),
+            ],
         )
 
     def test_each_way_in_which_a_park_name_differs(self, expect):
@@ -361,7 +368,7 @@ class TestSites:
         expect(
             lambda silver: terminals.fill_missing_sites(silver, terminals.terminal_history(silver)),
             [*self.ROWS, *(pay(time, address=None, zone_desc="Own") for time in filled)],
-            [(1, 1, 1, time, "address", *site, "Own", "On-street") for time, site in filled.items()],
+            [(1, 1, 1, time, "address", *filled[time], "Own", "On-street") for time in filled],
         )
 
 

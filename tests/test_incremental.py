@@ -142,9 +142,9 @@ def test_a_small_delivery_shuffles_only_the_stored_ids_that_it_matches(spark):
 
 
 class TestCompaction:
-    ARRIVALS = {"15/01/2024 11:00": 5, "22/01/2024 00:00": 2, "?": 1}
+    ARRIVALS = [*["15/01/2024 11:00"] * 5, *["22/01/2024 00:00"] * 2, "?"]
     ROWS = [
-        *(silver_row(server_time=time, system_id=n) for time, k in ARRIVALS.items() for n in range(k)),
+        *(silver_row(server_time=time, system_id=n) for n, time in enumerate(ARRIVALS)),
         *[silver_row(terminal_date="16/01/2024 09:00")] * 5,
     ]
 

@@ -104,7 +104,8 @@ def test_a_table_is_broadcast_only_within_the_bound(spark):
     limits = {large_groups.BROADCAST_SETTING: "640", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         assert "Broadcast" in executed_plan(large_groups.look_up(rows, table, ["id"], row_bytes=64))
-        assert "Broadcast" not in executed_plan(large_groups.look_up(rows, table, ["id"], row_bytes=65))
+        beyond = large_groups.look_up(rows, table, ["id"], row_bytes=65)
+        assert "Broadcast" not in executed_plan(beyond)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -55,7 +55,10 @@ def test_a_stopped_correction_is_finished_by_the_next_run_and_touches_nothing_el
 def test_every_row_is_kept_or_quarantined_and_only_a_passing_edition_is_published(
     spark, tmp_path, database, monkeypatch
 ):
-    kept = [silver_row(zone_desc="Blue", park=None), silver_row(system_id=2, payment_mean="", park="")]
+    kept = [
+        silver_row(zone_desc="Blue", park=None),
+        silver_row(system_id=2, payment_mean="", park=""),
+    ]
     left_out = [
         (kept[1], "repeated_id"),
         (silver_row(amount=1.0, park=None), "repeated_id"),

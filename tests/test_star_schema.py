@@ -110,7 +110,8 @@ def test_the_views_outlive_their_session(spark, star):
 def test_the_staging_view_reads_every_value_as_the_jobs_do(spark, odd_dir, database):
     table = register_silver(spark, f"{odd_dir}/silver_transactions.parquet", database, "parquet")
     StarSchema(spark, database).expose_views(table)
-    view, staged = spark.table(f"{database}.stage_transactions"), stage_transactions(spark.table(table))
+    view = spark.table(f"{database}.stage_transactions")
+    staged = stage_transactions(spark.table(table))
     assert (view.dtypes, rows_of(view)) == (staged.dtypes, rows_of(staged))
 
 

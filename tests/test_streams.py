@@ -249,7 +249,8 @@ def test_small_state_is_not_spread_over_a_large_clusters_partitions(spark, tmp_p
 
 def test_streamed_files_bind_by_name_and_broken_records_shift_nothing(spark, tmp_path):
     raw, sound = tmp_path / "raw", [bronze_row(address='two\r\n"lines"'), bronze_row(system_id=2)]
-    write_export(raw / "reordered.csv", sound, headers=("X", *BRONZE_HEADERS[::-1]), line_end="\r\n")
+    headers = ("X", *BRONZE_HEADERS[::-1])
+    write_export(raw / "reordered.csv", sound, headers=headers, line_end="\r\n")
     # Deliberately corrupted: two quotes that are never closed, and one comma too many.
     broken = csv_text([bronze_row(system_id=number, address="{}") for number in (3, 4, 5)])
     (raw / "broken.csv").write_text("\ufeff" + broken.format('"open', '"too', "a,b"), "utf-8")
