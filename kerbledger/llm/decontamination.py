@@ -5,6 +5,9 @@
    a document's window wherever the item stands.
 3. Blocks of the windows' SimHash fingerprints bring up all that lie within a Hamming radius.
 4. The stretch of the document that the item would cover is compared with it shingle by shingle.
+
+An item of several lines is also looked for by its parts, since a document may quote only its
+question, or may have lost its inner lines to boilerplate removal.
 """
 
 from dataclasses import dataclass
@@ -25,10 +28,11 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 class Search:
     """What counts as an occurrence of an item.
 
-    Fingerprints may differ in `radius` of their 64 bits, and the weighted Jaccard similarity must
-    reach `similarity`. Items of fewer than `min_words` words turn up in any text by chance and are
+    The weighted Jaccard similarity must reach `similarity`. Fingerprints may differ in `radius` of
+    their 64 bits, which brings up about 97% of the edited copies that are so similar; for parts of
+    items, 3 bits are guaranteed. Fewer than `min_words` words turn up in any text by chance and are
     no evidence. Items longer than `widest` shingles are looked for by all their windows of that
-    width. At most `index_rows` keys are broadcast at once; more take further passes.
+    width. About `index_rows` keys are broadcast at once; more take further passes.
     """
 
     radius: int = 11
@@ -66,28 +70,59 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
+def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
+    """What to look for under each `item_id`: its `words`, their hash `item`, and if it `is_whole`.
+
+    The parts of an item are its lines, and its first and last line together. A part that several
+    items have, such as an instruction, says nothing about any of them.
+    """
+    lines = F.split("text", "\n")
+    ends = F.when(F.size(lines) > 2, F.concat_ws(" ", lines[0], F.element_at(lines, -1)))
+    passages = cut_lineage(
+        benchmark.select("item_id", "text")
+        .withColumn("origin", F.xxhash64(_words(F.col("text"))))
+        .withColumn("text", F.explode(F.concat(F.array("text", ends), lines)))
+        .select("item_id", "origin", _words(F.col("text")).alias("words"))
+        .where(F.size("words") >= search.min_words)
+        .withColumn("item", F.xxhash64("words"))
+    )
+    is_unique = (F.min("origin") == F.max("origin")).alias("is_unique")
+    return (
+        passages.join(passages.groupBy("item").agg(is_unique), "item")
+        .withColumn("is_whole", F.col("item") == F.col("origin"))
+        .where("is_whole or is_unique")
+        .select("item_id", "item", "words", "is_whole")
+        .distinct()
+    )
+
+
 def _item_windows(items: DataFrame, search: Search) -> tuple[DataFrame, list[int]]:
-    """The numbered windows of all items, and the widths in use."""
+    """The windows of all items with the `running_total` of their keys, and the widths in use."""
     sized = _with_hashes(items).withColumns(
         {"length": F.size("words"), "own_width": search.width(F.size("words") - 1)}
     )
     widths = sorted(row.own_width for row in sized.select("own_width").distinct().collect()) or [1]
     last = F.col("length") - 1 - F.col("own_width")
     starts = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    windows = window_fingerprints(starts, widths).where("width = own_width")
-    windows = windows.select("item", "length", "width", "start", "fingerprint")
-    stored = cut_lineage(windows.toDF("item", "length", "width", "offset", "item_fingerprint"))
-    return cut_lineage(with_overall_place(stored, ["item", "offset"])), widths
+    flips = F.when(F.col("is_whole"), len(block_flips(search.radius))).otherwise(1)
+    windows = (
+        window_fingerprints(starts, widths)
+        .where("width = own_width")
+        .select("item", "length", "width", "start", "fingerprint", flips, flips * BLOCKS)
+        .toDF("item", "length", "width", "offset", "item_fingerprint", "flips", "keys")
+    )
+    return with_overall_place(cut_lineage(windows), ["item", "offset"], weight="keys"), widths
 
 
 def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """`id`, `item`, and the `position` and words (`span`) of each stretch worth comparing."""
     indexed, widths = _item_windows(items, search)
-    flips = block_flips(search.radius)
-    index = indexed.withColumn(
-        "key", F.explode(block_keys(F.col("item_fingerprint"), F.col("width")))
-    ).withColumn("flip", F.explode(F.lit(flips)))
-    index = index.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip", "width")
+    flips = F.slice(F.lit(block_flips(search.radius)), 1, F.col("flips"))
+    index = (
+        indexed.withColumn("key", F.explode(block_keys(F.col("item_fingerprint"), F.col("width"))))
+        .withColumn("flip", F.explode(flips))
+        .withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
+    )
 
     last = F.greatest(F.size("hashes") - 1 - widths[0], F.lit(0))
     starts = _with_hashes(texts.select("id", _words(F.col("text")).alias("words"))).withColumn(
@@ -100,15 +135,15 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     aligned = F.col("start") - F.col("offset")
     position = F.greatest(aligned, F.lit(0))
     span = F.slice("words", position + 1, aligned + F.col("length") - position)
-    per_pass = max(1, search.index_rows // (BLOCKS * len(flips)))
 
     def one_pass(first):
-        part = index.where(F.col("place").between(first, first + per_pass - 1)).drop("place")
+        part = index.where(F.col("running_total").between(first, first + search.index_rows - 1))
         near = probes.join(F.broadcast(part), "key").where(distance <= search.radius)
         stretches = near.select("id", "item", position.alias("position"), span.alias("span"))
         return cut_lineage(stretches)
 
-    passes = map(one_pass, range(1, max(indexed.count(), 1) + 1, per_pass))
+    keys = indexed.select(F.sum("keys")).first()[0] or 1
+    passes = map(one_pass, range(1, keys + 1, search.index_rows))
     return reduce(DataFrame.union, passes).distinct()
 
 
@@ -118,13 +153,14 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
     A weight is the inverse frequency among the items, in thousandths so that sums are exact. Thus
     wording that many items share, such as an instruction, counts for little.
     """
-    total = items.count()
+    total = items.where("is_whole").count()
 
     def weight(holders):
         return F.round(1000 * F.log1p(total / holders)).cast("bigint")
 
-    shingles = items.select("item", F.explode(_shingles(F.col("words"))).alias("shingle"))
-    counts = shingles.groupBy("shingle").count().withColumn("weight", weight(F.col("count")))
+    shingles = items.withColumn("shingle", F.explode(_shingles(F.col("words")))).drop("words")
+    rarity = weight(F.greatest(F.count_if("is_whole"), F.lit(1))).alias("weight")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), rarity)
     size = 64 + F.octet_length("shingle")
     return (
         look_up(shingles, cut_lineage(counts), ["shingle"], row_bytes=size, frequency="count")
@@ -138,11 +174,9 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """`id`, `item_id`, `position` and `similarity` for texts with an `id`."""
-    listed = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    listed = listed.where(F.size("words") >= search.min_words)
-    listed = cut_lineage(listed.withColumn("item", F.xxhash64("words")).distinct())
-    items = cut_lineage(listed.select("item", "words").distinct())
+    """`id`, `item_id`, `position`, `n_words` and `similarity` for texts with an `id`."""
+    listed = cut_lineage(_passages(benchmark, search))
+    items = cut_lineage(listed.drop("item_id").distinct())
 
     def total(weights):
         return F.aggregate(weights, F.expr("0L"), lambda so_far, one: so_far + one.weight)
@@ -153,13 +187,16 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
         "shared", F.filter("weights", lambda one: F.array_contains("found", one.shingle))
     )
     joint = total("weights") + (F.size("found") - F.size("shared")) * F.col("foreign")
-    ranking = F.struct((-total("shared") / joint).alias("negated"), "position")
+    similarity = total("shared") / joint
+    names = listed.select("item", "item_id", F.size("words").alias("n_words"))
+    ranking = F.struct("n_words", "similarity", -F.col("position"), "position")
+    best = F.max(F.when(F.col("similarity") >= search.similarity, ranking)).alias("best")
     return (
-        look_up(compared.withColumn("best", ranking), listed.drop("words"), ["item"])
+        look_up(compared.withColumn("similarity", similarity), names, ["item"])
         .groupBy("id", "item_id")
-        .agg(F.min("best").alias("best"))
-        .select("id", "item_id", "best.position", (-F.col("best.negated")).alias("similarity"))
-        .where(F.col("similarity") >= search.similarity)
+        .agg(best)
+        .where(F.isnotnull("best"))
+        .select("id", "item_id", "best.position", "best.n_words", "best.similarity")
     )
 
 
@@ -174,8 +211,9 @@ def find_benchmark_items(
 
     `benchmark` has the columns `item_id` and `text`. Words are runs of letters and digits in lower
     case, so punctuation and spacing hide nothing, and an item that stands in a text word for word
-    is always found, however long either is. `similarity` is that of the best stretch, and
-    `position` the number of words before it; the earliest wins a tie.
+    is always found, however long either is. `n_words` is the length of the item, or else of its
+    longest part that was found. `similarity` is that of the best stretch, and `position` the number
+    of words before it; the earliest wins a tie.
 
     Null and empty texts match nothing. Rows that share an id, null included, are reported
     together. Other columns are ignored, and an empty table on either side gives no rows.

@@ -56,7 +56,7 @@ def test_verbatim_items_are_found_at_every_length_and_alignment(spark):
     texts, expected = list(AWKWARD_TEXTS), []
     for number, item in enumerate(items):
         for before in (0, 1, 2, 3, 50_001 if number == 5 else 4):
-            expected.append((len(texts), number, before, 1.0))
+            expected.append((len(texts), number, before, len(item), 1.0))
             after = prose("after", before % 2 * 9)
             texts.append(" ".join([*prose("before", before), ",\n".join(item).upper(), *after]))
     found = find_benchmark_items(documents_of(spark, texts), benchmark_of(spark, items))
@@ -79,7 +79,19 @@ def test_light_edits_match_while_fragments_and_shared_wording_do_not(spark):
         in_two_passes = Search(index_rows=70_000)
         found = find_benchmark_items(documents, benchmark_of(spark, items), in_two_passes)
         # In the first text, the stretch that starts one word early ties with the edited item.
-        assert rows_of(found) == [(0, 0, 8, 38 / 40), (1, 0, 0, 37 / 39), (5, 7, 0, 1.0)]
+        expected = [(0, 0, 8, 40, 38 / 40), (1, 0, 0, 40, 37 / 39), (5, 7, 0, 40, 1.0)]
+        assert rows_of(found) == expected
+
+
+def test_an_item_is_found_by_its_own_lines_but_not_by_shared_ones(spark):
+    instruction, question = (" ".join(prose(name, 12)) for name in ("instruction", "question"))
+    start, inner, end = (" ".join(prose(name, 5)) for name in ("start", "inner", "end"))
+    items = [f"{instruction}\n{question}", f"{instruction}\nyes", f"{start}\n{inner}\n{end}"]
+    texts = [f"so {items[0]}", f"so {question}", f"{inner} {instruction}", f"{start}\n{end}"]
+    found = find_benchmark_items(
+        documents_of(spark, texts), frame(spark, ITEM, list(enumerate(items))), Search(similarity=1)
+    )
+    assert rows_of(found) == [(0, 0, 1, 24, 1.0), (1, 0, 1, 12, 1.0), (3, 2, 0, 10, 1.0)]
 
 
 def test_odd_rows_and_short_items(spark):
