@@ -29,6 +29,7 @@ FEATURES = ("amount", "length", "price", "hour", "method")
 # How many payments the fleet's histogram is worth at each terminal.
 PRIOR_PAYMENTS = 10
 
+_BINS = tuple(f"{name}_bin" for name in FEATURES)
 _BINS_PER_FEATURE = 256
 _POINTS_PER_SCORE = 100
 
@@ -62,12 +63,12 @@ def _fleet_shares(counts: DataFrame) -> Column:
     return fleet.select(shares).scalar()
 
 
-def _terminal_points(rows: DataFrame) -> DataFrame:
+def _terminal_points(mixes: DataFrame) -> DataFrame:
     """Per terminal: a map from each bin that occurs there to the `points` of a payment in it."""
     counts = (
-        rows.select(*TERMINAL, F.explode(F.array(*(f"{n}_bin" for n in FEATURES))).alias("bin"))
+        mixes.withColumn("bin", F.explode(F.array(*_BINS)))
         .groupBy(*TERMINAL, "bin")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum("count").alias("rows"))
     )
     others = F.col("rows") - 1 + PRIOR_PAYMENTS * _fleet_shares(counts)[F.col("bin")]
 
@@ -89,9 +90,9 @@ def _terminal_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _places(scored: DataFrame) -> DataFrame:
+def _places(scored_mixes: DataFrame) -> DataFrame:
     """Per `total` of points: 1 plus the number of payments with more."""
-    histogram = scored.groupBy("total").agg(F.count("*").alias("payments"))
+    histogram = scored_mixes.groupBy("total").agg(F.sum("count").alias("payments"))
     ranked = with_overall_place(histogram, [F.desc("total")], weight="payments")
     return ranked.select("total", (F.col("running_total") - F.col("payments") + 1).alias("place"))
 
@@ -99,17 +100,23 @@ def _places(scored: DataFrame) -> DataFrame:
 def score_unusual_transactions(silver: DataFrame) -> DataFrame:
     """Every payment with its score per feature, their sum, the largest's name and its `place`.
 
-    Payments with the same score share a place.
+    Payments with the same score share a place. Points and places both come from one pass that
+    counts the payments per terminal and mix of bins.
     """
     rows = _with_bins(payments(silver))
     points = {name: F.col(f"{name}_points") for name in FEATURES}
-    scored = (
-        rows.join(cut_lineage(_terminal_points(rows)), list(TERMINAL))
-        .withColumns({f"{n}_points": F.col("points")[F.col(f"{n}_bin")] for n in FEATURES})
-        .withColumn("total", reduce(add, points.values()))
-    )
+    mixes = cut_lineage(rows.groupBy(*TERMINAL, *_BINS).count())
+    terminal_points = cut_lineage(_terminal_points(mixes))
+
+    def scored(binned):
+        return (
+            binned.join(terminal_points, list(TERMINAL))
+            .withColumns({f"{n}_points": F.col("points")[F.col(f"{n}_bin")] for n in FEATURES})
+            .withColumn("total", reduce(add, points.values()))
+        )
+
     most = F.greatest(*points.values())
-    return scored.join(_places(scored), "total", "left").select(
+    return scored(rows).join(_places(scored(mixes)), "total", "left").select(
         *PAYMENT_IDS,
         "paid_at",
         euros("cents").alias("amount"),
