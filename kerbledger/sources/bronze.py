@@ -79,8 +79,8 @@ def _read_alike(
     if seen:
         rows = rows.observe(seen, F.sum(F.when(is_header, _file_checksum())).alias("headed"))
     named_once = (name for name in BRONZE_HEADERS if header.count(name) == 1)
-    columns = (rows[header.index(name)].alias(name.lower()) for name in named_once)
-    return rows.where(~is_header).select(*columns, "file", F.isnotnull("misfit").alias("broken"))
+    columns = (f"field_{header.index(name)} AS {name.lower()}" for name in named_once)
+    return rows.where(~is_header).selectExpr(*columns, "file", "misfit IS NOT NULL AS broken")
 
 
 def _file_headers(spark: SparkSession, folder: str) -> DataFrame:

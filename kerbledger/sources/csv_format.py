@@ -28,11 +28,12 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
     """Write the rows and record whether any value in the folder holds a line break."""
     spark, written = rows.sparkSession, Observation()
     had_breaks = mode == "append" and files.exists(spark, folder) and spans_lines(spark, folder)
-    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
-    breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    tests = (rf"contains(`{name}`, '\n') OR contains(`{name}`, '\r')" for name in texts)
+    breaks = F.count_if(F.expr(" OR ".join(tests) or "false")).alias("breaks")
     rows.observe(written, breaks).write.options(**WRITE_OPTIONS).csv(folder, mode)
     marker = _MARKERS[had_breaks or written.get["breaks"] > 0]
-    files.write_text(spark, f"{folder}/{marker}-{files.folder_bytes(spark, folder)}", "")
+    files.touch(spark, f"{folder}/{marker}-{files.folder_bytes(spark, folder)}")
 
 
 def recorded_line_breaks(spark: SparkSession, folder: str) -> bool | None:

@@ -94,6 +94,12 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = True)
     move_into_place(spark, draft, path, replace)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _locate(spark, folder)
