@@ -15,22 +15,22 @@ BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
 
-def _add_two(planes: Sequence[Column], first: Column, second: Column) -> list[Column]:
-    """The planes after two more hashes, one longer than before."""
+def _add_two(planes: Sequence[str], one: str, other: str) -> list[str]:
+    """SQL for the planes after two more hashes, one longer than before."""
     lowest, *higher = planes
-    total = [lowest.bitwiseXOR(first).bitwiseXOR(second)]
-    carry = first.bitwiseAND(second).bitwiseOR(lowest.bitwiseAND(first.bitwiseOR(second)))
+    total = [f"{lowest} ^ {one} ^ {other}"]
+    carry = f"(({one} & {other}) | ({lowest} & ({one} | {other})))"
     for plane in higher:
-        total.append(plane.bitwiseXOR(carry))
-        carry = plane.bitwiseAND(carry)
+        total.append(f"{plane} ^ {carry}")
+        carry = f"({plane} & {carry})"
     return [*total, carry]
 
 
-def _at_least(planes: Sequence[Column], count: int) -> Column:
-    """The bits whose tally reaches `count`."""
-    reached = F.lit(-1).cast("bigint")
+def _at_least(planes: Sequence[str], count: int) -> str:
+    """SQL for the bits whose tally reaches `count`."""
+    reached = "-1L"
     for power, plane in enumerate(planes):
-        reached = plane.bitwiseAND(reached) if count >> power & 1 else plane.bitwiseOR(reached)
+        reached = f"({plane} {'&' if count >> power & 1 else '|'} {reached})"
     return reached
 
 
@@ -42,23 +42,24 @@ def window_fingerprints(windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """
 
     def shingle(place):
-        return F.xxhash64(*(F.get("hashes", F.col("start") + word) for word in (place, place + 1)))
+        return f"xxhash64(get(hashes, start + {place}), get(hashes, start + {place + 1}))"
 
-    kept, planes = windows.columns, ["plane_0"]
-    windows = windows.withColumn("plane_0", shingle(0))
+    given = windows.columns
+    kept, planes = list(given), [shingle(0)]
     for width in range(1, max(widths) + 1, 2):
         if width > 1:
-            added = _add_two(list(map(F.col, planes)), shingle(width - 2), shingle(width - 1))
+            sums = _add_two(planes, shingle(width - 2), shingle(width - 1))
             planes = [f"plane_{power}" for power in range(width.bit_length())]
-            windows = windows.withColumns(dict(zip(planes, added)))
+            windows = windows.selectExpr(*kept, *map("{} AS {}".format, sums, planes))
         if width in widths or width % 8 == 7:
             # Spark starts a new generated method at each explode. One method for all widths
             # would be too long for the JVM to compile.
-            majority = _at_least(list(map(F.col, planes)), width // 2 + 1)
-            windows = windows.withColumn(f"of_{width}", F.explode(F.array(majority)))
+            majority = _at_least(planes, width // 2 + 1)
+            windows = windows.selectExpr("*", f"explode(array({majority})) AS of_{width}")
+            kept.append(f"of_{width}")
     fingerprints = F.posexplode(F.array(*(f"of_{width}" for width in widths)))
-    return windows.select(*kept, fingerprints.alias("rung", "fingerprint")).select(
-        *kept, F.lit(list(widths))[F.col("rung")].alias("width"), "fingerprint"
+    return windows.select(*given, fingerprints.alias("rung", "fingerprint")).select(
+        *given, F.lit(list(widths))[F.col("rung")].alias("width"), "fingerprint"
     )
 
 
