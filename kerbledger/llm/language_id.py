@@ -131,6 +131,7 @@ def _fit_bits(sample: DataFrame, code: np.ndarray) -> np.ndarray:
 
     totals = (
         sample.withColumn("shard", F.col("place") % shards)
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(descend, "cell bigint, weight float")
         .groupBy("cell")
