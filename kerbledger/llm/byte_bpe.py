@@ -64,6 +64,7 @@ def encode(
     documents: DataFrame,
     rank_file: str,
     packed: bool = False,
+    verify: bool = False,
     text_column: str = "text",
     chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
@@ -73,14 +74,21 @@ def encode(
     are no special tokens. Long texts are encoded in chunks, which changes no id. Null and empty
     texts have no ids. Every row is encoded on its own, and other columns pass through unless an
     added one has their name. The rank file is read where this function is called.
+
+    With `verify`, the ids are decoded on the spot, and `lossless` says that they give the text.
     """
     codec = _Codec(rank_file)
 
     def compute(texts):
         ids = [codec.encode(text, chunk_chars) for text in strings(texts)]
-        return [one.tobytes() if packed else one.view("<i4") for one in ids], list(map(len, ids))
+        yield [one.tobytes() if packed else one.view("<i4") for one in ids]
+        yield list(map(len, ids))
+        if verify:
+            decoded = (codec.splitting.decode_bytes(one.tolist()) for one in ids)
+            yield [raw == text.encode() for raw, text in zip(decoded, strings(texts))]
 
     added = {"ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}
+    added |= {"lossless": "boolean"} if verify else {}
     return with_computed(documents, compute, [text_column], added, drops=[text_column])
 
 

@@ -54,8 +54,9 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, rank_file, library,
 
 def test_millions_of_spaces_survive_the_round_trip(spark, rank_file):
     text = "a" + " " * 2_000_000 + "b"
-    tokens = byte_bpe.encode(documents_of(spark, [text]), rank_file, packed=True)
-    assert byte_bpe.decode(tokens, rank_file).first().decoded == text.encode()
+    tokens = byte_bpe.encode(documents_of(spark, [text]), rank_file, packed=True, verify=True)
+    found = byte_bpe.decode(tokens, rank_file).first()
+    assert found.lossless and found.decoded == text.encode()
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, rank_file, library):
