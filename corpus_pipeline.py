@@ -55,11 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its `ids` and `n_tokens`; `lossless` says that they decode to it."""
-    ranks = tokenizer_path(RANK_FILE)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    tokens = byte_bpe.decode(byte_bpe.encode(docs.withColumn("lossless", digest), ranks), ranks)
-    decodes_to_text = F.col("lossless") == F.sha2("decoded", 256)
-    return tokens.withColumn("lossless", decodes_to_text).drop("decoded")
+    return byte_bpe.encode(docs, tokenizer_path(RANK_FILE), verify=True)
 
 
 STAGES = [
