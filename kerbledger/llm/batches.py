@@ -1,5 +1,6 @@
 """Row-by-row Python work on Arrow batches, in slices that keep a worker's memory small."""
 
+import gc
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from kerbledger.schemas import ddl
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -33,7 +35,12 @@ def with_computed(
 
     `compute` gets one Arrow array per column read and returns one sequence per column added.
     Other columns pass through, except those in `drops` and those that an added one replaces.
+
+    Unless the session has chosen a `BATCH_SETTING`, this lowers it to a slice. At Spark's 64 MB,
+    the buffers on both sides of a worker take hundreds of megabytes outside the heap.
     """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, SLICE_BYTES * 3 // 4)
     inputs = [rows.columns.index(name) for name in reads]
     leaving = {name.lower() for name in (*adds, *drops)}
     kept = {place: name for place, name in enumerate(rows.columns) if name.lower() not in leaving}
@@ -48,6 +55,9 @@ def with_computed(
                 results = compute(*(part.column(place) for place in inputs))
                 arrays = [pa.array(values, kind) for values, kind in zip(results, types)]
                 yield pa.record_batch([*map(part.column, kept), *arrays], names=schema.names)
+        # The worker lives on for other tasks, which need the memory for other things.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return numbered.mapInArrow(each_slice, schema).toDF(*kept.values(), *adds)
 
