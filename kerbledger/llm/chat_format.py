@@ -4,6 +4,9 @@ The template also holds a finite-state machine whose state is the role that spok
 it does not allow are formatted like the rest and marked with their fault, so the caller decides
 what becomes of them. The result has a row per turn, and a conversation of any length is handled
 in pieces that pass on only their last state.
+
+`format_turns` does both jobs. A writer of whole conversations takes them apart, so that the texts
+are shuffled only once: `turn_faults` reads no text, and `ordered_segments` needs no state.
 """
 
 import re
@@ -79,8 +82,16 @@ CHAT_ML = ChatTemplate(
 )
 
 
-def _with_states(turns: DataFrame) -> DataFrame:
-    """Add each turn's `position`, the turn `before` it (null for the first) and `is_last`."""
+def _normalized(turns: DataFrame, *strings: str) -> DataFrame:
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in strings)
+    return turns.select("conv_id", F.col("turn").cast("bigint"), *filled)
+
+
+def _with_states(turns: DataFrame, *ties: str) -> DataFrame:
+    """Add each turn's `position`, the turn `before` it (null for the first) and `is_last`.
+
+    Turns of equal number and role are ordered by the columns `ties`.
+    """
     piece = F.struct("conv_id", F.shiftright("turn", PIECE_BITS).alias("number"))
     turns = turns.withColumns({"piece": piece, "step": F.struct("turn", "role")})
     along = Window.partitionBy("piece.conv_id").orderBy(F.asc_nulls_last("piece.number"))
@@ -94,7 +105,7 @@ def _with_states(turns: DataFrame) -> DataFrame:
             F.lead("turns").over(along).isNull().alias("is_last_piece"),
         )
     )
-    within = Window.partitionBy("piece").orderBy("turn", "role", "text")
+    within = Window.partitionBy("piece").orderBy("turn", "role", *ties)
     return turns.join(pieces, "piece").withColumns(
         {
             "position": F.col("turns_before") + F.row_number().over(within),
@@ -141,8 +152,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
     one conversation, and a role is written in URL encoding so that it cannot break out of its
     marker. Other columns are ignored; an empty table gives an empty result.
     """
-    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    return _with_states(turns.select("conv_id", F.col("turn").cast("bigint"), *filled)).select(
+    return _with_states(_normalized(turns, "role", "text"), "text").select(
         "conv_id",
         "turn",
         "role",
@@ -152,6 +162,26 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
     )
 
 
+def turn_faults(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """The rows of `format_turns` that have a fault, without `segments`. No text is read."""
+    states = _with_states(_normalized(turns, "role")).withColumn("fault", _fault(template))
+    return states.select("conv_id", "turn", "role", "position", "fault").dropna(subset="fault")
+
+
+def ordered_segments(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
+    """The rows of `format_turns` without `position` and `fault`, ready to be written out.
+
+    Each conversation lies in one partition, in the order of its positions. It only passes through
+    a sort, which spills, so its length is not limited by memory.
+    """
+    return (
+        _normalized(turns, "role", "text")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .select("conv_id", "turn", "role", _segments(template).alias("segments"))
+    )
+
+
 def conversation_faults(formatted: DataFrame) -> DataFrame:
     """Per conversation: `n_turns`, `n_faults`, and the `position` and `fault` of its first."""
     first = F.min(F.when(F.isnotnull("fault"), F.struct("position", "fault"))).alias("first")
