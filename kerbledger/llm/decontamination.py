@@ -1,10 +1,10 @@
 """Benchmark items that occur in documents, verbatim or lightly edited, with Spark's functions only.
 
-1. Documents are read in windows that start every few words, in the widths of the items.
-2. An item is indexed under every window of its width that it holds, so one of them lines up with
-   a document's window wherever the item stands.
-3. Blocks of the windows' SimHash fingerprints bring up all that lie within a Hamming radius.
-4. The stretch of the document that the item would cover is compared with it shingle by shingle.
+1. A document that lacks too many shingles of every item to reach the similarity anywhere is clean.
+2. The others are read in windows that start at every word, in the widths of the items.
+3. An item is indexed under every window of its width that it holds.
+4. Blocks of the windows' SimHash fingerprints bring up all that lie within a Hamming radius.
+5. The stretch of the document that the item would cover is compared with it shingle by shingle.
 
 An item of several lines is also looked for by its parts, since a document may quote only its
 question, or may have lost its inner lines to boilerplate removal.
@@ -13,7 +13,7 @@ question, or may have lost its inner lines to boilerplate removal.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbledger.llm.rows import packed, unpacked
@@ -42,18 +42,18 @@ class Search:
     index_rows: int = 1_000_000
 
     def __post_init__(self):
-        if self.min_words < 2 or self.radius < 0 or self.widest < self.stride:
-            raise ValueError("An item needs two words, a window a stride, and a radius no sign.")
+        if self.min_words < 2 or self.radius < 0 or self.widest < self.places:
+            raise ValueError("Expected min_words >= 2, radius >= 0 and widest >= places.")
 
     @property
-    def stride(self) -> int:
-        """The words from one of a document's windows to the next."""
+    def places(self) -> int:
+        """The fewest windows that an item has. Each is a chance to find an edited copy."""
         return 4 if self.min_words >= 7 else 1
 
     def width(self, shingles: Column) -> Column:
-        """The widest odd window that fits into an item at `stride` successive places."""
-        step = max(self.stride, 2)
-        room = F.least(shingles - self.stride + 1, F.lit(self.widest))
+        """The widest odd window that fits into an item at `places` successive words."""
+        step = max(self.places, 2)
+        room = F.least(shingles - self.places + 1, F.lit(self.widest))
         return room - F.pmod(room + 1, F.lit(step))
 
 
@@ -126,7 +126,7 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
 
     last = F.greatest(F.size("hashes") - 1 - widths[0], F.lit(0))
     starts = _with_hashes(texts.select("id", _words(F.col("text")).alias("words"))).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), last, F.lit(search.stride)))
+        "start", F.explode(F.sequence(F.lit(0), last))
     )
     probes = window_fingerprints(starts, widths).withColumn(
         "key", F.explode(block_keys(F.col("fingerprint"), F.col("width")))
@@ -173,6 +173,51 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
     )
 
 
+def _telling_shingles(weights: DataFrame, search: Search) -> DataFrame:
+    """Each item's rarer shingles as hashes, and how much of their `weight` is `needed` to match.
+
+    A stretch that reaches the similarity holds at least that share of the item's weight. The
+    commonest shingles, up to half of that share, are taken as present in every text.
+    """
+    of_item = Window.partitionBy("item")
+    total = F.sum("weight").over(of_item)
+    least = F.floor(total * search.similarity)
+    so_far = F.sum("weight").over(of_item.orderBy("weight", "shingle"))
+    return (
+        weights.select("item", F.inline("weights"))
+        .withColumns({"slack": total - least, "is_telling": 2 * so_far > least})
+        .where("is_telling")
+        .withColumns({"shingle": F.xxhash64("shingle"), "needed": total - F.col("slack")})
+        .select("shingle", "item", "weight", "needed")
+    )
+
+
+def _suspects(texts: DataFrame, weights: DataFrame, search: Search) -> DataFrame:
+    """The rows whose whole text holds enough of some item. No stretch of another can match."""
+    if search.similarity <= 0:
+        return texts
+    telling = cut_lineage(_telling_shingles(weights, search))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("at") + 1))
+    shingles = (
+        keyed.select("text_key", _words(F.col("text")).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .select("text_key", F.xxhash64(pair).alias("shingle"))
+    )
+    held = look_up(shingles, telling, ["shingle"], "left_semi", row_bytes=32)
+    copies = F.min("count").alias("count")
+    enough = cut_lineage(
+        look_up(held.groupBy("text_key", "shingle").count(), telling, ["shingle"])
+        .groupBy("text_key", "item", "needed")
+        .agg(F.sum("weight").alias("weight"), copies)
+        .where("weight >= needed")
+        .groupBy("text_key")
+        .agg(copies)
+    )
+    suspects = look_up(keyed, enough, ["text_key"], "left_semi", frequency="count")
+    return cut_lineage(suspects.drop("text_key"))
+
+
 def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """`id`, `item_id`, `position`, `n_words` and `similarity` for texts with an `id`."""
     listed = cut_lineage(_passages(benchmark, search))
@@ -181,8 +226,9 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     def total(weights):
         return F.aggregate(weights, F.expr("0L"), lambda so_far, one: so_far + one.weight)
 
-    stretches = _candidates(texts, items, search).withColumn("found", _shingles(F.col("span")))
     weights = cut_lineage(_weighted_shingles(items))
+    suspects = _suspects(texts, weights, search)
+    stretches = _candidates(suspects, items, search).withColumn("found", _shingles(F.col("span")))
     compared = look_up(stretches, weights, ["item"], row_bytes=F.col("bytes")).withColumn(
         "shared", F.filter("weights", lambda one: F.array_contains("found", one.shingle))
     )

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kerbledger.llm import queries, simhash
+from kerbledger.llm import decontamination, queries, simhash
 from kerbledger.llm.decontamination import Search, drop_contaminated, find_benchmark_items
 from tests.llm.support import (
     AWKWARD_TEXTS,
@@ -24,6 +24,32 @@ def benchmark_of(spark, items):
     return frame(spark, ITEM, [(number, " ".join(words)) for number, words in enumerate(items)])
 
 
+def edited_in_the_middle(words):
+    # The edit is made up for the test.
+    return [*words[: len(words) // 2], "edited", *words[len(words) // 2 + 1 :]]
+
+
+def edited_leaks(spark, passages):
+    """Each passage edited after 0 to 3 words, and the (document, item) pairs within the radius."""
+    search, edits = Search(), list(map(edited_in_the_middle, passages))
+    texts = [" ".join([*prose("before", before), *edit]) for edit in edits for before in range(4)]
+
+    def fingerprints(side):
+        hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+        starts = (
+            benchmark_of(spark, side)
+            .withColumns({"hashes": hashes, "own": search.width(F.size(hashes) - 1)})
+            .withColumn("start", F.expr("explode(sequence(0, size(hashes) - 1 - own))"))
+        )
+        windows = simhash.window_fingerprints(starts, [11]).where("width = own")
+        return {(row.item_id, row.start): row.fingerprint % 2**64 for row in windows.collect()}
+
+    own, other = fingerprints(passages), fingerprints(edits)
+    near = {key[0] for key in own if (own[key] ^ other[key]).bit_count() <= search.radius}
+    assert len(near) >= 0.8 * len(passages)
+    return documents_of(spark, texts), {(4 * n + before, n) for n in near for before in range(4)}
+
+
 def test_a_fingerprint_is_the_bitwise_majority_of_its_shingles(spark):
     hashes = F.transform(F.sequence(F.lit(0), F.lit(40)), lambda word: F.xxhash64(word))
     windows = spark.range(9).select(F.col("id").cast("int").alias("start"), hashes.alias("hashes"))
@@ -83,6 +109,29 @@ def test_light_edits_match_while_fragments_and_shared_wording_do_not(spark):
         assert rows_of(found) == expected
 
 
+def test_an_edit_inside_a_short_item_is_found_at_every_offset(spark):
+    items = [prose(number, 15 + number % 4) for number in range(40)]
+    documents, expected = edited_leaks(spark, items)
+    found = find_benchmark_items(documents, benchmark_of(spark, items))
+    assert expected - set(rows_of(found, "doc_id", "item_id")) == set()
+
+
+def test_setting_clean_texts_aside_changes_no_result(spark, monkeypatch):
+    # Made-up items of few different words, so that weights differ, with 0 to 5 words replaced.
+    chance, words = random.Random(0), prose("words", 12)
+    items = [chance.choices(words, k=8 + number % 15) for number in range(30)]
+    texts = []
+    for number in range(600):
+        text = list(items[number // 20])
+        for place in chance.sample(range(len(text)), number % 6):
+            text[place] = chance.choice(words)
+        texts.append(" ".join(text[number % 4 :]))
+    tables = documents_of(spark, texts), benchmark_of(spark, items)
+    found = rows_of(find_benchmark_items(*tables))
+    monkeypatch.setattr(decontamination, "_suspects", lambda texts, *_: texts)
+    assert 0 < len(found) < len(texts) and found == rows_of(find_benchmark_items(*tables))
+
+
 def test_an_item_is_found_by_its_own_lines_but_not_by_shared_ones(spark):
     instruction, question = (" ".join(prose(name, 12)) for name in ("instruction", "question"))
     start, inner, end = (" ".join(prose(name, 5)) for name in ("start", "inner", "end"))
