@@ -29,8 +29,8 @@ class Search:
     """What counts as an occurrence of an item.
 
     The weighted Jaccard similarity must reach `similarity`. Fingerprints may differ in `radius` of
-    their 64 bits, which brings up about 97% of the edited copies that are so similar; for parts of
-    items, 3 bits are guaranteed. Fewer than `min_words` words turn up in any text by chance and are
+    their 64 bits, for items and their parts alike; an edited copy is missed only if none of its
+    windows is that near. Fewer than `min_words` words turn up in any text by chance and are
     no evidence. Items longer than `widest` shingles are looked for by all their windows of that
     width. About `index_rows` keys are broadcast at once; more take further passes.
     """
@@ -104,12 +104,12 @@ def _item_windows(items: DataFrame, search: Search) -> tuple[DataFrame, list[int
     widths = sorted(row.own_width for row in sized.select("own_width").distinct().collect()) or [1]
     last = F.col("length") - 1 - F.col("own_width")
     starts = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    flips = F.when(F.col("is_whole"), len(block_flips(search.radius))).otherwise(1)
+    keys = F.lit(BLOCKS * len(block_flips(search.radius)))
     windows = (
         window_fingerprints(starts, widths)
         .where("width = own_width")
-        .select("item", "length", "width", "start", "fingerprint", flips, flips * BLOCKS)
-        .toDF("item", "length", "width", "offset", "item_fingerprint", "flips", "keys")
+        .select("item", "length", "width", "start", "fingerprint", keys)
+        .toDF("item", "length", "width", "offset", "item_fingerprint", "keys")
     )
     return with_overall_place(cut_lineage(windows), ["item", "offset"], weight="keys"), widths
 
@@ -117,7 +117,7 @@ def _item_windows(items: DataFrame, search: Search) -> tuple[DataFrame, list[int
 def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """`id`, `item`, and the `position` and words (`span`) of each stretch worth comparing."""
     indexed, widths = _item_windows(items, search)
-    flips = F.slice(F.lit(block_flips(search.radius)), 1, F.col("flips"))
+    flips = F.lit(block_flips(search.radius))
     index = (
         indexed.withColumn("key", F.explode(block_keys(F.col("item_fingerprint"), F.col("width"))))
         .withColumn("flip", F.explode(flips))

@@ -143,6 +143,17 @@ def test_an_item_is_found_by_its_own_lines_but_not_by_shared_ones(spark):
     assert rows_of(found) == [(0, 0, 1, 24, 1.0), (1, 0, 1, 12, 1.0), (3, 2, 0, 10, 1.0)]
 
 
+def test_an_edit_inside_a_part_is_found_within_the_whole_radius(spark):
+    parts = [prose(number, 15 + number % 4) for number in range(40)]
+    rests = [prose(f"rest {number}", 12) for number in range(40)]
+    by_line = [[*part, "\n", *rest] for part, rest in zip(parts, rests)]
+    by_ends = [[*part[:7], "\n", *rest, "\n", *part[7:]] for part, rest in zip(parts, rests)]
+    documents, expected = edited_leaks(spark, parts)
+    benchmark = benchmark_of(spark, by_line[:20] + by_ends[20:])
+    found = find_benchmark_items(documents, benchmark, Search(index_rows=250_000))
+    assert expected - set(rows_of(found.where("n_words >= 15"), "doc_id", "item_id")) == set()
+
+
 def test_odd_rows_and_short_items(spark):
     columns = {**DOCUMENT, "id": "int", "words": "string"}
     rows = [(None, "say two words", 1, "a"), *[(1, "Two, words!", 2, "b")] * 2]
