@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbledger.llm.near_duplicates import near_duplicate_groups
 from kerbledger.llm.rows import packed, unpacked
 from kerbledger.operators.large_groups import look_up
 from kerbledger.sources.scratch import cut_lineage
@@ -31,8 +32,8 @@ class Parsing:
     copies of a document count once, since removing those is a job of its own.
 
     Near copies do count, and cutting their common lines leaves scraps that no longer look alike.
-    Where near-duplicate removal follows, set `spare_near_copies`: a template then stays if in most
-    of its texts the longest other line starts with the same tokens.
+    Where near-duplicate removal follows, set `spare_near_copies`: a group of near copies then keeps
+    the lines that are its own. Every text outside such a group still loses them.
     """
 
     depth: int = 3
@@ -54,26 +55,14 @@ def _masked(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Every `line` with single spaces between its tokens, its `number` and its `leaf`.
-
-    Its `company` stands for the leading tokens of the longest other line of its text.
-    """
-
-    def measured(line, number):
-        opening = F.substring_index(line, " ", parsing.depth).alias("opening")
-        return F.struct(F.octet_length(line), number.alias("number"), opening)
-
-    longest = F.slice(F.sort_array(F.transform("parts", measured), asc=False), 1, 2)
-    other = F.get("longest", (F.col("longest")[0]["number"] == F.col("number")).cast("int"))
+    """Every `line` with single spaces between its tokens, its `number` and its `leaf`."""
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leaf = F.xxhash64(gaps, _masked(F.substring_index("line", " ", parsing.depth)))
     return (
         texts.withColumns({"text_key": _text_key(F.col("text")), "parts": F.split("text", "\n")})
-        .withColumn("longest", longest)
-        .select("text_key", "longest", F.posexplode_outer("parts").alias("number", "line"))
+        .select("text_key", F.posexplode_outer("parts").alias("number", "line"))
         .withColumn("line", F.trim(F.regexp_replace("line", ODD_SPACING, " ")))
-        .withColumns({"leaf": leaf, "company": F.xxhash64(other["opening"])})
-        .drop("longest")
+        .withColumns({"leaf": leaf, "line_bytes": F.octet_length("line")})
     )
 
 
@@ -123,23 +112,82 @@ def _parse(texts: DataFrame, parsing: Parsing) -> tuple[DataFrame, DataFrame, Da
     templates = cut_lineage(_templates(suspects, parsing)).where(F.col("template").rlike(r"\p{L}"))
     occurrences = cut_lineage(
         look_up(suspects, templates.drop("template"), ["wording"], frequency="lines")
-        .groupBy("template_key", "text_key", "number", "company")
+        .groupBy("template_key", "text_key", "number", "line_bytes")
         .agg(F.count("*").alias("copies"))
     )
-    sums = [F.sum(name).alias(name) for name in ("documents", "lines")]
     recurring = (
-        occurrences.groupBy("template_key", "text_key")
-        .agg(F.min("company").alias("company"), F.sum("copies").alias("lines"))
-        .withColumn("documents", F.lit(1))
-        .groupBy("template_key", "company")
-        .agg(*sums)
-        .groupBy("template_key")
-        .agg(*sums, F.max("documents").alias("alike"))
+        occurrences.groupBy("template_key")
+        .agg(F.count_distinct("text_key").alias("documents"), F.sum("copies").alias("lines"))
         .where(F.col("documents") >= parsing.min_documents)
     )
-    if parsing.spare_near_copies:
-        recurring = recurring.where("2 * alike <= documents")
-    return templates, occurrences, cut_lineage(recurring.drop("alike"))
+    return templates, occurrences, cut_lineage(recurring)
+
+
+def _with_rest(documents: DataFrame, dropped: DataFrame, text_column: str) -> DataFrame:
+    """Each packed row with the `numbers` of its dropped lines, or null, and its text's `rest`."""
+    cuts = dropped.groupBy("text_key", "copies").agg(F.collect_list("number").alias("numbers"))
+    rows = packed(documents, text_key=_text_key(F.col(text_column)))
+    size = 96 + 4 * F.size("numbers")
+    marked = look_up(rows, cut_lineage(cuts), ["text_key"], "left", size, frequency="copies")
+    text, is_cut = F.col("row")[text_column], F.isnotnull("numbers")
+    staying = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "numbers")
+    rest = F.array_join(F.transform(staying, lambda number: F.get("parts", number)), "\n")
+    split = marked.withColumn("parts", F.when(is_cut, F.split(text, "\n")))
+    return split.withColumn("rest", F.when(is_cut, rest).otherwise(text))
+
+
+def _near_copies(texts: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Per text with a recurring line: its `text_bytes` and its `family` in each `view`.
+
+    Texts are compared as they stand. Since boilerplate can hide a likeness, they are also compared
+    without their recurring lines, if most of the text is then left.
+    """
+    text, rest = F.col("row")["text"], F.col("rest")
+    # Reading backwards keeps all similarities, and keeps a rest from being paired with its text.
+    backwards = F.when(F.octet_length(rest) > F.octet_length(text) / 2, F.reverse(rest))
+    each_view = F.posexplode(F.array(text, backwards)).alias("view", "text")
+    views = cut_lineage(
+        _with_rest(texts.toDF("text"), dropped, "text")
+        .where(F.isnotnull("numbers"))
+        .select("text_key", F.octet_length(text).alias("text_bytes"), each_view)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    return cut_lineage(
+        views.join(near_duplicate_groups(views, id_column="id"), "id")
+        .select("text_key", "text_bytes", "view", F.col("component_id").alias("family"))
+        .distinct()
+    )
+
+
+def _spared(dropped: DataFrame, members: DataFrame, parsing: Parsing) -> DataFrame:
+    """The `text_key` and `number` of the lines that belong to their text's family of near copies.
+
+    A line that members share is theirs if it no longer recurs once each family counts as one text.
+    Lines that do still recur are theirs only if the family has most of their holders and consists
+    mostly of them, as when others quote a much-copied text.
+    """
+    held = dropped.join(members, "text_key")
+    line_bytes = F.sum("line_bytes").alias("line_bytes")
+    shares = cut_lineage(
+        held.groupBy("template_key", "view", "family").agg(
+            F.count_distinct("text_key").alias("texts"), line_bytes
+        )
+    )
+    totals = shares.groupBy("template_key", "view").agg(
+        (F.count("*") >= parsing.min_documents).alias("recurs"), F.sum("texts").alias("holders")
+    )
+    shared = shares.where("texts > 1").join(totals, ["template_key", "view"])
+    quoted = shared.where("recurs and 2 * texts > holders")
+    sources = (
+        quoted.groupBy("family")
+        .agg(line_bytes)
+        .join(members.groupBy("family").agg(F.sum("text_bytes").alias("text_bytes")), "family")
+        .where("2 * line_bytes > text_bytes")
+    )
+    own = shared.where("not recurs").unionByName(quoted.join(sources, "family", "left_semi"))
+    keys = ["template_key", "family"]
+    lines = look_up(held, cut_lineage(own.select(*keys, "texts")), keys, frequency="texts")
+    return lines.select("text_key", "number")
 
 
 def recurring_templates(
@@ -162,18 +210,16 @@ def drop_template_lines(
     repeated rows get the same result. Other columns pass through, except one named `lines_dropped`;
     an empty table gives an empty result.
     """
-    _, occurrences, recurring = _parse(documents.select(text_column), parsing)
+    texts = documents.select(text_column)
+    _, occurrences, recurring = _parse(texts, parsing)
     dropped = look_up(occurrences, recurring, ["template_key"], "left_semi", frequency="lines")
-    cuts = dropped.groupBy("text_key", "copies").agg(F.collect_list("number").alias("numbers"))
+    if parsing.spare_near_copies and not recurring.isEmpty():
+        spared = _spared(dropped, _near_copies(texts, dropped), parsing)
+        dropped = dropped.join(spared, ["text_key", "number"], "left_anti")
 
-    rows = packed(documents, text_key=_text_key(F.col(text_column)))
-    size = 96 + 4 * F.size("numbers")
-    marked = look_up(rows, cut_lineage(cuts), ["text_key"], "left", size, frequency="copies")
-    text, is_cut = F.col("row")[text_column], F.isnotnull("numbers")
-    staying = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "numbers")
-    rest = F.array_join(F.transform(staying, lambda number: F.get("parts", number)), "\n")
+    is_cut = F.isnotnull("numbers")
     return unpacked(
-        marked.withColumn("parts", F.when(is_cut, F.split(text, "\n"))),
-        **{text_column: F.when(is_cut, rest).otherwise(text)},
+        _with_rest(documents, dropped, text_column),
+        **{text_column: F.col("rest")},
         lines_dropped=F.when(is_cut, F.size("numbers")).otherwise(0).cast("bigint"),
     )

@@ -80,6 +80,32 @@ def test_near_copies_can_be_spared_while_their_boilerplate_goes(spark):
     assert rows_of(cleaned) == [(n, text, 1) for n, text in enumerate(copies + originals)]
 
 
+def test_many_near_copies_do_not_shield_their_boilerplate(spark):
+    copied = " ".join(prose("copied", 80))
+    texts = [*(f"{copied}\n{word}" for word in prose("endings", 12)), *map(body, range(5))]
+    signed = [f"{text}\nAll rights reserved" for text in texts]
+    own = " ".join(prose("own", 80))
+    documents = documents_of(spark, [*signed, f"{copied}\n{own}", signed[-1], None])
+    cleaned = drop_template_lines(documents, Parsing(spare_near_copies=True))
+    expected = [(n, text, 1) for n, text in enumerate([*texts, own, texts[-1]])]
+    assert rows_of(cleaned) == [*expected, (19, None, 0)]
+
+
+def test_a_two_line_passage_stays_only_in_its_near_copies(spark):
+    def lines(*seeds):
+        return "\n".join(" ".join(prose(seed, 100)) for seed in seeds)
+
+    notice, article = lines("terms", "conditions"), lines("start", "end")
+    holders = [f"{notice if n < 6 else article}\n{' '.join(prose(n, 80))}" for n in range(12)]
+    copies = [f"{article}\n{word}" for word in prose("endings", 8)]
+    with without_broadcasts(spark):
+        documents = documents_of(spark, holders + copies)
+        assert rows_of(drop_template_lines(documents, Parsing(spare_near_copies=True))) == [
+            *((n, " ".join(prose(n, 80)), 2) for n in range(12)),
+            *((n, text, 0) for n, text in enumerate(copies, 12)),
+        ]
+
+
 def test_odd_rows_and_very_long_lines(spark):
     columns = {**DOCUMENT, "line": "int", "lines_dropped": "string"}
     long = " ".join(prose(0, 20_000))
