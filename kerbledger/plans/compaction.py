@@ -1,6 +1,9 @@
 """Merging the small files that late deliveries leave in the days of a `silver_store`."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbledger.functions.numbers import quotient
@@ -11,35 +14,94 @@ from kerbledger.sources.scratch import cut_lineage
 from kerbledger.sources.silver import DAY, silver_store, with_day
 
 ROWS_PER_FILE = 100_000
+# A task sorts its rows by day before it writes them, and about this many fit in its memory.
+ROWS_PER_TASK = 750_000
+# Rows are counted in blocks of this many neighbours in their present file.
+BLOCK_ROWS = 8192
+# A long file is taken in stretches, so that a row is compared with at most this many cuts.
+FILES_PER_STRETCH = 32
+
+
+def _with_positions(rows: DataFrame, delivery: Column, rows_per_file: int) -> DataFrame:
+    """Add each row's `position` in its Parquet file, its `block` and its `part`.
+
+    A `group` is one day of one delivery, and a part is what one stretch of a file holds of it.
+    """
+    position = F.col("_metadata.row_index")
+    group = F.struct(delivery.alias("delivery"), DAY).alias("group")
+    stretch = quotient(quotient(position, rows_per_file), FILES_PER_STRETCH).alias("stretch")
+    part, block = F.struct(group, "_metadata.file_path", stretch), quotient(position, BLOCK_ROWS)
+    return rows.withColumns({"part": part, "block": block, "position": position})
+
+
+def _counted_blocks(placed: DataFrame) -> DataFrame:
+    """Per `part` and `block`, the `count` of its rows and the `rows_before` them in their group."""
+    in_group = Window.partitionBy("part.group").orderBy("part", "block")
+    before = F.sum("count").over(in_group) - F.col("count")
+    return cut_lineage(placed.groupBy("part", "block").count().withColumn("rows_before", before))
+
+
+def _cut_parts(placed: DataFrame, blocks: DataFrame, rows_per_file: int) -> DataFrame:
+    """Per `part`, its `rows_before` and its `cuts`: the positions of rows that fill a new file.
+
+    Only the blocks that hold such a row are put in order, and without their payments.
+    """
+    keys = ["part", "block"]
+    filling = blocks.where(F.col("rows_before") % rows_per_file + F.col("count") >= rows_per_file)
+    place = F.col("rows_before") + F.row_number().over(Window.partitionBy(keys).orderBy("position"))
+    last_rows = (
+        look_up(placed.select(*keys, "position"), filling, keys, row_bytes=512)
+        .withColumn("place", place)
+        .where(F.col("place") % rows_per_file == 0)
+    )
+    return (
+        blocks.unionByName(last_rows, allowMissingColumns=True)
+        .groupBy("part")
+        .agg(F.min("rows_before").alias("rows_before"), F.collect_list("position").alias("cuts"))
+    )
+
+
+def _lay_out(blocks: DataFrame) -> tuple[DataFrame, int, int]:
+    """Lay all groups end to end, with each delivery beginning in a new task.
+
+    Returns the row at which each `group` begins, the rows per task and the number of tasks.
+    """
+    groups = blocks.groupBy("part.group").agg(F.sum("count").alias("count"))
+    sizes = dict(groups.groupBy("group.delivery").sum("count").collect()) or {"": 1}
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(ceil(sum(sizes.values()) / cores), ROWS_PER_TASK)
+    *firsts, tasks = accumulate((ceil(size / task_rows) for size in sizes.values()), initial=0)
+    first_task = F.map_from_arrays(F.lit(list(sizes)), F.lit(firsts))[F.col("group.delivery")]
+    in_delivery = Window.partitionBy("group.delivery").orderBy("group")
+    before = F.sum("count").over(in_delivery) - F.col("count")
+    start = (first_task.cast("bigint") * task_rows + before).alias("group_start")
+    return groups.select("group", start), task_rows, tasks
 
 
-def _with_file_number(rows: DataFrame, keys: list[str], rows_per_file: int) -> DataFrame:
-    """Deal each group of a Parquet scan into numbered files, of which only the last is not full.
+def _dealt_to_tasks(rows: DataFrame, delivery: Column, rows_per_file: int) -> DataFrame:
+    """Shuffle a Parquet scan, once, so that each task holds whole new files of one delivery.
 
-    A row's place follows from its place in its present file and the sizes of the files before, so
-    no group has to pass through a single task.
+    Of a delivery's files in a day, only the last is not full. A row's new file follows from its
+    position in its present one and from counts, so no day has to pass through a single task.
     """
-    rows = rows.withColumn("part", F.struct(*keys, "_metadata.file_path"))
-    in_group = Window.partitionBy(*(f"part.{key}" for key in keys)).orderBy("part.file_path")
-    before = (F.sum("count").over(in_group) - F.col("count")).alias("rows_before")
-    starts = cut_lineage(rows.groupBy("part").count().select("part", before))
-    within = F.row_number().over(Window.partitionBy("part").orderBy("_metadata.row_index")) - 1
-    placed = look_up(rows.withColumn("within", within), starts, ["part"], row_bytes=512)
-    number = quotient(F.col("rows_before") + F.col("within"), rows_per_file)
-    return placed.withColumn("file_number", number)
+    placed = _with_positions(rows, delivery, rows_per_file)
+    blocks = _counted_blocks(placed)
+    starts, task_rows, tasks = _lay_out(blocks)
+    parts = _cut_parts(placed, blocks, rows_per_file).withColumn("group", F.col("part.group"))
+    parts = cut_lineage(parts.join(starts, "group").drop("group"))
+    passed = F.size(F.filter("cuts", lambda cut: cut < F.col("position")))
+    file_number = quotient(F.col("rows_before"), rows_per_file) + passed
+    task = quotient(F.col("group_start") + file_number * rows_per_file, task_rows).cast("int")
+    found = look_up(placed.select(*SILVER, DAY, "part", "position"), parts, ["part"], row_bytes=512)
+    dealt = found.select(*SILVER, DAY, task.alias("task"))
+    return dealt.repartitionById(tasks, "task").drop("task")
 
 
 def store_deliveries(silver: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Start a `silver_store` from Parquet Silver, with separate files for each week's arrivals."""
     arrival = week_start(transaction_date(F.col("server_time")))
-    rows = with_day(silver).withColumn("week", F.coalesce(arrival.cast("string"), F.lit("")))
-    weeks = [week for (week,) in rows.select("week").distinct().collect()] or [""]
-    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions")) // len(weeks) + 1
-    # A task writes one file per day, so each delivery gets tasks of its own.
-    first_task = (F.array_position(F.lit(weeks), F.col("week")) - 1) * tasks
-    task = first_task + F.pmod(F.xxhash64(DAY, "file_number"), F.lit(tasks))
-    numbered = _with_file_number(rows, [DAY, "week"], rows_per_file)
-    dealt = numbered.repartitionById(len(weeks) * tasks, task.cast("int")).select(*SILVER, DAY)
+    week = F.coalesce(arrival.cast("string"), F.lit(""))
+    dealt = _dealt_to_tasks(with_day(silver), week, rows_per_file)
     table = silver_store(silver.sparkSession, path)
     table.create(dealt, rebalance=False, rows_per_file=rows_per_file)
 
@@ -58,8 +120,7 @@ def compact_silver(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER
     per_day = per_file.groupBy(DAY).agg(surplus.alias("surplus"))
     days = table.partitions_of(per_day.where("surplus > 0"))
     if days:
-        numbered = _with_file_number(table.read(days), [DAY], rows_per_file)
-        dealt = numbered.repartition(DAY, "file_number").select(*SILVER, DAY)
+        dealt = _dealt_to_tasks(table.read(days), F.lit(""), rows_per_file)
         table.replace(dealt, rebalance=False, rows_per_file=rows_per_file)
         table.expire()
     return days

@@ -12,7 +12,7 @@ from kerbledger.plans import compaction, incremental
 from kerbledger.schemas import SILVER
 from kerbledger.sources import files
 from kerbledger.sources.scratch import cut_lineage
-from kerbledger.sources.silver import silver_store
+from kerbledger.sources.silver import DAY, silver_store
 from kerbledger.sources.snapshots import SnapshotTable
 from kerbledger.sources.tables import TABLES
 from tests.support import (
@@ -178,6 +178,38 @@ class TestCompaction:
         self.assert_holds(table, monday_files=4 + 2)
         assert spark.read.parquet(*table.superseded_folders()).count() == 8
 
+    def test_each_write_shuffles_its_rows_once(self, spark, tmp_path, monkeypatch):
+        shuffled, replace = [], SnapshotTable.replace
+
+        def measured(table, rows, **layout):
+            shuffled.append(shuffled_rows(rows))
+            replace(table, rows, **layout)
+
+        monkeypatch.setattr(SnapshotTable, "replace", measured)
+        compaction.store_deliveries(cut_lineage(silver_frame(spark, self.ROWS)), str(tmp_path), 4)
+        compaction.compact_silver(spark, str(tmp_path), 4)
+        assert shuffled == [13, 8]
+
+    @pytest.mark.parametrize("block_rows", [3, 50])
+    def test_files_are_full_across_blocks_and_tasks(self, spark, tmp_path, monkeypatch, block_rows):
+        monkeypatch.setattr(compaction, "BLOCK_ROWS", block_rows)
+        monkeypatch.setattr(compaction, "FILES_PER_STRETCH", 8)
+        monkeypatch.setattr(compaction, "ROWS_PER_TASK", 7)
+        days = ["15/01/2024 09:00", "?"] * 55
+        arrivals = [*["15/01/2024 11:00"] * 3, "22/01/2024 00:00", "?"] * 22
+        rows = [silver_row(terminal_date=day, server_time=at) for day, at in zip(days, arrivals)]
+        silver, path = cut_lineage(silver_frame(spark, rows).coalesce(2)), str(tmp_path)
+
+        def file_sizes():
+            stored = silver_store(spark, path).read()
+            assert rows_of(stored, *SILVER) == rows_of(silver)
+            return rows_of(stored.groupBy(DAY, "_metadata.file_path").count(), DAY, "count")
+
+        compaction.store_deliveries(silver, path, 5)
+        assert file_sizes() == [(day, n) for day in (MONDAY, None) for n in [1, 1, 3, *[5] * 10]]
+        compaction.compact_silver(spark, path, 5)
+        assert file_sizes() == [(MONDAY, 5)] * 11 + [(None, 5)] * 11
+
 
 def test_a_delivery_is_counted_once_and_touches_only_its_days(spark, tmp_path):
     path = str(tmp_path)
