@@ -7,6 +7,7 @@ from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -14,11 +15,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 from kerbledger.llm.batches import cut_binary, join_binary, offsets_of, strings, with_computed
 
 REMEMBERED_PIECES = 500_000
-PIECES_PER_CALL = 1000
+# Longer pieces seldom recur. They are encoded anew in each batch, which bounds a worker's memory.
+REMEMBERED_PIECE_BYTES = 48
+# The share of a piece's `uses` that is left after each further batch.
+FADING = 0.95
+PIECES_PER_CALL = 200
 
 
-def _byte_class(members: Sequence[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_class(members: Sequence[int]) -> bytes:
+    """A table for `bytes.translate` that turns the members into 1 and other bytes into 0."""
+    return bytes(byte in members for byte in range(256))
 
 
 IS_SPACE = _byte_class(whitespace.encode())
@@ -28,17 +34,33 @@ IS_SIGN = _byte_class((punctuation + digits).encode())
 MAY_START_SPACE = _byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _safe_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each offset in consecutive texts, whether cutting or joining there changes no token."""
+    raw = data.tobytes()
+    space, may_start_space, letter, sign = (
+        np.frombuffer(raw.translate(table), bool)
+        for table in (IS_SPACE, MAY_START_SPACE, IS_LETTER, IS_SIGN)
+    )
+    is_safe = np.zeros(data.size + 1, bool)
+    is_safe[:-2] = space[:-1] & ~may_start_space[1:]
+    # What follows a text's last byte belongs to the next text.
+    is_safe[starts - 1] = False
+    is_safe[1:-1] |= letter[:-1] & sign[1:]
+    return is_safe
+
+
 class _Encoder:
     """A tokenizer file's content, which travels to the tasks and becomes a tokenizer there.
 
     A byte-level tokenizer encodes a word the same wherever it stands. So texts are cut into such
-    pieces, and the library is asked only about pieces that the task has not met lately.
+    pieces, and the library is asked only about pieces that the worker has not met lately.
     """
 
     def __init__(self, tokenizer_file: str):
         self.content = Path(tokenizer_file).read_text(encoding="utf-8")
         self.pieces = pa.array([], pa.binary())
         self.piece_ids = pa.array([], pa.binary())
+        self.uses = np.zeros(0, np.float32)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -70,10 +92,36 @@ class _Encoder:
         return np.array(self.tokenizer.encode_batch_fast([pieces], **options)[0].ids, "<u4")
 
     def _learn(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of each piece."""
-        ids = self._ids(pieces.cast(pa.string()).to_pylist())
-        _, piece_ends = join_binary(pieces, "u1")
-        return cut_binary(ids, offsets_of(self.token_bytes[ids]).searchsorted(piece_ends))
+        """The packed ids of each piece. The library gets them joined, which costs it less."""
+        data, starts = join_binary(pieces, "u1")
+        stays_apart = ~_safe_cuts(data, starts)[starts]
+        stays_apart[::PIECES_PER_CALL] = True
+        run_starts = starts[stays_apart]
+        runs = cut_binary(data, run_starts).cast(pa.string()).to_numpy(zero_copy_only=False)
+        calls = np.split(runs, run_starts.searchsorted(starts[PIECES_PER_CALL::PIECES_PER_CALL]))
+        ids = np.concatenate([self._ids(call.tolist()) for call in calls])
+        return cut_binary(ids, offsets_of(self.token_bytes[ids]).searchsorted(starts))
+
+    def _remember(self, pieces: pa.Array, piece_ids: pa.Array, used: np.ndarray) -> None:
+        """Keep at most `REMEMBERED_PIECES`: the short ones that were in the most batches lately."""
+        uses = np.zeros(len(pieces), np.float32)
+        uses[used] = pc.binary_length(pieces).to_numpy()[used] <= REMEMBERED_PIECE_BYTES
+        uses[: self.uses.size] += FADING * self.uses
+        surplus = uses.size - REMEMBERED_PIECES
+        stays = uses > (np.partition(uses, surplus - 1)[surplus - 1] if surplus > 0 else 0)
+        self.pieces, self.piece_ids = pieces.filter(stays), piece_ids.filter(stays)
+        self.uses = uses[stays]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each of these different pieces, remembered or newly learned."""
+        found = pc.index_in(self.pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.pieces) + np.arange(len(new))
+        piece_ids = pa.concat_arrays([self.piece_ids, self._learn(new)])
+        self._remember(pa.concat_arrays([self.pieces, new]), piece_ids, places)
+        return piece_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's begin."""
@@ -82,21 +130,12 @@ class _Encoder:
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
         data, text_starts = join_binary(texts, "u1")
-        is_cut = np.zeros(data.size + 1, bool)
-        is_cut[:-2] = IS_SPACE[data[:-1]] & ~MAY_START_SPACE[data[1:]]
-        # What follows a text's last byte belongs to the next text.
-        is_cut[text_starts - 1] = False
-        is_cut[1:-1] |= IS_LETTER[data[:-1]] & IS_SIGN[data[1:]]
+        is_cut = _safe_cuts(data, text_starts)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
-        known = min(len(self.pieces), REMEMBERED_PIECES)
-        coded = pa.concat_arrays([self.pieces[:known], cut_binary(data, cuts)]).dictionary_encode()
-        self.pieces = coded.dictionary
-        starts = range(known, len(self.pieces), PIECES_PER_CALL)
-        learned = (self._learn(self.pieces[at : at + PIECES_PER_CALL]) for at in starts)
-        self.piece_ids = pa.concat_arrays([self.piece_ids[:known], *learned])
-        ids, piece_starts = join_binary(self.piece_ids.take(coded.indices[known:]), "<u4")
+        coded = cut_binary(data, cuts).dictionary_encode()
+        ids, piece_starts = join_binary(self._look_up(coded.dictionary).take(coded.indices), "<u4")
         return ids, piece_starts[cuts.searchsorted(text_starts)]
 
 
@@ -110,9 +149,11 @@ def tokenize(
     pass through unless named `ids`. The tokenizer file is read where this function is called.
     """
     encoder = _Encoder(tokenizer_file)
+    # A worker keeps its copy of a broadcast between tasks, and so the encoder of its first task.
+    per_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def compute(texts):
-        ids, offsets = encoder.encode(texts)
+        ids, offsets = per_worker.value.setdefault("encoder", encoder).encode(texts)
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(offsets.size)
         return [cut_binary(ids, offsets)]

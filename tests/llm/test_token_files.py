@@ -1,6 +1,7 @@
 """Tokenizing against the library applied to whole texts, and exact round trips through files."""
 
 import json
+import os
 import struct
 from zlib import crc32
 
@@ -51,6 +52,40 @@ def test_encoding_by_pieces_changes_no_id(encoder, library, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library, texts))
 
 
+def test_a_full_memory_makes_room_for_words_that_come_into_use(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 50)
+    encoder, asked = tokenizing._Encoder(tokenizer_path(TOKENIZER_FILE)), []
+    encoder.encode(pa.array([" ".join(prose(1, 50))]))
+    ask, text = encoder._ids, " ".join(prose(2, 20))
+    monkeypatch.setattr(encoder, "_ids", lambda pieces: asked.extend(pieces) or ask(pieces))
+    for _ in range(3):
+        encoder.encode(pa.array([text]))
+    assert asked == [text]
+    assert len(encoder.pieces) <= 50
+
+
+def test_a_long_piece_is_encoded_whole_but_not_remembered(library):
+    encoder, text = tokenizing._Encoder(tokenizer_path(TOKENIZER_FILE)), "東京" * 500 + " word"
+    assert encoder.encode(pa.array([text]))[0].tolist() == library(text)
+    assert encoder.pieces.to_pylist() == [b" word"]
+
+
+def test_a_worker_keeps_its_encoder_from_task_to_task(spark, monkeypatch):
+    class Counting:
+        def __init__(self, _):
+            self.batches = 0
+
+        def encode(self, _):
+            self.batches += 1
+            return np.array([os.getpid(), self.batches], "<u4"), np.array([0, 2])
+
+    monkeypatch.setattr(tokenizing, "_Encoder", Counting)
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    texts = spark.range(0, tasks, 1, tasks).select(F.lit("word").alias("text"))
+    counted = [ids for (ids,) in rows_of(tokenizing.tokenize(texts, "unread.json"))]
+    assert len(set(counted)) == tasks
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_any_tokenizer_gives_the_librarys_ids(spark, name):
     texts, encode = [*AWKWARD_TEXTS * 2, " ".join(prose(0, 30_000))], whole_text_encoder(name)
